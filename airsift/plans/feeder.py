@@ -10,7 +10,7 @@ from airsift.operators.codec import decode_readings, encode_json, header_fields
 from airsift.operators.skew import join_lookup
 from airsift.schema import FEED_ENVELOPE, PAYLOAD, POSITIONS, READING_COLUMNS
 from airsift.sources.csv_files import Feeds, stored_feeds
-from airsift.sources.tables import read_table
+from airsift.sources.tables import read_table, table_path
 from airsift.sources.topics import FolderTopic, Topic
 from airsift.storage import Table
 from airsift.storage.parquet import AppendTable
@@ -109,7 +109,7 @@ class Feeder:
 def folder_feeder(spark: SparkSession, feeds: Feeds, home: str, chunk_size: int = CHUNK_SIZE) -> Feeder:
     """A feeder whose topic and positions are folders under ``home``."""
     topic = FolderTopic(spark, f"{home}/topic", FEED_MESSAGE)
-    return Feeder(feeds, topic, AppendTable(spark, f"{home}/positions", POSITIONS), chunk_size)
+    return Feeder(feeds, topic, AppendTable(spark, table_path(home, "feed_offsets"), POSITIONS), chunk_size)
 
 
 def resumed_feeder(spark: SparkSession, data_dir: str, home: str) -> Feeder:

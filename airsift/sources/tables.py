@@ -1,26 +1,33 @@
 """The tables of a data folder, each stored as ``<name>.parquet`` (a file or a folder of files)."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from airsift.schema import ARCHIVE_ENVELOPE, CURATED, POSITIONS, RAW, WIRE_READING, frame_schema
+from airsift.schema import ARCHIVE_ENVELOPE, CURATED, PAYLOAD, POSITIONS, RAW, TOPIC_ENVELOPE, WIRE_READING, frame_schema
 
 SCHEMAS = {
-    "feed_files": "source_id BIGINT, file_name STRING, header_line STRING",
-    "feed_lines": "source_id BIGINT, row_no BIGINT, line_text STRING",
+    "feed_files": StructType().add("source_id", "long").add("file_name", "string").add("header_line", "string"),
+    "feed_lines": StructType().add("source_id", "long").add("row_no", "long").add("line_text", "string"),
     "feed_offsets": frame_schema(POSITIONS),
-    "topic_messages": "msg_offset BIGINT, batch_id BIGINT, broker_time TIMESTAMP_NTZ, payload BINARY",
+    "topic_messages": frame_schema(TOPIC_ENVELOPE.around(StructType().add("broker_time", "timestamp_ntz"), PAYLOAD)),
     "wire_readings": frame_schema(ARCHIVE_ENVELOPE.around(WIRE_READING)),
     "raw_store": frame_schema(RAW),
     "curated_store": frame_schema(CURATED),
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A table of the data folder, without any further columns that its files have."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)).selectExpr(*SCHEMAS[name].names)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder as a stream, read where it lies. A trigger takes all files that are new."""
-    # A file stream accepts a single file only if its path is a pattern.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.{{parquet}}")
+    # A file stream accepts a single file only if its path is a pattern, which the braces make it.
+    pattern = table_path(data_dir, f"{{{name}}}")
+    return spark.readStream.schema(SCHEMAS[name]).parquet(pattern).selectExpr(*SCHEMAS[name].names)

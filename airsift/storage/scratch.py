@@ -2,6 +2,7 @@
 
 import re
 import tempfile
+import threading
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -12,6 +13,7 @@ from airsift.storage.folders import Folder
 
 _RESIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
+_settings_lock = threading.Lock()
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -61,12 +63,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     The cache is allowed to merge small shuffle partitions, or a small batch would be written as hundreds of files.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_RESIZE_CACHED_PARTITIONS)
-    settings.set(_RESIZE_CACHED_PARTITIONS, "true")
-    try:
+    with _settings_lock, ExitStack() as restore:
+        restore.callback(settings.set, _RESIZE_CACHED_PARTITIONS, settings.get(_RESIZE_CACHED_PARTITIONS))
+        settings.set(_RESIZE_CACHED_PARTITIONS, "true")
         rows.persist()
-    finally:
-        settings.set(_RESIZE_CACHED_PARTITIONS, before)
     try:
         yield rows
     finally:

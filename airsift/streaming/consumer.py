@@ -11,9 +11,10 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from airsift.functions import named
 from airsift.plans.curation import Curation, curate, from_messages
-from airsift.schema import CURATED, PAYLOAD, RAW, REJECT, TOPIC_ENVELOPE, Envelope
-from airsift.sources.tables import read_table, stream_table
+from airsift.schema import CURATED, NAME_KEY, PAYLOAD, RAW, REJECT, TOPIC_ENVELOPE, Envelope
+from airsift.sources.tables import read_table, stream_table, table_path
 from airsift.storage import Table
+from airsift.storage.database import Database, DatabaseTable
 from airsift.storage.parquet import AppendTable
 from airsift.storage.scratch import work_folder
 from airsift.streaming.triggers import Run, Trigger
@@ -41,16 +42,46 @@ def metrics_layout(envelope: Envelope) -> StructType:
     return StructType([*counts, *(StructField(name, DoubleType()) for name in ("seconds_taken", "records_per_second"))])
 
 
-def folder_targets(spark: SparkSession, home: str, envelope: Envelope = TOPIC_ENVELOPE, metrics: bool = False) -> Targets:
-    """Parquet tables under ``home``. Their rows keep the envelope, which traces each back to its message."""
+def folder_targets(
+    spark: SparkSession, home: str, envelope: Envelope = TOPIC_ENVELOPE, metrics: bool = False
+) -> Targets:
+    """Parquet tables that make ``home`` a data folder. Rows keep their envelope, which traces them to their message."""
+
+    def table(name: str, layout: StructType) -> Table:
+        return AppendTable(spark, table_path(home, name), layout)
+
     return Targets(
-        raw=AppendTable(spark, f"{home}/raw", envelope.around(RAW)),
-        curated=AppendTable(spark, f"{home}/curated", envelope.around(CURATED)),
-        rejects=AppendTable(spark, f"{home}/rejects", envelope.around(REJECT, PAYLOAD)),
-        metrics=AppendTable(spark, f"{home}/metrics", metrics_layout(envelope)) if metrics else None,
+        raw=table("raw_store", envelope.around(RAW)),
+        curated=table("curated_store", envelope.around(CURATED)),
+        rejects=table("rejects", envelope.around(REJECT, PAYLOAD)),
+        metrics=table("batch_metrics", metrics_layout(envelope)) if metrics else None,
     )
 
 
+def database_targets(
+    spark: SparkSession,
+    database: Database,
+    envelope: Envelope = TOPIC_ENVELOPE,
+    existing_tables: tuple[str, str] | None = None,
+) -> Targets:
+    """Database tables keyed by the envelope, so that a replay doubles nothing.
+
+    ``existing_tables`` names a raw and a curated table to fill instead. They need no envelope columns, the raw one calls
+    its columns by the wire keys, and appends to them are at-least-once.
+    """
+
+    def table(name: str, *layouts: StructType) -> Table:
+        return DatabaseTable(spark, database, name, envelope.around(*layouts), key=envelope.columns)
+
+    if existing_tables:
+        raw = DatabaseTable(spark, database, existing_tables[0], RAW, stored_as={"station_name": NAME_KEY})
+        curated = DatabaseTable(spark, database, existing_tables[1], CURATED)
+    else:
+        raw, curated = table("raw_store", RAW), table("curated_store", CURATED)
+    metrics = DatabaseTable(spark, database, "batch_metrics", metrics_layout(envelope))
+    return Targets(raw, curated, table("rejects", REJECT, PAYLOAD), metrics)
+
+
 def batch_counts(arrivals: DataFrame, kept: DataFrame, envelope: Envelope) -> DataFrame:
     """Per batch, how many readings were ``received`` and how many of them deduplication ``kept``."""
     before = arrivals.selectExpr(*envelope.batch, "false AS is_kept")
