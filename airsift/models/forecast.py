@@ -19,8 +19,10 @@ from airsift.storage.scratch import materialize, work_folder
 
 WARNING_HOURS = 3
 
+_TRAILING_HOURS = (2, 6, 24)
 _CHANGE_FEATURES = [
-    *(clipped(f"level_{hours}h - level") for hours in (2, 3, 6, 24)),
+    *(clipped(f"level_{hours}h - level") for hours in _TRAILING_HOURS),
+    clipped("usual_later_level - level"),
     "usual_change",
     "weekend_change",
     *(f"double(pmod(hour, 24) = {hour})" for hour in range(24)),
@@ -39,7 +41,7 @@ def outlook_examples(curated: DataFrame, hours_ahead: int) -> DataFrame:
 
     ahead = hours(f"{hours_ahead} FOLLOWING", f"{hours_ahead} FOLLOWING")
     past_week = hours("168 PRECEDING", "24 PRECEDING", also_by=", pmod(hour, 24)")
-    trailing = {f"level_{span}h": f"avg(level) {hours(f'{span - 1} PRECEDING', 'CURRENT ROW')}" for span in (2, 3, 6, 24)}
+    trailing = {f"level_{span}h": f"avg(level) {hours(f'{span - 1} PRECEDING', 'CURRENT ROW')}" for span in _TRAILING_HOURS}
     return (
         hourly_index(curated)
         .selectExpr("*", "ln(greatest(index_mean, 1D)) AS level")
@@ -49,6 +51,7 @@ def outlook_examples(curated: DataFrame, hours_ahead: int) -> DataFrame:
         .selectExpr(
             "*",
             f"zeroifnull(sum(change) {past_week}) / (count(change) {past_week} + 1) AS usual_change",
+            f"avg(level + change) {past_week} AS usual_later_level",
             f"{is_weekend(f'hour + {hours_ahead}')} - {is_weekend('hour')} AS weekend_change",
             f"{hour_start('hour')} AS own_start",
             f"{hour_start(f'hour + {hours_ahead}')} AS later_start",

@@ -28,18 +28,18 @@ def _faults(field: StructField) -> dict[str, str]:
 
 
 def violates(fields: Iterable[StructField], problem: str | None = None) -> str:
-    """SQL that is true if any of the fields has the given problem, or any problem at all.
-
-    Select it, but filter with :func:`fitting`. From one filter condition over n computed columns, Spark's optimizer
-    derives 2**n constraints.
-    """
+    """SQL that is true if any of the fields has the given problem, or any problem at all."""
     conditions = [sql for field in fields for kind, sql in _faults(field).items() if problem in (None, kind)]
     return f"({' OR '.join(conditions)})"
 
 
 def fitting(rows: DataFrame, layout: StructType) -> DataFrame:
-    """The rows that a table with this layout would accept."""
-    return rows.where(" AND ".join(f"({sql}) IS NOT TRUE" for field in layout for sql in _faults(field).values()))
+    """The rows that a table with this layout would accept.
+
+    A generator drops the others. A filter would be pushed below the steps that compute its columns, which repeats them
+    in a method too large for the JIT compiler, and from its n columns the optimizer would derive 2**n constraints.
+    """
+    return rows.selectExpr("*", f"explode(IF({violates(layout)}, NULL, array(true))) AS _fits").drop("_fits")
 
 
 def check_constraints(rows: DataFrame, fields: Iterable[StructField], keep: Sequence[str]) -> DataFrame:

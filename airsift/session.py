@@ -1,13 +1,22 @@
 """Spark sessions for the command line and for tests. Library functions work with any session they are given."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Every trigger runs the same plans, which generate more than the hundred classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run in its own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` it runs wherever ``spark-submit`` says."""
     builder = SparkSession.builder.appName("airsift").config(map={**DEFAULT_SETTINGS, **(settings or {})})

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from airsift.schema import frame_schema
 from airsift.storage.folders import Folder
+from airsift.storage.parquet import read_parts
 
 Start = Literal["earliest", "latest"]
 
@@ -35,8 +36,7 @@ class FolderTopic:
     def __init__(self, spark: SparkSession, path: str, layout: StructType):
         self.spark = spark
         self.folder = Folder(spark, path).create()
-        self._columns = layout.names
-        self._schema = frame_schema(layout).add("segment", "string")
+        self.schema = frame_schema(layout)
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         """Add a segment, unless this is the previous delivery once more."""
@@ -44,18 +44,19 @@ class FolderTopic:
         if label and segments and segments[-1].endswith(f"_{label}"):
             return
         with self.folder.publishing(f"segment={self._end()}_{label or uuid.uuid4()}") as draft:
-            messages.select(*self._columns).write.mode("append").parquet(draft.path)
+            messages.selectExpr(*self.schema.names).write.mode("append").parquet(draft.path)
 
     def read(self) -> DataFrame:
         """Everything published so far."""
-        return self.spark.read.schema(self._schema).parquet(self.folder.path).drop("segment")
+        return read_parts(self.folder, self.schema)
 
     def subscribe(self, progress: str, start: Start = "latest") -> DataFrame:
         """The messages as a stream. The first subscription notes its first segment in ``progress``."""
         note = Folder(self.spark, f"{progress}/first-segment")
         if not note.names():
             (note / {"earliest": "0", "latest": self._end()}[start]).create()
-        stream = self.spark.readStream.schema(self._schema).parquet(self.folder.path)
+        with_segment = StructType([*self.schema]).add("segment", "string")
+        stream = self.spark.readStream.schema(with_segment).parquet(self.folder.path)
         return stream.where(f"segment >= '{note.names()[0]}'").drop("segment")
 
     def _end(self) -> str:

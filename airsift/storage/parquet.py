@@ -23,6 +23,17 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
+def read_parts(folder: Folder, schema: StructType) -> DataFrame:
+    """The rows of the subfolders that a folder has now.
+
+    They are named one by one, because Spark takes two reads of the same path for equal and may reuse one for the other.
+    """
+    parts = [f"{folder.path}/{name}" for name in folder.names()]
+    if not parts:
+        return no_rows(folder.spark, schema)
+    return folder.spark.read.schema(schema).option("basePath", folder.path).parquet(*parts).selectExpr(*schema.names)
+
+
 def _as_schema(layout: StructType | str) -> StructType:
     return frame_schema(StructType.fromDDL(layout) if isinstance(layout, str) else layout)
 
@@ -43,10 +54,8 @@ class AppendTable:
                 rows.select(*self.schema.names).write.mode("append").partitionBy(*self.partition_by).parquet(draft.path)
 
     def read(self) -> DataFrame:
-        """All stored rows."""
-        if not self.folder.names():
-            return no_rows(self.folder.spark, self.schema)
-        return self.folder.spark.read.schema(self.schema).parquet(self.folder.path).select(*self.schema.names)
+        """The rows that are stored now."""
+        return read_parts(self.folder, self.schema)
 
 
 class SnapshotTable:

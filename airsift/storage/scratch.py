@@ -1,6 +1,5 @@
 """Intermediate results. Those on disk lie under ``spark.checkpoint.dir``, so they outlive any executor."""
 
-import re
 import tempfile
 import threading
 from collections.abc import Iterator
@@ -9,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airsift.session import is_single_process
 from airsift.storage.folders import Folder
 
 _RESIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
@@ -23,7 +23,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_single_process(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="airsift-"))
     return context.getCheckpointDir()

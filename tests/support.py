@@ -1,8 +1,10 @@
 """Building small tables, and comparing results."""
 
+import io
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -15,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from airsift.schema import WIRE_KEYS
 from airsift.sources.tables import SCHEMAS, table_path
+from airsift.storage import Table
 
 NOON = datetime(2024, 3, 1, 12)
 
@@ -61,6 +64,39 @@ def curated_row(name: str = "A", time: datetime = NOON, **values) -> dict:
     return {"last_updated_datetime": time, "station_name": name, "latitude": 10, "longitude": 20} | values
 
 
+class FailingTable:
+    """A table that becomes unreachable for writing after so many appends."""
+
+    def __init__(self, table: Table, after: int = 0):
+        self.read, self._table, self._appends_left = table.read, table, after
+
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        if not self._appends_left:
+            raise ConnectionError("made-up outage")
+        self._appends_left -= 1
+        self._table.append(rows, label)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def files_in(folder: Path) -> list[Path]:
+    return sorted(path for path in folder.rglob("*") if path.is_file())
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
