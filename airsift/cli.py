@@ -4,16 +4,16 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from airsift.catalog import jobs
-from airsift.plans.feeder import CHUNK_SIZE, FEED_MESSAGE, Feeder
+from airsift.plans.feeder import CHUNK_SIZE, Feeder
 from airsift.plans.loads import backfill, load_feeds
 from airsift.reports.stores import preview, table_count
-from airsift.schema import FEED_ENVELOPE, POSITIONS, TOPIC_ENVELOPE, Envelope
+from airsift.schema import FEED_ENVELOPE, FEED_MESSAGE, POSITIONS, TOPIC_ENVELOPE, Envelope
 from airsift.session import build_session
 from airsift.sources.csv_files import csv_scan
 from airsift.sources.tables import SCHEMAS, table_path
@@ -60,8 +60,8 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     else:
         positions = AppendTable(spark, table_path(options.tables, "feed_offsets"), POSITIONS)
     topic, _ = _topic(spark, options)
-    sent = Feeder(csv_scan(spark, *options.csv), topic, positions, options.chunk_size, options.chunks_per_delivery).run()
-    print(f"Published {sent} lines.")
+    feeder = Feeder(csv_scan(spark, *options.csv), topic, positions, options.chunk_size, options.chunks_per_delivery)
+    print(f"Published {feeder.run()} lines.")
 
 
 def _consume(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -69,7 +69,7 @@ def _consume(spark: SparkSession, options: argparse.Namespace) -> None:
     topic, envelope = _topic(spark, options)
     targets, run = _targets(spark, options, envelope), Run(options.progress, options.every)
     messages = topic.subscribe(run.progress, options.start)
-    Consumer(targets, envelope, options.on_invalid).start(messages, run).awaitTermination()
+    Consumer(targets, envelope, options.on_invalid, options.preview).start(messages, run).awaitTermination()
     _show_state(targets)
 
 
@@ -105,10 +105,10 @@ def _parser() -> argparse.ArgumentParser:
     endpoints = argparse.ArgumentParser(add_help=False)
     endpoints.add_argument("--topic", required=True, help=f"a shared folder, or {KAFKA_SCHEME}HOST:PORT/NAME")
     endpoints.add_argument("--tables", required=True, help="a data folder, or a JDBC URL")
-    endpoints.add_argument("--kafka-options", type=_json_file, default={}, metavar="FILE", help="connector options as JSON")
-    endpoints.add_argument("--jdbc-options", type=_json_file, default={}, metavar="FILE", help="user, password etc. as JSON")
+    endpoints.add_argument("--kafka-options", type=_json_file, default={}, help="a JSON file of connector options")
+    endpoints.add_argument("--jdbc-options", type=_json_file, default={}, help="a JSON file with user and password")
 
-    def command(name: str, action, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__, parents=parents)
         subparser.set_defaults(action=action)
         return subparser
@@ -121,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     consume.add_argument("--start", choices=["latest", "earliest"], default="latest", help="where a first start begins")
     consume.add_argument("--every", help="keep running, with this time between triggers, such as '10 seconds'")
     consume.add_argument("--on-invalid", choices=["quarantine", "fail"], default="quarantine")
+    consume.add_argument("--preview", type=int, default=0, metavar="ROWS", help="print curated rows of every trigger")
     consume.add_argument("--existing-tables", nargs=2, metavar=("RAW", "CURATED"), help="database tables to append to")
 
     command("load", _load, feeds).add_argument("--data", required=True, help="the data folder to create or continue")

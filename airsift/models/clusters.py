@@ -1,10 +1,12 @@
 """Types of stations, such as traffic, evening or night-time sites, by the shape of their daily cycle.
 
-MLlib's k-means starts from a sample that depends on the partitioning and may leave clusters empty. The types here must be
-repeatable and all in use, so Lloyd's steps run as plain aggregations from a start that only the data decides.
+MLlib's k-means starts from a sample that depends on the partitioning and may leave clusters empty. The types here must
+be repeatable and all in use, so Lloyd's steps run as plain aggregations from a start that only the data decides.
 """
 
 import json
+import math
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,11 +17,11 @@ from airsift.storage.scratch import cached, materialize
 Centres = list[list[float]]
 
 _HOURS = range(24)
-_CENTRE_DECIMALS = 10
+_ROUNDING_ERROR = 1e-12
 
 
 def daily_profiles(curated: DataFrame) -> DataFrame:
-    """Each station's mean index per hour of the day over the average of those means, if all 24 exist and it is positive."""
+    """Each station's 24 mean indexes by hour of the day over their average, if all exist and that is positive."""
     means = ", ".join(f"max(IF(hour = {hour}, index_mean, NULL))" for hour in _HOURS)
     return (
         curated.groupBy("station_name", *named(hour="hour(last_updated_datetime)"))
@@ -43,12 +45,27 @@ def cluster_profiles(profiles: DataFrame, count: int = 4) -> DataFrame:
     with cached(profiles):
         while True:
             clusters = _summaries(_assigned(profiles, centres)).collect()
-            moved = [cluster.centre for cluster in sorted(clusters, key=lambda cluster: cluster.first_name)]
+            moved = _next_centres(profiles, centres, {cluster.cluster_no: cluster.mean for cluster in clusters})
             if moved == centres:
-                return _assigned(profiles, centres)
-            while len(moved) < len(centres):
-                moved.append(_assigned(profiles, moved).selectExpr("max(struct(centre_distance, profile))").first()[0].profile)
+                break
             centres = moved
+    by_name = ", ".join(str(cluster.cluster_no) for cluster in sorted(clusters, key=attrgetter("first_name")))
+    number = f"int(array_position(CAST(array({by_name}) AS ARRAY<INT>), cluster_no)) - 1"
+    return _assigned(profiles, centres).selectExpr(*profiles.columns, f"{number} AS cluster_no", "centre_distance")
+
+
+def _next_centres(profiles: DataFrame, centres: Centres, means: dict[int, list[float]]) -> Centres:
+    """Move each centre to its cluster's mean, and give an empty cluster the profile that is farthest from any centre.
+
+    A move within rounding error is not made, or two nearly equal profiles could trade places for ever.
+    """
+    moved = [
+        centres[number] if math.dist(centres[number], mean) <= _ROUNDING_ERROR else mean
+        for number, mean in sorted(means.items())
+    ]
+    while len(moved) < len(centres):
+        moved.append(_assigned(profiles, moved).selectExpr("max(struct(centre_distance, profile)).profile").first()[0])
+    return moved
 
 
 def _assigned(profiles: DataFrame, centres: Centres) -> DataFrame:
@@ -63,9 +80,9 @@ def _assigned(profiles: DataFrame, centres: Centres) -> DataFrame:
 
 
 def _summaries(assigned: DataFrame) -> DataFrame:
-    """Each cluster's lowest name and centre. Decimal sums make the centre independent of the row order."""
-    means = ", ".join(f"double(sum(CAST(profile[{hour}] AS DECIMAL(38, {_CENTRE_DECIMALS})))) / count(*)" for hour in _HOURS)
-    return assigned.groupBy("cluster_no").agg(*named(first_name="min(station_name)", centre=f"array({means})"))
+    """Each cluster's lowest name and mean profile. Decimal sums make the mean independent of the row order."""
+    means = ", ".join(f"double(sum(CAST(profile[{hour}] AS DECIMAL(38, 14)))) / count(*)" for hour in _HOURS)
+    return assigned.groupBy("cluster_no").agg(*named(first_name="min(station_name)", mean=f"array({means})"))
 
 
 def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

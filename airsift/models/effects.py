@@ -64,7 +64,9 @@ def _centred_totals(stations: DataFrame, hours: np.ndarray, values: np.ndarray)
     return sums.toArrow().sort_by("hour")["total"].to_numpy()
 
 
-def _conjugate_gradients(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
     """Solve ``multiply(x) = target``, preconditioned by ``counts``, so that ``remainder / counts`` are mean residuals.
 
     Alternating the two means would be simpler, but crawls where stations overlap little in time.
@@ -83,5 +85,5 @@ def _conjugate_gradients(multiply: Callable[[np.ndarray], np.ndarray], target: n
 
 
 def station_and_hour_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate station offsets from network-wide hour levels, so that stations with different outages compare fairly."""
+    """Separate station offsets from hour levels, so that stations with different outages compare fairly."""
     return two_way_effects(read_table(spark, data_dir, "curated_store"))

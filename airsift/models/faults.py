@@ -20,7 +20,15 @@ from airsift.storage.scratch import materialize
 
 # Each symptom with the least spread that counts as normal, so that a spotless network does not make trifles alarming.
 # The first three are in natural logarithms, where 0.1 is about ten percent; the others are shares of the readings.
-SYMPTOMS = {"drift": 0.05, "offset": 0.1, "erratic": 0.03, "stuck": 0.02, "dead": 0.02, "missing": 0.02, "swapped": 0.02}
+SYMPTOMS = {
+    "drift": 0.05,
+    "offset": 0.1,
+    "erratic": 0.03,
+    "stuck": 0.02,
+    "dead": 0.02,
+    "missing": 0.02,
+    "swapped": 0.02,
+}
 
 MIN_DAILY_OBSERVATIONS = 6
 

@@ -1,10 +1,8 @@
 """Looking ahead from a station's hourly means: next hour's index, and the chance of a high index in three hours.
 
-Both models see the station's own past only as log ratios, so they carry over to stations that they were not trained on.
+Both models know a station only by its own recent levels, so they carry over to stations that they were not trained on.
 """
 
-import math
-
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -20,14 +18,13 @@ from airsift.storage.scratch import materialize, work_folder
 WARNING_HOURS = 3
 
 _TRAILING_HOURS = (2, 6, 24)
-_CHANGE_FEATURES = [
-    *(clipped(f"level_{hours}h - level") for hours in _TRAILING_HOURS),
-    clipped("usual_later_level - level"),
-    "usual_change",
-    "weekend_change",
-    *(f"double(pmod(hour, 24) = {hour})" for hour in range(24)),
-]
-_WARNING_FEATURES = [clipped(f"level - {math.log(HIGH_INDEX)}D", limit=1.5), *_CHANGE_FEATURES]
+_PAST_LEVELS = [*(f"level_{span}h" for span in _TRAILING_HOURS), "usual_later_level"]
+_TIME_OF_DAY = [f"{wave}(pmod(hour, 24) * {cycles} * pi() / 12)" for cycles in range(1, 5) for wave in ("sin", "cos")]
+_RHYTHM = ["usual_change", "weekend_change", *_TIME_OF_DAY]
+
+# The forecast measures past levels against the present one, and the warning measures all against the threshold.
+_CHANGE_FEATURES = [*(clipped(f"{past} - level") for past in _PAST_LEVELS), *_RHYTHM]
+_WARNING_FEATURES = [*(clipped(f"{level} - ln({HIGH_INDEX})", 1.5) for level in ["level", *_PAST_LEVELS]), *_RHYTHM]
 
 
 def outlook_examples(curated: DataFrame, hours_ahead: int) -> DataFrame:
@@ -41,7 +38,9 @@ def outlook_examples(curated: DataFrame, hours_ahead: int) -> DataFrame:
 
     ahead = hours(f"{hours_ahead} FOLLOWING", f"{hours_ahead} FOLLOWING")
     past_week = hours("168 PRECEDING", "24 PRECEDING", also_by=", pmod(hour, 24)")
-    trailing = {f"level_{span}h": f"avg(level) {hours(f'{span - 1} PRECEDING', 'CURRENT ROW')}" for span in _TRAILING_HOURS}
+    trailing = {
+        f"level_{span}h": f"avg(level) {hours(f'{span - 1} PRECEDING', 'CURRENT ROW')}" for span in _TRAILING_HOURS
+    }
     return (
         hourly_index(curated)
         .selectExpr("*", "ln(greatest(index_mean, 1D)) AS level")
@@ -51,7 +50,7 @@ def outlook_examples(curated: DataFrame, hours_ahead: int) -> DataFrame:
         .selectExpr(
             "*",
             f"zeroifnull(sum(change) {past_week}) / (count(change) {past_week} + 1) AS usual_change",
-            f"avg(level + change) {past_week} AS usual_later_level",
+            f"coalesce(avg(level + change) {past_week}, level) AS usual_later_level",
             f"{is_weekend(f'hour + {hours_ahead}')} - {is_weekend('hour')} AS weekend_change",
             f"{hour_start('hour')} AS own_start",
             f"{hour_start(f'hour + {hours_ahead}')} AS later_start",

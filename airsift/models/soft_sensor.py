@@ -1,7 +1,7 @@
 """Estimating a failed fine-particle sensor from the other sensors of the same reading.
 
-Each related sensor, scaled by its usual ratio to pm2, gives an opinion. Their median shrugs off a sensor that is missing
-or absurd, and a regression then learns how far to move from that consensus towards each opinion.
+Each related sensor, scaled by its usual ratio to pm2, gives an opinion. Their median shrugs off a sensor that is
+missing or absurd, and a regression then learns how far to move from that consensus towards each opinion.
 """
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -78,5 +78,5 @@ def backtest_soft_sensor(raw: DataFrame, path: str, training_end: str = TRAINING
 
 
 def learn_missing_pm2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn to estimate a failed fine-particle sensor from the reading's other sensors, as a better fill than a mean."""
+    """Learn to estimate a failed fine-particle sensor from the other sensors, as a better fill than a mean."""
     return backtest_soft_sensor(read_table(spark, data_dir, "raw_store"), work_folder(spark, "soft-sensor"))

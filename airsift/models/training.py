@@ -1,4 +1,4 @@
-"""Fitting, saving and judging the linear models that the predictions share."""
+"""Fitting, saving and testing the linear models that the predictions share."""
 
 import logging
 from collections.abc import Mapping, Sequence

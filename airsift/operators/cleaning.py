@@ -1,39 +1,33 @@
 """The steps that turn decoded readings into scored ones."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
 from airsift.functions import named
-from airsift.functions.measures import air_index, exact_total, fill_value, measure, observation_count
+from airsift.functions.measures import INDEX_WEIGHTS, air_index, exact_total, fill_value, measure, observation_count
 from airsift.functions.times import parse_event_time
 from airsift.operators.skew import first_per_key, join_lookup
 from airsift.schema import MEASURES, RAW_KEY
 from airsift.storage.scratch import materialize
 
 
+def _convert_by_type(rows: DataFrame, conversions: Mapping[type, str]) -> DataFrame:
+    """Apply to every column the SQL template for its type, if there is one."""
+    templates = {f"`{field.name}`": conversions.get(type(field.dataType), "{}") for field in rows.schema}
+    return rows.selectExpr(*(f"{template.format(name)} AS {name}" for name, template in templates.items()))
+
+
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column. Infinities stay."""
-    return rows.selectExpr(
-        *(
-            f"nanvl(`{field.name}`, CAST(NULL AS {field.dataType.simpleString()})) AS `{field.name}`"
-            if isinstance(field.dataType, (DoubleType, FloatType))
-            else f"`{field.name}`"
-            for field in rows.schema
-        )
-    )
+    return _convert_by_type(rows, {DoubleType: "nanvl({}, double(NULL))", FloatType: "nanvl({}, float(NULL))"})
 
 
 def stored_as_doubles(rows: DataFrame) -> DataFrame:
     """Turn every decimal column of stored rows back into doubles, in which measures are computed."""
-    return rows.selectExpr(
-        *(
-            f"double(`{field.name}`) AS `{field.name}`" if isinstance(field.dataType, DecimalType) else f"`{field.name}`"
-            for field in rows.schema
-        )
-    )
+    return _convert_by_type(rows, {DecimalType: "double({})"})
 
 
 def parse_times(readings: DataFrame) -> DataFrame:
@@ -52,7 +46,7 @@ def dedup_readings(readings: DataFrame, arrival: str, scope: Sequence[str] = ())
 
 
 def distinct_timed_readings(raw: DataFrame) -> DataFrame:
-    """The first stored raw row per time and station, with the time as ``reading_time``. Rows without one are left out."""
+    """Of the raw rows with a time, called ``reading_time`` here, the first stored one per time and station."""
     first = dedup_readings(raw.where("lastupdatedatetime IS NOT NULL"), "id")
     return first.withColumnRenamed("lastupdatedatetime", "reading_time")
 
@@ -92,6 +86,6 @@ def impute_means(rows: DataFrame, scope: Sequence[str], measures: Sequence[str]
     return fill_gaps(rows, nonzero_means(rows, scope, measures), scope, measures)
 
 
-def with_air_index(rows: DataFrame) -> DataFrame:
-    """Add ``air_index``, computed from the five pollutant columns."""
-    return rows.selectExpr("*", f"{air_index()} AS air_index")
+def with_air_index(rows: DataFrame, weights: Mapping[str, float] = INDEX_WEIGHTS) -> DataFrame:
+    """Add ``air_index``, computed from the weighted pollutant columns."""
+    return rows.selectExpr("*", f"{air_index(weights)} AS air_index")

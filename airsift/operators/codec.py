@@ -28,8 +28,8 @@ def header_fields(header_line: str) -> str:
 def encode_json(lines: DataFrame) -> DataFrame:
     """Replace ``line_text`` and ``header`` (see :func:`header_fields`) by ``payload``, a UTF-8 JSON object.
 
-    The keys are the header's names. Blank cells, and cells that should be numbers but are not, become null; cells beyond
-    the header are left out.
+    The keys are the header's names. Blank cells, and cells that should be numbers but are not, become null; cells
+    beyond the header are left out.
     """
     value = f"""
         CASE
@@ -87,13 +87,12 @@ def parse_json(messages: DataFrame) -> DataFrame:
             ELSE 'ok'
         END"""
     fields = [f"{_text(key) if key in TEXT_KEYS else _number(key)} AS {column}" for key, column in COLUMN_OF.items()]
+    record = f"struct({status} AS parse_status, {', '.join(fields)})"
     return (
         messages.selectExpr("*", f"from_json(text, '{typed_schema}, _corrupt STRING', {_JSON_OPTIONS}) AS typed")
         .selectExpr("*", f"IF({in_doubt}, {tokens}, NULL) AS tokens")
         .selectExpr("*", f"IF(tokens IS NOT NULL AND tokens._corrupt IS NULL, {numbers}, NULL) AS numbers")
-        .selectExpr(
-            "* EXCEPT (text, typed, tokens, numbers)", f"struct({status} AS parse_status, {', '.join(fields)}) AS record"
-        )
+        .selectExpr("* EXCEPT (text, typed, tokens, numbers)", f"{record} AS record")
     )
 
 

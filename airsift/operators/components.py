@@ -16,14 +16,15 @@ EDGES_IN_ONE_TASK = 500_000
 def connected_components(edges: DataFrame, edges_in_one_task: int = EDGES_IN_ONE_TASK) -> DataFrame:
     """For edges between string nodes ``a`` and ``b``: each linked ``node`` and a ``component`` that names its set.
 
-    A contraction merges every node into the neighbour with the lowest hash, which shrinks the graph by a constant factor
-    however long its chains are. Once at most ``edges_in_one_task`` edges remain, a single task finishes them.
+    A contraction merges every node into the neighbour with the lowest hash, which shrinks the graph by a constant
+    factor however long its chains are. Once at most ``edges_in_one_task`` edges remain, a single task finishes them.
     """
     contractions = []
     edges = _simplified(edges)
     while edges.count() > edges_in_one_task:
         ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, near)")
-        merged = materialize(ends.groupBy("node").agg(*named(into=f"min_by(near, xxhash64(near, {len(contractions)}))")))
+        lowest_hash = f"min_by(near, xxhash64(near, {len(contractions)}))"
+        merged = materialize(ends.groupBy("node").agg(*named(into=lowest_hash)))
         for end in ("a", "b"):
             edges = join_lookup(edges, merged.toDF(end, "into"), [end]).drop(end).withColumnRenamed("into", end)
         edges = _simplified(edges)

@@ -59,6 +59,5 @@ def check_constraints(rows: DataFrame, fields: Iterable[StructField], keep: Sequ
 
 def conform_types(rows: DataFrame, layout: StructType) -> DataFrame:
     """The layout's columns in its types, numbers rounded half away from zero. A number that does not fit is null."""
-    return rows.selectExpr(
-        *(f"try_cast({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in frame_schema(layout))
-    )
+    types = {field.name: field.dataType.simpleString() for field in frame_schema(layout)}
+    return rows.selectExpr(*(f"try_cast({name} AS {stored}) AS {name}" for name, stored in types.items()))

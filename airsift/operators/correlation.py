@@ -13,8 +13,8 @@ _LOW_BITS = 27
 def pair_correlations(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], min_rows: int) -> DataFrame:
     """Per key and pair of two-decimal ``columns``: ``measure_a``, ``measure_b``, ``readings`` and ``correlation``.
 
-    A pair uses the rows where both values are present and non-zero. Its correlation is null with fewer than ``min_rows``
-    of them or if either column is constant.
+    A pair uses the rows where both values are present and non-zero. Its correlation is null with fewer than
+    ``min_rows`` of them or if either column is constant.
 
     Rows are not copied once per pair. They are summed per pattern of present columns, and each pair then adds up the
     patterns that have both its columns. The sums are whole hundredths, so nothing cancels and constants are exact.

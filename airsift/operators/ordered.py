@@ -9,7 +9,7 @@ from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from airsift.functions import named
+from airsift.functions import named, stacked
 from airsift.functions.times import day_of
 
 BLOCK_BITS = 18
@@ -87,42 +87,59 @@ def surrogate_ids(rows: DataFrame, order: Sequence[str], after: int = 0) -> Data
     return counted.selectExpr(f"_earlier + {after + 1}L AS id", *rows.columns)
 
 
-def equal_runs(rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str], shortest: int = 1) -> DataFrame:
-    """The maximal runs of consecutive rows with equal ``values``, for rows that are unique by keys and time.
+def equal_runs(
+    rows: DataFrame, keys: Sequence[str], time: str, series: Mapping[str, str], shortest: int = 1
+) -> DataFrame:
+    """The maximal runs of consecutive equal values in each named SQL series, for rows unique by keys and time.
 
-    Returns the keys and values with ``first_time``, ``last_time``, ``length`` and ``next_time``, the time of the row
-    after the run, for runs of at least ``shortest`` rows. Runs are found day by day; only each day's first and last
-    piece can continue on another day, so only those meet in the key's second pass.
+    Returns the keys, ``series``, ``value``, ``first_time``, ``last_time``, ``length`` and ``next_time`` (that of the
+    row after the run) for runs of at least ``shortest`` rows. Runs are found day by day. Only a day's first and last
+    piece can continue on another day, so only those meet in the key's second pass; the others stay with their day.
     """
-    value = f"struct({', '.join(values)})"
-    in_day = f"OVER (PARTITION BY {', '.join(keys)}, _day ORDER BY {time})"
-    pieces = (
-        rows.selectExpr(*keys, time, *values, f"{day_of(time)} AS _day")
-        .selectExpr("*", f"lag({value}) {in_day} AS _previous", f"lead({time}) {in_day} AS _next")
-        .selectExpr("*", f"max(IF(_previous <=> {value}, NULL, {time})) {in_day} AS _start")
-        .groupBy(*keys, "_day", "_start", *values)
-        .agg(
-            *named(
-                last_time=f"max({time})",
-                length="count(*)",
-                _next=f"max_by(_next, {time})",
-                _opens_day="bool_or(_previous IS NULL)",
-            )
+    pieces = _daily_pieces(rows, keys, time, series).where(f"opens_day OR next_time IS NULL OR length >= {shortest}")
+    group = [*keys, "series", "inner_day"]
+    in_order = f"OVER (PARTITION BY {', '.join(group)} ORDER BY start)"
+    return (
+        pieces.selectExpr("*", f"IF(opens_day OR next_time IS NULL, NULL, {day_of('start')}) AS inner_day")
+        .selectExpr(
+            "* EXCEPT (next_time)",
+            f"opens_day AND lag(struct(value)) {in_order} <=> struct(value) AS continues",
+            f"coalesce(next_time, lead(start) {in_order}) AS next_time",
         )
-        .selectExpr("*", "_opens_day OR _next IS NULL AS _on_edge")
-        .where(f"_on_edge OR length >= {shortest}")
-        .selectExpr("*", "IF(_on_edge, NULL, _day) AS _inner_day")
+        .selectExpr("*", f"max(IF(continues, NULL, start)) {in_order} AS first_time")
+        .groupBy(*group, "value", "first_time")
+        .agg(*named(last_time="max(last_time)", length="sum(length)", next_time="max_by(next_time, start)"))
+        .where(f"length >= {shortest}")
+        .drop("inner_day")
     )
-    across_days = f"OVER (PARTITION BY {', '.join(keys)}, _inner_day ORDER BY _start)"
+
+
+def _daily_pieces(rows: DataFrame, keys: Sequence[str], time: str, series: Mapping[str, str]) -> DataFrame:
+    """The runs within single days. All series share one sort, and a run is reported by its last row."""
+    in_day = f"OVER (PARTITION BY {', '.join(keys)}, day ORDER BY time)"
+    neighbours = {"place": f"row_number() {in_day}", "next_time": f"lead(time) {in_day}"}
+    starts = {}
+    for name in series:
+        neighbours[f"{name}_starts"] = f"lag(time) {in_day} IS NULL OR NOT lag({name}) {in_day} <=> {name}"
+        neighbours[f"{name}_ends"] = f"lead(time) {in_day} IS NULL OR NOT lead({name}) {in_day} <=> {name}"
+        starts[f"{name}_time"] = f"max(IF({name}_starts, time, NULL)) {in_day}"
+        starts[f"{name}_place"] = f"max(IF({name}_starts, place, NULL)) {in_day}"
+    per_series = {name: f"{name}, {name}_ends, {name}_time, {name}_place" for name in series}
+    one_row_each = stacked("series", "value, ends, start, start_place", per_series)
     return (
-        pieces.selectExpr(
-            "*",
-            f"_opens_day AND lag({value}) {across_days} <=> {value} AS _continues",
-            f"coalesce(_next, lead(_start) {across_days}) AS next_time",
+        rows.select(*keys, *named(time=time, day=day_of(time), **series))
+        .select("*", *named(**neighbours))
+        .select("*", *named(**starts))
+        .selectExpr(*keys, "time", "place", "next_time", one_row_each)
+        .where("ends")
+        .selectExpr(
+            *keys,
+            "series",
+            "value",
+            "start",
+            "time AS last_time",
+            "next_time",
+            "place - start_place + 1 AS length",
+            "start_place = 1 AS opens_day",
         )
-        .selectExpr("*", f"max(IF(_continues, NULL, _start)) {across_days} AS first_time")
-        .groupBy(*keys, "_inner_day", *values, "first_time")
-        .agg(*named(last_time="max(last_time)", length="sum(length)", next_time="max_by(next_time, _start)"))
-        .where(f"length >= {shortest}")
-        .drop("_inner_day")
     )

@@ -1,7 +1,7 @@
 """Exact "what is nearby" questions, without pairing all points of a town with each other.
 
-Points are placed in cubes of the space that the globe sits in. Where points are dense the cubes are made smaller, so the
-work follows the density and no join key has more than a few dozen partners.
+Points are placed in cubes of the space that the globe sits in. Where points are dense the cubes are made smaller, so
+the work follows the density and no join key has more than a few dozen partners.
 """
 
 import math
@@ -48,11 +48,11 @@ def with_cell(points: DataFrame, radius_km: float) -> DataFrame:
 def weights_in_range(
     probes: DataFrame, targets: DataFrame, radius_km: float, keys: Sequence[str] = (), any_is_enough: bool = False
 ) -> DataFrame:
-    """Per ``probe``, key and ``cell``: the total ``weight`` of the cell's targets within the radius, where there are any.
+    """Per ``probe``, key and ``cell``: the total ``weight`` of the cell's targets within the radius, if any.
 
     Both sides come from :func:`with_cell` and only meet if their ``keys`` are equal. Probes have a ``probe`` column to
-    name them, and targets, which must have distinct positions, a ``weight``. With ``any_is_enough`` a cell is not searched
-    further for a probe name once something is found, and the weights are only lower bounds.
+    name them, and targets, which must have distinct positions, a ``weight``. With ``any_is_enough`` a cell is not
+    searched further for a probe name once something is found, and the weights are only lower bounds.
 
     A cube that lies wholly inside or outside a probe's circle is settled at once. Only those on the rim are opened.
     """
@@ -86,14 +86,13 @@ def _parts(targets: DataFrame, keys: Sequence[str], side: float) -> DataFrame:
     """What each ``parent`` cube opens into, with bounding boxes: its points if they are few, else cubes of ``side``."""
     placed = targets.select("*", *named(parent=_cube(f"{side * _SPLIT}D"), cube=_cube(f"{side}D")))
     in_parent = f"OVER (PARTITION BY {', '.join([*keys, 'parent'])})"
-    corners = {f"{axis}_{end}": (pick, axis) for axis in _AXES for end, pick in (("low", "min"), ("high", "max"))}
+    corners = {f"{axis}_{end}": axis for axis in _AXES for end in ("low", "high")}
     points = (
         first_per_key(placed, [*keys, "parent"], "x, y, z", POINTS_PER_LEAF + 1)
-        .select(*keys, "parent", "cell", "cube", "weight", *named(**{name: axis for name, (_, axis) in corners.items()}))
-        .selectExpr("*", f"count(*) {in_parent} AS crowd")
+        .select(*keys, "parent", "cell", "cube", "weight", *named(**corners, crowd=f"count(*) {in_parent}"))
         .where(f"crowd <= {POINTS_PER_LEAF}")
     )
-    boxes = {name: f"{pick}({axis})" for name, (pick, axis) in corners.items()}
+    boxes = {f"{axis}_low": f"min({axis})" for axis in _AXES} | {f"{axis}_high": f"max({axis})" for axis in _AXES}
     cubes = (
         placed.groupBy(*keys, "parent", "cell", "cube")
         .agg(*named(weight="sum(weight)", **boxes, size="count(*)"))
@@ -110,7 +109,8 @@ def nearest_points(points: DataFrame, name: str, count: int, radius_km: float) -
     Each position halves its search radius for as long as its own cube alone holds enough points within it.
     """
     position = ["latitude", "longitude"]
-    candidates = materialize(first_per_key(points, position, name, count).select(name, *position, *named(**cartesian())))
+    first_names = first_per_key(points, position, name, count)
+    candidates = materialize(first_names.select(name, *position, *named(**cartesian())))
     halvings = math.ceil(math.log2(radius_km / _POSITION_RESOLUTION_KM))
     reach = f"({chord_km(radius_km)}D / pow(2, level))"
 
@@ -128,8 +128,7 @@ def nearest_points(points: DataFrame, name: str, count: int, radius_km: float) -
         "level", f"{_cube(reach)} AS cube", name, "latitude AS to_latitude", "longitude AS to_longitude"
     )
     in_range = (
-        _cubes_around(searches, reach, reach, "cube")
-        .join(searchable, ["level", "cube"])
+        join_lookup(searchable, _cubes_around(searches, reach, reach, "cube").drop(*_AXES), ["level", "cube"])
         .selectExpr(*position, name, f"{distance_km(*position, 'to_latitude', 'to_longitude')} AS distance")
         .where(f"distance <= {radius_km}D")
     )

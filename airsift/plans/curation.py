@@ -82,6 +82,10 @@ class Curation:
         measures = curated_projection(self.accepted, self.envelope.columns)
         return with_air_index(impute_means(measures, self.envelope.batch))
 
+    def counts(self) -> tuple[int, int]:
+        """How many readings deduplication kept, and how many of those the raw table accepts."""
+        return tuple(self.kept.selectExpr("count(*)", "count_if(reason IS NULL)").collect()[0])
+
     def raw_rows(self, after_id: int | None = None) -> DataFrame:
         """Raw rows with their envelope, numbered on from ``after_id``. Without one the arrival number is the id."""
         if after_id is None:
@@ -115,6 +119,6 @@ class Curation:
 @contextmanager
 def curate(readings: DataFrame, envelope: Envelope) -> Iterator[Curation]:
     """Curate whole batches. Decoding and deduplication run once for all outputs that are written inside the block."""
-    first = dedup_readings(readings.select(*envelope.columns, *RAW_READING.names), envelope.arrival, envelope.batch)
-    with cached(first.selectExpr("*", f"{RAW_REJECTION} AS reason")) as kept:
+    first = dedup_readings(readings, envelope.arrival, envelope.batch)
+    with cached(first.selectExpr(*envelope.columns, *RAW_READING.names, f"{RAW_REJECTION} AS reason")) as kept:
         yield Curation(kept, envelope)

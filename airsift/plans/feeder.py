@@ -1,6 +1,7 @@
 """The feeder: publishes the unsent lines of CSV files as JSON messages, and remembers how far it got."""
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airsift.functions import named
 from airsift.operators.codec import decode_readings, encode_json, header_fields
 from airsift.operators.skew import join_lookup
-from airsift.schema import FEED_ENVELOPE, PAYLOAD, POSITIONS, READING_COLUMNS
+from airsift.schema import FEED_MESSAGE, POSITIONS, READING_COLUMNS
 from airsift.sources.csv_files import Feeds, stored_feeds
 from airsift.sources.tables import read_table, table_path
 from airsift.sources.topics import FolderTopic, Topic
@@ -19,7 +20,6 @@ from airsift.storage.scratch import materialize, scratch_scope, work_folder
 log = logging.getLogger(__name__)
 
 CHUNK_SIZE = 100
-FEED_MESSAGE = FEED_ENVELOPE.around(PAYLOAD)
 
 _FILES_IN_SCAN_FILTER = 64
 
@@ -51,13 +51,26 @@ def assign_batches(lines: DataFrame, size: int = CHUNK_SIZE) -> DataFrame:
     return lines.selectExpr("*", f"(row_no - start_row) DIV {size} AS chunk_no")
 
 
+def _deliveries(lines: DataFrame, chunks_each: int | None) -> Iterator[DataFrame]:
+    """The lines at once, or in order as deliveries of so many chunks per file. Gaps cause no empty deliveries."""
+    if chunks_each is None:
+        yield lines
+        return
+    # Stored in order, so that each delivery reads only its own row groups.
+    in_order = lines.orderBy("chunk_no", "source_id")
+    waiting = materialize(in_order.selectExpr("*", f"chunk_no DIV {chunks_each} AS delivery"))
+    number = -1
+    while (number := waiting.where(f"delivery > {number}").selectExpr("min(delivery)").first()[0]) is not None:
+        yield waiting.where(f"delivery = {number}")
+
+
 @dataclass(frozen=True)
 class Feeder:
     """Sends CSV lines to a topic, saving each file's position only after its lines have been delivered.
 
     A stop therefore loses nothing, and at worst the delivery in flight is repeated. A delivery sends many chunks in
-    parallel: all that are waiting, or at most ``chunks_per_delivery`` of each file. A folder topic drops an exact repeat
-    of its last delivery, whatever its size; with Kafka, ``chunks_per_delivery`` bounds what is resent.
+    parallel: all that are waiting, or at most ``chunks_per_delivery`` of each file. A folder topic drops an exact
+    repeat of its last delivery, whatever its size; with Kafka, ``chunks_per_delivery`` bounds what is resent.
     """
 
     feeds: Feeds
@@ -69,15 +82,7 @@ class Feeder:
     def run(self) -> int:
         """Publish all unsent lines and return their number."""
         with scratch_scope():
-            unsent = self.unsent()
-            if self.chunks_per_delivery is None:
-                return self.send(unsent)
-            numbered = unsent.selectExpr("*", f"chunk_no DIV {self.chunks_per_delivery} AS delivery")
-            waiting = materialize(numbered.orderBy("chunk_no", "source_id"))
-            sent, delivery = 0, -1
-            while (delivery := waiting.where(f"delivery > {delivery}").selectExpr("min(delivery)").first()[0]) is not None:
-                sent += self.send(waiting.where(f"delivery = {delivery}"))
-            return sent
+            return sum(map(self.send, _deliveries(self.unsent(), self.chunks_per_delivery)))
 
     def unsent(self) -> DataFrame:
         """The lines that the saved positions do not cover, in chunks."""

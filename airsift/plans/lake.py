@@ -3,36 +3,30 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airsift.functions import named, stacked
 from airsift.functions.times import day_of
 from airsift.operators.cleaning import distinct_timed_readings
-from airsift.schema import CURATED, PAIRED_SENSORS, SINGLE_SENSORS, frame_schema
+from airsift.schema import CURATED, PAIRED_SENSORS, SINGLE_SENSORS
 from airsift.sources.tables import read_table
-from airsift.storage.parquet import SnapshotTable
+from airsift.storage.parquet import DayTable, SnapshotTable
 from airsift.storage.scratch import work_folder
 
 
-def export_days(curated: DataFrame, path: str, day: date | None = None) -> None:
-    """Write curated rows, all or those of one day, as Parquet with a folder per day. Only those days are replaced."""
-    if day is not None:
-        curated = curated.where(
-            f"last_updated_datetime BETWEEN TIMESTAMP_NTZ '{day} 00:00:00' AND TIMESTAMP_NTZ '{day} 23:59:59.999999'"
-        )
-    by_day = curated.selectExpr(*CURATED.names, f"{day_of('last_updated_datetime')} AS reading_day")
-    writer = by_day.hint("rebalance", "reading_day").write.partitionBy("reading_day")
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+def export_table(spark: SparkSession, path: str) -> DayTable:
+    """The export of curated rows at ``path``."""
+    return DayTable(spark, path, CURATED, "last_updated_datetime")
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The exported rows, with their ``reading_day``."""
-    return spark.read.schema(frame_schema(CURATED).add("reading_day", "date")).parquet(path)
+def export_day(curated: DataFrame, export: DayTable, day: date) -> None:
+    """Export one day again. The day is given as a range of times, which lets the scan skip the other days' files."""
+    whole_day = f"BETWEEN TIMESTAMP_NTZ '{day} 00:00:00' AND TIMESTAMP_NTZ '{day} 23:59:59.999999'"
+    export.replace_days(curated.where(f"last_updated_datetime {whole_day}"))
 
 
 def export_manifest(exported: DataFrame) -> DataFrame:
     """Per day, counts and exact sums that can be checked against the source table."""
-    return exported.groupBy("reading_day").agg(
+    return exported.groupBy(*named(reading_day=day_of("last_updated_datetime"))).agg(
         *named(
             row_count="count(*)",
             stations="count(DISTINCT station_name)",
@@ -46,12 +40,12 @@ def export_manifest(exported: DataFrame) -> DataFrame:
 
 def export_curated_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the curated table by day, refresh the latest day, and return the manifest of the written files."""
-    curated, path = read_table(spark, data_dir, "curated_store"), work_folder(spark, "export")
-    export_days(curated, path)
+    curated, export = read_table(spark, data_dir, "curated_store"), export_table(spark, work_folder(spark, "export"))
+    export.replace_days(curated)
     latest_day = curated.selectExpr(day_of("max(last_updated_datetime)")).first()[0]
     if latest_day is not None:
-        export_days(curated, path, latest_day)
-    return export_manifest(read_export(spark, path))
+        export_day(curated, export, latest_day)
+    return export_manifest(export.read())
 
 
 def daily_ranges(raw: DataFrame) -> DataFrame:
@@ -69,11 +63,12 @@ def daily_ranges(raw: DataFrame) -> DataFrame:
         summaries[f"{sensor}_highest"] = f"CAST(max(greatest({high}, {low})) {complete} AS DECIMAL(10, 2))"
         summaries[f"{sensor}_mean"] = f"try_divide(double(sum({high} + {low})) / 2, count(*) {complete})"
     per_sensor = {sensor: f"{sensor}_count, {sensor}_lowest, {sensor}_highest, {sensor}_mean" for sensor in sides}
+    one_row_each = stacked("sensor", "readings, lowest, highest, mean_value", per_sensor)
     return (
         distinct_timed_readings(raw)
-        .groupBy("station_name", F.expr(day_of("reading_time")).alias("reading_day"))
+        .groupBy("station_name", *named(reading_day=day_of("reading_time")))
         .agg(*named(**summaries))
-        .selectExpr("station_name", "reading_day", stacked("sensor", "readings, lowest, highest, mean_value", per_sensor))
+        .selectExpr("station_name", "reading_day", one_row_each)
         .where("readings > 0")
     )
 

@@ -13,9 +13,9 @@ from airsift.plans import feeder
 from airsift.plans.curation import accepted_readings, archived_readings, curate
 from airsift.plans.loads import load_raw
 from airsift.reports.stores import preview, table_count
-from airsift.schema import ARCHIVE_ENVELOPE, CURATED, MEASURES, RAW, RAW_READING, READING_COLUMNS
+from airsift.schema import ARCHIVE_ENVELOPE, CURATED, MEASURES, RAW, RAW_READING
 from airsift.sources.csv_files import stored_feeds
-from airsift.sources.tables import SCHEMAS, read_table, stream_table
+from airsift.sources.tables import SCHEMAS, read_for_parsing, read_table, stream_table
 from airsift.storage.parquet import AppendTable
 from airsift.storage.scratch import materialize, scratch_scope, work_folder
 from airsift.streaming.consumer import batch_counts, consume_table, folder_targets
@@ -55,7 +55,8 @@ def committed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's saved position after the feeder has run."""
     sender = feeder.resumed_feeder(spark, data_dir, work_folder(spark, "feeder"))
     sender.run()
-    return feeder.start_rows(sender.feeds.files, sender.positions.read()).selectExpr("source_id", "start_row AS last_row")
+    positions = feeder.start_rows(sender.feeds.files, sender.positions.read())
+    return positions.selectExpr("source_id", "start_row AS last_row")
 
 
 def received_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,8 @@ def payload_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's JSON as one nested record."""
-    return codec.parse_json(payload_texts(spark, data_dir))
+    messages = read_for_parsing(spark, data_dir, "topic_messages").select("msg_offset", "payload")
+    return codec.parse_json(codec.decode_payload(messages))
 
 
 def flat_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +85,8 @@ def flat_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived reading's time, as sent and as understood."""
-    return cleaning.with_reading_time(read_table(spark, data_dir, "wire_readings").select("row_id", "lastupdatedatetime"))
+    archive = read_table(spark, data_dir, "wire_readings")
+    return cleaning.with_reading_time(archive.select("row_id", "lastupdatedatetime"))
 
 
 def readings_without_nan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +127,7 @@ def written_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A raw table of the accepted readings, as read back."""
     table = AppendTable(spark, work_folder(spark, "raw"), RAW)
     load_raw(archived_readings(spark, data_dir), table)
-    return table.read().select("id", *READING_COLUMNS)
+    return table.read()
 
 
 def range_midpoints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Checks on what is being delivered: the CSV files and the messages of the topic."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airsift.functions import literals, named
@@ -12,7 +14,7 @@ from airsift.operators.quantiles import percentile, value_counts, with_ranks
 from airsift.operators.skew import join_lookup
 from airsift.schema import NAME_KEY, NAME_LENGTH, READING_COLUMNS, TIME_KEY, WIRE_KEYS
 from airsift.sources.csv_files import Feeds, stored_feeds
-from airsift.sources.tables import read_table
+from airsift.sources.tables import read_for_parsing, read_table
 from airsift.storage.scratch import materialize
 
 _WIRE_KEYS = f"array({literals(WIRE_KEYS)})"
@@ -20,8 +22,9 @@ _WIRE_KEYS = f"array({literals(WIRE_KEYS)})"
 
 def audit_feeds(feeds: Feeds) -> DataFrame:
     """Per file and wire key: whether the header has it, its blank, invalid and valid cells, and the ragged lines."""
+    places = f"transform({_WIRE_KEYS}, key -> int(array_position(names, key)) - 1)"
     headers = feeds.files.selectExpr("source_id", f"{split_cells('header_line')} AS names").selectExpr(
-        "source_id", "size(names) AS width", f"transform({_WIRE_KEYS}, key -> int(array_position(names, key)) - 1) AS places"
+        "source_id", "size(names) AS width", f"{places} AS places"
     )
     key_no = {key: number for number, key in enumerate(WIRE_KEYS)}
     is_valid = f"""
@@ -73,13 +76,13 @@ def with_parse_status(messages: DataFrame) -> DataFrame:
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the topic into typed readings with a status per message, dropping nothing."""
-    return with_parse_status(read_table(spark, data_dir, "topic_messages"))
+    return with_parse_status(read_for_parsing(spark, data_dir, "topic_messages"))
 
 
 def key_census(messages: DataFrame) -> DataFrame:
     """Per top-level JSON key: its messages, whether it is a wire key, and the wire key that it is but for case."""
     # Unicode lower-casing would also match letters such as the Kelvin sign.
-    folded = r"IF(json_key RLIKE r'^\p{ASCII}*\z', lower(json_key), NULL)"
+    folded = f"translate(json_key, '{ascii_uppercase}', '{ascii_lowercase}')"
     by_lower_case = f"map({literals(word for key in WIRE_KEYS for word in (key.lower(), key))})"
     return (
         decode_payload(messages)
@@ -93,7 +96,7 @@ def key_census(messages: DataFrame) -> DataFrame:
 
 def payload_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect schema drift: which JSON keys arrive, and which of them decoding silently drops."""
-    return key_census(read_table(spark, data_dir, "topic_messages"))
+    return key_census(read_for_parsing(spark, data_dir, "topic_messages"))
 
 
 def resent_runs(messages: DataFrame) -> DataFrame:
@@ -107,7 +110,10 @@ def resent_runs(messages: DataFrame) -> DataFrame:
         .where("copies > 1")
     )
     marked = join_lookup(digests, materialize(originals.drop("copies")), ["digest"], "left").selectExpr(
-        "msg_offset", "original", "(msg_offset > original) IS TRUE AS is_resend", "batch_id != original_batch AS crossed"
+        "msg_offset",
+        "original",
+        "(msg_offset > original) IS TRUE AS is_resend",
+        "batch_id != original_batch AS crossed",
     )
     last_new = Running("max", "IF(is_resend, NULL, msg_offset)")
     return (
@@ -155,4 +161,4 @@ def delivery_lags(messages: DataFrame) -> DataFrame:
 
 def delivery_lag_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long readings take to reach the topic, which exposes slow links and wrong clocks."""
-    return delivery_lags(read_table(spark, data_dir, "topic_messages"))
+    return delivery_lags(read_for_parsing(spark, data_dir, "topic_messages"))

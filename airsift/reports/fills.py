@@ -49,8 +49,8 @@ def batch_fill_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_per_station(readings: DataFrame) -> DataFrame:
     """The first sound reading of each time and station, filled with the station's own non-zero means and scored."""
     first = curated_projection(dedup_readings(sound_readings(readings), "row_id"), ["row_id"])
-    measures = materialize(first.selectExpr("row_id", "station_name", "last_updated_datetime AS reading_time", *MEASURES))
-    return with_air_index(impute_means(measures, ["station_name"]))
+    measures = first.selectExpr("row_id", "station_name", "last_updated_datetime AS reading_time", *MEASURES)
+    return with_air_index(impute_means(materialize(measures), ["station_name"]))
 
 
 def score_with_station_means(spark: SparkSession, data_dir: str) -> DataFrame:

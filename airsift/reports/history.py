@@ -29,8 +29,8 @@ def hourly_index(curated: DataFrame) -> DataFrame:
 
 def daily_index(curated: DataFrame, **aggregates: str) -> DataFrame:
     """The ``index_mean``, and any further SQL aggregates, of each station and ``reading_day`` that has an index."""
-    scored = curated.where("air_index IS NOT NULL")
-    return scored.groupBy("station_name", *named(reading_day=_DAY)).agg(*named(index_mean="avg(air_index)", **aggregates))
+    days = curated.where("air_index IS NOT NULL").groupBy("station_name", *named(reading_day=_DAY))
+    return days.agg(*named(index_mean="avg(air_index)", **aggregates))
 
 
 def daily_summary(curated: DataFrame) -> DataFrame:
@@ -87,8 +87,8 @@ def index_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def worst_stations(curated: DataFrame, count: int = 10, min_hours: int = 6) -> DataFrame:
     """Each day's ``count`` highest mean indexes among stations covering ``min_hours``, with the rank a day earlier.
 
-    No day is ranked in full, which would sort all stations in one task. The leaders are a top-k, and a leader's previous
-    rank is one more than the number of stations that were ahead of it.
+    No day is ranked in full, which would sort all stations in one task. The leaders are a top-k, and a leader's
+    previous rank is one more than the number of stations that were ahead of it.
     """
     days = daily_index(curated, readings="count(*)", hours=_HOURS_COVERED)
     days = materialize(days.where(f"hours >= {min_hours}").drop("hours"))
@@ -114,7 +114,7 @@ def worst_stations_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_profile(curated: DataFrame) -> DataFrame:
-    """Per station, kind of day and hour of the day: the index's mean, 90th percentile and level against the station's."""
+    """Per station, kind of day and hour of the day: the index's mean, 90th percentile and relative level."""
     keys = ["station_name", "is_weekend", "hour_of_day"]
     slots = curated.selectExpr(
         "*", "weekday(last_updated_datetime) >= 5 AS is_weekend", "hour(last_updated_datetime) AS hour_of_day"
@@ -123,7 +123,9 @@ def weekly_profile(curated: DataFrame) -> DataFrame:
     return (
         with_ranks(value_counts(slots, keys, "air_index"), keys, "air_index")
         .groupBy(*keys)
-        .agg(*named(readings="sum(frequency)", total="sum(air_index * frequency)", index_p90=percentile("air_index", 90)))
+        .agg(
+            *named(readings="sum(frequency)", total="sum(air_index * frequency)", index_p90=percentile("air_index", 90))
+        )
         .selectExpr(
             *keys,
             "readings",
@@ -135,7 +137,7 @@ def weekly_profile(curated: DataFrame) -> DataFrame:
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each station's typical workday and weekend day hour by hour, to reveal rush-hour and night-time pollution."""
+    """Show each station's typical workday and weekend day, to reveal rush-hour and night-time pollution."""
     return weekly_profile(read_table(spark, data_dir, "curated_store"))
 
 
@@ -159,7 +161,7 @@ def rolling_24h_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def episodes(curated: DataFrame, threshold: float = HIGH_INDEX, min_hours: int = 3) -> DataFrame:
-    """Each station's runs of at least ``min_hours`` consecutive clock hours with a mean index of ``threshold`` or more."""
+    """Each station's runs of at least ``min_hours`` consecutive hours whose mean index reaches the threshold."""
     return (
         hourly_index(curated)
         .where(f"index_mean >= {threshold}")

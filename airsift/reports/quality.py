@@ -60,7 +60,7 @@ def first_of_each_reading(archive: DataFrame) -> DataFrame:
 
 
 def dedup_across_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one reading per time and station over the whole archive, and show which repeats cross batches or disagree."""
+    """Keep one reading per time and station of the archive, and show which repeats cross batches or disagree."""
     return first_of_each_reading(read_table(spark, data_dir, "wire_readings"))
 
 

@@ -17,8 +17,9 @@ from airsift.storage.scratch import materialize
 def outages(raw: DataFrame, factor: int = 3) -> DataFrame:
     """The steps between a station's consecutive times that are over ``factor`` times its median step."""
     times = raw.selectExpr("station_name", "lastupdatedatetime AS gap_end").dropna().distinct()
+    time_before = {"gap_start": Running("max", "gap_end")}
     steps = materialize(
-        with_running(times, {"gap_start": Running("max", "gap_end")}, ["station_name"], ["gap_end"], day_blocks("gap_end"))
+        with_running(times, time_before, ["station_name"], ["gap_end"], day_blocks("gap_end"))
         .selectExpr("station_name", "gap_start", "gap_end")
         .selectExpr("*", f"bigint(ceil({seconds_between('gap_start', 'gap_end')})) AS gap_seconds")
     )
@@ -33,30 +34,22 @@ def outages(raw: DataFrame, factor: int = 3) -> DataFrame:
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each station's outages, judged against its own usual reporting interval."""
+    """List each station's outages, measured against its own usual reporting interval."""
     return outages(read_table(spark, data_dir, "raw_store"))
 
 
 def stuck_runs(raw: DataFrame, shortest: int = 6) -> DataFrame:
     """The runs of at least ``shortest`` consecutive readings in which a pollutant's range is exactly the same."""
-    ranges = distinct_timed_readings(raw).selectExpr(
+    ranges = {name: f"struct({name}_max AS stuck_max, {name}_min AS stuck_min)" for name in POLLUTANTS}
+    runs = equal_runs(distinct_timed_readings(raw), ["station_name"], "reading_time", ranges, shortest)
+    return runs.selectExpr(
         "station_name",
-        "reading_time",
-        stacked("pollutant", "stuck_max, stuck_min", {name: f"{name}_max, {name}_min" for name in POLLUTANTS}),
-    )
-    return (
-        equal_runs(ranges, ["station_name", "pollutant"], "reading_time", ["stuck_max", "stuck_min"], shortest)
-        .dropna(subset=["stuck_max", "stuck_min"])
-        .selectExpr(
-            "station_name",
-            "pollutant",
-            "first_time AS start_time",
-            "last_time AS end_time",
-            "length AS readings",
-            "stuck_max",
-            "stuck_min",
-        )
-    )
+        "series AS pollutant",
+        "first_time AS start_time",
+        "last_time AS end_time",
+        "length AS readings",
+        "value.*",
+    ).dropna()
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,27 +57,38 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return stuck_runs(read_table(spark, data_dir, "raw_store"))
 
 
-def spikes(raw: DataFrame, factor: int = 10) -> DataFrame:
-    """The non-zero midpoints that lie over ``factor`` median absolute deviations from their station's median."""
+def _usual_ranges(values: DataFrame) -> DataFrame:
+    """Per station, the map ``usual`` from each pollutant to its median ``centre`` and median absolute ``spread``."""
     keys = ["station_name", "pollutant"]
-    # Every midpoint is a whole number of steps of 0.005, and whole numbers are cheap to count and sort.
-    in_steps = {name: f"int(({name}_max + {name}_min) * 100)" for name in POLLUTANTS}
-    values = raw.selectExpr("id", "station_name", stacked("pollutant", "steps", in_steps)).where(is_observation("steps"))
     deviations = (
         with_ranks(value_counts(values, keys, "steps"), keys, "steps")
         .selectExpr("*", f"{percentile('steps', 50)} OVER (PARTITION BY {', '.join(keys)}) AS centre")
         .selectExpr(*keys, "frequency", "centre", "abs(steps - centre) AS deviation")
     )
-    usual = (
+    return (
         with_ranks(deviations, keys, "deviation")
         .groupBy(*keys, "centre")
         .agg(*named(spread=percentile("deviation", 50)))
-        .where("spread > 0")
+        .groupBy("station_name")
+        .agg(*named(usual="map_from_entries(collect_list(struct(pollutant, struct(centre, spread))))"))
     )
+
+
+def spikes(raw: DataFrame, factor: int = 10) -> DataFrame:
+    """The non-zero midpoints that lie over ``factor`` median absolute deviations from their station's median."""
+    # Every midpoint is a whole number of steps of 0.005, and whole numbers are cheap to count and sort.
+    in_steps = raw.select("id", "station_name", *named(**{p: f"int(({p}_max + {p}_min) * 100)" for p in POLLUTANTS}))
+
+    def per_pollutant(rows: DataFrame) -> DataFrame:
+        values = stacked("pollutant", "steps", {name: name for name in POLLUTANTS})
+        return rows.selectExpr("*", values).where(is_observation("steps"))
+
+    usual = materialize(_usual_ranges(per_pollutant(in_steps)))
     in_units = {"midpoint": "steps", "median_value": "centre", "median_deviation": "spread"}
     return (
-        join_lookup(values, materialize(usual), keys)
-        .where(f"abs(steps - centre) > {factor}L * spread")
+        per_pollutant(join_lookup(in_steps, usual, ["station_name"]))
+        .selectExpr("*", "usual[pollutant].centre AS centre", "usual[pollutant].spread AS spread")
+        .where(f"spread > 0 AND abs(steps - centre) > {factor}L * spread")
         .selectExpr(
             "id",
             "pollutant",

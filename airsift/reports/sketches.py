@@ -22,11 +22,14 @@ def daily_quantiles(curated: DataFrame) -> DataFrame:
     """Per day, the median, 95th and 99th percentile of each pollutant and the index, within 0.1 % in rank."""
     names = (*POLLUTANTS, "air_index")
     counts = {f"{name}_count": f"count({name})" for name in names}
-    sketches = {name: f"percentile_approx(double({name}), array(0.5, 0.95, 0.99), {QUANTILE_ACCURACY})" for name in names}
+    sketches = {
+        name: f"percentile_approx(double({name}), array(0.5, 0.95, 0.99), {QUANTILE_ACCURACY})" for name in names
+    }
+    one_row_each = stacked("measure_name", "readings, p", {name: f"{name}_count, {name}" for name in names})
     return (
         curated.groupBy(*named(reading_day=day_of("last_updated_datetime")))
         .agg(*named(**counts, **sketches))
-        .selectExpr("reading_day", stacked("measure_name", "readings, p", {name: f"{name}_count, {name}" for name in names}))
+        .selectExpr("reading_day", one_row_each)
         .where("readings > 0")
         .selectExpr("* EXCEPT (p)", "p[0] AS p50", "p[1] AS p95", "p[2] AS p99")
     )
@@ -38,7 +41,7 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_sketches(archive: DataFrame) -> DataFrame:
-    """``DAILY_SKETCHES`` rows: per day, the rows and HyperLogLog sketches of the names and of the (time, name) pairs."""
+    """``DAILY_SKETCHES`` rows: per day, the rows and HyperLogLog sketches of names and of (time, name) pairs."""
 
     def sketch(columns: str) -> str:
         return f"hll_sketch_agg(xxhash64({columns}), {DISTINCT_SKETCH_BITS})"
@@ -47,7 +50,9 @@ def daily_sketches(archive: DataFrame) -> DataFrame:
         with_reading_time(archive)
         .dropna(subset=["station_name", "reading_time"])
         .groupBy(*named(reading_day=day_of("reading_time")))
-        .agg(*named(row_count="count(*)", stations=sketch("station_name"), readings=sketch("reading_time, station_name")))
+        .agg(
+            *named(row_count="count(*)", stations=sketch("station_name"), readings=sketch("reading_time, station_name"))
+        )
     )
 
 

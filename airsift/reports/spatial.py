@@ -50,42 +50,44 @@ def map_grid_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return heat_map(read_table(spark, data_dir, "curated_store"))
 
 
-def grid_weights(sites: DataFrame, points_per_degree: int, radius_km: float) -> DataFrame:
-    """Each site's grid points within the radius, weighted by inverse square distance; nearer than 100 m counts as 100 m."""
+def grid_points_around(sites: DataFrame, points_per_degree: int, radius_km: float) -> DataFrame:
+    """One row per site and grid point within the radius, with ``grid_y``, ``grid_x`` and their ``distance``."""
     angle = radius_km / EARTH_RADIUS_KM
     half_turn, top_row = 180 * points_per_degree, 90 * points_per_degree - 1
 
-    def steps(centre: str, degrees: str) -> str:
-        return f"floor(({centre} - {degrees}) * {points_per_degree}), ceil(({centre} + {degrees}) * {points_per_degree})"
+    def grid_lines(centre: str, degrees: str) -> str:
+        first, last = (f"({centre} {sign} {degrees}) * {points_per_degree}" for sign in "-+")
+        return f"sequence(int(floor({first})), int(ceil({last})))"
 
     # A circle spans ever more meridians towards a pole, and all of them once it covers the pole.
     sine = f"({math.sin(angle)}D / cos(radians(latitude)))"
-    columns = f"IF({sine} < 1, sequence({steps('longitude', f'degrees(asin({sine}))')}), sequence(1L, {2 * half_turn}L))"
+    meridians = f"IF({sine} < 1, {grid_lines('longitude', f'degrees(asin({sine}))')}, sequence(1, {2 * half_turn}))"
     distance = distance_km("latitude", "longitude", f"grid_y / {points_per_degree}", f"grid_x / {points_per_degree}")
     return (
-        sites.selectExpr("*", f"explode(sequence({steps('latitude', f'{math.degrees(angle)}D')})) AS grid_y")
+        sites.selectExpr("*", f"explode({grid_lines('latitude', f'{math.degrees(angle)}D')}) AS grid_y")
         .where(f"abs(grid_y) <= {top_row}")
-        .selectExpr("*", f"explode({columns}) AS unwrapped")
-        .selectExpr("*", f"pmod(unwrapped + {half_turn}, {2 * half_turn}) - {half_turn} AS grid_x")
+        .selectExpr("*", f"explode({meridians}) AS unwrapped")
+        .selectExpr("* EXCEPT (unwrapped)", f"pmod(unwrapped + {half_turn}, {2 * half_turn}) - {half_turn} AS grid_x")
         .selectExpr("*", f"{distance} AS distance")
         .where(f"distance <= {radius_km}D")
-        .select(*sites.columns, *named(grid_y="int(grid_y)", grid_x="int(grid_x)", weight="pow(greatest(distance, 0.1D), -2)"))
     )
 
 
 def interpolated_map(curated: DataFrame, points_per_degree: int = 50, radius_km: float = LINK_KM) -> DataFrame:
-    """Per day and grid point with stations in range: their number, and their daily means weighted by distance."""
+    """Per day and grid point with stations in range: their number, and a weighted mean of their daily means.
+
+    The weight is the inverse square of the distance, of which anything under 100 m counts as 100 m.
+    """
+    weights = grid_points_around(station_sites(curated), points_per_degree, radius_km).selectExpr(
+        "station_name", "grid_y", "grid_x", "pow(greatest(distance, 0.1D), -2) AS weight"
+    )
+    # The bounds only absorb rounding: a weighted mean lies between its values.
+    estimate = "least(max(index_mean), greatest(min(index_mean), sum(weight * index_mean) / sum(weight)))"
     return (
         daily_index(curated)
-        .join(grid_weights(station_sites(curated), points_per_degree, radius_km), "station_name")
+        .join(weights, "station_name")
         .groupBy("reading_day", "grid_y", "grid_x")
-        .agg(
-            *named(
-                stations="count(*)",
-                # The bounds only absorb rounding: a weighted mean lies between its values.
-                index_estimate="least(max(index_mean), greatest(min(index_mean), sum(weight * index_mean) / sum(weight)))",
-            )
-        )
+        .agg(*named(stations="count(*)", index_estimate=estimate))
     )
 
 
@@ -99,9 +101,9 @@ def with_neighbour_median(
 ) -> DataFrame:
     """Add ``neighbours`` and ``neighbour_median``: how many of a station's nearest have a value, and their median.
 
-    ``values`` has one row per station and ``keys``; stations without a site are left out. Stations at one site share one
-    list of the ``count`` + 1 nearest, from which each strikes itself, or the last if it is not on it. A site with very
-    many stations thus needs no more neighbour values than any other.
+    ``values`` has one row per station and ``keys``; stations without a site are left out. Stations at one site share
+    one list of the ``count`` + 1 nearest, from which each strikes itself, or the last if it is not on it. A site with
+    very many stations thus needs no more neighbour values than any other.
     """
     places = range(1, count + 2)
     sites = materialize(sites.select("station_name", *_SITE))
@@ -139,7 +141,7 @@ def deviation_from_neighbours(curated: DataFrame) -> DataFrame:
 
 
 def neighbour_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each station with its neighbours hour by hour, to tell local sources or faults from town-wide pollution."""
+    """Compare each station with its neighbours, to tell local sources or faults from town-wide pollution."""
     return deviation_from_neighbours(read_table(spark, data_dir, "curated_store"))
 
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +12,11 @@ from airsift.operators.correlation import pair_correlations
 from airsift.reports.history import daily_index
 from airsift.schema import MEASURES
 from airsift.sources.tables import read_table
+from airsift.storage.parquet import no_rows
 
-_DAYS_PAIRED_DIRECTLY = 1000
+_DAYS_PAIRED_DIRECTLY = 500
 _LOADING_TIE = 1e-12
+_COMPONENTS = "component_no INT, measure_name STRING, loading DOUBLE, eigenvalue DOUBLE, explained_share DOUBLE"
 
 
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,22 +31,29 @@ def principal_components(curated: DataFrame) -> DataFrame:
     """
     complete = curated.where(" AND ".join(map(is_observation, MEASURES)))
     pairs = pair_correlations(complete, [], MEASURES, min_rows=2).collect()
-    loadings = []
-    if pairs and all(pair.correlation is not None for pair in pairs):
-        matrix = np.eye(len(MEASURES))
-        for pair in pairs:
-            matrix[MEASURES.index(pair.measure_a), MEASURES.index(pair.measure_b)] = pair.correlation
-        values, vectors = np.linalg.eigh(matrix, UPLO="U")
-        for number, (value, vector) in enumerate(zip(values[::-1].tolist(), vectors.T[::-1]), start=1):
-            largest = np.argmax(np.abs(vector) >= np.abs(vector).max() - _LOADING_TIE)
-            signed = (vector * np.sign(vector[largest])).tolist()
-            loadings += [(number, name, entry, value, value / len(MEASURES)) for name, entry in zip(MEASURES, signed)]
-    schema = "component_no INT, measure_name STRING, loading DOUBLE, eigenvalue DOUBLE, explained_share DOUBLE"
-    return curated.sparkSession.createDataFrame(loadings, schema)
+    size = len(MEASURES)
+    matrix = np.eye(size)
+    for pair in pairs:
+        matrix[MEASURES.index(pair.measure_a), MEASURES.index(pair.measure_b)] = pair.correlation
+    if not pairs or np.isnan(matrix).any():
+        return no_rows(curated.sparkSession, _COMPONENTS)
+
+    values, vectors = np.linalg.eigh(matrix, UPLO="U")
+    values, components = values[::-1], vectors.T[::-1]
+    largest = np.argmax(abs(components) >= abs(components).max(axis=1, keepdims=True) - _LOADING_TIE, axis=1)
+    signs = np.sign(components[np.arange(size), largest])
+    columns = {
+        "component_no": np.arange(1, size + 1).repeat(size),
+        "measure_name": MEASURES * size,
+        "loading": (components * signs[:, None]).ravel(),
+        "eigenvalue": values.repeat(size),
+        "explained_share": values.repeat(size) / size,
+    }
+    return curated.sparkSession.createDataFrame(pa.table(columns), _COMPONENTS)
 
 
 def measure_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the few patterns behind most variation of pollutants and weather, as a check on the index's fixed weights."""
+    """Find the few patterns behind most variation of pollutants and weather, as a check on the index's weights."""
     return principal_components(read_table(spark, data_dir, "curated_store"))
 
 
@@ -60,11 +70,13 @@ def _falling_pairs(values: np.ndarray) -> int:
     return int(count)
 
 
-def theil_sen(days: np.ndarray, means: np.ndarray, paired_directly: int = _DAYS_PAIRED_DIRECTLY) -> tuple[float, int, int]:
+def theil_sen(
+    days: np.ndarray, means: np.ndarray, paired_directly: int = _DAYS_PAIRED_DIRECTLY
+) -> tuple[float, int, int]:
     """The median of the slopes between all pairs of ascending days, and how many of the slopes rise and fall.
 
-    A long history is not paired up. The slopes below s are the falling pairs of ``means - s * days``, so the median can be
-    found by bisection, in memory that is linear in the days.
+    A long history is not paired up. The slopes below s are the falling pairs of ``means - s * days``, so the median can
+    be found by bisection, in memory that is linear in the days.
     """
     if len(days) <= paired_directly:
         earlier, later = np.triu_indices(len(days), 1)
@@ -101,5 +113,5 @@ def index_trends(curated: DataFrame, min_days: int = 3) -> DataFrame:
 
 
 def station_index_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate whether each station's air is getting better or worse, in a way that spikes and wrong clocks do not upset."""
+    """Estimate whether each station's air is getting better or worse, undisturbed by spikes and wrong clocks."""
     return index_trends(read_table(spark, data_dir, "curated_store"))

@@ -137,6 +137,9 @@ TOPIC_ENVELOPE = Envelope(batch=("batch_id",), arrival="msg_offset")
 ARCHIVE_ENVELOPE = Envelope(batch=("batch_id",), arrival="row_id")
 FEED_ENVELOPE = Envelope(batch=("source_id", "chunk_no"), arrival="row_no")
 
+TOPIC_MESSAGE = TOPIC_ENVELOPE.around(StructType([StructField("broker_time", TimestampNTZType())]), PAYLOAD)
+FEED_MESSAGE = FEED_ENVELOPE.around(PAYLOAD)
+
 
 def frame_schema(layout: StructType) -> StructType:
     """The schema that a layout's rows have in a DataFrame, which knows neither varchar nor NOT NULL."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airsift.functions import named
 from airsift.operators.skew import join_lookup
-from airsift.sources.tables import read_table
+from airsift.sources.tables import read_for_parsing, read_table
 from airsift.storage.scratch import materialize
 
 
@@ -23,14 +23,15 @@ class Feeds(NamedTuple):
 
 def stored_feeds(spark: SparkSession, data_dir: str) -> Feeds:
     """The feeds that a data folder holds as tables."""
-    return Feeds(read_table(spark, data_dir, "feed_files"), read_table(spark, data_dir, "feed_lines"))
+    return Feeds(read_table(spark, data_dir, "feed_files"), read_for_parsing(spark, data_dir, "feed_lines"))
 
 
 def csv_scan(spark: SparkSession, *paths: str) -> Feeds:
     """Read CSV files, folders or patterns. Empty lines are skipped, and no cell may span lines.
 
     A file's ``source_id`` is a hash of its path, so it can be resumed as long as it stays put and only grows. A large
-    file is read by many tasks: each numbers the lines of its own split, and the sizes of the splits before it are added.
+    file is read by many tasks: each numbers the lines of its own split, and the sizes of the splits before it are
+    added.
     """
     text = materialize(
         spark.read.text(list(paths))
@@ -51,7 +52,5 @@ def csv_scan(spark: SparkSession, *paths: str) -> Feeds:
     numbered = join_lookup(text, materialize(splits), ["file_name", "split"]).selectExpr(
         "xxhash64(file_name) AS source_id", "file_name", "serial + shift - 1 AS row_no", "line_text"
     )
-    return Feeds(
-        files=materialize(numbered.where("row_no < 0").selectExpr("source_id", "file_name", "line_text AS header_line")),
-        lines=numbered.where("row_no >= 0").select("source_id", "row_no", "line_text"),
-    )
+    files = numbered.where("row_no < 0").selectExpr("source_id", "file_name", "line_text AS header_line")
+    return Feeds(materialize(files), numbered.where("row_no >= 0").select("source_id", "row_no", "line_text"))

@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from airsift.schema import ARCHIVE_ENVELOPE, CURATED, PAYLOAD, POSITIONS, RAW, TOPIC_ENVELOPE, WIRE_READING, frame_schema
+from airsift.schema import ARCHIVE_ENVELOPE, CURATED, POSITIONS, RAW, TOPIC_MESSAGE, WIRE_READING, frame_schema
 
 SCHEMAS = {
     "feed_files": StructType().add("source_id", "long").add("file_name", "string").add("header_line", "string"),
     "feed_lines": StructType().add("source_id", "long").add("row_no", "long").add("line_text", "string"),
     "feed_offsets": frame_schema(POSITIONS),
-    "topic_messages": frame_schema(TOPIC_ENVELOPE.around(StructType().add("broker_time", "timestamp_ntz"), PAYLOAD)),
+    "topic_messages": frame_schema(TOPIC_MESSAGE),
     "wire_readings": frame_schema(ARCHIVE_ENVELOPE.around(WIRE_READING)),
     "raw_store": frame_schema(RAW),
     "curated_store": frame_schema(CURATED),
 }
 
+# The tables whose rows are JSON or CSV text, with the column that numbers the rows.
+UNPARSED_TABLES = {"topic_messages": "msg_offset", "feed_lines": "row_no"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""
@@ -26,8 +29,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)).selectExpr(*SCHEMAS[name].names)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder as a stream, read where it lies. A trigger takes all files that are new."""
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the ``UNPARSED_TABLES``, dealt out to all cores if its scan alone would not keep them busy."""
+    table = read_table(spark, data_dir, name)
+    return _dealt_out(table, table, name)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, held_back: bool = False) -> DataFrame:
+    """A table as a stream, read where it lies. A trigger takes all new files, or none while they are ``held_back``."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", "_nothing" if held_back else "*")
     # A file stream accepts a single file only if its path is a pattern, which the braces make it.
-    pattern = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(SCHEMAS[name]).parquet(pattern).selectExpr(*SCHEMAS[name].names)
+    stream = reader.parquet(table_path(data_dir, f"{{{name}}}")).selectExpr(*SCHEMAS[name].names)
+    return _dealt_out(stream, read_table(spark, data_dir, name), name) if name in UNPARSED_TABLES else stream
+
+
+def _dealt_out(rows: DataFrame, scan: DataFrame, name: str) -> DataFrame:
+    """Parsing costs several times as much as a shuffle, and a table of a few small files may be a single row group.
+
+    A table that is larger than one split per core is never shuffled for this.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores:
+        return rows.repartition(cores, UNPARSED_TABLES[name])
+    return rows

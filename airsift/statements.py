@@ -1,7 +1,7 @@
 """Plain SQL, in DuckDB's dialect, that states what a job returns. The tests hold each job against its statement.
 
-A job's statement is ``sql/<job>.sql`` beside its module. A line ``-- uses: a, b as c`` puts other statements in front of it
-as common table expressions; the ones that many jobs share are in the package's own ``sql`` folder.
+A job's statement is ``sql/<job>.sql`` beside its module. A line ``-- uses: a, b as c`` puts other statements in front
+of it as common table expressions; the ones that many jobs share are in the package's own ``sql`` folder.
 """
 
 import re

@@ -1,37 +1,39 @@
-"""Parquet tables whose writes appear whole or not at all, and can be repeated without harm.
+"""Parquet tables in folders. A table has one writer at a time.
 
-Each write is a folder that carries a label, such as the number of a stream's trigger. A write whose label is there
-already is skipped, which is what makes a replayed trigger harmless. A table has one writer at a time.
+A write to an :class:`AppendTable` or a :class:`SnapshotTable` is a new folder, which appears whole or not at all and
+carries a label such as the number of a stream's trigger. A write whose label is there already is skipped, which is what
+makes a replayed trigger harmless.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airsift.functions.times import day_of
 from airsift.schema import frame_schema
 from airsift.storage.folders import Folder, OwnFolder
 
 UNPARTITIONED = "0"
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, layout: StructType | str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in _as_schema(layout)]
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
-def read_parts(folder: Folder, schema: StructType) -> DataFrame:
-    """The rows of the subfolders that a folder has now.
+def read_parts(folder: Folder, schema: StructType, only: Container[str] | None = None) -> DataFrame:
+    """The rows of the subfolders that a folder has now, all or ``only`` some.
 
     They are named one by one, because Spark takes two reads of the same path for equal and may reuse one for the other.
     """
-    parts = [f"{folder.path}/{name}" for name in folder.names()]
+    parts = [f"{folder.path}/{name}" for name in folder.names() if only is None or name in only]
     if not parts:
         return no_rows(folder.spark, schema)
-    return folder.spark.read.schema(schema).option("basePath", folder.path).parquet(*parts).selectExpr(*schema.names)
+    return folder.spark.read.schema(schema).parquet(*parts)
 
 
 def _as_schema(layout: StructType | str) -> StructType:
@@ -41,23 +43,51 @@ def _as_schema(layout: StructType | str) -> StructType:
 class AppendTable:
     """A table that only grows, by one ``load=<label>`` folder per append. Any Parquet reader can read it."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: StructType | str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, layout: StructType | str):
         self.folder = Folder(spark, path).create()
         self.schema = _as_schema(layout)
-        self.partition_by = partition_by
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add the layout's columns of ``rows``, unless a load with this label is there already."""
         name = f"load={label or uuid.uuid4()}"
         if not (self.folder / name).exists():
             with self.folder.publishing(name) as draft:
-                rows.select(*self.schema.names).write.mode("append").partitionBy(*self.partition_by).parquet(draft.path)
+                rows.selectExpr(*self.schema.names).write.mode("append").parquet(draft.path)
 
     def read(self) -> DataFrame:
         """The rows that are stored now."""
         return read_parts(self.folder, self.schema)
 
 
+class DayTable:
+    """An ordinary partitioned table, with a ``reading_day=<date>`` folder for each calendar day of a time column."""
+
+    def __init__(self, spark: SparkSession, path: str, layout: StructType | str, time: str):
+        self.folder = Folder(spark, path).create()
+        self.schema = _as_schema(layout)
+        self._day = day_of(time)
+
+    def days_of(self, rows: DataFrame) -> list[str]:
+        """The days that these rows belong to."""
+        return [day for (day,) in rows.selectExpr(f"{self._day} AS day").distinct().selectExpr("string(day)").collect()]
+
+    def read(self, days: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the given days, or of all. The folders of other days are not even listed."""
+        return read_parts(self.folder, self.schema, None if days is None else {f"reading_day={day}" for day in days})
+
+    def append(self, rows: DataFrame) -> None:
+        """Add the layout's columns of ``rows``."""
+        self._writer(rows).mode("append").parquet(self.folder.path)
+
+    def replace_days(self, rows: DataFrame) -> None:
+        """Make ``rows`` the content of the days that they belong to, and leave the other days alone."""
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.folder.path)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        by_day = rows.selectExpr(*self.schema.names, f"{self._day} AS reading_day").hint("rebalance", "reading_day")
+        return by_day.write.partitionBy("reading_day")
+
+
 class SnapshotTable:
     """A table that changes by replacing partitions, without ever writing over the files that readers use.
 

@@ -66,8 +66,8 @@ def database_targets(
 ) -> Targets:
     """Database tables keyed by the envelope, so that a replay doubles nothing.
 
-    ``existing_tables`` names a raw and a curated table to fill instead. They need no envelope columns, the raw one calls
-    its columns by the wire keys, and appends to them are at-least-once.
+    ``existing_tables`` names a raw and a curated table to fill instead. They need no envelope columns, the raw one
+    calls its columns by the wire keys, and appends to them are at-least-once.
     """
 
     def table(name: str, *layouts: StructType) -> Table:
@@ -89,15 +89,21 @@ def batch_counts(arrivals: DataFrame, kept: DataFrame, envelope: Envelope) -> Da
     return both.groupBy(*envelope.batch).agg(*named(received="count_if(NOT is_kept)", kept="count_if(is_kept)"))
 
 
+def batch_metrics(counts: DataFrame, seconds: float) -> DataFrame:
+    """Add to :func:`batch_counts` the time that the batches' trigger took, and the readings kept per second."""
+    rate = f"zeroifnull(try_divide(kept, {seconds}D))"
+    return counts.selectExpr("*", f"{seconds}D AS seconds_taken", f"{rate} AS records_per_second")
+
+
 class Consumer:
     """Writes each trigger to the raw table, then the curated table, then the quarantine.
 
     The writes share no transaction. Each table skips a write that it already holds instead, so after a failure the
-    replayed trigger adds just what is missing. The consumer hands out the raw ids and must be the raw table's only writer
-    while it runs.
+    replayed trigger adds just what is missing. The consumer hands out the raw ids and must be the raw table's only
+    writer while it runs.
 
-    A trigger may hold many whole batches, which stay separate. If messages have no ``batch_id``, the trigger is the batch.
-    ``on_invalid="fail"`` stops at the first trigger with an invalid message, before any of it is written.
+    A trigger may hold many whole batches, which stay separate. If messages have no ``batch_id``, the trigger is the
+    batch. ``on_invalid="fail"`` stops at the first trigger with an invalid message, before any of it is written.
     """
 
     def __init__(
@@ -105,12 +111,14 @@ class Consumer:
         targets: Targets,
         envelope: Envelope = TOPIC_ENVELOPE,
         on_invalid: Literal["quarantine", "fail"] = "quarantine",
+        preview_rows: int = 0,
     ):
         if on_invalid not in ("quarantine", "fail"):
             raise ValueError(f"on_invalid must be 'quarantine' or 'fail', not {on_invalid!r}")
         self.targets = targets
         self.envelope = envelope
         self.on_invalid = on_invalid
+        self.preview_rows = preview_rows
         self._last_id = 0
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
@@ -120,23 +128,24 @@ class Consumer:
 
     def _handle(self, messages: DataFrame, trigger: Trigger) -> None:
         started = time.monotonic()
-        if messages.isEmpty():
-            return
         if "batch_id" in self.envelope.batch and "batch_id" not in messages.columns:
             messages = messages.selectExpr("*", f"{trigger.number}L AS batch_id")
         messages = messages.select(*self.envelope.columns, "payload")
         with curate(from_messages(messages), self.envelope) as curation:
-            stored = self._fan_out(messages, curation, trigger.label)
+            kept, accepted = curation.counts()
+            if not kept:
+                return
+            self._fan_out(messages, curation, trigger.label)
+            self._last_id += accepted
             seconds = time.monotonic() - started
-            log.info("trigger %d: stored %d readings in %.2f s", trigger.number, stored, seconds)
+            log.info("trigger %d: %d distinct readings, %d stored, in %.2f s", trigger.number, kept, accepted, seconds)
             if self.targets.metrics:
-                timed = batch_counts(messages, curation.kept, self.envelope).selectExpr(
-                    "*", f"{seconds}D AS seconds_taken", f"zeroifnull(try_divide(kept, {seconds}D)) AS records_per_second"
-                )
-                self.targets.metrics.append(timed, trigger.label)
+                counts = batch_counts(messages, curation.kept, self.envelope)
+                self.targets.metrics.append(batch_metrics(counts, seconds), trigger.label)
+            if self.preview_rows:
+                curation.curated_rows().show(self.preview_rows, truncate=False)
 
-    def _fan_out(self, messages: DataFrame, curation: Curation, label: str) -> int:
-        """Write the three tables, and return the number of raw rows."""
+    def _fan_out(self, messages: DataFrame, curation: Curation, label: str) -> None:
         rejects = curation.rejects(messages)
         if self.on_invalid == "fail":
             invalid = rejects.where("reason != 'duplicate'").drop("payload", "in_raw")
@@ -145,9 +154,6 @@ class Consumer:
         self.targets.raw.append(curation.raw_rows(self._last_id), label)
         self.targets.curated.append(curation.curated_rows(), label)
         self.targets.rejects.append(rejects, label)
-        stored = curation.accepted.count()
-        self._last_id += stored
-        return stored
 
 
 def consume_table(spark: SparkSession, data_dir: str, targets: Targets) -> Targets:

@@ -1,12 +1,10 @@
 """Streams that pass on some readings of the topic: those not seen before, and those above a station's normal."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airsift.functions import named, stacked
 from airsift.functions.measures import is_observation
-from airsift.functions.times import day_of
 from airsift.operators.cleaning import curated_projection
 from airsift.operators.quantiles import percentile, value_counts, with_ranks
 from airsift.operators.skew import first_per_key, join_lookup
@@ -14,14 +12,18 @@ from airsift.plans.curation import from_messages, sound_readings
 from airsift.schema import MEASURES, POLLUTANTS, TOPIC_ENVELOPE
 from airsift.sources.tables import read_table, stream_table
 from airsift.storage import Table
-from airsift.storage.parquet import AppendTable
+from airsift.storage.parquet import AppendTable, DayTable
 from airsift.storage.scratch import cached, work_folder
-from airsift.streaming.replay import halves, replay
+from airsift.streaming.replay import replay, table_in_halves
 from airsift.streaming.triggers import Run, Trigger
 
 BASELINE_PERCENTILE = 99
 BASELINE_MIN_VALUES = 20
 
+FIRST_READINGS = (
+    "station_name STRING, reading_time TIMESTAMP_NTZ, msg_offset BIGINT, batch_id BIGINT, "
+    f"{', '.join(f'{name} DOUBLE' for name in MEASURES)}"
+)
 ANOMALIES = (
     "msg_offset BIGINT, pollutant STRING, station_name STRING, reading_time TIMESTAMP_NTZ, "
     "observed DECIMAL(8, 2), baseline DECIMAL(8, 2)"
@@ -33,44 +35,35 @@ def _sound_measures(messages: DataFrame, keep: list[str]) -> DataFrame:
     return measures.withColumnRenamed("last_updated_datetime", "reading_time").drop("latitude", "longitude")
 
 
-def first_readings_table(spark: SparkSession, path: str) -> AppendTable:
-    """The table that :func:`pass_first_readings` fills."""
-    measures = ", ".join(f"{name} DOUBLE" for name in MEASURES)
-    layout = f"station_name STRING, reading_time TIMESTAMP_NTZ, msg_offset BIGINT, batch_id BIGINT, {measures}"
-    return AppendTable(spark, path, f"{layout}, reading_day DATE", partition_by=["reading_day"])
-
+def pass_first_readings(messages: DataFrame, table: DayTable, run: Run) -> StreamingQuery:
+    """Append each time and station's first sound reading to a ``FIRST_READINGS`` table, and none of its resends.
 
-def pass_first_readings(messages: DataFrame, table: AppendTable, run: Run) -> StreamingQuery:
-    """Append each time and station's first sound reading once, however much later it is sent again.
-
-    The table itself remembers what has been seen, and a trigger reads only the keys of the days that it has readings for.
+    The table itself remembers what has been seen, so a replayed trigger adds just what is missing. A trigger reads only
+    the keys of the days that it has readings for.
     """
     key = ["reading_time", "station_name"]
 
-    def append_new(rows: DataFrame, trigger: Trigger) -> None:
-        first = first_per_key(_sound_measures(rows, TOPIC_ENVELOPE.columns), key, "batch_id, msg_offset")
-        with cached(first.selectExpr("*", f"{day_of('reading_time')} AS reading_day")) as arrived:
-            days = [day for (day,) in arrived.select("reading_day").distinct().collect()]
-            seen = table.read().where(F.col("reading_day").isin(days)).select(*key)
-            table.append(arrived.join(seen, key, "left_anti").hint("rebalance", "reading_day"), trigger.label)
+    def append_new(rows: DataFrame, _: Trigger) -> None:
+        measures = _sound_measures(rows, TOPIC_ENVELOPE.columns)
+        with cached(first_per_key(measures, key, "batch_id, msg_offset")) as arrived:
+            table.append(arrived.join(table.read(table.days_of(arrived)), key, "left_anti"))
 
     return run.for_each_trigger(messages, append_new)
 
 
 def stream_dedup_across_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed reading once, with its unfilled measures, even when the feeder resends it in a later batch."""
-    table = first_readings_table(spark, work_folder(spark, "first-readings"))
-    deliveries = halves(read_table(spark, data_dir, "topic_messages"))
-    replay(deliveries, lambda stream, run: pass_first_readings(stream, table, run))
-    return table.read().drop("reading_day")
+    table = DayTable(spark, work_folder(spark, "first-readings"), FIRST_READINGS, "reading_time")
+    starts = table_in_halves(spark, data_dir, "topic_messages")
+    replay(spark, starts, lambda stream, run: pass_first_readings(stream, table, run))
+    return table.read()
 
 
 def pollutant_baselines(curated: DataFrame) -> DataFrame:
     """Per station, ``<pollutant>_baseline``: the 99th percentile of its non-zero values, if it has at least 20."""
     keys = ["station_name", "pollutant"]
-    values = curated.selectExpr("station_name", stacked("pollutant", "value", {
-        name: f"CAST({name} AS DECIMAL(8, 2))" for name in POLLUTANTS
-    }))
+    in_one_type = {name: f"CAST({name} AS DECIMAL(8, 2))" for name in POLLUTANTS}
+    values = curated.selectExpr("station_name", stacked("pollutant", "value", in_one_type))
     ranked = with_ranks(value_counts(values.where(is_observation("value")), keys, "value"), keys, "value")
     baselines = {
         f"{name}_baseline": f"{percentile('value', BASELINE_PERCENTILE)} FILTER (WHERE pollutant = '{name}')"
@@ -82,8 +75,8 @@ def pollutant_baselines(curated: DataFrame) -> DataFrame:
 def flag_anomalies(messages: DataFrame, history: DataFrame, table: Table, run: Run) -> StreamingQuery:
     """Append every streamed pollutant value above its station's baseline to an ``ANOMALIES`` table.
 
-    The baselines come from the curated ``history`` at the first start and are kept with the progress, so a restart judges
-    by the same ones.
+    The baselines come from the curated ``history`` at the first start and are kept with the progress, so a restart uses
+    the same ones.
     """
     computed = pollutant_baselines(history)
     stored = AppendTable(history.sparkSession, f"{run.progress}/baselines", computed.schema)
@@ -92,8 +85,8 @@ def flag_anomalies(messages: DataFrame, history: DataFrame, table: Table, run: R
     pairs = stacked("pollutant", "value, baseline", {name: f"{name}, {name}_baseline" for name in POLLUTANTS})
 
     def append_findings(rows: DataFrame, trigger: Trigger) -> None:
-        judged = join_lookup(_sound_measures(rows, ["msg_offset"]), baselines, ["station_name"])
-        above = judged.selectExpr("msg_offset", "station_name", "reading_time", pairs).where("value > baseline")
+        compared = join_lookup(_sound_measures(rows, ["msg_offset"]), baselines, ["station_name"])
+        above = compared.selectExpr("msg_offset", "station_name", "reading_time", pairs).where("value > baseline")
         table.append(above.selectExpr("*", "CAST(value AS DECIMAL(8, 2)) AS observed"), trigger.label)
 
     return run.for_each_trigger(messages, append_findings)

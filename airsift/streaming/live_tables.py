@@ -1,11 +1,11 @@
 """Tables that a stream keeps current: hourly means, sliding exposure, latest values, daily totals and uptime.
 
-Readings come days late and must still count, which rules out a watermark, and without one Spark's state store would keep
-a second copy of the whole result for ever. So the result table is the state. Its rows are summaries that can be merged,
-and each trigger merges its own summary into just the partitions that it touches.
+Readings come days late and must still count, which rules out a watermark, and without one Spark's state store would
+keep a second copy of the whole result for ever. So the result table is the state. Its rows are summaries that can be
+merged, and each trigger merges its own summary into just the partitions that it touches.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +17,11 @@ from airsift.functions.times import day_of, hour_number, hour_start
 from airsift.operators.cleaning import curated_projection
 from airsift.operators.skew import first_per_key
 from airsift.plans.curation import curate, from_archive, from_messages, sound_readings
-from airsift.schema import ARCHIVE_ENVELOPE, MEASURES, POLLUTANTS
+from airsift.schema import ARCHIVE_ENVELOPE, CURATED_KEY, MEASURES, POLLUTANTS
 from airsift.sources.tables import read_table
 from airsift.storage.parquet import UNPARTITIONED, SnapshotTable
 from airsift.storage.scratch import cached, materialize, work_folder
-from airsift.streaming.replay import halves, replay
+from airsift.streaming.replay import replay, table_in_halves
 from airsift.streaming.triggers import Run, Trigger
 
 WINDOW_HOURS = 8
@@ -60,13 +60,12 @@ class LiveTable:
 
         return run.for_each_trigger(stream, fold)
 
-    def replayed(self, deliveries: list[DataFrame], initial: DataFrame | None = None) -> DataFrame:
-        """The rows of a new table after it has followed the deliveries, starting from ``initial`` rows if given."""
-        spark = deliveries[0].sparkSession
+    def replayed(self, spark: SparkSession, starts: Iterable[DataFrame], initial: DataFrame | None = None) -> DataFrame:
+        """The rows of a new table after a replay, starting from ``initial`` rows if given."""
         table = self.at(spark, work_folder(spark, "live-table"))
         if initial is not None:
             table.replace(table.clustered(initial))
-        replay(deliveries, lambda stream, run: self.follow(stream, table, run))
+        replay(spark, starts, lambda stream, run: self.follow(stream, table, run))
         return table.read()
 
 
@@ -109,7 +108,7 @@ def hourly_means(totals: DataFrame) -> DataFrame:
 
 def stream_hourly_station_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's hourly pollutant means and score, kept current from the message stream."""
-    return hourly_means(HOURLY_TOTALS.replayed(halves(read_table(spark, data_dir, "topic_messages"))))
+    return hourly_means(HOURLY_TOTALS.replayed(spark, table_in_halves(spark, data_dir, "topic_messages")))
 
 
 def _exposure_totals(curated: DataFrame) -> DataFrame:
@@ -133,8 +132,8 @@ def _exposure_totals(curated: DataFrame) -> DataFrame:
 
 
 EXPOSURE_TOTALS = LiveTable(
-    layout="station_name STRING, window_start TIMESTAMP_NTZ, readings BIGINT, co_total DECIMAL(18, 2), co_count BIGINT, "
-    "index_total BIGINT, index_count BIGINT, index_max INT",
+    layout="station_name STRING, window_start TIMESTAMP_NTZ, readings BIGINT, co_total DECIMAL(18, 2), "
+    "co_count BIGINT, index_total BIGINT, index_count BIGINT, index_max INT",
     summarise=_exposure_totals,
     merge=_add_up("station_name", "window_start"),
     partition_by=day_of("window_start"),
@@ -156,16 +155,14 @@ def exposure_means(totals: DataFrame) -> DataFrame:
 
 def stream_sliding_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's exposure over 8-hour windows that start every 2 hours, kept current as curated rows arrive."""
-    curated = read_table(spark, data_dir, "curated_store").select("station_name", "last_updated_datetime", "co", "air_index")
-    return exposure_means(EXPOSURE_TOTALS.replayed(halves(curated, _HOUR)))
+    starts = table_in_halves(spark, data_dir, "curated_store", _HOUR, [*CURATED_KEY, "co", "air_index"])
+    return exposure_means(EXPOSURE_TOTALS.replayed(spark, starts))
 
 
 def _latest_values(archive: DataFrame) -> DataFrame:
     # The greatest time wins and then the lowest row_id, whose order the bitwise complement reverses.
-    newest = {
-        name: f"max(struct(last_updated_datetime AS time, ~row_id AS rank, {name} AS value)) FILTER (WHERE {name} IS NOT NULL)"
-        for name in MEASURES
-    }
+    order = "last_updated_datetime AS time, ~row_id AS rank"
+    newest = {name: f"max(struct({order}, {name} AS value)) FILTER (WHERE {name} IS NOT NULL)" for name in MEASURES}
     return (
         curated_projection(sound_readings(from_archive(archive)), ["row_id"])
         .groupBy("station_name")
@@ -191,7 +188,7 @@ LATEST_VALUES = LiveTable(
 
 def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's last known value of every measure. Neither a gap nor a late, older reading overwrites one."""
-    return LATEST_VALUES.replayed(halves(read_table(spark, data_dir, "wire_readings")))
+    return LATEST_VALUES.replayed(spark, table_in_halves(spark, data_dir, "wire_readings"))
 
 
 def daily_totals(curated: DataFrame, streamed: bool) -> DataFrame:
@@ -221,7 +218,7 @@ DAILY_TOTALS = LiveTable(
 def stream_daily_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily index summary that starts from the curated table and takes in newly scored readings, day by day."""
     stored = daily_totals(read_table(spark, data_dir, "curated_store"), streamed=False)
-    return DAILY_TOTALS.replayed(halves(read_table(spark, data_dir, "wire_readings")), initial=stored)
+    return DAILY_TOTALS.replayed(spark, table_in_halves(spark, data_dir, "wire_readings"), initial=stored)
 
 
 def _session_pieces(curated: DataFrame) -> DataFrame:
@@ -260,7 +257,8 @@ def _join_sessions(pieces: DataFrame) -> DataFrame:
 
 
 UPTIME_SESSIONS = LiveTable(
-    layout="station_name STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, readings BIGINT, index_max INT",
+    layout="station_name STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, readings BIGINT, "
+    "index_max INT",
     summarise=_session_pieces,
     merge=_join_sessions,
 )
@@ -268,5 +266,5 @@ UPTIME_SESSIONS = LiveTable(
 
 def stream_uptime_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's periods of reporting without a pause of over 2 hours. A late row can join two into one."""
-    curated = read_table(spark, data_dir, "curated_store").select("station_name", "last_updated_datetime", "air_index")
-    return UPTIME_SESSIONS.replayed(halves(curated, _HOUR))
+    starts = table_in_halves(spark, data_dir, "curated_store", _HOUR, [*CURATED_KEY, "air_index"])
+    return UPTIME_SESSIONS.replayed(spark, starts)

@@ -3,7 +3,7 @@
 Batches must arrive whole and by rising ``batch_id``. The findings then do not depend on how batches fall into triggers.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +16,10 @@ from airsift.operators.ordered import Running, number_blocks, with_running
 from airsift.operators.skew import join_lookup
 from airsift.plans.curation import accepted_readings, from_archive, sound_readings
 from airsift.schema import ARCHIVE_ENVELOPE, POLLUTANTS
-from airsift.sources.tables import read_table
 from airsift.storage import Table
 from airsift.storage.parquet import AppendTable, SnapshotTable
 from airsift.storage.scratch import cached, materialize, work_folder
-from airsift.streaming.replay import halves, replay
+from airsift.streaming.replay import replay, table_in_halves
 from airsift.streaming.triggers import Run, Trigger
 
 LATE_AFTER_MINUTES = 60
@@ -61,11 +60,10 @@ class Monitor:
 
         return run.for_each_trigger(stream, step)
 
-    def replayed(self, deliveries: list[DataFrame]) -> DataFrame:
-        """The findings for the given deliveries."""
-        spark = deliveries[0].sparkSession
+    def replayed(self, spark: SparkSession, starts: Iterable[DataFrame]) -> DataFrame:
+        """The findings of a replay."""
         table = AppendTable(spark, work_folder(spark, "findings"), self.findings)
-        replay(deliveries, lambda stream, run: self.follow(stream, table, run))
+        replay(spark, starts, lambda stream, run: self.follow(stream, table, run))
         return table.read()
 
 
@@ -80,7 +78,8 @@ def _late_arrivals(arrivals: DataFrame, newest: DataFrame) -> DataFrame:
         .groupBy("station_name", "batch_id")
         .agg(*named(oldest="min(reading_time)", newest="max(reading_time)"))
     )
-    progress = with_running(batches, {"newest_seen": Running("max", "newest")}, ["station_name"], ["batch_id"], _BATCH_BLOCKS)
+    newest_seen = {"newest_seen": Running("max", "newest")}
+    progress = with_running(batches, newest_seen, ["station_name"], ["batch_id"], _BATCH_BLOCKS)
     behind = progress.where(f"newest_seen - oldest > {allowance}").select("station_name", "batch_id", "newest_seen")
     return (
         join_lookup(arrivals, materialize(behind), ["station_name", "batch_id"])
@@ -106,8 +105,8 @@ LATE_READINGS = Monitor(
 
 def stream_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that are over an hour older than the newest that earlier batches brought from their station."""
-    archive = read_table(spark, data_dir, "wire_readings")
-    return LATE_READINGS.replayed(halves(archive.select("row_id", "batch_id", "station_name", "lastupdatedatetime")))
+    columns = ["row_id", "batch_id", "station_name", "lastupdatedatetime"]
+    return LATE_READINGS.replayed(spark, table_in_halves(spark, data_dir, "wire_readings", columns=columns))
 
 
 def _accepted_pollutants(archive: DataFrame) -> DataFrame:
@@ -148,14 +147,14 @@ RUNNING_MEAN_FILL = Monitor(
 
 def stream_running_mean_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored readings whose gaps are filled with the means of all batches so far, so a tiny batch does not score 0."""
-    return RUNNING_MEAN_FILL.replayed(halves(read_table(spark, data_dir, "wire_readings")))
+    return RUNNING_MEAN_FILL.replayed(spark, table_in_halves(spark, data_dir, "wire_readings"))
 
 
 def _first_index_per_minute(archive: DataFrame) -> DataFrame:
     """Only the first reading of a time can move an alert, so a station keeps at most one row per clock minute."""
-    complete = curated_projection(sound_readings(from_archive(archive)), ARCHIVE_ENVELOPE.columns).dropna(subset=POLLUTANTS)
+    measures = curated_projection(sound_readings(from_archive(archive)), ARCHIVE_ENVELOPE.columns)
     return (
-        with_air_index(complete)
+        with_air_index(measures.dropna(subset=POLLUTANTS))
         .groupBy("station_name", *named(reading_time="last_updated_datetime"))
         .agg(*named(first="min(struct(batch_id, row_id, air_index))"))
         .select("station_name", "reading_time", "first.*")
@@ -201,4 +200,4 @@ INDEX_ALERTS = Monitor(
 
 def stream_index_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts that are raised at an index of 120 and cleared below 100. Repeated and late readings move none."""
-    return INDEX_ALERTS.replayed(halves(read_table(spark, data_dir, "wire_readings")))
+    return INDEX_ALERTS.replayed(spark, table_in_halves(spark, data_dir, "wire_readings"))

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from airsift.functions import named
+from airsift.operators.cleaning import with_reading_time
+from airsift.operators.codec import decode_readings
 from airsift.operators.skew import join_lookup
-from airsift.plans.curation import from_messages
 from airsift.schema import PAYLOAD, TOPIC_ENVELOPE
 from airsift.sources.tables import read_table, stream_table
 from airsift.sources.topics import FolderTopic, Start, Topic
@@ -76,7 +77,7 @@ def consume_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_readings(topic: Topic, table: Table, run: Run, start: Start = "latest") -> StreamingQuery:
     """Append every message's reading to a table, uncleaned, with the parsed time as ``reading_time``."""
-    readings = from_messages(topic.subscribe(run.progress, start)).withColumnRenamed("lastupdatedatetime", "reading_time")
+    readings = with_reading_time(decode_readings(topic.subscribe(run.progress, start)))
     return run.for_each_trigger(readings, lambda rows, trigger: table.append(rows, trigger.label))
 
 
@@ -90,7 +91,8 @@ def consume_from_topic_end(spark: SparkSession, data_dir: str, subscribed_at: st
     began_before = f"min(broker_time) < TIMESTAMP_NTZ '{subscribed_at}'"
     batches = materialize(messages.groupBy("batch_id").agg(*named(in_backlog=began_before)))
     messages = join_lookup(messages, batches, ["batch_id"])
-    while_running, while_stopped = halves(messages.where("NOT in_backlog"))
+    arriving = messages.where("NOT in_backlog")
+    while_running, while_stopped = map(arriving.where, halves(batches.where("NOT in_backlog")))
 
     home = work_folder(spark, "subscriber")
     topic = FolderTopic(spark, f"{home}/topic", TOPIC_ENVELOPE.around(PAYLOAD))

@@ -1,10 +1,14 @@
-"""Replaying stored history through a streaming job, in two deliveries with a restart between them."""
+"""Replaying stored history through a streaming job, with a restart between its parts.
 
-from collections.abc import Callable, Sequence
+A replay is a sequence of *starts*: the same stream, as it looks each time that the job is started.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterable, Iterator, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from airsift.sources.tables import read_table, stream_table
 from airsift.sources.topics import FolderTopic
 from airsift.storage.scratch import scratch_scope, work_folder
 from airsift.streaming.triggers import Run
@@ -12,20 +16,43 @@ from airsift.streaming.triggers import Run
 StreamJob = Callable[[DataFrame, Run], StreamingQuery]
 
 
-def halves(rows: DataFrame, position: str = "batch_id") -> list[DataFrame]:
-    """All rows as an earlier and a later delivery, cut in the middle of the range of a whole-number SQL ``position``."""
+def replay(spark: SparkSession, starts: Iterable[DataFrame], job: StreamJob) -> None:
+    """Start the job once per stream, each time from its saved progress and state, and let it work off what is new."""
+    with scratch_scope():
+        run = Run(work_folder(spark, "progress"))
+        for stream in starts:
+            job(stream, run).awaitTermination()
+
+
+def halves(rows: DataFrame, position: str = "batch_id") -> tuple[str, str]:
+    """SQL conditions for the earlier and the later rows, cut in the middle of a whole-number ``position``'s range."""
     lowest, highest = rows.selectExpr(f"min({position})", f"max({position})").first()
     middle = 0 if lowest is None else (lowest + highest) // 2
-    return [rows.where(f"{position} <= {middle}L"), rows.where(f"{position} > {middle}L")]
+    return f"{position} <= {middle}L", f"{position} > {middle}L"
 
 
-def replay(deliveries: Sequence[DataFrame], job: StreamJob) -> None:
-    """Publish the deliveries one by one, and after each start the job anew from its saved progress and state."""
+def table_in_halves(
+    spark: SparkSession, data_dir: str, name: str, position: str = "batch_id", columns: Sequence[str] = ("*",)
+) -> list[DataFrame]:
+    """Two starts that deliver a whole table without copying it: first its earlier :func:`halves`, then the later.
+
+    Each half is a source of its own over the table's files. At the first start the later one is still held back.
+    """
+    earlier, later = halves(read_table(spark, data_dir, name), position)
+    return [
+        stream_table(spark, data_dir, name)
+        .where(earlier)
+        .union(stream_table(spark, data_dir, name, held_back).where(later))
+        .selectExpr(*columns)
+        for held_back in (True, False)
+    ]
+
+
+def published_in_turn(deliveries: Sequence[DataFrame]) -> Iterator[DataFrame]:
+    """One start per delivery of any rows, which pass through a scratch topic."""
     spark = deliveries[0].sparkSession
-    with scratch_scope():
-        home = work_folder(spark, "replay")
-        topic = FolderTopic(spark, f"{home}/topic", deliveries[0].schema)
-        run = Run(f"{home}/progress")
-        for delivery in deliveries:
-            topic.publish(delivery)
-            job(topic.subscribe(run.progress, start="earliest"), run).awaitTermination()
+    home = work_folder(spark, "replay")
+    topic = FolderTopic(spark, f"{home}/topic", deliveries[0].schema)
+    for delivery in deliveries:
+        topic.publish(delivery)
+        yield topic.subscribe(home, start="earliest")

@@ -1,4 +1,4 @@
-"""A small data folder in which the odd is the rule. Everything here, the damaged text included, is made up for the tests.
+"""A small data folder in which the odd is the rule. All of it, the damaged text too, is made up for the tests.
 
 Values come from short lists, so that ties, repeats and limits meet far more often than in real data.
 """
@@ -151,10 +151,10 @@ def _feeds(dice: random.Random) -> dict[str, list[dict]]:
 
 
 def _raw_rows(dice: random.Random) -> list[dict]:
-    rows = []
+    rows, chances = [], [5] * len(ORDINARY) + [4, 1]
     for row_id in dice.sample(range(1, 2**24), 1500):
         name = dice.choice(NAMES)
-        row = {column: dice.choices([*ORDINARY, None, 999.99], [5] * len(ORDINARY) + [4, 1])[0] for column in NUMBER_COLUMNS}
+        row = {column: dice.choices([*ORDINARY, None, 999.99], chances)[0] for column in NUMBER_COLUMNS}
         for sensor in PAIRED_SENSORS[3:6]:
             if dice.random() < 0.85:
                 row[f"{sensor}_max"], row[f"{sensor}_min"] = dice.choice([7, 8, 9]) if sensor == "pm2" else 7, 5

@@ -15,10 +15,13 @@ from tests.support import write_tables
 def spark() -> Iterator[SparkSession]:
     """A session in a zone with daylight saving time, which no result may depend on."""
     settings = {
-        "spark.driver.memory": "8g",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
+        # Hundreds of tiny jobs spend their time on generating and compiling code; these two halve it.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -84,7 +84,8 @@ def test_long_payloads_are_read_to_their_end(spark):
 
 
 def test_flattening_keeps_every_field_of_the_record(spark, awkward_dir):
-    assert_same_rows(flat_records(spark, awkward_dir), parsed_records(spark, awkward_dir).select("msg_offset", "record.*"))
+    nested = parsed_records(spark, awkward_dir)
+    assert_same_rows(flat_records(spark, awkward_dir), nested.select("msg_offset", "record.*"))
 
 
 def test_lines_are_encoded_under_their_headers_names(spark):

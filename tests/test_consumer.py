@@ -9,7 +9,7 @@ from airsift.sources.tables import SCHEMAS, read_table
 from airsift.sources.topics import FolderTopic, kafka_messages
 from airsift.statements import statement
 from airsift.streaming.consumer import Consumer, consume_batch_metrics, folder_targets
-from airsift.streaming.replay import halves, replay
+from airsift.streaming.replay import published_in_turn, replay, table_in_halves
 from airsift.streaming.triggers import Run
 from tests.support import NOON, FailingTable, assert_same_rows, files_in, frame, message, rows_of, sql_rows
 
@@ -27,7 +27,8 @@ class Site:
 
     def consume(self, targets=None, progress="progress", start="earliest", **options):
         run = Run(str(self.home / progress))
-        Consumer(targets or self.targets, **options).start(self.topic.subscribe(run.progress, start), run).awaitTermination()
+        messages = self.topic.subscribe(run.progress, start)
+        Consumer(targets or self.targets, **options).start(messages, run).awaitTermination()
 
     def offsets_by_id(self):
         return [row.msg_offset for row in self.targets.raw.read().orderBy("id").collect()]
@@ -40,7 +41,7 @@ def site(spark, tmp_path):
 
 def test_triggers_and_restarts_do_not_change_the_tables(spark, awkward_dir, tmp_path):
     targets = folder_targets(spark, tmp_path)
-    replay(halves(read_table(spark, awkward_dir, "topic_messages")), Consumer(targets).start)
+    replay(spark, table_in_halves(spark, awkward_dir, "topic_messages"), Consumer(targets).start)
     assert_same_rows(targets.curated.read(), sql_rows(statement("consume_topic_curated"), awkward_dir))
     assert_same_rows(targets.rejects.read().drop("payload"), sql_rows(statement("consume_topic_rejects"), awkward_dir))
     ids = [row.id for row in targets.raw.read().orderBy("batch_id", "msg_offset").collect()]
@@ -57,7 +58,8 @@ def test_a_failure_at_any_write_is_made_good_by_a_restart(site, failing):
     site.consume()
     assert site.offsets_by_id() == [1, 3, 4]
     assert site.targets.raw.read().select("id").distinct().count() == 3
-    assert [table.read().count() for table in (site.targets.curated, site.targets.rejects, site.targets.metrics)] == [3, 1, 2]
+    counts = {name: getattr(site.targets, name).read().count() for name in ("curated", "rejects", "metrics")}
+    assert counts == {"curated": 3, "rejects": 1, "metrics": 2}
 
 
 def test_neither_an_empty_trigger_nor_a_restart_without_input_writes(site):
@@ -96,16 +98,18 @@ def test_a_strict_consumer_stops_before_writing_and_the_quarantine_keeps_the_pay
 def test_kafka_records_are_batched_by_trigger_and_ordered_by_partition_and_offset(spark, tmp_path):
     def records(*positions):
         rows = [(partition, offset, NOON, message(0, humidity=offset)["payload"]) for partition, offset in positions]
-        return kafka_messages(spark.createDataFrame(rows, "partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY"))
+        schema = "partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY"
+        return kafka_messages(spark.createDataFrame(rows, schema))
 
     targets = folder_targets(spark, tmp_path)
-    replay([records((1, 5), (0, 70), (0, 60)), records((1, 6))], Consumer(targets).start)
+    replay(spark, published_in_turn([records((1, 5), (0, 70), (0, 60)), records((1, 6))]), Consumer(targets).start)
     assert dict(targets.curated.read().select("batch_id", "humidity").collect()) == {0: 60, 1: 6}
 
 
 def test_metrics_count_every_batch_and_time_its_trigger(spark, awkward_dir):
     metrics = consume_batch_metrics(spark, awkward_dir)
-    assert_same_rows(metrics.select("batch_id", "received", "kept"), sql_rows(statement("messages_per_batch"), awkward_dir))
+    counts = metrics.select("batch_id", "received", "kept")
+    assert_same_rows(counts, sql_rows(statement("messages_per_batch"), awkward_dir))
     for row in rows_of(metrics):
         assert row["seconds_taken"] > 0
         assert row["records_per_second"] == pytest.approx(row["kept"] / row["seconds_taken"])

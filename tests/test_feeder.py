@@ -100,11 +100,10 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
     (tmp_path / "header only.csv").write_text("NAME\n")
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "4096"):
         files, lines = csv_scan(spark, str(tmp_path))
-    found = [
-        [file.header_line, *(line.line_text for line in lines.where(lines.source_id == file.source_id).sort("row_no").collect())]
-        for file in files.collect()
-    ]
-    assert sorted(found) == sorted(contents.values())
+    found = {file.source_id: [file.header_line] for file in files.collect()}
+    for line in lines.orderBy("row_no").collect():
+        found[line.source_id].append(line.line_text)
+    assert sorted(found.values()) == sorted(contents.values())
     assert sorted(row.row_no for row in lines.collect()) == sorted([*range(3000), 0])
 
 
@@ -115,6 +114,7 @@ def test_a_load_takes_up_a_grown_file_where_it_left_off(spark, tmp_path):
     with export.open("a") as file:
         file.write("20,B,10,01-03-2024 10:00\n20,NA,10,01-03-2024 10:00\n")
     targets = load_feeds(spark, csv_scan(spark, str(export)), str(tmp_path / "data"))
-    assert sorted(map(tuple, targets.raw.read().select("id", "row_no", "station_name").collect())) == [(1, 0, "A"), (2, 1, "B")]
+    stored = targets.raw.read().select("id", "row_no", "station_name").collect()
+    assert sorted(map(tuple, stored)) == [(1, 0, "A"), (2, 1, "B")]
     [reject] = rows_of(targets.rejects.read())
     assert (reject["reason"], json.loads(reject["payload"])["NAME"]) == ("no_name", None)

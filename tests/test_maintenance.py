@@ -28,7 +28,9 @@ def test_an_upsert_can_be_repeated_and_a_failed_one_changes_nothing(spark, tmp_p
     table = SnapshotTable(spark, tmp_path, maintenance.MERGED, maintenance.CURATED_DAY)
     stored = [curated_row("A", air_index=1)] * 2 + [curated_row("B", air_index=2)] * 2
     table.replace(frame(spark, "curated_store", stored).selectExpr("*", "'kept' AS outcome"))
-    incoming = frame(spark, "curated_store", [curated_row("A", air_index=3), curated_row("A", NOON + timedelta(9), air_index=4)])
+    correction, addition = curated_row("A", air_index=3), curated_row("A", NOON + timedelta(days=9), air_index=4)
+    incoming = frame(spark, "curated_store", [correction, addition])
+    failing = incoming.selectExpr("* EXCEPT (air_index)", "int(raise_error('made-up failure')) AS air_index")
 
     def content():
         return sorted(map(tuple, table.read().select("air_index", "outcome").collect()))
@@ -37,7 +39,7 @@ def test_an_upsert_can_be_repeated_and_a_failed_one_changes_nothing(spark, tmp_p
     assert content() == [(2, "kept"), (2, "kept"), (3, "updated"), (4, "inserted")]
     maintenance.upsert(table, incoming)
     with pytest.raises(PySparkException):
-        maintenance.upsert(table, incoming.selectExpr("* EXCEPT (air_index)", "int(raise_error('made up')) AS air_index"))
+        maintenance.upsert(table, failing)
     assert content() == [(2, "kept"), (2, "kept"), (3, "updated"), (4, "updated")]
 
 
@@ -71,11 +73,12 @@ def test_a_table_can_be_compacted_in_place(spark, awkward_dir, tmp_path):
 
 def test_exporting_a_day_again_touches_no_other(spark, awkward_dir, tmp_path):
     curated, day = read_table(spark, awkward_dir, "curated_store"), NOON.date()
-    lake.export_days(curated, str(tmp_path))
+    export = lake.export_table(spark, tmp_path)
+    export.replace_days(curated)
     before = set(files_in(tmp_path))
-    lake.export_days(curated, str(tmp_path), day)
+    lake.export_day(curated, export, day)
     assert {path.parent.name for path in before ^ set(files_in(tmp_path))} == {f"reading_day={day}"}
-    assert_same_rows(lake.read_export(spark, str(tmp_path)).drop("reading_day"), curated)
+    assert_same_rows(export.read(), curated)
 
 
 def test_the_dashboard_shows_the_newest_edition(spark, awkward_dir, tmp_path):
@@ -90,4 +93,5 @@ def test_the_dashboard_shows_the_newest_edition(spark, awkward_dir, tmp_path):
     expected = sql_rows(cards, awkward_dir)
     assert_same_rows(read_panel(spark, str(tmp_path), "stations").select(*expected[0]), expected)
     headline = read_panel(spark, str(tmp_path), "headline").first()
-    assert (headline.stations, headline.raw_rows, headline.curated_rows) == (len(expected), raw.count(), curated.count())
+    assert headline.stations == len(expected)
+    assert (headline.raw_rows, headline.curated_rows) == (raw.count(), curated.count())

@@ -1,4 +1,4 @@
-"""Models are judged on held-out rows, and fitted solutions by the conditions that define them."""
+"""Models are tested on held-out rows, and fitted solutions by the conditions that define them."""
 
 import math
 import random
@@ -63,7 +63,9 @@ def test_predictions_do_not_see_the_future(spark, awkward_dir, tmp_path, backtes
         "* EXCEPT (air_index)", f"IF(last_updated_datetime < {noon}, air_index, 300 - air_index) AS air_index"
     )
     first, second = (
-        backtest(rows, str(tmp_path / name)).where(f"hour_start {known} {noon}").select("station_name", "hour_start", estimate)
+        backtest(rows, str(tmp_path / name))
+        .where(f"hour_start {known} {noon}")
+        .select("station_name", "hour_start", estimate)
         for name, rows in {"first": curated, "second": other_future}.items()
     )
     assert not first.isEmpty()
@@ -72,9 +74,12 @@ def test_predictions_do_not_see_the_future(spark, awkward_dir, tmp_path, backtes
 
 def test_the_soft_sensor_beats_the_mean_fill(spark, sample_dir, tmp_path):
     estimated = as_pandas(soft_sensor.backtest_soft_sensor(read_table(spark, sample_dir, "raw_store"), str(tmp_path)))
-    training = "SELECT (pm2_max + pm2_min) / 2 AS pm2 FROM raw_store WHERE lastupdatedatetime < '2024-03-01' AND pm2 > 0 AND pm2 < 1000"
+    training = """
+        SELECT (pm2_max + pm2_min) / 2 AS pm2 FROM raw_store
+        WHERE lastupdatedatetime < '2024-03-01' AND pm2 > 0 AND pm2 < 1000"""
     mean = pd.DataFrame(sql_rows(training, sample_dir)).pm2.mean()
-    errors = {"model": (estimated.predicted - estimated.actual).abs().mean(), "mean_fill": (mean - estimated.actual).abs().mean()}
+    guesses = {"model": estimated.predicted, "mean_fill": mean}
+    errors = {name: (guess - estimated.actual).abs().mean() for name, guess in guesses.items()}
     assert errors["model"] <= 0.5 * errors["mean_fill"]
     assert spark.read.parquet(str(tmp_path / "errors")).first().asDict() == pytest.approx(errors)
 
@@ -106,7 +111,11 @@ def test_effects_converge(request, spark, folder):
 
 
 def test_effects_converge_where_stations_barely_overlap(spark):
-    relay = [curated_row(f"s{n}", NOON + timedelta(hours=n + k), air_index=50 * k + n * n) for n in range(15) for k in (0, 1)]
+    relay = [
+        curated_row(f"s{number}", NOON + timedelta(hours=number + step), air_index=50 * step + number**2)
+        for number in range(15)
+        for step in (0, 1)
+    ]
     alone = [curated_row("alone", NOON - timedelta(days=9), air_index=70)]
     assert_effects_converged(as_pandas(effects.two_way_effects(frame(spark, "curated_store", relay + alone))))
 
@@ -122,21 +131,32 @@ def assert_converged_clusters(result, count):
 
 
 def test_clusters_converge_and_do_not_depend_on_partitioning(spark, sample_dir):
-    curated, found = read_table(spark, sample_dir, "curated_store"), clusters.station_profile_clusters(spark, sample_dir)
+    curated = read_table(spark, sample_dir, "curated_store")
+    found = clusters.station_profile_clusters(spark, sample_dir)
     assert_converged_clusters(found, 4)
     assert_same_rows(clusters.cluster_profiles(clusters.daily_profiles(curated).repartition(5)), found)
     rows = as_pandas(curated)
     means = rows.pivot_table("air_index", "station_name", rows.last_updated_datetime.dt.hour).dropna()
-    assert np.allclose(np.stack(as_pandas(found).sort_values("station_name").profile), means.div(means.mean(axis=1), axis=0))
+    profiles = np.stack(as_pandas(found).sort_values("station_name").profile)
+    assert np.allclose(profiles, means.div(means.mean(axis=1), axis=0))
 
 
 def test_there_are_no_more_clusters_than_distinct_profiles(spark):
     shapes = {"a": lambda hour: 5, "b": lambda hour: hour, "c": lambda hour: 9, "negative": lambda hour: -1}
-    rows = [curated_row(name, NOON.replace(hour=hour), air_index=at(hour)) for name, at in shapes.items() for hour in range(24)]
-    found = clusters.cluster_profiles(clusters.daily_profiles(frame(spark, "curated_store", [*rows, curated_row("partial")])))
+    rows = [curated_row("only at noon", air_index=5)]
+    for name, index_at in shapes.items():
+        rows += [curated_row(name, NOON.replace(hour=hour), air_index=index_at(hour)) for hour in range(24)]
+    found = clusters.cluster_profiles(clusters.daily_profiles(frame(spark, "curated_store", rows)))
     assert dict(found.select("station_name", "cluster_no").collect()) == {"a": 0, "b": 1, "c": 0}
 
 
+def test_profiles_that_differ_only_in_the_last_bit_still_fill_all_clusters(spark):
+    levels = [1 / 3, math.nextafter(1 / 3, 1), 2 / 3, 2 / 3, math.nextafter(2 / 3, 1), math.nextafter(2 / 3, 0)]
+    rows = [(f"s{number}", [level] * 24) for number, level in enumerate(levels)]
+    profiles = spark.createDataFrame(rows, "station_name STRING, profile ARRAY<DOUBLE>")
+    assert_converged_clusters(clusters.cluster_profiles(profiles), 4)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_principal_components_rebuild_the_correlations(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
@@ -158,7 +178,8 @@ def test_a_constant_measure_leaves_no_principal_components(spark):
 def test_bisection_finds_the_median_slope_of_all_pairs(size):
     dice = np.random.default_rng(size)
     days, means = np.sort(dice.choice(9000, size, replace=False)) + 11_000, dice.integers(0, 40, size) / 3
-    assert statistics.theil_sen(days, means, paired_directly=0) == pytest.approx(statistics.theil_sen(days, means), abs=1e-12)
+    bisected = statistics.theil_sen(days, means, paired_directly=0)
+    assert bisected == pytest.approx(statistics.theil_sen(days, means), abs=1e-12)
 
 
 def test_planted_faults_rank_first_and_a_local_source_does_not(spark):
@@ -181,7 +202,8 @@ def test_planted_faults_rank_first_and_a_local_source_does_not(spark):
                 sides = planted[name, sensor][1](level, hour, dice) if (name, sensor) in planted else (level, level)
                 row[f"{sensor}_max"], row[f"{sensor}_min"] = (side and round(side, 2) for side in sides)
             rows.append(row)
-    ranked = faults.rank_sensors(faults.sensor_symptoms(frame(spark, "raw_store", rows))).orderBy("fault_rank").collect()
+    symptoms = faults.sensor_symptoms(frame(spark, "raw_store", rows))
+    ranked = faults.rank_sensors(symptoms).orderBy("fault_rank").collect()
     assert [row.fault_rank for row in ranked] == list(range(1, 61))
     suspects = {(row.station_name, row.pollutant): row.main_symptom for row in ranked if row.fault_score > 4}
     assert suspects == {sensor: symptom for sensor, (symptom, _) in planted.items()}
@@ -189,5 +211,6 @@ def test_planted_faults_rank_first_and_a_local_source_does_not(spark):
 
 def test_every_sensor_of_awkward_tables_gets_a_finite_fault_score(spark, awkward_dir):
     ranked = as_pandas(faults.detect_faulty_sensors(spark, awkward_dir)).sort_values("fault_rank")
-    assert len(ranked) == len(POLLUTANTS) * read_table(spark, awkward_dir, "raw_store").select("station_name").distinct().count()
+    stations = read_table(spark, awkward_dir, "raw_store").select("station_name").distinct()
+    assert len(ranked) == len(POLLUTANTS) * stations.count()
     assert np.isfinite(ranked.fault_score).all() and ranked.fault_score.is_monotonic_decreasing

@@ -11,7 +11,8 @@ from tests.support import physical_plan
 
 
 def test_filters_on_decoded_fields_do_not_repeat_the_parse(spark, sample_dir):
-    plan = physical_plan(curated_projection(sound_readings(from_messages(read_table(spark, sample_dir, "topic_messages")))))
+    readings = from_messages(read_table(spark, sample_dir, "topic_messages"))
+    plan = physical_plan(curated_projection(sound_readings(readings)))
     assert plan.count("from_json(") == 2
     assert "Python" not in plan
 
@@ -23,7 +24,8 @@ def test_repeats_are_dropped_before_the_only_shuffle(spark, sample_dir):
 
 
 def test_saved_positions_reach_the_scan(spark, sample_dir):
-    assert re.search(r"PushedFilters:.*Or\(And\(EqualTo\(source_id", physical_plan(stages.unsent_lines(spark, sample_dir)))
+    plan = physical_plan(stages.unsent_lines(spark, sample_dir))
+    assert re.search(r"PushedFilters:.*Or\(And\(EqualTo\(source_id", plan)
 
 
 def test_reports_read_only_their_columns(spark, sample_dir):

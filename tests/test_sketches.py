@@ -21,7 +21,8 @@ def assert_quantiles_within_rank_error(estimates, curated):
         size = row["readings"]
         assert size == len(values)
         for name, share in {"p50": 0.5, "p95": 0.95, "p99": 0.99}.items():
-            lowest, highest = max(1, math.floor((share - 0.002) * size)), min(size, math.ceil((share + 0.002) * size) + 1)
+            lowest = max(1, math.floor((share - 0.002) * size))
+            highest = min(size, math.ceil((share + 0.002) * size) + 1)
             assert values[lowest - 1] <= row[name] <= values[highest - 1]
 
 
@@ -42,9 +43,8 @@ def test_daily_quantiles_merged_from_many_tasks(spark):
 
 
 def assert_distinct_counts_within_error(estimates, archive):
-    timed = archive.selectExpr(
-        "station_name", "lastupdatedatetime", "string(date(try_to_timestamp(lastupdatedatetime, 'dd-MM-yyyy HH:mm'))) AS day"
-    )
+    day = "string(date(try_to_timestamp(lastupdatedatetime, 'dd-MM-yyyy HH:mm')))"
+    timed = archive.selectExpr("station_name", "lastupdatedatetime", f"{day} AS day")
     periods = timed.dropna().where("day > '0001'").selectExpr("*", "explode(array(day, left(day, 7), 'all')) AS label")
     groups = periods.toArrow().to_pandas().groupby("label")
     assert {row["period_label"] for row in estimates} == set(groups.groups)
@@ -64,7 +64,8 @@ def test_distinct_counts_of_archived_rows(request, spark, folder):
 
 def test_distinct_counts_ignore_repeats_and_row_order(spark):
     archive = spark.range(0, 120_000, 1, 1).selectExpr(
-        "string(id % 50021) AS station_name", "format_string('01-0%d-2024 10:00', int(log10(id + 1)) + 1) AS lastupdatedatetime"
+        "string(id % 50021) AS station_name",
+        "concat('01-0', length(string(id)), '-2024 10:00') AS lastupdatedatetime",
     )
     estimates = sketches.distinct_counts(sketches.daily_sketches(archive))
     assert_distinct_counts_within_error(rows_of(estimates), archive)
@@ -82,7 +83,7 @@ def test_dominant_names_among_many_rare_ones(spark):
 
 def test_dominant_stations_of_archived_rows(spark, awkward_dir):
     counts = dict(read_table(spark, awkward_dir, "wire_readings").groupBy("station_name").count().dropna().collect())
-    found = {row.station_name: row.estimated_rows for row in sketches.approx_dominant_stations(spark, awkward_dir).collect()}
+    found = dict(sketches.approx_dominant_stations(spark, awkward_dir).drop("total_rows").collect())
     assert found == {name: count for name, count in counts.items() if count >= 0.015 * sum(counts.values())}
 
 

@@ -18,7 +18,8 @@ from tests.support import NOON, assert_same_rows, physical_plan, session_setting
 @pytest.fixture
 def crowded(spark):
     """A third of the rows have key 0, and some have none."""
-    return spark.range(0, 9000, 1, 4).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id > 50 THEN id % 500 END AS key")
+    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id > 50 THEN id % 500 END"
+    return spark.range(0, 9000, 1, 4).selectExpr("id", f"{key} AS key")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti", "left_semi"])
@@ -42,7 +43,9 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark, crowded, thresho
 
 
 def test_running_values_cross_blocks(spark):
-    rows = spark.range(-700, 700).selectExpr("id", "pmod(hash(id), 3) AS key", "IF(id % 40 = 0, hash(id), NULL) AS value")
+    rows = spark.range(-700, 700).selectExpr(
+        "id", "pmod(hash(id), 3) AS key", "IF(id % 40 = 0, hash(id), NULL) AS value"
+    )
     sides = {"before": "UNBOUNDED PRECEDING AND 1 PRECEDING", "after": "1 FOLLOWING AND UNBOUNDED FOLLOWING"}
     values, plain = {}, {}
     for function, side in itertools.product(("sum", "min", "max"), sides):
@@ -56,7 +59,9 @@ def test_running_values_cross_blocks(spark):
 @pytest.mark.parametrize("order", [["arrival"], ["batch", "arrival"], ["source", "batch", "arrival"]])
 def test_ids_are_consecutive_along_sparse_and_negative_numbers(spark, order):
     rows = spark.range(2000).selectExpr(
-        "id % 3 AS source", "IF(id % 2 = 0, 5, hash(id % 50)) AS batch", "IF(id < 1500, id * 997, xxhash64(id)) AS arrival"
+        "id % 3 AS source",
+        "IF(id % 2 = 0, 5, hash(id % 50)) AS batch",
+        "IF(id < 1500, id * 997, xxhash64(id)) AS arrival",
     )
     assert [row.id for row in surrogate_ids(rows, order, after=41).orderBy(*order).collect()] == list(range(42, 2042))
 
@@ -74,14 +79,15 @@ def test_runs_are_joined_across_days(spark, shortest):
             span = {"first_time": times[run[0]], "last_time": times[run[-1]], "next_time": times[run[-1] + 1]}
             expected += [{"key": key, "value": value, "length": len(run)} | span] * (len(run) >= shortest)
     series = spark.createDataFrame(rows, "key STRING, time TIMESTAMP_NTZ, value INT")
-    assert_same_rows(equal_runs(series, ["key"], "time", ["value"], shortest), expected)
+    assert_same_rows(equal_runs(series, ["key"], "time", {"level": "value"}, shortest).drop("series"), expected)
 
 
 @pytest.mark.parametrize("band", [None, "shiftright(value, 3)"])
 def test_percentiles_are_exact(spark, band):
     dice = random.Random(5)
     groups = {size: sorted(dice.randint(-60, 60) for _ in range(size)) for size in (1, 2, 19, 20, 100, 501)}
-    rows = spark.createDataFrame([(key, v) for key, values in groups.items() for v in [*values, None]], "key INT, value INT")
+    pairs = [(key, value) for key, values in groups.items() for value in [*values, None]]
+    rows = spark.createDataFrame(pairs, "key INT, value INT")
     ranked = with_ranks(value_counts(rows, ["key"], "value"), ["key"], "value", band)
     expected = [
         {"key": size, "middle": float(statistics.median(values)), "high": values[math.ceil(95 * size / 100) - 1]}

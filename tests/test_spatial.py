@@ -34,13 +34,19 @@ def dense_dir(tmp_path_factory):
             }
             for hour, chance in [(0, 0.1), (1, 0.02), (2, 0.02), (4, 0.8)]:
                 index = dice.randint(100, 200) if dice.random() < chance else dice.randint(0, 99)
-                rows += [curated_row(name, NOON + timedelta(hours=hour), air_index=index, **site)] * (dice.random() < 0.95)
+                if dice.random() < 0.95:
+                    rows.append(curated_row(name, NOON + timedelta(hours=hour), air_index=index, **site))
     return write_tables(tmp_path_factory.mktemp("dense"), curated_store=rows)
 
 
 @pytest.mark.parametrize(
     "job",
-    [spatial.station_zones, spatial.regional_pollution_events, spatial.neighbour_deviation, spatial.interpolated_index_map],
+    [
+        spatial.station_zones,
+        spatial.regional_pollution_events,
+        spatial.neighbour_deviation,
+        spatial.interpolated_index_map,
+    ],
 )
 def test_dense_towns(spark, dense_dir, job):
     assert_same_rows(job(spark, dense_dir), sql_rows(statement(job.__name__), dense_dir))
@@ -51,7 +57,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, edges_in_one_task):
     names = [str(number) for number in random.Random(2).sample(range(10**6), 402)]
     chain, star, pair = names[:300], names[300:400], names[400:]
     edges = [*zip(chain, chain[1:]), *((ray, star[0]) for ray in star), tuple(pair), tuple(reversed(pair))]
+    labels = connected_components(spark.createDataFrame(edges, "a STRING, b STRING"), edges_in_one_task)
     components = {}
-    for node, component in connected_components(spark.createDataFrame(edges, "a STRING, b STRING"), edges_in_one_task).collect():
+    for node, component in labels.collect():
         components.setdefault(component, []).append(node)
     assert sorted(map(sorted, components.values())) == sorted(map(sorted, [chain, star, pair]))

@@ -16,9 +16,9 @@ from airsift.storage.database import Database, DatabaseTable, embedded_database
 from airsift.storage.parquet import AppendTable, SnapshotTable
 from airsift.storage.scratch import scratch_scope, shared_root, work_folder
 from airsift.streaming.consumer import Consumer, database_targets
-from airsift.streaming.replay import replay
+from airsift.streaming.replay import published_in_turn, replay
 from airsift.streaming.triggers import Run
-from tests.support import FailingTable, assert_same_rows, files_in, frame, message, sql_rows
+from tests.support import FailingTable, assert_same_rows, curated_row, files_in, frame, message, sql_rows
 
 
 def ids(table) -> list[int]:
@@ -88,9 +88,9 @@ def test_a_database_table_returns_rows_unchanged_and_completes_a_partial_append(
 
 
 def test_the_database_enforces_not_null(spark):
-    table = DatabaseTable(spark, embedded_database(spark), "readings", RAW, key=["id"])
+    table = DatabaseTable(spark, embedded_database(spark), "readings", CURATED)
     with pytest.raises(Py4JJavaError, match="NULL"):
-        table.append(frame(spark, "raw_store", [{"id": 1}]))
+        table.append(frame(spark, "curated_store", [curated_row(latitude=None)]))
 
 
 def test_rows_that_two_task_attempts_send_are_stored_once(spark):
@@ -101,9 +101,11 @@ def test_rows_that_two_task_attempts_send_are_stored_once(spark):
 
 
 def test_the_consumer_recovers_without_doubles_in_a_database(spark, awkward_dir, tmp_path):
-    targets, messages = database_targets(spark, embedded_database(spark)), stream_table(spark, awkward_dir, "topic_messages")
+    messages = stream_table(spark, awkward_dir, "topic_messages")
+    targets = database_targets(spark, embedded_database(spark))
+    during_outage = replace(targets, rejects=FailingTable(targets.rejects))
     with pytest.raises(StreamingQueryException):
-        Consumer(replace(targets, rejects=FailingTable(targets.rejects))).start(messages, Run(tmp_path)).awaitTermination()
+        Consumer(during_outage).start(messages, Run(tmp_path)).awaitTermination()
     Consumer(targets).start(messages, Run(tmp_path)).awaitTermination()
     assert_same_rows(targets.curated.read(), sql_rows(statement("consume_topic_curated"), awkward_dir))
     assert_same_rows(targets.rejects.read().drop("payload"), sql_rows(statement("consume_topic_rejects"), awkward_dir))
@@ -116,7 +118,8 @@ def test_the_consumer_continues_existing_database_tables(spark):
     raw.append(frame(spark, "raw_store", [{"id": 41, "station_name": "Old"}]))
     curated = DatabaseTable(spark, database, "old_curated", CURATED)
     targets = database_targets(spark, database, existing_tables=("old_raw", "old_curated"))
-    replay([frame(spark, "topic_messages", [message(1, pm2=(30, 10))])], Consumer(targets).start)
+    messages = frame(spark, "topic_messages", [message(1, pm2=(30, 10))])
+    replay(spark, published_in_turn([messages]), Consumer(targets).start)
     assert ids(raw) == [41, 42]
     assert [row.air_index for row in curated.read().collect()] == [10]
 

@@ -7,9 +7,9 @@ import pytest
 
 from airsift.sources.tables import read_table
 from airsift.statements import statement
-from airsift.storage.parquet import AppendTable
+from airsift.storage.parquet import AppendTable, DayTable
 from airsift.streaming import filters, live_tables, monitors
-from airsift.streaming.replay import replay
+from airsift.streaming.replay import published_in_turn, replay, table_in_halves
 from airsift.streaming.triggers import Run
 from tests.support import NOON, assert_same_rows, curated_row, frame, message, reading, sql_rows
 
@@ -31,23 +31,50 @@ def out_of_order(curated):
 
 
 def replay_stuttering(deliveries, follow, table):
-    replay(deliveries, lambda stream, run: follow(stream, table, StutteringRun(run.progress)))
+    spark, starts = deliveries[0].sparkSession, published_in_turn(deliveries)
+    replay(spark, starts, lambda stream, run: follow(stream, table, StutteringRun(run.progress)))
     return table.read()
 
 
-@pytest.mark.parametrize(
-    ("job", "live", "source", "deliver", "present"),
-    [
-        ("stream_hourly_station_means", live_tables.HOURLY_TOTALS, "topic_messages", by_rising_batch, live_tables.hourly_means),
-        ("stream_sliding_exposure", live_tables.EXPOSURE_TOTALS, "curated_store", out_of_order, live_tables.exposure_means),
-        ("stream_latest_status", live_tables.LATEST_VALUES, "wire_readings", lambda rows: by_rising_batch(rows)[::-1], None),
-        ("stream_uptime_sessions", live_tables.UPTIME_SESSIONS, "curated_store", out_of_order, None),
-    ],
-    ids=["hourly", "exposure", "latest", "sessions"],
-)
-def test_live_table(spark, awkward_dir, tmp_path, job, live, source, deliver, present):
-    rows = replay_stuttering(deliver(read_table(spark, awkward_dir, source)), live.follow, live.at(spark, tmp_path))
-    assert_same_rows(present(rows) if present else rows, sql_rows(statement(job), awkward_dir))
+def test_a_table_is_replayed_whole_and_once_in_two_triggers_of_whole_batches(spark, sample_dir):
+    triggers = {}
+
+    def note(rows, trigger):
+        triggers[trigger.number] = sorted(row.batch_id for row in rows.select("batch_id").collect())
+
+    starts = table_in_halves(spark, sample_dir, "topic_messages")
+    replay(spark, starts, lambda stream, run: run.for_each_trigger(stream, note))
+    stored = read_table(spark, sample_dir, "topic_messages").select("batch_id").collect()
+    assert list(triggers) == [0, 1] and triggers[0][-1] < triggers[1][0]
+    assert triggers[0] + triggers[1] == sorted(row.batch_id for row in stored)
+
+
+def followed(live, deliveries, path):
+    return replay_stuttering(deliveries, live.follow, live.at(deliveries[0].sparkSession, path))
+
+
+def test_hourly_means(spark, awkward_dir, tmp_path):
+    deliveries = by_rising_batch(read_table(spark, awkward_dir, "topic_messages"))
+    means = live_tables.hourly_means(followed(live_tables.HOURLY_TOTALS, deliveries, tmp_path))
+    assert_same_rows(means, sql_rows(statement("stream_hourly_station_means"), awkward_dir))
+
+
+def test_sliding_exposure_with_rows_out_of_order(spark, awkward_dir, tmp_path):
+    deliveries = out_of_order(read_table(spark, awkward_dir, "curated_store"))
+    means = live_tables.exposure_means(followed(live_tables.EXPOSURE_TOTALS, deliveries, tmp_path))
+    assert_same_rows(means, sql_rows(statement("stream_sliding_exposure"), awkward_dir))
+
+
+def test_latest_values_with_batches_in_reverse(spark, awkward_dir, tmp_path):
+    deliveries = by_rising_batch(read_table(spark, awkward_dir, "wire_readings"))[::-1]
+    latest = followed(live_tables.LATEST_VALUES, deliveries, tmp_path)
+    assert_same_rows(latest, sql_rows(statement("stream_latest_status"), awkward_dir))
+
+
+def test_late_rows_join_sessions(spark, awkward_dir, tmp_path):
+    deliveries = out_of_order(read_table(spark, awkward_dir, "curated_store"))
+    sessions = followed(live_tables.UPTIME_SESSIONS, deliveries, tmp_path)
+    assert_same_rows(sessions, sql_rows(statement("stream_uptime_sessions"), awkward_dir))
 
 
 @pytest.mark.parametrize(
@@ -67,8 +94,9 @@ def test_monitor(spark, awkward_dir, tmp_path, job, monitor):
 
 def test_first_readings(spark, awkward_dir, tmp_path):
     deliveries = by_rising_batch(read_table(spark, awkward_dir, "topic_messages"))
-    rows = replay_stuttering(deliveries, filters.pass_first_readings, filters.first_readings_table(spark, tmp_path))
-    assert_same_rows(rows.drop("reading_day"), sql_rows(statement("stream_dedup_across_batches"), awkward_dir))
+    table = DayTable(spark, tmp_path, filters.FIRST_READINGS, "reading_time")
+    rows = replay_stuttering(deliveries, filters.pass_first_readings, table)
+    assert_same_rows(rows, sql_rows(statement("stream_dedup_across_batches"), awkward_dir))
 
 
 def test_the_daily_summary_counts_a_replay_once_and_rewrites_only_its_day(spark, tmp_path):
@@ -89,14 +117,18 @@ def test_an_alert_does_not_flap_and_ignores_old_readings(spark):
 
     minutes_and_indexes = [(0, 119), (1, 120), (2, 100), (2, 10), (1, 10), (3, 130), (4, 99), (5, 110), (6, 500)]
     rows = [scoring(row_id, *values) for row_id, values in enumerate(minutes_and_indexes)]
-    alerts = monitors.INDEX_ALERTS.replayed([frame(spark, "wire_readings", part) for part in (rows[:3], rows[3:])])
+    deliveries = [frame(spark, "wire_readings", part) for part in (rows[:3], rows[3:])]
+    alerts = monitors.INDEX_ALERTS.replayed(spark, published_in_turn(deliveries))
     found = alerts.select("row_id", "alert_no", "transition").collect()
     assert sorted(map(tuple, found)) == [(1, 1, "raised"), (6, 1, "cleared"), (8, 2, "raised")]
 
 
 def test_a_restart_keeps_the_first_baselines(spark, tmp_path):
     histories = (frame(spark, "curated_store", [curated_row(pm2=level)] * 20) for level in (10, 500))
-    deliveries = [frame(spark, "topic_messages", [message(n, pm2=(10, 10)), message(n + 1, pm2=(10, 10.02))]) for n in (0, 2)]
+    deliveries = [
+        frame(spark, "topic_messages", [message(n, pm2=(10, 10)), message(n + 1, pm2=(10, 10.02))]) for n in (0, 2)
+    ]
     table = AppendTable(spark, tmp_path, filters.ANOMALIES)
-    replay(deliveries, lambda stream, run: filters.flag_anomalies(stream, next(histories), table, run))
+    starts = published_in_turn(deliveries)
+    replay(spark, starts, lambda stream, run: filters.flag_anomalies(stream, next(histories), table, run))
     assert sorted(row.msg_offset for row in table.read().collect()) == [1, 3]
