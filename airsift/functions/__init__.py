@@ -5,7 +5,7 @@ and a stream rebuilds its plans on every trigger; text reaches the JVM in one ca
 arithmetic takes several calls per operator.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,3 +25,14 @@ def stacked(label: str, columns: str, rows: dict[str, str]) -> str:
     """A generator that turns one row into one per entry of ``rows``: its key as ``label``, its SQL as ``columns``."""
     entries = ", ".join(f"'{name}', {sql}" for name, sql in rows.items())
     return f"stack({len(rows)}, {entries}) AS ({label}, {columns})"
+
+
+def count_present(values: Sequence[str]) -> str:
+    """How many of a row's values are not null."""
+    return f"({' + '.join(f'int({value} IS NOT NULL)' for value in values)})"
+
+
+def median_of(values: Sequence[str]) -> str:
+    """The median of a row's values that are not null; the mean of the middle two if their number is even."""
+    nulls_last, count = f"sort_array(array({', '.join(values)}), false)", count_present(values)
+    return f"((get({nulls_last}, shiftright({count} - 1, 1)) + get({nulls_last}, shiftright({count}, 1))) / 2)"

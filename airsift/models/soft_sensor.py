@@ -7,7 +7,7 @@ missing or absurd, and a regression then learns how far to move from that consen
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from airsift.functions import named
+from airsift.functions import median_of, named
 from airsift.functions.measures import range_centre
 from airsift.models.training import TRAINING_END, clipped, fit_and_save, report_errors, with_features
 from airsift.sources.tables import read_table
@@ -34,13 +34,9 @@ def sensor_levels(raw: DataFrame) -> DataFrame:
 
 def _with_opinions(levels: DataFrame, scales: Row) -> DataFrame:
     opinions = {f"{sensor}_opinion": f"{sensor}_level + {scales[sensor]}D" for sensor in RELATED_SENSORS}
-    middle = "(get(opinions, int((size(opinions) - 1) DIV 2)) + get(opinions, int(size(opinions) DIV 2))) / 2"
-    rows = (
-        levels.select("*", *named(**opinions, usual_level=f"{scales.usual_level}D"))
-        .selectExpr("*", f"sort_array(array_compact(array({', '.join(opinions)}))) AS opinions")
-        .selectExpr("*", f"coalesce({middle}, usual_level) AS consensus")
-    )
-    return with_features(rows, _FEATURES)
+    rows = levels.select("*", *named(**opinions, usual_level=f"{scales.usual_level}D"))
+    consensus = f"coalesce({median_of(list(opinions))}, usual_level)"
+    return with_features(rows.selectExpr("*", f"{consensus} AS consensus"), _FEATURES)
 
 
 def _saved_scales(spark: SparkSession, path: str) -> Row:

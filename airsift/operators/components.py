@@ -14,7 +14,7 @@ EDGES_IN_ONE_TASK = 500_000
 
 
 def connected_components(edges: DataFrame, edges_in_one_task: int = EDGES_IN_ONE_TASK) -> DataFrame:
-    """For edges between string nodes ``a`` and ``b``: each linked ``node`` and a ``component`` that names its set.
+    """For edges between nodes ``a`` and ``b``: each linked ``node`` and a ``component`` that names its set.
 
     A contraction merges every node into the neighbour with the lowest hash, which shrinks the graph by a constant
     factor however long its chains are. Once at most ``edges_in_one_task`` edges remain, a single task finishes them.
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame, edges_in_one_task: int = EDGES_IN_ONE
         edges = _simplified(edges)
         contractions.append(merged)
 
-    labels = edges.coalesce(1).mapInArrow(_label_remainder, "node STRING, component STRING")
+    labels = edges.coalesce(1).mapInArrow(_label_remainder, edges.toDF("node", "component").schema)
     for merged in reversed(contractions):
         known = join_lookup(merged, materialize(labels.toDF("into", "component")), ["into"], "left")
         labels = known.selectExpr("node", "coalesce(component, `into`) AS component")

@@ -5,7 +5,7 @@ the work follows the density and no join key has more than a few dozen partners.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -20,11 +20,17 @@ POINTS_PER_LEAF = 32
 _AXES = ("x", "y", "z")
 _SPLIT = 4
 _POSITION_RESOLUTION_KM = 1e-5
+_SQUARED_CHORD = " + ".join(f"pow(to_{axis} - {axis}, 2)" for axis in _AXES)
+
+
+def _cube_number(indexes: Iterable[str]) -> str:
+    """Three indexes of 21 bits as one number. Only cubes under 7 m can share one, and then lie millions apart."""
+    return " + ".join(f"shiftleft({index} & {2**21 - 1}, {21 * place})" for place, index in enumerate(indexes))
 
 
 def _cube(side: str) -> str:
-    """SQL for the name of the cube that a point lies in."""
-    return f"concat_ws(':', {', '.join(f'floor({axis} / {side})' for axis in _AXES)})"
+    """SQL for the number of the cube that a point lies in."""
+    return _cube_number(f"floor({axis} / {side})" for axis in _AXES)
 
 
 def _cubes_around(points: DataFrame, side: str, reach: str, name: str) -> DataFrame:
@@ -33,7 +39,7 @@ def _cubes_around(points: DataFrame, side: str, reach: str, name: str) -> DataFr
     for axis in _AXES:
         steps = f"sequence(floor(({axis} - {reach}) / {side}), floor(({axis} + {reach}) / {side}))"
         points = points.selectExpr("*", f"explode({steps}) AS _{axis}")
-    return points.selectExpr(*columns, f"concat_ws(':', _x, _y, _z) AS {name}")
+    return points.selectExpr(*columns, f"{_cube_number(f'_{axis}' for axis in _AXES)} AS {name}")
 
 
 def _cell_side(radius_km: float) -> float:
@@ -51,24 +57,24 @@ def weights_in_range(
     """Per ``probe``, key and ``cell``: the total ``weight`` of the cell's targets within the radius, if any.
 
     Both sides come from :func:`with_cell` and only meet if their ``keys`` are equal. Probes have a ``probe`` column to
-    name them, and targets, which must have distinct positions, a ``weight``. With ``any_is_enough`` a cell is not
-    searched further for a probe name once something is found, and the weights are only lower bounds.
+    name them, and targets, which must have distinct positions, a ``weight``. With ``any_is_enough`` a probe name's
+    search of a cell ends at the first target found, and the weights mean nothing.
 
     A cube that lies wholly inside or outside a probe's circle is settled at once. Only those on the rim are opened.
     """
     reach, side = chord_km(radius_km), _cell_side(radius_km)
     nearest = " + ".join(f"pow(greatest({axis}_low - {axis}, {axis} - {axis}_high, 0D), 2)" for axis in _AXES)
     farthest = " + ".join(f"pow(greatest({axis} - {axis}_low, {axis}_high - {axis}), 2)" for axis in _AXES)
-    result_key = ["probe", *keys, "cell"]
+    is_settled = f"{_SQUARED_CHORD if any_is_enough else farthest} <= {reach**2}D"
+    result_key = ["cell", *keys, "probe"]
 
     found = []
     to_open = _cubes_around(probes.select("probe", *keys, *_AXES), f"{side * _SPLIT}D", f"{reach}D", "parent")
     while True:
-        parts = materialize(_parts(targets, keys, side))
         verdicts = materialize(
-            join_lookup(to_open, parts, [*keys, "parent"])
+            join_lookup(to_open, materialize(_parts(targets, keys, side)), ["parent", *keys])
             .where(f"{nearest} <= {reach**2}D")
-            .selectExpr(*result_key, "weight", f"IF({farthest} <= {reach**2}D, NULL, struct(cube, x, y, z)) AS on_rim")
+            .selectExpr(*result_key, "weight", f"IF({is_settled}, NULL, struct(cube AS parent, x, y, z)) AS on_rim")
             .groupBy(*result_key, "on_rim")
             .agg(*named(weight="sum(weight)"))
         )
@@ -78,24 +84,30 @@ def weights_in_range(
             on_rim = on_rim.join(found[-1], result_key, "left_anti")
         if on_rim.isEmpty():
             return reduce(DataFrame.union, found).groupBy(*result_key).agg(*named(weight="sum(weight)"))
-        to_open = on_rim.select("probe", *keys, "on_rim.*").withColumnRenamed("cube", "parent")
+        to_open = on_rim.select("probe", *keys, "on_rim.*")
+        targets = materialize(join_lookup(targets, on_rim.select("cell", *keys).distinct(), ["cell", *keys]))
         side /= _SPLIT
 
 
 def _parts(targets: DataFrame, keys: Sequence[str], side: float) -> DataFrame:
-    """What each ``parent`` cube opens into, with bounding boxes: its points if they are few, else cubes of ``side``."""
+    """What each ``parent`` cube opens into: its points if they are few, else its cubes of the given ``side``.
+
+    A part has a bounding box, and one of its points as ``to_x``, ``to_y`` and ``to_z``.
+    """
     placed = targets.select("*", *named(parent=_cube(f"{side * _SPLIT}D"), cube=_cube(f"{side}D")))
-    in_parent = f"OVER (PARTITION BY {', '.join([*keys, 'parent'])})"
-    corners = {f"{axis}_{end}": axis for axis in _AXES for end in ("low", "high")}
+    in_parent = f"OVER (PARTITION BY {', '.join(['parent', *keys])})"
+    of_point, of_cube = {}, {}
+    for axis in _AXES:
+        for name, pick in {f"{axis}_low": "min", f"{axis}_high": "max", f"to_{axis}": "first"}.items():
+            of_point[name], of_cube[name] = axis, f"{pick}({axis})"
     points = (
-        first_per_key(placed, [*keys, "parent"], "x, y, z", POINTS_PER_LEAF + 1)
-        .select(*keys, "parent", "cell", "cube", "weight", *named(**corners, crowd=f"count(*) {in_parent}"))
+        first_per_key(placed, ["parent", *keys], "x, y, z", POINTS_PER_LEAF + 1)
+        .select("parent", *keys, "cell", "cube", "weight", *named(**of_point, crowd=f"count(*) {in_parent}"))
         .where(f"crowd <= {POINTS_PER_LEAF}")
     )
-    boxes = {f"{axis}_low": f"min({axis})" for axis in _AXES} | {f"{axis}_high": f"max({axis})" for axis in _AXES}
     cubes = (
-        placed.groupBy(*keys, "parent", "cell", "cube")
-        .agg(*named(weight="sum(weight)", **boxes, size="count(*)"))
+        placed.groupBy("parent", *keys, "cell", "cube")
+        .agg(*named(weight="sum(weight)", **of_cube, size="count(*)"))
         .selectExpr("* EXCEPT (size)", f"sum(size) {in_parent} AS crowd")
         .where(f"crowd > {POINTS_PER_LEAF}")
     )
@@ -112,23 +124,24 @@ def nearest_points(points: DataFrame, name: str, count: int, radius_km: float) -
     first_names = first_per_key(points, position, name, count)
     candidates = materialize(first_names.select(name, *position, *named(**cartesian())))
     halvings = math.ceil(math.log2(radius_km / _POSITION_RESOLUTION_KM))
-    reach = f"({chord_km(radius_km)}D / pow(2, level))"
+    reach = f"({radius_km}D / shiftleft(1L, level))"
 
     at_levels = candidates.selectExpr("*", f"explode(sequence(0, {halvings})) AS level")
     in_cubes = at_levels.selectExpr("*", f"{_cube(f'({reach} / sqrt(3))')} AS cube")
-    full_cubes = in_cubes.groupBy("level", "cube").agg(*named(size="count(*)")).where(f"size >= {count}")
+    full_cubes = in_cubes.groupBy("cube", "level").agg(*named(size="count(*)")).where(f"size >= {count}")
     searches = materialize(
-        join_lookup(in_cubes, materialize(full_cubes), ["level", "cube"], "left")
+        join_lookup(in_cubes, materialize(full_cubes), ["cube", "level"], "left")
         .groupBy(*position, *_AXES)
         .agg(*named(level="max(IF(size IS NULL, 0, level))"))
     )
 
     levels_in_use = [level for (level,) in searches.select("level").distinct().collect()]
     searchable = at_levels.where(at_levels.level.isin(levels_in_use)).selectExpr(
-        "level", f"{_cube(reach)} AS cube", name, "latitude AS to_latitude", "longitude AS to_longitude"
+        f"{_cube(reach)} AS cube", "level", name, *(f"{column} AS to_{column}" for column in (*position, *_AXES))
     )
     in_range = (
-        join_lookup(searchable, _cubes_around(searches, reach, reach, "cube").drop(*_AXES), ["level", "cube"])
+        join_lookup(searchable, _cubes_around(searches, reach, reach, "cube"), ["cube", "level"])
+        .where(f"{_SQUARED_CHORD} <= pow({reach}, 2)")
         .selectExpr(*position, name, f"{distance_km(*position, 'to_latitude', 'to_longitude')} AS distance")
         .where(f"distance <= {radius_km}D")
     )

@@ -7,7 +7,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airsift.functions import named
+from airsift.functions import count_present, median_of, named
 from airsift.functions.geo import EARTH_RADIUS_KM, distance_km, is_usable
 from airsift.functions.times import day_of, hour_start
 from airsift.operators.components import with_component
@@ -114,13 +114,11 @@ def with_neighbour_median(
         .agg(*named(**{f"_near_{place}": f"max(IF(place = {place}, {value}, NULL))" for place in places}))
     )
     own_places = sites.join(nearest, ["station_name", *_SITE], "left").fillna({"place": count + 1})
-    others = ", ".join(f"IF(place = {place}, NULL, _near_{place})" for place in places)
-    middle_two = "get(_others, int((size(_others) - 1) DIV 2)) + get(_others, int(size(_others) DIV 2))"
+    others = [f"IF(place = {place}, NULL, _near_{place})" for place in places]
     return (
         values.join(own_places, "station_name")
         .join(around_site, [*_SITE, *keys], "left")
-        .selectExpr(*values.columns, f"sort_array(array_compact(array({others}))) AS _others")
-        .selectExpr(*values.columns, "size(_others) AS neighbours", f"({middle_two}) / 2 AS neighbour_median")
+        .select(*values.columns, *named(neighbours=count_present(others), neighbour_median=median_of(others)))
     )
 
 
@@ -173,9 +171,8 @@ def regional_events(curated: DataFrame, threshold: float = HIGH_INDEX, radius_km
     A cell's consecutive high hours are linked in any case, so each such spell is one node of the graph.
     """
     sites = with_cell(station_sites(curated), radius_km).select("station_name", "cell", "x", "y", "z")
-    high = hourly_index(curated).where(f"index_mean >= {threshold}").join(sites, "station_name")
+    high = materialize(hourly_index(curated).where(f"index_mean >= {threshold}").join(sites, "station_name"))
     spell = "concat(cell, '@', hour - row_number() OVER (PARTITION BY cell ORDER BY hour))"
-    high = materialize(high)
     spells = materialize(high.select("cell", "hour").distinct().selectExpr("*", f"{spell} AS spell"))
     high = high.join(spells, ["cell", "hour"])
 

@@ -7,7 +7,8 @@ WITH sent AS (
     UNPIVOT (value FOR column_name IN (COLUMNS(* EXCLUDE (arrival))))
 ), for_curated AS (
     FROM (
-        SELECT row_id, lattitude AS latitude, longitude, (pm2_max + pm2_min) / 2 AS pm2, (pm10_max + pm10_min) / 2 AS pm10,
+        SELECT row_id, lattitude AS latitude, longitude, (pm2_max + pm2_min) / 2 AS pm2,
+               (pm10_max + pm10_min) / 2 AS pm10,
                (no2_max + no2_min) / 2 AS no2, (so2_max + so2_min) / 2 AS so2, (co_max + co_min) / 2 AS co,
                (temprature_max + temprature_min) / 2 AS temperature, humidity, air_pressure
         FROM readings

@@ -1,7 +1,8 @@
 -- uses: raw_pollutants
 WITH centres AS (SELECT *, (high + low) / 2 AS value FROM raw_pollutants WHERE is_first),
      anchors AS (FROM centres WHERE value <> 0)
-SELECT gap.id, gap.pollutant, gap.station_name, gap.reading_time, a.reading_time AS before_time, b.reading_time AS after_time,
+SELECT gap.id, gap.pollutant, gap.station_name, gap.reading_time, a.reading_time AS before_time,
+       b.reading_time AS after_time,
        CASE WHEN after_time <= before_time + INTERVAL 6 HOUR
             THEN a.value + (b.value - a.value) * (epoch_us(gap.reading_time) - epoch_us(before_time))
                            / (epoch_us(after_time) - epoch_us(before_time)) END AS filled_value

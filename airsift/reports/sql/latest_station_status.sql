@@ -9,7 +9,8 @@ FROM (
     SELECT * EXCLUDE (place), (
         SELECT arg_min_null(air_index, place) FROM ranked
         WHERE station_name = newest.station_name AND last_updated_datetime
-              BETWEEN newest.last_updated_datetime - INTERVAL 25 HOUR AND newest.last_updated_datetime - INTERVAL 24 HOUR
+              BETWEEN newest.last_updated_datetime - INTERVAL 25 HOUR
+                  AND newest.last_updated_datetime - INTERVAL 24 HOUR
     ) AS previous_index
     FROM ranked AS newest WHERE place = 1
 )

@@ -6,5 +6,6 @@ WITH ranked AS (
 SELECT today.reading_day, today.day_rank, today.station_name, today.index_mean, today.readings,
        yesterday.day_rank AS previous_rank
 FROM ranked AS today
-LEFT JOIN ranked AS yesterday ON yesterday.station_name = today.station_name AND yesterday.reading_day = today.reading_day - 1
+LEFT JOIN ranked AS yesterday ON yesterday.station_name = today.station_name
+    AND yesterday.reading_day = today.reading_day - 1
 WHERE today.day_rank <= 10

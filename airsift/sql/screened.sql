@@ -1,10 +1,12 @@
 -- uses: as_raw
 -- `readings` with their midpoints, whether they are their batch's first of the key, and whether they fit the raw table.
 WITH stored AS (
-    SELECT arrival, batch, list_count([UNPACK(COLUMNS('_m..$|^(humidity|light|sound|air_pressure|l.*itude)$'))]) AS numbers
+    SELECT arrival, batch, list_count([UNPACK(COLUMNS('_m..$|^(humidity|light|sound|air_pressure|l.*itude)$'))])
+           AS numbers
     FROM as_raw
 ), counted AS (
-    SELECT *, list_count([UNPACK(COLUMNS('_m..$|^(humidity|light|sound|air_pressure|l.*itude)$'))]) AS numbers FROM timed
+    SELECT *, list_count([UNPACK(COLUMNS('_m..$|^(humidity|light|sound|air_pressure|l.*itude)$'))]) AS numbers
+    FROM timed
 )
 SELECT counted.* EXCLUDE (numbers),
        arrival = min(arrival) OVER (PARTITION BY batch, reading_time, station_name) AS is_first,

@@ -9,7 +9,6 @@ import uuid
 from collections.abc import Container, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airsift.functions.times import day_of
@@ -121,11 +120,15 @@ class SnapshotTable:
         spark = self.folder.spark
         return spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(spark, self.schema)
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Rows arranged so that each partition is written as few files. Spark splits the partitions that are large."""
+    def clustered(self, rows: DataFrame, also_by: str = "0") -> DataFrame:
+        """Rows arranged so that each partition is written as few files.
+
+        Spark splits a partition that is large, and so do the values of the SQL expression ``also_by``.
+        """
         if self.partition_by == UNPARTITIONED:
             return rows
-        return rows.withColumn("_part", F.expr(self.partition_by)).hint("rebalance", "_part").drop("_part")
+        keyed = rows.selectExpr("*", f"{self.partition_by} AS _part", f"{also_by} AS _file")
+        return keyed.hint("rebalance", "_part", "_file").drop("_part", "_file")
 
     def replace(self, rows: DataFrame, partitions: Sequence[str] | None = None, label: str | None = None) -> None:
         """Make ``rows`` the content of the given partitions, or of the whole table."""

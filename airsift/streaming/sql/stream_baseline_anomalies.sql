@@ -5,5 +5,6 @@ WITH baselines AS (
     WHERE value <> 0 GROUP BY station_name, pollutant HAVING count(*) >= 20
 )
 SELECT msg_offset, pollutant, station_name, reading_time, value::VARCHAR::DECIMAL(8, 2) AS observed, baseline
-FROM (FROM sound UNPIVOT (value FOR pollutant IN (pm2, pm10, no2, so2, co))) JOIN baselines USING (station_name, pollutant)
+FROM (FROM sound UNPIVOT (value FOR pollutant IN (pm2, pm10, no2, so2, co))) JOIN baselines
+    USING (station_name, pollutant)
 WHERE observed > baseline

@@ -37,7 +37,9 @@ class Run:
         writer = stream.writeStream.option("checkpointLocation", f"{self.progress}/checkpoint")
         return writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
 
-    def for_each_trigger(self, stream: DataFrame, handle: Callable[[DataFrame, Trigger], None]) -> StreamingQuery:
+    def for_each_trigger(
+        self, stream: DataFrame, handle: Callable[[DataFrame, Trigger], None], output_mode: str = "append"
+    ) -> StreamingQuery:
         """Start calling ``handle`` with each trigger's rows, and clear its scratch space after every call."""
 
         def call(rows: DataFrame, number: int) -> None:
@@ -45,4 +47,4 @@ class Run:
             with scratch_scope():
                 handle(rows, Trigger(stream_id, number))
 
-        return self.writer(stream).foreachBatch(call).start()
+        return self.writer(stream).outputMode(output_mode).foreachBatch(call).start()
