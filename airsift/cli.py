@@ -5,26 +5,42 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from airsift.catalog import jobs
 from airsift.plans.feeder import CHUNK_SIZE, Feeder
+from airsift.plans.lake import export_day, export_table
 from airsift.plans.loads import backfill, load_feeds
+from airsift.plans.maintenance import repair
+from airsift.reports.dashboard import refresh
 from airsift.reports.stores import preview, table_count
-from airsift.schema import FEED_ENVELOPE, FEED_MESSAGE, POSITIONS, TOPIC_ENVELOPE, Envelope
+from airsift.schema import CURATED, FEED_ENVELOPE, FEED_MESSAGE, POSITIONS, TOPIC_ENVELOPE, Envelope
 from airsift.session import build_session
 from airsift.sources.csv_files import csv_scan
-from airsift.sources.tables import SCHEMAS, table_path
+from airsift.sources.tables import SCHEMAS, read_table, stream_table, table_path
 from airsift.sources.topics import FolderTopic, KafkaTopic, Topic
 from airsift.storage.database import Database, DatabaseTable
 from airsift.storage.parquet import AppendTable
+from airsift.streaming import live_tables, monitors
 from airsift.streaming.consumer import Consumer, Targets, database_targets, folder_targets
 from airsift.streaming.triggers import Run
 
 KAFKA_SCHEME = "kafka://"
 
+VIEWS = {
+    "hourly-means": live_tables.HOURLY_MEANS,
+    "sliding-exposure": live_tables.SLIDING_EXPOSURE,
+    "latest-values": live_tables.LATEST_VALUES,
+    "daily-totals": live_tables.DAILY_TOTALS,
+    "uptime-sessions": live_tables.UPTIME_SESSIONS,
+    "late-readings": monitors.LATE_READINGS,
+    "running-mean-fill": monitors.RUNNING_MEAN_FILL,
+    "index-alerts": monitors.INDEX_ALERTS,
+}
+
 
 def _json_file(path: str) -> dict[str, str]:
     return {name: str(value) for name, value in json.loads(Path(path).read_text()).items()}
@@ -85,6 +101,34 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
         print(f"{name}: {table.read().count()} rows")
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a live view current as files are added to one of a data folder's tables."""
+    view = VIEWS[options.view]
+    table, run = view.at(spark, options.output), Run(options.progress, options.every)
+    view.follow(stream_table(spark, options.data, view.source), table, run).awaitTermination()
+
+
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append to a consumer's curated table the rows that only its raw table has."""
+    curated = AppendTable(spark, table_path(options.data, "curated_store"), CURATED)
+    repair(curated, read_table(spark, options.data, "raw_store"))
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Export the curated table, or one day of it, to a folder per day."""
+    curated, export = read_table(spark, options.data, "curated_store"), export_table(spark, options.output)
+    if options.day:
+        export_day(curated, export, options.day)
+    else:
+        export.replace_days(curated)
+
+
+def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a new edition of the dashboard's tables."""
+    curated, raw = (read_table(spark, options.data, name) for name in ("curated_store", "raw_store"))
+    refresh(curated, raw, options.output)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one job on a data folder; "jobs" lists them."""
     result = jobs()[options.job](spark, options.data)
@@ -108,6 +152,16 @@ def _parser() -> argparse.ArgumentParser:
     endpoints.add_argument("--kafka-options", type=_json_file, default={}, help="a JSON file of connector options")
     endpoints.add_argument("--jdbc-options", type=_json_file, default={}, help="a JSON file with user and password")
 
+    folder = argparse.ArgumentParser(add_help=False)
+    folder.add_argument("--data", required=True, help="the data folder")
+
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", required=True, help="the folder to write to")
+
+    stream = argparse.ArgumentParser(add_help=False)
+    stream.add_argument("--progress", required=True, help="a shared folder from which a restart continues")
+    stream.add_argument("--every", help="keep running, with this time between triggers, such as '10 seconds'")
+
     def command(name: str, action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__, parents=parents)
         subparser.set_defaults(action=action)
@@ -116,23 +170,21 @@ def _parser() -> argparse.ArgumentParser:
     publish = command("publish", _publish, feeds, endpoints)
     publish.add_argument("--chunks-per-delivery", type=int, help="save positions after so many chunks of each file")
 
-    consume = command("consume", _consume, endpoints)
-    consume.add_argument("--progress", required=True, help="a shared folder from which a restart continues")
+    consume = command("consume", _consume, endpoints, stream)
     consume.add_argument("--start", choices=["latest", "earliest"], default="latest", help="where a first start begins")
-    consume.add_argument("--every", help="keep running, with this time between triggers, such as '10 seconds'")
     consume.add_argument("--on-invalid", choices=["quarantine", "fail"], default="quarantine")
     consume.add_argument("--preview", type=int, default=0, metavar="ROWS", help="print curated rows of every trigger")
     consume.add_argument("--existing-tables", nargs=2, metavar=("RAW", "CURATED"), help="database tables to append to")
 
-    command("load", _load, feeds).add_argument("--data", required=True, help="the data folder to create or continue")
-
-    archive = command("backfill", _backfill)
-    archive.add_argument("archive", help="Parquet with row_id, batch_id and the 28 reading columns")
-    archive.add_argument("--output", required=True, help="the folder for the three tables")
+    command("load", _load, feeds, folder)
+    command("backfill", _backfill, output).add_argument("archive", help="row_id, batch_id and the 28 reading columns")
+    command("follow", _follow, folder, output, stream).add_argument("view", choices=list(VIEWS))
+    command("repair", _repair, folder)
+    command("export", _export, folder, output).add_argument("--day", type=date.fromisoformat, help="as YYYY-MM-DD")
+    command("dashboard", _dashboard, folder, output)
 
-    run = command("run", _run)
+    run = command("run", _run, folder)
     run.add_argument("job", choices=list(jobs()), metavar="job")
-    run.add_argument("--data", required=True, help="the data folder")
     run.add_argument("--output", help="a new Parquet folder for the result, which is otherwise only previewed")
 
     commands.add_parser("jobs", help="List the jobs that run on a data folder.")

@@ -86,9 +86,11 @@ def key_census(messages: DataFrame) -> DataFrame:
     by_lower_case = f"map({literals(word for key in WIRE_KEYS for word in (key.lower(), key))})"
     return (
         decode_payload(messages)
-        .selectExpr("msg_offset", f"explode({json_keys('text')}) AS json_key")
-        .groupBy("json_key")
+        .groupBy(*named(shape=json_keys("text")))
         .agg(*named(messages="count(*)", first_offset="min(msg_offset)", last_offset="max(msg_offset)"))
+        .selectExpr("*", "explode(shape) AS json_key")
+        .groupBy("json_key")
+        .agg(*named(messages="sum(messages)", first_offset="min(first_offset)", last_offset="max(last_offset)"))
         .selectExpr("*", f"array_contains({_WIRE_KEYS}, json_key) AS is_known")
         .selectExpr("*", f"IF(is_known, NULL, {by_lower_case}[{folded}]) AS likely_key")
     )

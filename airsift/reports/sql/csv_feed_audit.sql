@@ -8,6 +8,8 @@ WITH checked AS (
 SELECT source_id, wire_key, in_header, count(row_no) - count(cell) AS blank_cells,
        count(cell) FILTER (NOT is_valid) AS invalid_cells, count(cell) FILTER (is_valid) AS valid_cells,
        count(*) FILTER (is_ragged) AS ragged_lines
-FROM (SELECT source_id, wire_key, list_contains(cells, wire_key) AS in_header FROM split_lines, wire_keys
-WHERE row_no < 0)
+FROM (
+    SELECT source_id, wire_key, list_contains(cells, wire_key) AS in_header
+    FROM split_lines, wire_keys WHERE row_no < 0
+)
 LEFT JOIN checked USING (source_id, wire_key) GROUP BY ALL

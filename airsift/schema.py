@@ -81,6 +81,7 @@ RAW_READING = StructType([StructField(COLUMN_OF[key], stored, key != NAME_KEY) f
 
 RAW = StructType([StructField("id", LongType(), False), *RAW_READING])
 
+# The curated table's columns, with their stored types and whether they may be null.
 CURATED = StructType(
     [
         StructField("last_updated_datetime", TimestampNTZType(), False),
@@ -103,6 +104,7 @@ REJECT = StructType([StructField("reason", VarcharType(20), False), StructField(
 
 PAYLOAD = StructType([StructField("payload", BinaryType())])
 
+# A feeder's saved positions. ``last_row`` is the next row to send.
 POSITIONS = StructType(
     [
         StructField("source_id", LongType(), False),

@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Every trigger runs the same plans, which generate more than the hundred classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every stream runs in a clone of the session, which would otherwise compile all those classes again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from airsift.schema import ARCHIVE_ENVELOPE, CURATED, POSITIONS, RAW, TOPIC_MESSAGE, WIRE_READING, frame_schema
+from airsift.storage.folders import Folder
 
 SCHEMAS = {
     "feed_files": StructType().add("source_id", "long").add("file_name", "string").add("header_line", "string"),
@@ -37,9 +38,14 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, held_back: bool = False) -> DataFrame:
     """A table as a stream, read where it lies. A trigger takes all new files, or none while they are ``held_back``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", "_nothing" if held_back else "*")
-    # A file stream accepts a single file only if its path is a pattern, which the braces make it.
-    stream = reader.parquet(table_path(data_dir, f"{{{name}}}")).selectExpr(*SCHEMAS[name].names)
+    # A table that is empty now may get ``load=`` folders later, and a stream's columns cannot change.
+    with_load = StructType([*SCHEMAS[name]]).add("load", "string")
+    reader = spark.readStream.schema(with_load).option("pathGlobFilter", "_nothing" if held_back else "*")
+    path = table_path(data_dir, name)
+    if Folder(spark, path).is_file():
+        # A file stream accepts a single file only if its path is a pattern, which the braces make it.
+        path = table_path(data_dir, f"{{{name}}}")
+    stream = reader.parquet(path).selectExpr(*SCHEMAS[name].names)
     return _dealt_out(stream, read_table(spark, data_dir, name), name) if name in UNPARSED_TABLES else stream
 
 

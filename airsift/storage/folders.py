@@ -22,6 +22,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._location)
+
     def create(self) -> "Folder":
         self._files.mkdirs(self._location)
         return self

@@ -35,12 +35,16 @@ _HOUR = hour_number("last_updated_datetime")
 class LiveTable:
     """How to keep a summary current.
 
-    ``summarise`` turns a trigger's rows into rows of the ``layout``. ``merge`` combines such rows where they overlap.
+    ``summarise`` turns a trigger's rows, which are like those of the table named ``source``, into rows of the
+    ``layout``. ``merge`` combines such rows where they overlap, and ``present`` turns them into what readers want to
+    see.
     """
 
+    source: str
     layout: str
     summarise: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame], DataFrame]
+    present: Callable[[DataFrame], DataFrame] = lambda rows: rows
     partition_by: str = UNPARTITIONED
 
     def at(self, spark: SparkSession, path: str) -> SnapshotTable:
@@ -61,12 +65,12 @@ class LiveTable:
         return run.for_each_trigger(stream, fold)
 
     def replayed(self, spark: SparkSession, starts: Iterable[DataFrame], initial: DataFrame | None = None) -> DataFrame:
-        """The rows of a new table after a replay, starting from ``initial`` rows if given."""
+        """The presented rows of a new table after a replay, starting from ``initial`` rows if given."""
         table = self.at(spark, work_folder(spark, "live-table"))
         if initial is not None:
             table.replace(table.clustered(initial))
         replay(spark, starts, lambda stream, run: self.follow(stream, table, run))
-        return table.read()
+        return self.present(table.read())
 
 
 def _add_up(*keys: str) -> Callable[[DataFrame], DataFrame]:
@@ -90,25 +94,27 @@ def _hourly_totals(messages: DataFrame) -> DataFrame:
     )
 
 
-HOURLY_TOTALS = LiveTable(
+def _hourly_means(totals: DataFrame) -> DataFrame:
+    """The means of the non-zero pollutant values, with the unrounded score of those means."""
+    means = (f"try_divide(double({name}_total), {name}_count) AS {name}" for name in POLLUTANTS)
+    hours = totals.selectExpr("station_name", "hour_start", "readings", *means)
+    return hours.selectExpr("*", f"{score()} AS hourly_score")
+
+
+HOURLY_MEANS = LiveTable(
+    source="topic_messages",
     layout="station_name STRING, hour_start TIMESTAMP_NTZ, readings BIGINT, "
     + ", ".join(f"{name}_total DECIMAL(18, 2), {name}_count BIGINT" for name in POLLUTANTS),
     summarise=_hourly_totals,
     merge=_add_up("station_name", "hour_start"),
+    present=_hourly_means,
     partition_by=day_of("hour_start"),
 )
 
 
-def hourly_means(totals: DataFrame) -> DataFrame:
-    """``HOURLY_TOTALS`` rows as means of the non-zero pollutant values, with the unrounded score of those means."""
-    means = (f"try_divide(double({name}_total), {name}_count) AS {name}" for name in POLLUTANTS)
-    hours = totals.selectExpr("station_name", "hour_start", "readings", *means)
-    return hours.selectExpr("*", f"{score()} AS hourly_score")
-
-
 def stream_hourly_station_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's hourly pollutant means and score, kept current from the message stream."""
-    return hourly_means(HOURLY_TOTALS.replayed(spark, table_in_halves(spark, data_dir, "topic_messages")))
+    return HOURLY_MEANS.replayed(spark, table_in_halves(spark, data_dir, "topic_messages"))
 
 
 def _exposure_totals(curated: DataFrame) -> DataFrame:
@@ -131,17 +137,7 @@ def _exposure_totals(curated: DataFrame) -> DataFrame:
     )
 
 
-EXPOSURE_TOTALS = LiveTable(
-    layout="station_name STRING, window_start TIMESTAMP_NTZ, readings BIGINT, co_total DECIMAL(18, 2), "
-    "co_count BIGINT, index_total BIGINT, index_count BIGINT, index_max INT",
-    summarise=_exposure_totals,
-    merge=_add_up("station_name", "window_start"),
-    partition_by=day_of("window_start"),
-)
-
-
-def exposure_means(totals: DataFrame) -> DataFrame:
-    """``EXPOSURE_TOTALS`` rows as windows with the mean of carbon monoxide and the mean and peak of the index."""
+def _exposure_means(totals: DataFrame) -> DataFrame:
     return totals.selectExpr(
         "station_name",
         "window_start",
@@ -153,10 +149,21 @@ def exposure_means(totals: DataFrame) -> DataFrame:
     )
 
 
+SLIDING_EXPOSURE = LiveTable(
+    source="curated_store",
+    layout="station_name STRING, window_start TIMESTAMP_NTZ, readings BIGINT, co_total DECIMAL(18, 2), "
+    "co_count BIGINT, index_total BIGINT, index_count BIGINT, index_max INT",
+    summarise=_exposure_totals,
+    merge=_add_up("station_name", "window_start"),
+    present=_exposure_means,
+    partition_by=day_of("window_start"),
+)
+
+
 def stream_sliding_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's exposure over 8-hour windows that start every 2 hours, kept current as curated rows arrive."""
     starts = table_in_halves(spark, data_dir, "curated_store", _HOUR, [*CURATED_KEY, "co", "air_index"])
-    return exposure_means(EXPOSURE_TOTALS.replayed(spark, starts))
+    return SLIDING_EXPOSURE.replayed(spark, starts)
 
 
 def _latest_values(archive: DataFrame) -> DataFrame:
@@ -180,6 +187,7 @@ def _latest_values(archive: DataFrame) -> DataFrame:
 
 
 LATEST_VALUES = LiveTable(
+    source="wire_readings",
     layout="station_name STRING, measure_name STRING, latest_value DOUBLE, reading_time TIMESTAMP_NTZ, row_id BIGINT",
     summarise=_latest_values,
     merge=lambda rows: first_per_key(rows, ["station_name", "measure_name"], "reading_time DESC, row_id"),
@@ -207,6 +215,7 @@ def _streamed_daily_totals(archive: DataFrame) -> DataFrame:
 
 
 DAILY_TOTALS = LiveTable(
+    source="wire_readings",
     layout="station_name STRING, reading_day DATE, stored_rows BIGINT, streamed_rows BIGINT, index_sum BIGINT, "
     "index_max INT",
     summarise=_streamed_daily_totals,
@@ -257,6 +266,7 @@ def _join_sessions(pieces: DataFrame) -> DataFrame:
 
 
 UPTIME_SESSIONS = LiveTable(
+    source="curated_store",
     layout="station_name STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, readings BIGINT, "
     "index_max INT",
     summarise=_session_pieces,

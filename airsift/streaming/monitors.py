@@ -35,8 +35,9 @@ _BATCH_BLOCKS = number_blocks("batch_id")[-1:]
 class Monitor:
     """How to derive findings from a stream and a state that is carried from trigger to trigger.
 
-    ``prepare`` reduces a trigger's rows to what matters. From that and the state, ``find`` gives the rows to append and
-    ``advance`` the next state. All are DataFrame plans, so a busy station is spread over tasks like any other.
+    ``prepare`` reduces a trigger's rows, which are like those of the table named ``source``, to what matters. From that
+    and the state, ``find`` gives the rows to append and ``advance`` the next state. All are DataFrame plans, so a busy
+    station is spread over tasks like any other.
     """
 
     findings: str
@@ -44,6 +45,11 @@ class Monitor:
     prepare: Callable[[DataFrame], DataFrame]
     find: Callable[[DataFrame, DataFrame], DataFrame]
     advance: Callable[[DataFrame, DataFrame], DataFrame]
+    source: str = "wire_readings"
+
+    def at(self, spark: SparkSession, path: str) -> AppendTable:
+        """The table that holds the findings at ``path``."""
+        return AppendTable(spark, path, self.findings)
 
     def follow(self, stream: DataFrame, table: Table, run: Run) -> StreamingQuery:
         """Start appending findings to a table. The state is kept beside the run's progress."""
@@ -62,7 +68,7 @@ class Monitor:
 
     def replayed(self, spark: SparkSession, starts: Iterable[DataFrame]) -> DataFrame:
         """The findings of a replay."""
-        table = AppendTable(spark, work_folder(spark, "findings"), self.findings)
+        table = self.at(spark, work_folder(spark, "findings"))
         replay(spark, starts, lambda stream, run: self.follow(stream, table, run))
         return table.read()
 
@@ -162,7 +168,10 @@ def _first_index_per_minute(archive: DataFrame) -> DataFrame:
 
 
 def _alert_history(readings: DataFrame, alerts: DataFrame) -> DataFrame:
-    """The readings that move their station's clock on, each with the alert's state after it, led by the saved state."""
+    """The readings that move their station's clock on, each with the alert's state after it, led by the saved state.
+
+    A station's window is as long as the minutes that the trigger covers, however many rows the station has sent.
+    """
     verdict = f"CASE WHEN air_index >= {RAISE_AT_INDEX} THEN true WHEN air_index < {CLEAR_BELOW_INDEX} THEN false END"
     saved = alerts.selectExpr("station_name", "reading_time", "raised AS verdict", "alert_no AS earlier_alerts")
     in_order = "PARTITION BY station_name ORDER BY batch_id NULLS FIRST, row_id ROWS BETWEEN UNBOUNDED PRECEDING AND"

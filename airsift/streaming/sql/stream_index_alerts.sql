@@ -11,7 +11,7 @@ WITH taken AS (
     SELECT *, air_index >= 120 AS raised FROM taken WHERE air_index >= 120 OR air_index < 100
     QUALIFY raised <> lag(raised, 1, false) OVER (PARTITION BY station_name ORDER BY reading_time)
 )
-SELECT row_id, station_name, count(*)
-       FILTER (raised) OVER (PARTITION BY station_name ORDER BY reading_time) AS alert_no,
+SELECT row_id, station_name,
+       count(*) FILTER (raised) OVER (PARTITION BY station_name ORDER BY reading_time) AS alert_no,
        if(raised, 'raised', 'cleared') AS transition, reading_time, air_index
 FROM changes

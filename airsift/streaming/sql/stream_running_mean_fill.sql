@@ -2,8 +2,8 @@
 WITH filled AS (
     SELECT row_id, batch_id, pollutant, value IS NULL AS was_missing, coalesce(
         value,
-        (sum(value::VARCHAR::DECIMAL(18, 2)) OVER so_far)::VARCHAR::DOUBLE / nullif(count(nullif(value, 0)) OVER so_far,
-        0),
+        (sum(value::VARCHAR::DECIMAL(18, 2)) OVER so_far)::VARCHAR::DOUBLE
+            / nullif(count(nullif(value, 0)) OVER so_far, 0),
         0
     ) AS amount
     FROM accepted UNPIVOT INCLUDE NULLS (value FOR pollutant IN (pm2, pm10, no2, so2, co))

@@ -19,8 +19,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
-        # Hundreds of tiny jobs spend their time on generating and compiling code; these two halve it.
-        "spark.sql.artifact.isolation.enabled": "false",
+        # Hundreds of tiny jobs never earn back the time of the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)

@@ -3,8 +3,13 @@
 import pytest
 
 from airsift.cli import main
-from airsift.sources.tables import table_path
+from airsift.schema import CURATED
+from airsift.sources.tables import stream_table, table_path
 from airsift.storage.database import embedded_database
+from airsift.storage.parquet import AppendTable
+from airsift.streaming.live_tables import UPTIME_SESSIONS
+from airsift.streaming.triggers import Run
+from tests.support import curated_row, frame
 
 EXPORT = """NAME,LASTUPDATEDATETIME,Lattitude,Longitude,PM2_MAX,PM2_MIN
 "Mill, East",01-03-2024 10:00,10,20,30,10
@@ -25,11 +30,28 @@ def export(tmp_path):
     return path
 
 
-def test_a_loaded_folder_serves_the_reports(spark, run, export, tmp_path):
-    run("load", export, "--data", tmp_path / "data")
-    run("run", "latest_station_status", "--data", tmp_path / "data", "--output", tmp_path / "status")
-    status = spark.read.parquet(str(tmp_path / "status"))
-    assert dict(status.select("station_name", "air_index").collect()) == {"Mill, East": 10, "Harbour": 10}
+def test_a_loaded_folder_serves_reports_exports_and_the_dashboard(spark, run, export, tmp_path):
+    data = ("--data", tmp_path / "data")
+    run("load", export, *data)
+    run("repair", *data)
+    run("run", "latest_station_status", *data, "--output", tmp_path / "status")
+    run("export", *data, "--output", tmp_path / "lake", "--day", "2024-03-01")
+    run("dashboard", *data, "--output", tmp_path / "dashboard")
+    for folder, index in {"status": "air_index", "lake": "air_index", "dashboard/*/stations": "latest_index"}.items():
+        written = spark.read.parquet(str(tmp_path / folder)).select("station_name", index)
+        assert sorted(map(tuple, written.collect())) == [("Harbour", 10), ("Mill, East", 10)]
+
+
+def test_a_view_follows_a_table_that_starts_empty(spark, run, tmp_path):
+    curated = AppendTable(spark, table_path(tmp_path, "curated_store"), CURATED)
+    sessions, progress = UPTIME_SESSIONS.at(spark, tmp_path / "sessions"), tmp_path / "progress"
+    live = UPTIME_SESSIONS.follow(stream_table(spark, tmp_path, "curated_store"), sessions, Run(progress, "1 second"))
+    curated.append(frame(spark, "curated_store", [curated_row()]))
+    live.processAllAvailable()
+    live.stop()
+    curated.append(frame(spark, "curated_store", [curated_row()]))
+    run("follow", "uptime-sessions", "--data", tmp_path, "--output", tmp_path / "sessions", "--progress", progress)
+    assert [session.readings for session in sessions.read().collect()] == [2]
 
 
 def test_publishing_and_consuming_with_a_database(spark, run, export, tmp_path, capsys):

@@ -50,18 +50,18 @@ def test_a_table_is_replayed_whole_and_once_in_two_triggers_of_whole_batches(spa
 
 
 def followed(live, deliveries, path):
-    return replay_stuttering(deliveries, live.follow, live.at(deliveries[0].sparkSession, path))
+    return live.present(replay_stuttering(deliveries, live.follow, live.at(deliveries[0].sparkSession, path)))
 
 
 def test_hourly_means(spark, awkward_dir, tmp_path):
     deliveries = by_rising_batch(read_table(spark, awkward_dir, "topic_messages"))
-    means = live_tables.hourly_means(followed(live_tables.HOURLY_TOTALS, deliveries, tmp_path))
+    means = followed(live_tables.HOURLY_MEANS, deliveries, tmp_path)
     assert_same_rows(means, sql_rows(statement("stream_hourly_station_means"), awkward_dir))
 
 
 def test_sliding_exposure_with_rows_out_of_order(spark, awkward_dir, tmp_path):
     deliveries = out_of_order(read_table(spark, awkward_dir, "curated_store"))
-    means = live_tables.exposure_means(followed(live_tables.EXPOSURE_TOTALS, deliveries, tmp_path))
+    means = followed(live_tables.SLIDING_EXPOSURE, deliveries, tmp_path)
     assert_same_rows(means, sql_rows(statement("stream_sliding_exposure"), awkward_dir))
 
 
@@ -88,7 +88,7 @@ def test_late_rows_join_sessions(spark, awkward_dir, tmp_path):
 )
 def test_monitor(spark, awkward_dir, tmp_path, job, monitor):
     deliveries = by_rising_batch(read_table(spark, awkward_dir, "wire_readings"))
-    findings = replay_stuttering(deliveries, monitor.follow, AppendTable(spark, tmp_path, monitor.findings))
+    findings = replay_stuttering(deliveries, monitor.follow, monitor.at(spark, tmp_path))
     assert_same_rows(findings, sql_rows(statement(job), awkward_dir))
 
 
