@@ -10,6 +10,8 @@ from airsift.session import build_session
 from tests import awkward
 from tests.support import write_tables
 
+pytest_plugins = ["tests.head_start"]
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -40,6 +42,11 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
 
 
+@pytest.fixture(scope="session")
+def data_dirs(sample_dir: str, awkward_dir: str) -> dict[str, str]:
+    return {"sample": sample_dir, "awkward": awkward_dir}
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Tables without rows."""

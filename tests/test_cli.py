@@ -11,6 +11,8 @@ from airsift.streaming.live_tables import UPTIME_SESSIONS
 from airsift.streaming.triggers import Run
 from tests.support import curated_row, frame
 
+pytestmark = pytest.mark.alone
+
 EXPORT = """NAME,LASTUPDATEDATETIME,Lattitude,Longitude,PM2_MAX,PM2_MIN
 "Mill, East",01-03-2024 10:00,10,20,30,10
 "Mill, East",01-03-2024 10:00,10,20,99,99

@@ -34,11 +34,6 @@ class Site:
         return [row.msg_offset for row in self.targets.raw.read().orderBy("id").collect()]
 
 
-@pytest.fixture
-def site(spark, tmp_path):
-    return Site(spark, tmp_path)
-
-
 def test_triggers_and_restarts_do_not_change_the_tables(spark, awkward_dir, tmp_path):
     targets = folder_targets(spark, tmp_path)
     replay(spark, table_in_halves(spark, awkward_dir, "topic_messages"), Consumer(targets).start)
@@ -50,7 +45,8 @@ def test_triggers_and_restarts_do_not_change_the_tables(spark, awkward_dir, tmp_
 
 
 @pytest.mark.parametrize("failing", ["raw", "curated", "rejects", "metrics"])
-def test_a_failure_at_any_write_is_made_good_by_a_restart(site, failing):
+def test_a_failure_at_any_write_is_made_good_by_a_restart(spark, tmp_path, failing):
+    site = Site(spark, tmp_path)
     site.publish(message(1, name="A"), message(2, name="A"), message(3, name="B"))
     with pytest.raises(StreamingQueryException):
         site.consume(replace(site.targets, **{failing: FailingTable(getattr(site.targets, failing))}))
@@ -62,7 +58,8 @@ def test_a_failure_at_any_write_is_made_good_by_a_restart(site, failing):
     assert counts == {"curated": 3, "rejects": 1, "metrics": 2}
 
 
-def test_neither_an_empty_trigger_nor_a_restart_without_input_writes(site):
+def test_neither_an_empty_trigger_nor_a_restart_without_input_writes(spark, tmp_path):
+    site = Site(spark, tmp_path)
     site.publish()
     site.consume()
     assert files_in(site.home / "data") == []
@@ -73,7 +70,8 @@ def test_neither_an_empty_trigger_nor_a_restart_without_input_writes(site):
     assert files_in(site.home / "data") == written
 
 
-def test_a_new_subscription_at_the_end_continues_the_old_tables(site):
+def test_a_new_subscription_at_the_end_continues_the_old_tables(spark, tmp_path):
+    site = Site(spark, tmp_path)
     site.publish(message(1))
     site.consume()
     site.publish(message(2, batch_id=1))
@@ -83,7 +81,8 @@ def test_a_new_subscription_at_the_end_continues_the_old_tables(site):
     assert site.offsets_by_id() == [1, 3]
 
 
-def test_a_strict_consumer_stops_before_writing_and_the_quarantine_keeps_the_payload(site):
+def test_a_strict_consumer_stops_before_writing_and_the_quarantine_keeps_the_payload(spark, tmp_path):
+    site = Site(spark, tmp_path)
     site.publish(message(1), message(2))
     site.consume(on_invalid="fail")
     invalid = message(4, batch_id=1, name="B", lattitude=None)

@@ -33,18 +33,18 @@ class ForgetfulTopic:
         self._topic.publish(messages)
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
-def test_published_messages_decode_to_their_lines(request, spark, folder):
-    data_dir = request.getfixturevalue(folder)
+@pytest.mark.parametrize("kind", ["sample", "awkward"])
+def test_published_messages_decode_to_their_lines(spark, data_dirs, kind):
+    data_dir = data_dirs[kind]
     published = publish_csv_feeds(spark, data_dir)
     assert_same_rows(published.drop("payload"), sql_rows(statement("unsent_readings"), data_dir))
     for stage in (stages.encoded_lines(spark, data_dir), stages.published_messages(spark, data_dir)):
         assert_same_rows(stage, published.select(*stage.columns))
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
-def test_the_rehearsed_stop_loses_nothing_and_resends_one_chunk_at_most(request, spark, folder):
-    data_dir = request.getfixturevalue(folder)
+@pytest.mark.parametrize("kind", ["sample", "awkward"])
+def test_the_rehearsed_stop_loses_nothing_and_resends_one_chunk_at_most(spark, data_dirs, kind):
+    data_dir = data_dirs[kind]
     found = {row["source_id"]: row for row in rows_of(publish_restart_after_stop(spark, data_dir))}
     expected = {row["source_id"]: row for row in sql_rows(statement("positions_around_stop"), data_dir)}
     for source, row in found.items():
@@ -89,6 +89,7 @@ def test_other_topics_get_one_delivery_twice_at_most(spark, tmp_path):
     assert published_rows(feeder) == sorted([*range(250), *range(100, 200)])
 
 
+@pytest.mark.alone
 def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
     contents = {
         "long.csv": ["NAME,LIGHT", *(f"Dépôt {n},{n}" for n in range(3000))],

@@ -102,9 +102,9 @@ def assert_effects_converged(fit):
     assert abs(fit.groupby("station_name").station_effect.first().mean()) <= 1e-3
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
-def test_effects_converge(request, spark, folder):
-    data_dir = request.getfixturevalue(folder)
+@pytest.mark.parametrize("kind", ["sample", "awkward"])
+def test_effects_converge(spark, data_dirs, kind):
+    data_dir = data_dirs[kind]
     fit = effects.station_and_hour_effects(spark, data_dir)
     assert_same_rows(fit.select("station_name", "hour_start", "index_mean"), sql_rows(statement("hourly"), data_dir))
     assert_effects_converged(as_pandas(fit))
@@ -157,9 +157,9 @@ def test_profiles_that_differ_only_in_the_last_bit_still_fill_all_clusters(spark
     assert_converged_clusters(clusters.cluster_profiles(profiles), 4)
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
-def test_principal_components_rebuild_the_correlations(request, spark, folder):
-    data_dir = request.getfixturevalue(folder)
+@pytest.mark.parametrize("kind", ["sample", "awkward"])
+def test_principal_components_rebuild_the_correlations(spark, data_dirs, kind):
+    data_dir = data_dirs[kind]
     found = as_pandas(statistics.measure_principal_components(spark, data_dir))
     vectors = found.pivot(index="component_no", columns="measure_name", values="loading")[list(MEASURES)].to_numpy()
     values = found.groupby("component_no").eigenvalue.first().to_numpy()

@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from airsift.operators.cleaning import curated_projection
 from airsift.plans import stages
 from airsift.plans.curation import from_messages, sound_readings
@@ -9,6 +11,8 @@ from airsift.reports import history, stores
 from airsift.sources.tables import read_table
 from tests.support import physical_plan
 
+pytestmark = pytest.mark.alone
+
 
 def test_filters_on_decoded_fields_do_not_repeat_the_parse(spark, sample_dir):
     readings = from_messages(read_table(spark, sample_dir, "topic_messages"))

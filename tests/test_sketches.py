@@ -26,9 +26,9 @@ def assert_quantiles_within_rank_error(estimates, curated):
             assert values[lowest - 1] <= row[name] <= values[highest - 1]
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
-def test_daily_quantiles_of_stored_rows(request, spark, folder):
-    data_dir = request.getfixturevalue(folder)
+@pytest.mark.parametrize("kind", ["sample", "awkward"])
+def test_daily_quantiles_of_stored_rows(spark, data_dirs, kind):
+    data_dir = data_dirs[kind]
     estimates = rows_of(sketches.approx_measure_quantiles(spark, data_dir))
     assert_quantiles_within_rank_error(estimates, read_table(spark, data_dir, "curated_store"))
 
@@ -55,9 +55,9 @@ def assert_distinct_counts_within_error(estimates, archive):
         assert row["distinct_readings"] == pytest.approx(len(rows.drop_duplicates()), rel=0.05, abs=2)
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
-def test_distinct_counts_of_archived_rows(request, spark, folder):
-    data_dir = request.getfixturevalue(folder)
+@pytest.mark.parametrize("kind", ["sample", "awkward"])
+def test_distinct_counts_of_archived_rows(spark, data_dirs, kind):
+    data_dir = data_dirs[kind]
     estimates = rows_of(sketches.approx_distinct_counts(spark, data_dir))
     assert_distinct_counts_within_error(estimates, read_table(spark, data_dir, "wire_readings"))
 
@@ -87,9 +87,9 @@ def test_dominant_stations_of_archived_rows(spark, awkward_dir):
     assert found == {name: count for name, count in counts.items() if count >= 0.015 * sum(counts.values())}
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
-def test_the_sample_is_even_unbiased_and_repeatable(request, spark, folder):
-    data_dir = request.getfixturevalue(folder)
+@pytest.mark.parametrize("kind", ["sample", "awkward"])
+def test_the_sample_is_even_unbiased_and_repeatable(spark, data_dirs, kind):
+    data_dir = data_dirs[kind]
     raw, sample = read_table(spark, data_dir, "raw_store"), sketches.sample_readings_per_station(spark, data_dir)
     assert sample.drop("station_rows").exceptAll(raw).isEmpty()
     assert_same_rows(sketches.sample_per_station(raw.repartition(5)), sample)

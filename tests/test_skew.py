@@ -15,7 +15,6 @@ from airsift.operators.skew import join_lookup, salted_join
 from tests.support import NOON, assert_same_rows, physical_plan, session_setting
 
 
-@pytest.fixture
 def crowded(spark):
     """A third of the rows have key 0, and some have none."""
     key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id > 50 THEN id % 500 END"
@@ -23,22 +22,25 @@ def crowded(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti", "left_semi"])
-def test_a_salted_join_is_a_join(spark, crowded, how):
+def test_a_salted_join_is_a_join(spark, how):
     lookup = spark.range(800).selectExpr("id DIV 2 AS key", "id AS value")
-    assert_same_rows(salted_join(crowded, lookup, ["key"], how, rows_per_salt=100), crowded.join(lookup, "key", how))
+    salted = salted_join(crowded(spark), lookup, ["key"], how, rows_per_salt=100)
+    assert_same_rows(salted, crowded(spark).join(lookup, "key", how))
 
 
-def test_a_salted_join_spreads_the_crowded_key(spark, crowded):
+@pytest.mark.alone
+def test_a_salted_join_spreads_the_crowded_key(spark):
     with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        joined = salted_join(crowded, spark.range(500).toDF("key"), ["key"], rows_per_salt=50)
+        joined = salted_join(crowded(spark), spark.range(500).toDF("key"), ["key"], rows_per_salt=50)
         shares = joined.groupBy(*named(task="spark_partition_id()")).agg(*named(rows="count_if(key = 0)")).collect()
     assert max(share.rows for share in shares) < 3000 / 3
 
 
+@pytest.mark.alone
 @pytest.mark.parametrize(("threshold", "is_shuffled"), [("1MB", False), ("1k", True), ("-1", True)])
-def test_a_lookup_is_broadcast_only_within_the_threshold(spark, crowded, threshold, is_shuffled):
+def test_a_lookup_is_broadcast_only_within_the_threshold(spark, threshold, is_shuffled):
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", threshold):
-        plan = physical_plan(join_lookup(crowded, spark.range(500).toDF("key"), ["key"]))
+        plan = physical_plan(join_lookup(crowded(spark), spark.range(500).toDF("key"), ["key"]))
     assert ("SortMergeJoin" in plan) == is_shuffled
 
 

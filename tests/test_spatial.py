@@ -22,8 +22,7 @@ TOWNS = [
 ]
 
 
-@pytest.fixture(scope="module")
-def dense_dir(tmp_path_factory):
+def dense_rows() -> list[dict]:
     dice, rows = random.Random(11), []
     for (latitude, longitude), spread, stations in TOWNS:
         for _ in range(stations):
@@ -36,7 +35,7 @@ def dense_dir(tmp_path_factory):
                 index = dice.randint(100, 200) if dice.random() < chance else dice.randint(0, 99)
                 if dice.random() < 0.95:
                     rows.append(curated_row(name, NOON + timedelta(hours=hour), air_index=index, **site))
-    return write_tables(tmp_path_factory.mktemp("dense"), curated_store=rows)
+    return rows
 
 
 @pytest.mark.parametrize(
@@ -48,7 +47,8 @@ def dense_dir(tmp_path_factory):
         spatial.interpolated_index_map,
     ],
 )
-def test_dense_towns(spark, dense_dir, job):
+def test_dense_towns(spark, tmp_path, job):
+    dense_dir = write_tables(tmp_path, curated_store=dense_rows())
     assert_same_rows(job(spark, dense_dir), sql_rows(statement(job.__name__), dense_dir))
 
 
