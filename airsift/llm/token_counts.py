@@ -82,7 +82,7 @@ class TokenCounter:
 
         # The library only normalises and splits, so it gets the file without its model.
         self._library = Tokenizer.from_str(json.dumps(settings | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
-        self._latin_pattern = _latin_pattern(settings)
+        self._latin_pattern = (pattern := _latin_pattern(settings)) and regex.compile(pattern)
         specials = sorted((token["content"] for token in settings["added_tokens"]), key=len, reverse=True)
         self._specials = regex.compile("|".join(map(regex.escape, specials)) or "(?!)")
         self._words, self._pre_tokens = Memo(40 << 20), Memo()
@@ -137,9 +137,9 @@ def _check_supported(settings: dict) -> None:
             raise ValueError(f"the tokenizer uses {used[0]}, which is not supported")
 
 
-def _latin_pattern(settings: dict) -> regex.Pattern | None:
+def _latin_pattern(settings: dict) -> str | None:
     """The pattern of a tokenizer that only folds case and picks matches, which needs no call into its library."""
     picker, *rest = _splitters(settings)
     folds = (settings["normalizer"] or {}).get("normalizers") == _FOLDING
     picks = picker.get("invert") and picker["behavior"] == "Removed" and len(rest) == 1 and not rest[0]["use_regex"]
-    return regex.compile(picker["pattern"]["Regex"]) if folds and picks else None
+    return picker["pattern"]["Regex"] if folds and picks else None
