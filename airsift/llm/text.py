@@ -94,15 +94,15 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, fold_case: boo
     return Words(data, starts, ends, np.searchsorted(starts, bounds_of(pc.binary_length(texts).to_numpy() + 1)))
 
 
-def split_before_spaces(texts: pa.Array) -> Words:
-    """Cut texts in front of the last white space before a word, losing no byte.
+def split_before_spaces(texts: pa.Array, unless_next: bytes = b"") -> Words:
+    """Cut texts in front of the last white space before a word, unless the word begins with one of ``unless_next``.
 
     The usual split patterns of tokenizers never match across such a cut, so the parts can be tokenized apart.
     """
     values, offsets = unpack(texts, np.uint8)
     data = values.tobytes()
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[:-2] = is_among(data, WHITE_SPACE)[:-1] & ~is_among(data, WHITE_SPACE + _WIDE_SPACE_LEADS)[1:]
+    cuts[:-2] = is_among(data, WHITE_SPACE)[:-1] & ~is_among(data, WHITE_SPACE + _WIDE_SPACE_LEADS + unless_next)[1:]
     cuts[offsets - 1] = False
     cuts[offsets] = True
     edges = np.flatnonzero(cuts)

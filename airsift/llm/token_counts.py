@@ -85,10 +85,12 @@ class TokenCounter:
         self._latin_pattern = (pattern := _latin_pattern(settings)) and regex.compile(pattern)
         specials = sorted((token["content"] for token in settings["added_tokens"]), key=len, reverse=True)
         self._specials = regex.compile("|".join(map(regex.escape, specials)) or "(?!)")
+        self._special_leads = bytes(special.encode()[0] for special in specials)
         self._words, self._pre_tokens = Memo(40 << 20), Memo()
 
     def __call__(self, texts: pa.Array) -> dict[str, object]:
-        words = split_before_spaces(texts)
+        # A special token ends the text before it, so the white space in front of one must stay in one piece.
+        words = split_before_spaces(texts, unless_next=self._special_leads)
         distinct, numbers = words.distinct()
         counts = np.array(self._words.lookup(distinct.to_pylist(), self._count_words), np.int64)
         return {"n_bytes": pc.binary_length(texts), "n_tokens": sums(counts[numbers], words.bounds)}
