@@ -52,8 +52,8 @@ class Band:
 
 # For a mostly English vocabulary of 32,000 pieces. The first band that fits a document judges it.
 DEFAULT_BANDS = (
-    Band(("LATIN",), ("en", "de"), (1.8, 8.0), 0.05, (5.8, 12.5)),
-    Band(("LATIN",), ("fr", "es"), (1.6, 8.0), 0.05, (5.8, 12.5)),
+    Band(("LATIN",), ("en", "de"), (1.8, 8.0), 0.05, (6.1, 12.5)),
+    Band(("LATIN",), ("fr", "es"), (1.6, 8.0), 0.05, (6.1, 12.5)),
     Band(("LATIN",), (), (0.9, 8.0), 0.20, (5.2, 12.5)),
     Band(("CYRILLIC",), (), (1.2, 6.0), 0.10, (5.2, 12.0)),
     Band(("GREEK", "ARABIC", "HEBREW", "DEVANAGARI", "THAI"), (), (0.6, 3.0), 0.30, (3.5, 10.0)),
