@@ -7,7 +7,14 @@ Where an operator returns whole texts or lists, its job reports their digests, b
 from pyspark.sql import DataFrame, SparkSession
 
 from airsift.llm.byte_bpe import round_trip
+from airsift.llm.decontamination import contamination
 from airsift.llm.fertility import judge_quality
+from airsift.llm.language_model import score_documents, train_language_model
+from airsift.llm.near_duplicates import Similarity, group_near_duplicates
+from airsift.llm.personal_data import find_personal_data, train_personal_tagger
+from airsift.llm.personal_examples import starter_sentences
+from airsift.llm.personal_patterns import PATTERN_KINDS
+from airsift.llm.repeats import remove_repeats
 from airsift.llm.token_counts import count_tokens
 from airsift.llm.url_examples import starter_urls
 from airsift.llm.url_filter import Rule, judge_urls, train_url_model
@@ -20,6 +27,8 @@ FERTILITY_VOCABULARY = "piece_bpe_32k.model"
 COUNTING_VOCABULARY = "word_bpe_49k.json"
 ENCODING_VOCABULARY = "byte_bpe_50k.tiktoken"
 CONTEXT_TOKENS = 2048
+REPEAT_WORDS = 35
+HELD_OUT = "crc32(CAST(doc_id AS string)) % 7 <=> 2"
 
 URL_RULES = (
     Rule("allow", "org", "/"),
@@ -41,6 +50,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_records(read_chunks(spark, folder))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the runs of ``REPEAT_WORDS`` words that occur more than once."""
+    cut = remove_repeats(read_corpus(spark, data_dir), REPEAT_WORDS, keep_spacing=False)
+    return cut.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word statistics and tokenizer fertility, and whether it is good enough to keep."""
     judged = judge_quality(read_corpus(spark, data_dir), vocabulary_path(FERTILITY_VOCABULARY))
@@ -48,6 +63,26 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*first, *(column for column in judged.columns if column not in first))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pattern matches by kind, and all spans, by a tagger that is trained on the starter sentences."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    found = find_personal_data(read_corpus(spark, data_dir), train_personal_tagger(starter_sentences(spark)))
+    return found.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(pattern_spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in PATTERN_KINDS),
+        f"sha2({listed('pattern_spans')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share four fifths of their word pairs, and keep the first of each group."""
+    return group_near_duplicates(read_corpus(spark, data_dir), Similarity(shingle_words=2))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by ``URL_RULES``, or else by a model that is trained on the starter URLs."""
     return judge_urls(read_corpus(spark, data_dir, "pages"), train_url_model(starter_urls(spark)), URL_RULES)
@@ -59,8 +94,36 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.selectExpr("*", f"n_tokens > {CONTEXT_TOKENS} AS over_limit")
 
 
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document quote the benchmark, exactly or nearly, and which items they quote."""
+    return contamination(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark")).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+        "n_near",
+    )
+
+
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document. The digest of the decoded bytes is that of the text if nothing was lost."""
     return round_trip(read_corpus(spark, data_dir), vocabulary_path(ENCODING_VOCABULARY)).selectExpr(
         "doc_id", "n_tokens", "sha2(packed_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents by models that have learnt from six sevenths of them."""
+    docs = read_corpus(spark, data_dir)
+    model = train_language_model(docs.where(f"NOT {HELD_OUT}"))
+    return score_documents(docs, model).selectExpr(
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "n_tokens",
+        "n_known",
+        f"{model.tokens}L AS train_tokens",
+        "base_score",
+        "score",
+    )
