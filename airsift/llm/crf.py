@@ -27,10 +27,14 @@ OUTSIDE = 0
 
 _CLOSING_MARKS = ".,:;"
 _SHAPES = bytes.maketrans(f"{string.ascii_letters}{string.digits}".encode(), b"x" * 26 + b"X" * 26 + b"0" * 10)
-_FEATURES_PER_WORD = 4
+_FEATURES_PER_WORD = 5
 _WORDS_AT_ONCE = 200_000
 _FORBIDDEN = -30.0
 
+# What training adds to the score of any span label on a word that is outside (softmax-margin; Gimpel and Smith, 2010).
+# Spans are far rarer in a corpus than among examples, so a false alarm has to lose by a clear margin.
+FALSE_ALARM_COST = 3.0
+
 
 class Span(NamedTuple):
     """A stretch of a text in code points. The end is exclusive."""
@@ -173,6 +177,7 @@ class _Gradient:
     def __call__(self, weights: np.ndarray, transitions: np.ndarray) -> np.ndarray:
         scores = weights[:, :, self._form_features].sum(axis=3)
         evidence = sum(table.take(forms, axis=1) for table, forms in zip(scores, self._neighbours))
+        evidence[OUTSIDE] -= FALSE_ALARM_COST * (self._labels == OUTSIDE)
         excess, moves = marginals(evidence, transitions, self._layout)
         excess[self._labels, np.arange(len(self._labels))] -= 1
         np.subtract.at(moves, (self._path[:-1], self._path[1:]), 1)
@@ -229,6 +234,7 @@ def _features(form: str, cues: frozenset[str]) -> tuple[str, ...]:
         f"mix {mix} {min(len(core).bit_length(), 6)}",
         f"digits {core if '0' in core and len(core) < 15 else ''}",
         f"cue {_cue(form, cues)}",
+        "any word",
     )
 
 

@@ -24,7 +24,14 @@ CHARACTER_CLASSES = {
     "mixed": string.ascii_letters + string.digits,
 }
 
+_WORD = "[<a 1-3>|<a 2-8>|<a 4-18>]"
+_CAPITALISED = "<A 1-1>[<a 0-2>|<a 1-7>|<a 3-17>]"
 _NAME = "<A 1-1><a 2-9>"
+_LISTED_WORDS = (
+    *(f"<A 1-1><a {length}>{mark}" for length in ("1-2", "3-6", "7-14") for mark in ("", ",", ".")),
+    "<9 4-4>",
+    "<mixed 3-5>",
+)
 _STREET = "[Street|Road|Avenue|Lane|Drive]"
 _SECRET = "{secret:[<hex 16-64>|<mixed 10-48>]}"
 
@@ -47,7 +54,10 @@ PERSONAL_TEMPLATES = (
 
 # What looks a little like personal data and is not, or is left to the patterns.
 HARMLESS_TEMPLATES = (
-    f"{_NAME} {_NAME}[| {_NAME}| {_NAME} {_NAME}]",
+    *(" ".join([f"{_CAPITALISED}[|.]"] * count + [_CAPITALISED]) for count in range(4)),
+    " ".join(["[<mixed 1-9>|<a 1-2><9 1-5>|<9 1-5>]"] * 4),
+    # Long lists of like words, without which a span could learn to go on for ever.
+    f"[{'|'.join(' '.join([word] * 100) for word in _LISTED_WORDS)}]",
     f"[{_NAME}|version|<A 2-4>-<A 2-2>] <9 1-2>[|.<9 1-2>|.<9 1-2>.<9 1-2>]",
     f"<9 1-5>[|%| {_NAME}| {_NAME} {_NAME}| <9 3-4>]",
     "[<9 4-4>-<9 2-2>-<9 2-2>|<9 2-2>/<9 2-2>/<9 4-4>|<9 4-4>-<9 4-4>|(<9 1-4>)|<9 2-2>:<9 2-2>|$<9 1-4>.<9 2-2>]",
@@ -70,11 +80,11 @@ def starter_sentences(spark: SparkSession, count: int = 2000, seed: int = 0) ->
 
 
 def _sentence(draw: random.Random, templates: tuple[str, ...]) -> dict[str, object]:
-    def clause(words: int) -> list[str]:
-        return [f"<a 1-12>[||||||,|. {_NAME}]" for _ in range(words)]
+    def some_words() -> list[str]:
+        return [f"{_WORD}[||||||,|.|. {_CAPITALISED}[||,]]"] * draw.randrange(4)
 
-    opening = [_NAME, *clause(draw.randrange(4))] if draw.randrange(5) else []
-    marked = _filled(draw, " ".join([*opening, draw.choice(templates) + "[||||,|.]", *clause(draw.randrange(4))]))
+    opening = [f"{_CAPITALISED}[|||,|.]", *some_words()] if draw.randrange(4) else []
+    marked = _filled(draw, " ".join([*opening, draw.choice(templates) + "[||||,|.]", *some_words()]))
     text, spans = "", []
     for plain, kind, content in re.findall(r"([^{]*)(?:\{(\w+):([^}]*)\})?", marked):
         text += plain + content
