@@ -27,8 +27,17 @@ from airsift.streaming.triggers import Run, Trigger
 WINDOW_HOURS = 8
 SLIDE_HOURS = 2
 SESSION_PAUSE_HOURS = 2
+SESSION_PERIOD_DAYS = 30
+
+# What is kept per station is stored in so many partitions, of which a trigger rewrites those of its stations.
+STATION_BUCKETS = 8
+STATION_BUCKET = f"pmod(xxhash64(station_name), {STATION_BUCKETS})"
 
 _HOUR = hour_number("last_updated_datetime")
+_SESSION_PERIOD = f"floor(unix_date({day_of('session_start')}) / {SESSION_PERIOD_DAYS})"
+
+# Replays deal curated rows to their two triggers by a hash, so that half of all rows come late.
+_ANY_ORDER = "pmod(xxhash64(last_updated_datetime, station_name, air_index), 2)"
 
 
 @dataclass(frozen=True)
@@ -73,7 +82,7 @@ class LiveTable:
         return self.present(table.read())
 
 
-def _add_up(*keys: str) -> Callable[[DataFrame], DataFrame]:
+def add_up(*keys: str) -> Callable[[DataFrame], DataFrame]:
     """A merge for counts and sums, which add up, and for ``index_max``."""
 
     def merge(rows: DataFrame) -> DataFrame:
@@ -106,7 +115,7 @@ HOURLY_MEANS = LiveTable(
     layout="station_name STRING, hour_start TIMESTAMP_NTZ, readings BIGINT, "
     + ", ".join(f"{name}_total DECIMAL(18, 2), {name}_count BIGINT" for name in POLLUTANTS),
     summarise=_hourly_totals,
-    merge=_add_up("station_name", "hour_start"),
+    merge=add_up("station_name", "hour_start"),
     present=_hourly_means,
     partition_by=day_of("hour_start"),
 )
@@ -154,7 +163,7 @@ SLIDING_EXPOSURE = LiveTable(
     layout="station_name STRING, window_start TIMESTAMP_NTZ, readings BIGINT, co_total DECIMAL(18, 2), "
     "co_count BIGINT, index_total BIGINT, index_count BIGINT, index_max INT",
     summarise=_exposure_totals,
-    merge=_add_up("station_name", "window_start"),
+    merge=add_up("station_name", "window_start"),
     present=_exposure_means,
     partition_by=day_of("window_start"),
 )
@@ -162,7 +171,7 @@ SLIDING_EXPOSURE = LiveTable(
 
 def stream_sliding_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's exposure over 8-hour windows that start every 2 hours, kept current as curated rows arrive."""
-    starts = table_in_halves(spark, data_dir, "curated_store", _HOUR, [*CURATED_KEY, "co", "air_index"])
+    starts = table_in_halves(spark, data_dir, "curated_store", _ANY_ORDER, [*CURATED_KEY, "co", "air_index"])
     return SLIDING_EXPOSURE.replayed(spark, starts)
 
 
@@ -191,6 +200,7 @@ LATEST_VALUES = LiveTable(
     layout="station_name STRING, measure_name STRING, latest_value DOUBLE, reading_time TIMESTAMP_NTZ, row_id BIGINT",
     summarise=_latest_values,
     merge=lambda rows: first_per_key(rows, ["station_name", "measure_name"], "reading_time DESC, row_id"),
+    partition_by=STATION_BUCKET,
 )
 
 
@@ -219,7 +229,7 @@ DAILY_TOTALS = LiveTable(
     layout="station_name STRING, reading_day DATE, stored_rows BIGINT, streamed_rows BIGINT, index_sum BIGINT, "
     "index_max INT",
     summarise=_streamed_daily_totals,
-    merge=_add_up("station_name", "reading_day"),
+    merge=add_up("station_name", "reading_day"),
     partition_by="reading_day",
 )
 
@@ -246,13 +256,15 @@ def _session_pieces(curated: DataFrame) -> DataFrame:
     )
 
 
-def _join_sessions(pieces: DataFrame) -> DataFrame:
-    in_order = "PARTITION BY station_name ORDER BY session_start"
+def _join_sessions(pieces: DataFrame, period: str = "0") -> DataFrame:
+    """Join the pieces that no pause parts, within each ``period``."""
+    pieces = pieces.selectExpr("*", f"{period} AS period")
+    in_order = "PARTITION BY station_name, period ORDER BY session_start"
     reached = f"max(session_end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
         pieces.selectExpr("*", f"session_start - {reached} > INTERVAL {SESSION_PAUSE_HOURS} HOURS AS after_pause")
         .selectExpr("*", f"count_if(after_pause) OVER ({in_order}) AS session")
-        .groupBy("station_name", "session")
+        .groupBy("station_name", "period", "session")
         .agg(
             *named(
                 session_start="min(session_start)",
@@ -261,20 +273,23 @@ def _join_sessions(pieces: DataFrame) -> DataFrame:
                 index_max="max(index_max)",
             )
         )
-        .drop("session")
+        .drop("period", "session")
     )
 
 
+# Sessions are stored cut at the ends of periods, so a trigger never merges more history than the periods it touches.
 UPTIME_SESSIONS = LiveTable(
     source="curated_store",
     layout="station_name STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, readings BIGINT, "
     "index_max INT",
     summarise=_session_pieces,
-    merge=_join_sessions,
+    merge=lambda pieces: _join_sessions(pieces, _SESSION_PERIOD),
+    present=_join_sessions,
+    partition_by=f"{_SESSION_PERIOD} * {STATION_BUCKETS} + {STATION_BUCKET}",
 )
 
 
 def stream_uptime_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's periods of reporting without a pause of over 2 hours. A late row can join two into one."""
-    starts = table_in_halves(spark, data_dir, "curated_store", _HOUR, [*CURATED_KEY, "air_index"])
+    starts = table_in_halves(spark, data_dir, "curated_store", _ANY_ORDER, [*CURATED_KEY, "air_index"])
     return UPTIME_SESSIONS.replayed(spark, starts)

@@ -17,8 +17,9 @@ from airsift.operators.skew import join_lookup
 from airsift.plans.curation import accepted_readings, from_archive, sound_readings
 from airsift.schema import ARCHIVE_ENVELOPE, POLLUTANTS
 from airsift.storage import Table
-from airsift.storage.parquet import AppendTable, SnapshotTable
+from airsift.storage.parquet import UNPARTITIONED, AppendTable, SnapshotTable
 from airsift.storage.scratch import cached, materialize, work_folder
+from airsift.streaming.live_tables import STATION_BUCKET
 from airsift.streaming.replay import replay, table_in_halves
 from airsift.streaming.triggers import Run, Trigger
 
@@ -37,7 +38,8 @@ class Monitor:
 
     ``prepare`` reduces a trigger's rows, which are like those of the table named ``source``, to what matters. From that
     and the state, ``find`` gives the rows to append and ``advance`` the next state. All are DataFrame plans, so a busy
-    station is spread over tasks like any other.
+    station is spread over tasks like any other. A trigger reads and rewrites only the partitions of the state that
+    ``partition_by`` gives for its prepared rows.
     """
 
     findings: str
@@ -46,6 +48,7 @@ class Monitor:
     find: Callable[[DataFrame, DataFrame], DataFrame]
     advance: Callable[[DataFrame, DataFrame], DataFrame]
     source: str = "wire_readings"
+    partition_by: str = STATION_BUCKET
 
     def at(self, spark: SparkSession, path: str) -> AppendTable:
         """The table that holds the findings at ``path``."""
@@ -53,16 +56,18 @@ class Monitor:
 
     def follow(self, stream: DataFrame, table: Table, run: Run) -> StreamingQuery:
         """Start appending findings to a table. The state is kept beside the run's progress."""
-        state = SnapshotTable(stream.sparkSession, f"{run.progress}/state", self.state)
+        state = SnapshotTable(stream.sparkSession, f"{run.progress}/state", self.state, self.partition_by)
 
         def step(rows: DataFrame, trigger: Trigger) -> None:
             if state.holds(trigger.label):
                 return
-            before = state.read()
             with cached(self.prepare(rows)) as prepared:
-                # The state moves last, so that a trigger which fails half way is replayed against the same state.
-                table.append(self.find(prepared, before), trigger.label)
-                state.replace(self.advance(prepared, before).to(state.schema), label=trigger.label)
+                if partitions := state.partitions_of(prepared):
+                    before = state.read(partitions)
+                    # The state moves last, so that a trigger which fails half way is replayed against the same state.
+                    table.append(self.find(prepared, before), trigger.label)
+                    after = self.advance(prepared, before).to(state.schema)
+                    state.replace(state.clustered(after), partitions, trigger.label)
 
         return run.for_each_trigger(stream, step)
 
@@ -148,6 +153,7 @@ RUNNING_MEAN_FILL = Monitor(
     prepare=_accepted_pollutants,
     find=_filled_with_running_means,
     advance=_totals_so_far,
+    partition_by=UNPARTITIONED,
 )
 
 

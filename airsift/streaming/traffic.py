@@ -1,37 +1,23 @@
 """The topic's traffic per quarter of an hour, which shows a silent feeder or a flood of bad messages as it happens."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from airsift.functions import named
-from airsift.functions.times import EPOCH, day_of, hour_number, seconds_between
+from airsift.functions.times import day_of, hour_number, hour_start
 from airsift.operators.codec import decode_readings
-from airsift.storage.parquet import SnapshotTable
-from airsift.storage.scratch import cached, work_folder
-from airsift.streaming.replay import replay, table_in_halves
-from airsift.streaming.triggers import Run, Trigger
+from airsift.streaming.live_tables import LiveTable, add_up
+from airsift.streaming.replay import table_in_halves
 
-TRAFFIC = "window_start TIMESTAMP_NTZ, messages BIGINT, payload_bytes BIGINT, unreadable BIGINT, mistyped BIGINT"
+WINDOW_MINUTES = 15
 
 
-def traffic_table(spark: SparkSession, path: str) -> SnapshotTable:
-    """The table that :func:`follow_traffic` keeps current."""
-    return SnapshotTable(spark, path, TRAFFIC, day_of("window_start"))
-
-
-def traffic_windows(messages: DataFrame, window: str = "15 minutes", allowed_lag: str = "1 day") -> DataFrame:
-    """``TRAFFIC`` rows per window of ``broker_time``.
-
-    Unlike the sensors' clocks, the broker's only moves on, so here a watermark can bound Spark's state. ``allowed_lag``
-    must cover how far the reading of one partition of the topic may fall behind the others.
-    """
-    # A watermark needs a timestamp with a zone. Counting from the epoch gives one without the session's zone.
-    instant = f"timestamp_seconds({seconds_between(EPOCH, 'broker_time')})"
+def traffic_windows(messages: DataFrame) -> DataFrame:
+    """The messages, their bytes and the undecodable ones in each window of ``broker_time``."""
+    minutes = f"int(minute(broker_time) DIV {WINDOW_MINUTES} * {WINDOW_MINUTES})"
+    start = f"{hour_start(hour_number('broker_time'))} + make_dt_interval(0, 0, {minutes})"
     return (
-        decode_readings(messages.selectExpr(f"{instant} AS arrived", "length(payload) AS size", "payload"))
-        .withWatermark("arrived", allowed_lag)
-        .groupBy(F.window("arrived", window))
+        decode_readings(messages.selectExpr(f"{start} AS window_start", "length(payload) AS size", "payload"))
+        .groupBy("window_start")
         .agg(
             *named(
                 messages="count(*)",
@@ -40,25 +26,19 @@ def traffic_windows(messages: DataFrame, window: str = "15 minutes", allowed_lag
                 mistyped="count_if(parse_status = 'mistyped')",
             )
         )
-        .selectExpr(f"{EPOCH} + unix_seconds(window.start) * INTERVAL 1 SECOND AS window_start", "* EXCEPT (window)")
     )
 
 
-def follow_traffic(messages: DataFrame, table: SnapshotTable, run: Run) -> StreamingQuery:
-    """Start writing every window's latest counts over its stored row."""
-
-    def upsert(windows: DataFrame, trigger: Trigger) -> None:
-        with cached(windows) as changed:
-            if days := table.partitions_of(changed):
-                unchanged = table.read(days).join(changed, "window_start", "left_anti")
-                table.replace(table.clustered(changed.unionByName(unchanged)), days, trigger.label)
-
-    return run.for_each_trigger(traffic_windows(messages), upsert, output_mode="update")
+# One partition of a topic may be read days behind the others, so no window is ever closed.
+TRAFFIC = LiveTable(
+    source="topic_messages",
+    layout="window_start TIMESTAMP_NTZ, messages BIGINT, payload_bytes BIGINT, unreadable BIGINT, mistyped BIGINT",
+    summarise=traffic_windows,
+    merge=add_up("window_start"),
+    partition_by=day_of("window_start"),
+)
 
 
 def stream_topic_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages, bytes and undecodable messages that reach the topic in each quarter of an hour."""
-    table = traffic_table(spark, work_folder(spark, "traffic"))
-    starts = table_in_halves(spark, data_dir, "topic_messages", position=hour_number("broker_time"))
-    replay(spark, starts, lambda stream, run: follow_traffic(stream, table, run))
-    return table.read()
+    return TRAFFIC.replayed(spark, table_in_halves(spark, data_dir, "topic_messages", "pmod(xxhash64(batch_id), 2)"))

@@ -8,7 +8,7 @@ import pytest
 from airsift.sources.tables import read_table
 from airsift.statements import statement
 from airsift.storage.parquet import AppendTable, DayTable
-from airsift.streaming import filters, live_tables, monitors
+from airsift.streaming import filters, live_tables, monitors, traffic
 from airsift.streaming.replay import published_in_turn, replay, table_in_halves
 from airsift.streaming.triggers import Run
 from tests.support import NOON, assert_same_rows, curated_row, frame, message, reading, sql_rows
@@ -132,3 +132,34 @@ def test_a_restart_keeps_the_first_baselines(spark, tmp_path):
     starts = published_in_turn(deliveries)
     replay(spark, starts, lambda stream, run: filters.flag_anomalies(stream, next(histories), table, run))
     assert sorted(row.msg_offset for row in table.read().collect()) == [1, 3]
+
+
+def test_traffic_counts_messages_however_late_they_come(spark):
+    times = [NOON + timedelta(days=days) for days in (0, 5, 0.5, 1)]
+    deliveries = [frame(spark, "topic_messages", [message(n) | {"broker_time": time}]) for n, time in enumerate(times)]
+    windows = traffic.TRAFFIC.replayed(spark, published_in_turn(deliveries))
+    assert dict(windows.select("window_start", "messages").collect()) == dict.fromkeys(times, 1)
+
+
+@pytest.mark.parametrize(
+    ("view", "state"),
+    [(live_tables.UPTIME_SESSIONS, "table"), (live_tables.LATEST_VALUES, "table"), (monitors.LATE_READINGS, "state")],
+    ids=["sessions", "latest", "late"],
+)
+def test_a_trigger_of_one_row_rewrites_one_partition(spark, tmp_path, view, state):
+    if view.source == "curated_store":
+        rows = [curated_row(name, NOON - timedelta(days=days)) for name in "ABCDEF" for days in (0, 100)]
+    else:
+        rows = [reading(n, name=name, humidity=50) for n, name in enumerate("ABCDEF")]
+    for stream in published_in_turn([frame(spark, view.source, part) for part in (rows, rows[:1])]):
+        view.follow(stream, view.at(spark, tmp_path / "table"), Run(str(tmp_path))).awaitTermination()
+    first, second = (len(list(version.glob("part=*"))) for version in sorted((tmp_path / state).glob("v*")))
+    assert first > second == 1
+
+
+def test_a_session_that_outlasts_its_period_is_shown_whole(spark):
+    hours = 24 * live_tables.SESSION_PERIOD_DAYS + 2
+    rows = [curated_row(time=NOON + timedelta(hours=hour)) for hour in range(0, hours + 1, 2)]
+    starts = published_in_turn([frame(spark, "curated_store", rows)])
+    [session] = live_tables.UPTIME_SESSIONS.replayed(spark, starts).collect()
+    assert (session.session_end - session.session_start, session.readings) == (timedelta(hours=hours), len(rows))
