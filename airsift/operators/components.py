@@ -1,27 +1,21 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from airsift.functions import named
 from airsift.operators.skew import join_lookup
 from airsift.storage.scratch import materialize
 
-EDGES_IN_ONE_TASK = 500_000
-
 
-def connected_components(edges: DataFrame, edges_in_one_task: int = EDGES_IN_ONE_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between nodes ``a`` and ``b``: each linked ``node`` and a ``component`` that names its set.
 
     A contraction merges every node into the neighbour with the lowest hash, which shrinks the graph by a constant
-    factor however long its chains are. Once at most ``edges_in_one_task`` edges remain, a single task finishes them.
+    factor however long its chains are. When no edge is left, the contractions are traced back from the last.
     """
     contractions = []
     edges = _simplified(edges)
-    while edges.count() > edges_in_one_task:
+    while not edges.isEmpty():
         ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, near)")
         lowest_hash = f"min_by(near, xxhash64(near, {len(contractions)}))"
         merged = materialize(ends.groupBy("node").agg(*named(into=lowest_hash)))
@@ -30,11 +24,11 @@ def connected_components(edges: DataFrame, edges_in_one_task: int = EDGES_IN_ONE
         edges = _simplified(edges)
         contractions.append(merged)
 
-    labels = edges.coalesce(1).mapInArrow(_label_remainder, edges.toDF("node", "component").schema)
+    labels = contractions.pop() if contractions else edges
     for merged in reversed(contractions):
-        known = join_lookup(merged, materialize(labels.toDF("into", "component")), ["into"], "left")
-        labels = known.selectExpr("node", "coalesce(component, `into`) AS component")
-    return materialize(labels)
+        known = join_lookup(merged, labels.toDF("into", "component"), ["into"], "left")
+        labels = materialize(known.selectExpr("node", "coalesce(component, `into`) AS component"))
+    return labels.toDF("node", "component")
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -45,18 +39,3 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
 def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-
-
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hang each tree's root under the lowest root that it touches and flatten the trees, until no edge joins two."""
-    batches = list(batches)
-    if not batches:
-        return
-    nodes = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches]).dictionary_encode()
-    a, b = nodes.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(nodes.dictionary))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes.dictionary, "component": nodes.dictionary.take(root)})

@@ -52,12 +52,11 @@ def test_dense_towns(spark, tmp_path, job):
     assert_same_rows(job(spark, dense_dir), sql_rows(statement(job.__name__), dense_dir))
 
 
-@pytest.mark.parametrize("edges_in_one_task", [0, 150, 10_000])
-def test_components_of_a_long_chain_a_star_and_a_pair(spark, edges_in_one_task):
+def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     names = [str(number) for number in random.Random(2).sample(range(10**6), 402)]
     chain, star, pair = names[:300], names[300:400], names[400:]
     edges = [*zip(chain, chain[1:]), *((ray, star[0]) for ray in star), tuple(pair), tuple(reversed(pair))]
-    labels = connected_components(spark.createDataFrame(edges, "a STRING, b STRING"), edges_in_one_task)
+    labels = connected_components(spark.createDataFrame(edges, "a STRING, b STRING"))
     components = {}
     for node, component in labels.collect():
         components.setdefault(component, []).append(node)
