@@ -1,8 +1,8 @@
-"""Ranking pollutant sensors by how likely they are to be drifting or broken.
+"""Ranking all sensors by how likely they are to be drifting or broken.
 
-Weather moves a sensor's neighbours with it, and a local source moves the station's other sensors with it. What neither
-explains is the sensor's own. That remainder and a few plain symptoms are each measured against what is normal for that
-kind of sensor across the network, which is learned from the data as a median and a spread.
+Weather moves a sensor's neighbours with it, and a local source moves the station's other exhaust sensors with it. What
+neither explains is the sensor's own. That remainder and a few plain symptoms are each measured against what is normal
+for that kind of sensor across the network, which is learned from the data as a median and a spread.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from airsift.operators.skew import join_lookup
 from airsift.reports.sensors import stuck_runs
 from airsift.reports.spatial import with_neighbour_median
 from airsift.reports.stations import station_sites
-from airsift.schema import POLLUTANTS
+from airsift.schema import POLLUTANTS, SENSOR_SIDES
 from airsift.sources.tables import read_table
 from airsift.storage.scratch import materialize
 
@@ -35,22 +35,29 @@ MIN_DAILY_OBSERVATIONS = 6
 # Shares are taken as if there were this many more healthy readings, so that a handful of rows convicts no sensor.
 PRIOR_READINGS = 20
 
-_SENSOR = ["station_name", "pollutant"]
+# What traffic and burning give off together, so that these sensors of a station can vouch for each other.
+EXHAUST_SENSORS = (*POLLUTANTS, "no")
+
+# Temperature has no natural zero and so no logarithm. Its level is linear, with three degrees counting as ten percent.
+_THERMOMETER = "sensor = 'temprature'"
+_DEGREES_PER_LEVEL = 30
+
+_SENSOR = ["station_name", "sensor"]
 
 
 def _sensor_days(raw: DataFrame) -> DataFrame:
-    sides = stacked("pollutant", "high, low", {name: f"double({name}_max), double({name}_min)" for name in POLLUTANTS})
+    ranges = {name: f"double({high}), double({low})" for name, (high, low) in SENSOR_SIDES.items()}
     enough = f"count(level) >= {MIN_DAILY_OBSERVATIONS}"
     return (
         raw.where("lastupdatedatetime IS NOT NULL")
-        .selectExpr("station_name", f"{day_of('lastupdatedatetime')} AS day", sides)
-        .selectExpr("*", "ln((high + low) / 2) AS level")
+        .selectExpr("station_name", f"{day_of('lastupdatedatetime')} AS day", stacked("sensor", "high, low", ranges))
+        .selectExpr("*", f"IF({_THERMOMETER}, (high + low) / 2 / {_DEGREES_PER_LEVEL}, ln((high + low) / 2)) AS level")
         .groupBy(*_SENSOR, "day")
         .agg(
             *named(
                 readings="count(*)",
                 missing="count_if(high IS NULL OR low IS NULL)",
-                dead="count_if(high + low <= 0)",
+                dead=f"count_if(IF({_THERMOMETER}, high = 0 AND low = 0, high + low <= 0))",
                 swapped="count_if(high < low)",
                 level=f"IF({enough}, avg(level), NULL)",
                 noise=f"IF({enough}, stddev(level), NULL)",
@@ -59,23 +66,32 @@ def _sensor_days(raw: DataFrame) -> DataFrame:
     )
 
 
+def _beyond_siblings(value: str) -> str:
+    is_exhaust = f"sensor IN ({literals(EXHAUST_SENSORS)})"
+    shared = f"median(IF({is_exhaust}, {value}, NULL)) OVER (PARTITION BY station_name, day)"
+    return f"{value} - IF({is_exhaust}, {shared}, 0)"
+
+
 def _own_behaviour(days: DataFrame, sites: DataFrame) -> DataFrame:
     """Per sensor, the trend, mean and noise of what neighbouring stations and sibling sensors leave unexplained."""
     levels = days.where("level IS NOT NULL").select(*_SENSOR, "day", "level", "noise")
-    network = levels.groupBy("pollutant").agg(*named(network_level="avg(level)"))
-    of_sensor, of_station_day = "OVER (PARTITION BY station_name, pollutant)", "OVER (PARTITION BY station_name, day)"
+    network = materialize(levels.groupBy("sensor").agg(*named(network_level="avg(level)")))
+    of_sensor = "OVER (PARTITION BY station_name, sensor)"
     swings = materialize(
-        join_lookup(levels, network, ["pollutant"]).selectExpr("*", f"level - median(level) {of_sensor} AS swing")
+        join_lookup(levels, network, ["sensor"]).selectExpr("*", f"level - median(level) {of_sensor} AS swing")
     )
-    nearby = with_neighbour_median(swings.select(*_SENSOR, "day", "swing"), sites, ["pollutant", "day"], "swing")
+    nearby = with_neighbour_median(swings.select(*_SENSOR, "day", "swing"), sites, ["sensor", "day"], "swing")
+    # Where a station has too few neighbours, the whole network's swing stands in for theirs.
+    everywhere = materialize(swings.groupBy("sensor", "day").agg(*named(network_swing="avg(swing)")))
     return (
-        swings.join(nearby.where("neighbours >= 3").drop("swing"), [*_SENSOR, "day"], "left")
-        .selectExpr("*", "level - network_level - zeroifnull(neighbour_median) AS local")
+        join_lookup(swings, everywhere, ["sensor", "day"])
+        .join(nearby.where("neighbours >= 3").drop("swing"), [*_SENSOR, "day"], "left")
+        .selectExpr("*", "level - network_level - coalesce(neighbour_median, network_swing) AS local")
         .selectExpr(
             *_SENSOR,
-            f"local - median(local) {of_station_day} AS own_level",
-            f"noise - median(noise) {of_station_day} AS own_noise",
-            "percent_rank() OVER (PARTITION BY station_name, pollutant ORDER BY day) AS age",
+            f"{_beyond_siblings('local')} AS own_level",
+            f"{_beyond_siblings('noise')} AS own_noise",
+            "percent_rank() OVER (PARTITION BY station_name, sensor ORDER BY day) AS age",
         )
         .groupBy(*_SENSOR)
         .agg(
@@ -90,11 +106,12 @@ def _own_behaviour(days: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def sensor_symptoms(raw: DataFrame) -> DataFrame:
-    """Per station and pollutant: its ``readings`` and the size of each of the ``SYMPTOMS``."""
+    """Per station and sensor: its ``readings`` and the size of each of the ``SYMPTOMS``."""
     days = materialize(_sensor_days(raw))
     counted = ("missing", "dead", "swapped")
     counts = days.groupBy(*_SENSOR).agg(*named(**{name: f"sum({name})" for name in ("readings", *counted)}))
-    stuck = stuck_runs(raw).where("stuck_max > 0").groupBy(*_SENSOR).agg(*named(stuck="sum(readings)"))
+    runs = stuck_runs(raw, sensors=SENSOR_SIDES).withColumnRenamed("pollutant", "sensor")
+    stuck = runs.where("stuck_max != 0").groupBy(*_SENSOR).agg(*named(stuck="sum(readings)"))
     behaviour = _own_behaviour(days, station_sites(raw.withColumnRenamed("lattitude", "latitude")))
     return (
         counts.join(stuck, _SENSOR, "left")
@@ -119,9 +136,9 @@ def rank_sensors(symptoms: DataFrame) -> DataFrame:
         f"abs({name} - {name}_normal[1]) / greatest(({name}_normal[2] - {name}_normal[0]) / 1.349D, {least}D)"
         for name, least in SYMPTOMS.items()
     )
-    normal = materialize(symptoms.groupBy("pollutant").agg(*named(**quartiles)))
+    normal = materialize(symptoms.groupBy("sensor").agg(*named(**quartiles)))
     scored = (
-        join_lookup(symptoms, normal, ["pollutant"])
+        join_lookup(symptoms, normal, ["sensor"])
         .selectExpr(*symptoms.columns, f"array({scores}) AS scores")
         .selectExpr(
             "* EXCEPT (scores)",
@@ -136,5 +153,5 @@ def rank_sensors(symptoms: DataFrame) -> DataFrame:
 
 
 def detect_faulty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank every station's pollutant sensors from most to least likely to be drifting or broken, with the evidence."""
+    """Rank every station's 14 sensors from most to least likely to be drifting or broken, with the evidence."""
     return rank_sensors(sensor_symptoms(read_table(spark, data_dir, "raw_store")))

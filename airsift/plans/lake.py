@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airsift.functions import named, stacked
 from airsift.functions.times import day_of
 from airsift.operators.cleaning import distinct_timed_readings
-from airsift.schema import CURATED, PAIRED_SENSORS, SINGLE_SENSORS
+from airsift.schema import CURATED, SENSOR_SIDES
 from airsift.sources.tables import read_table
 from airsift.storage.parquet import DayTable, SnapshotTable
 from airsift.storage.scratch import work_folder
@@ -53,16 +53,14 @@ def daily_ranges(raw: DataFrame) -> DataFrame:
 
     A range counts only if both its sides are there, and may be swapped. A single value is a range of no width.
     """
-    sides = {sensor: (f"{sensor}_max", f"{sensor}_min") for sensor in PAIRED_SENSORS}
-    sides |= {sensor: (sensor, sensor) for sensor in SINGLE_SENSORS}
     summaries = {}
-    for sensor, (high, low) in sides.items():
+    for sensor, (high, low) in SENSOR_SIDES.items():
         complete = f"FILTER (WHERE {high} IS NOT NULL AND {low} IS NOT NULL)"
         summaries[f"{sensor}_count"] = f"count(*) {complete}"
         summaries[f"{sensor}_lowest"] = f"CAST(min(least({high}, {low})) {complete} AS DECIMAL(10, 2))"
         summaries[f"{sensor}_highest"] = f"CAST(max(greatest({high}, {low})) {complete} AS DECIMAL(10, 2))"
         summaries[f"{sensor}_mean"] = f"try_divide(double(sum({high} + {low})) / 2, count(*) {complete})"
-    per_sensor = {sensor: f"{sensor}_count, {sensor}_lowest, {sensor}_highest, {sensor}_mean" for sensor in sides}
+    per_sensor = {name: f"{name}_count, {name}_lowest, {name}_highest, {name}_mean" for name in SENSOR_SIDES}
     one_row_each = stacked("sensor", "readings, lowest, highest, mean_value", per_sensor)
     return (
         distinct_timed_readings(raw)

@@ -1,5 +1,7 @@
 """Signs of failing hardware in the raw table: outages, stuck values and spikes."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airsift.functions import named, stacked
@@ -9,7 +11,7 @@ from airsift.operators.cleaning import distinct_timed_readings
 from airsift.operators.ordered import Running, day_blocks, equal_runs, with_running
 from airsift.operators.quantiles import percentile, value_counts, with_ranks
 from airsift.operators.skew import join_lookup
-from airsift.schema import POLLUTANTS
+from airsift.schema import POLLUTANTS, RAW, SENSOR_SIDES
 from airsift.sources.tables import read_table
 from airsift.storage.scratch import materialize
 
@@ -38,9 +40,12 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages(read_table(spark, data_dir, "raw_store"))
 
 
-def stuck_runs(raw: DataFrame, shortest: int = 6) -> DataFrame:
-    """The runs of at least ``shortest`` consecutive readings in which a pollutant's range is exactly the same."""
-    ranges = {name: f"struct({name}_max AS stuck_max, {name}_min AS stuck_min)" for name in POLLUTANTS}
+def stuck_runs(raw: DataFrame, shortest: int = 6, sensors: Iterable[str] = POLLUTANTS) -> DataFrame:
+    """The runs of at least ``shortest`` consecutive readings in which a sensor's range is exactly the same."""
+    both_sides = "struct(CAST({} AS {kind}) AS stuck_max, CAST({} AS {kind}) AS stuck_min)"
+    sides = {name: SENSOR_SIDES[name] for name in sensors}
+    widest = max((RAW[high].dataType for high, _ in sides.values()), key=lambda kind: kind.precision).simpleString()
+    ranges = {name: both_sides.format(*columns, kind=widest) for name, columns in sides.items()}
     runs = equal_runs(distinct_timed_readings(raw), ["station_name"], "reading_time", ranges, shortest)
     return runs.selectExpr(
         "station_name",

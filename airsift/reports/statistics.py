@@ -1,5 +1,7 @@
 """How the measures move together, and where each station's air is heading."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -14,7 +16,7 @@ from airsift.schema import MEASURES
 from airsift.sources.tables import read_table
 from airsift.storage.parquet import no_rows
 
-_DAYS_PAIRED_DIRECTLY = 500
+_SLOPES_AT_ONCE = 1 << 20
 _LOADING_TIE = 1e-12
 _COMPONENTS = "component_no INT, measure_name STRING, loading DOUBLE, eigenvalue DOUBLE, explained_share DOUBLE"
 
@@ -57,41 +59,41 @@ def measure_principal_components(spark: SparkSession, data_dir: str) -> DataFram
     return principal_components(read_table(spark, data_dir, "curated_store"))
 
 
-def _falling_pairs(values: np.ndarray) -> int:
-    """The number of pairs whose later value is the lower one, counted as a merge sort would."""
-    size = len(values)
-    ranks = np.unique(values, return_inverse=True)[1]
-    count = 0
-    for level in range((size - 1).bit_length()):
-        block, in_second_half = np.divmod(np.arange(size) >> level, 2)
-        keyed, later = block * size + ranks, in_second_half == 1
-        earlier = np.sort(keyed[~later])
-        count += (earlier.searchsorted((block[later] + 1) * size) - earlier.searchsorted(keyed[later], "right")).sum()
-    return int(count)
+def _slope_blocks(days: np.ndarray, means: np.ndarray) -> Iterator[np.ndarray]:
+    """The slopes between all pairs of ascending days, a bounded number at a time."""
+    step = max(_SLOPES_AT_ONCE // len(days), 1)
+    for first in range(0, len(days), step):
+        spans = days[first:] - days[first : first + step, None]
+        yield (means[first:] - means[first : first + step, None])[spans > 0] / spans[spans > 0]
 
 
-def theil_sen(
-    days: np.ndarray, means: np.ndarray, paired_directly: int = _DAYS_PAIRED_DIRECTLY
-) -> tuple[float, int, int]:
-    """The median of the slopes between all pairs of ascending days, and how many of the slopes rise and fall.
+def _rising_slope(days: np.ndarray, means: np.ndarray, rank: int) -> float:
+    """The positive slope that has ``rank`` positive slopes before it, by radix selection.
 
-    A long history is not paired up. The slopes below s are the falling pairs of ``means - s * days``, so the median can
-    be found by bisection, in memory that is linear in the days.
+    Positive doubles sort like their bits, so each pass over the slopes settles one more byte of the answer.
     """
-    if len(days) <= paired_directly:
-        earlier, later = np.triu_indices(len(days), 1)
-        slopes = (means[later] - means[earlier]) / (days[later] - days[earlier])
-        return float(np.median(slopes)), int((slopes > 0).sum()), int((slopes < 0).sum())
+    settled = 0
+    for shift in range(56, -8, -8):
+        counts = np.zeros(256, np.int64)
+        for slopes in _slope_blocks(days, means):
+            leading = slopes[slopes > 0].view(np.int64) >> shift
+            counts += np.bincount(leading[leading >> 8 == settled] & 255, minlength=256)
+        byte = int(np.searchsorted(counts.cumsum(), rank, "right"))
+        settled, rank = settled << 8 | byte, rank - counts[:byte].sum()
+    return float(np.int64(settled).view(np.float64))
+
+
+def theil_sen(days: np.ndarray, means: np.ndarray) -> tuple[float, int, int]:
+    """The exact median of the slopes between all pairs of ascending days, and how many of the slopes rise and fall."""
+    rising, falling = sum(np.array([(block > 0).sum(), (block < 0).sum()]) for block in _slope_blocks(days, means))
+    pairs = len(days) * (len(days) - 1) // 2
 
     def slope_at(rank: int) -> float:
-        low, high = -np.ptp(means), np.ptp(means)
-        for _ in range(80):
-            middle = (low + high) / 2
-            low, high = (low, middle) if _falling_pairs(means - middle * (days - days[0])) >= rank else (middle, high)
-        return low
+        if rank < falling:
+            return -_rising_slope(days, -means, falling - 1 - rank)
+        return _rising_slope(days, means, rank - (pairs - rising)) if rank >= pairs - rising else 0.0
 
-    pairs = len(days) * (len(days) - 1) // 2
-    return (slope_at((pairs + 1) // 2) + slope_at(pairs // 2 + 1)) / 2, _falling_pairs(-means), _falling_pairs(means)
+    return float(np.mean([slope_at(rank) for rank in {(pairs - 1) // 2, pairs // 2}])), int(rising), int(falling)
 
 
 def _trends(days: pd.Series, means: pd.Series) -> pd.DataFrame:

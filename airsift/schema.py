@@ -67,6 +67,12 @@ NUMBER_COLUMNS = tuple(COLUMN_OF[key] for key in NUMBER_KEYS)
 PAIRED_SENSORS = tuple(column.removesuffix("_max") for column in NUMBER_COLUMNS if column.endswith("_max"))
 SINGLE_SENSORS = ("humidity", "light", "sound", "air_pressure")
 
+# Each sensor's upper and lower column. A single value is a range of no width.
+SENSOR_SIDES = {
+    **{sensor: (f"{sensor}_max", f"{sensor}_min") for sensor in PAIRED_SENSORS},
+    **{sensor: (sensor, sensor) for sensor in SINGLE_SENSORS},
+}
+
 POLLUTANTS = ("pm2", "pm10", "no2", "so2", "co")
 MEASURES = (*POLLUTANTS, "temperature", "humidity", "air_pressure")
 

@@ -10,7 +10,7 @@ import pytest
 
 from airsift.models import clusters, effects, faults, forecast, soft_sensor
 from airsift.reports import statistics
-from airsift.schema import MEASURES, POLLUTANTS
+from airsift.schema import MEASURES, SENSOR_SIDES
 from airsift.sources.tables import read_table
 from airsift.statements import statement
 from tests.support import NOON, assert_same_rows, curated_row, frame, sql_rows
@@ -174,12 +174,27 @@ def test_a_constant_measure_leaves_no_principal_components(spark):
     assert statistics.principal_components(frame(spark, "curated_store", rows)).isEmpty()
 
 
-@pytest.mark.parametrize("size", [3, 4, 33, 200])
-def test_bisection_finds_the_median_slope_of_all_pairs(size):
+@pytest.mark.parametrize("size", [3, 4, 33, 200, 1500])
+@pytest.mark.parametrize("trend", [-0.001, 0, 0.001])
+def test_the_trend_is_exactly_the_median_slope_of_all_pairs(size, trend):
     dice = np.random.default_rng(size)
-    days, means = np.sort(dice.choice(9000, size, replace=False)) + 11_000, dice.integers(0, 40, size) / 3
-    bisected = statistics.theil_sen(days, means, paired_directly=0)
-    assert bisected == pytest.approx(statistics.theil_sen(days, means), abs=1e-12)
+    days = np.sort(dice.choice(9000, size, replace=False)) + 11_000
+    means = dice.integers(0, 40, size) / 3 + trend * days
+    earlier, later = np.triu_indices(size, 1)
+    slopes = (means[later] - means[earlier]) / (days[later] - days[earlier])
+    assert statistics.theil_sen(days, means) == (np.median(slopes), (slopes > 0).sum(), (slopes < 0).sum())
+
+
+def test_a_long_flat_history_with_a_spike_has_no_trend():
+    assert statistics.theil_sen(np.arange(501), np.where(np.arange(501) == 7, 2e9, 40.0)) == (0.0, 7, 493)
+
+
+@pytest.mark.alone
+def test_clustering_stops_if_its_centres_go_round_in_a_cycle(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "_next_centres", lambda profiles, centres, means: centres[::-1])
+    profiles = spark.range(2).selectExpr("string(id) AS station_name", "array_repeat(double(id), 24) AS profile")
+    with pytest.raises(ArithmeticError, match="cycle of 2"):
+        clusters.cluster_profiles(profiles)
 
 
 def test_planted_faults_rank_first_and_a_local_source_does_not(spark):
@@ -190,6 +205,9 @@ def test_planted_faults_rank_first_and_a_local_source_does_not(spark):
         ("s4", "so2"): ("offset", lambda level, hour, dice: (level * 5,) * 2),
         ("s5", "pm10"): ("erratic", lambda level, hour, dice: (level * dice.lognormvariate(0, 0.8),) * 2),
         ("s6", "pm2"): ("missing", lambda level, hour, dice: (level, None if hour % 2 else level)),
+        ("s8", "ozone"): ("drift", lambda level, hour, dice: (level * (1 + hour / 150),) * 2),
+        ("s9", "humidity"): ("stuck", lambda level, hour, dice: (55, 55) if hour > 100 else (level, level)),
+        ("s10", "temprature"): ("offset", lambda level, hour, dice: (level - 45,) * 2),
     }
     dice, rows = random.Random(4), []
     for number in range(12):
@@ -197,20 +215,21 @@ def test_planted_faults_rank_first_and_a_local_source_does_not(spark):
             name, weather = f"s{number}", 40 * math.exp(0.4 * math.sin(hour / 40))
             row = {"id": len(rows), "station_name": name, "lastupdatedatetime": CUT + timedelta(hours=hour)}
             row |= {"lattitude": 10 + number / 200, "longitude": 20} if number < 11 else {}
-            for sensor in POLLUTANTS:
-                level = weather * dice.lognormvariate(0, 0.1) * (1 + hour / 100 if name == "s7" else 1)
+            for sensor, (high, low) in SENSOR_SIDES.items():
+                source = 1 + hour / 100 if name == "s7" and sensor in faults.EXHAUST_SENSORS else 1
+                level = weather * dice.lognormvariate(0, 0.1) * source
                 sides = planted[name, sensor][1](level, hour, dice) if (name, sensor) in planted else (level, level)
-                row[f"{sensor}_max"], row[f"{sensor}_min"] = (side and round(side, 2) for side in sides)
+                row[high], row[low] = (side and round(side, 2) for side in sides)
             rows.append(row)
     symptoms = faults.sensor_symptoms(frame(spark, "raw_store", rows))
     ranked = faults.rank_sensors(symptoms).orderBy("fault_rank").collect()
-    assert [row.fault_rank for row in ranked] == list(range(1, 61))
-    suspects = {(row.station_name, row.pollutant): row.main_symptom for row in ranked if row.fault_score > 4}
+    assert [row.fault_rank for row in ranked] == list(range(1, 12 * 14 + 1))
+    suspects = {(row.station_name, row.sensor): row.main_symptom for row in ranked if row.fault_score > 4}
     assert suspects == {sensor: symptom for sensor, (symptom, _) in planted.items()}
 
 
 def test_every_sensor_of_awkward_tables_gets_a_finite_fault_score(spark, awkward_dir):
     ranked = as_pandas(faults.detect_faulty_sensors(spark, awkward_dir)).sort_values("fault_rank")
     stations = read_table(spark, awkward_dir, "raw_store").select("station_name").distinct()
-    assert len(ranked) == len(POLLUTANTS) * stations.count()
+    assert len(ranked) == 14 * stations.count()
     assert np.isfinite(ranked.fault_score).all() and ranked.fault_score.is_monotonic_decreasing
