@@ -85,7 +85,8 @@ def weights_in_range(
         if on_rim.isEmpty():
             return reduce(DataFrame.union, found).groupBy(*result_key).agg(*named(weight="sum(weight)"))
         to_open = on_rim.select("probe", *keys, "on_rim.*")
-        targets = materialize(join_lookup(targets, on_rim.select("cell", *keys).distinct(), ["cell", *keys]))
+        rim_cells = materialize(on_rim.select("cell", *keys).distinct())
+        targets = materialize(join_lookup(targets, rim_cells, ["cell", *keys]))
         side /= _SPLIT
 
 
@@ -140,7 +141,7 @@ def nearest_points(points: DataFrame, name: str, count: int, radius_km: float) -
         f"{_cube(reach)} AS cube", "level", name, *(f"{column} AS to_{column}" for column in (*position, *_AXES))
     )
     in_range = (
-        join_lookup(searchable, _cubes_around(searches, reach, reach, "cube"), ["cube", "level"])
+        join_lookup(searchable, materialize(_cubes_around(searches, reach, reach, "cube")), ["cube", "level"])
         .where(f"{_SQUARED_CHORD} <= pow({reach}, 2)")
         .selectExpr(*position, name, f"{distance_km(*position, 'to_latitude', 'to_longitude')} AS distance")
         .where(f"distance <= {radius_km}D")

@@ -10,6 +10,7 @@ from airsift.functions import named
 
 ROWS_PER_SALT = 100_000
 SALTED_KEYS = 10_000
+FILTER_BITS = 1 << 25
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: int = 1) -> DataFrame:
@@ -25,10 +26,10 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: int =
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may crowd on a few keys, with a ``lookup`` that has few rows per key.
 
-    The lookup is measured first, so pass one that is stored or cheap. It is broadcast if it is within the session's
+    The lookup is measured first, so pass one that is stored. It is broadcast if it is within the session's
     broadcast threshold; otherwise the crowded keys are salted. ``how`` is inner or one of the left joins.
     """
-    if _bytes_in(lookup) <= _broadcast_threshold(rows.sparkSession):
+    if _is_within(lookup, _broadcast_threshold(rows.sparkSession)):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
 
@@ -61,9 +62,28 @@ def salted_join(
     return dealt.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _bytes_in(rows: DataFrame) -> int:
-    """The size of the rows as JSON, which is about what they take in memory and ignores file compression."""
-    return rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()[0][0]
+def maybe_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are in ``wanted``, and a few others, picked by a Bloom filter without shuffling any of them.
+
+    The filter has ``FILTER_BITS`` bits however many keys there are; a fuller one just lets more rows through.
+    """
+    slot = f"pmod(xxhash64({', '.join(keys)}), {FILTER_BITS})"
+    word, bit = f"{slot} DIV 64", f"int({slot} % 64)"
+    words = wanted.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or(shiftleft(1L, {bit}))"))
+    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND getbit(_bits, {bit}) = 1"), "left_semi")
+
+
+def _is_within(rows: DataFrame, limit: int) -> bool:
+    """Whether the rows take at most ``limit`` bytes in memory, where they are not compressed as in their files.
+
+    One task adds up their sizes, and stops at the row that would be too many even if all values were empty.
+    """
+    fixed = 8 * (1 + len(rows.columns))
+    varying = [f"octet_length(`{name}`)" for name, kind in rows.dtypes if kind in ("string", "binary")]
+    varying += [f"octet_length(string(`{name}`))" for name, kind in rows.dtypes if "<" in kind]
+    sizes = rows.selectExpr(" + ".join([f"{fixed}L", *(f"zeroifnull({size})" for size in varying)]) + " AS size")
+    enough = sizes.coalesce(1).limit(max(limit, 0) // fixed + 1)
+    return enough.selectExpr("zeroifnull(sum(size))").collect()[0][0] <= limit
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

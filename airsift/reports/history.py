@@ -98,7 +98,7 @@ def worst_stations(curated: DataFrame, count: int = 10, min_hours: int = 6) -> D
         leaders.selectExpr("date_sub(reading_day, 1) AS reading_day", "station_name"), ["reading_day", "station_name"]
     ).selectExpr("reading_day", "station_name AS leader", "index_mean AS leader_mean")
     previous = (
-        join_lookup(days, a_day_earlier, ["reading_day"])
+        join_lookup(days, materialize(a_day_earlier), ["reading_day"])
         .where("index_mean > leader_mean OR (index_mean = leader_mean AND station_name <= leader)")
         .groupBy(*named(reading_day="date_add(reading_day, 1)", station_name="leader"))
         .agg(*named(previous_rank="int(count(*))"))

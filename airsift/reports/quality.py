@@ -156,7 +156,7 @@ def name_variants(readings: DataFrame) -> DataFrame:
         .agg(*named(preferred_name="min_by(station_name, struct(-row_count, station_name))", spellings="count(*)"))
         .where("spellings > 1")
     )
-    return join_lookup(spellings, groups, ["normal_name"]).select(
+    return join_lookup(spellings, materialize(groups), ["normal_name"]).select(
         "station_name", "normal_name", "preferred_name", "row_count", "spellings"
     )
 

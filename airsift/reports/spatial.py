@@ -152,10 +152,10 @@ def zones(sites: DataFrame, radius_km: float = LINK_KM) -> DataFrame:
     stations = stations.selectExpr("*", "struct(cell, latitude, longitude) AS probe")
     points = stations.groupBy("probe", "cell", "x", "y", "z").agg(*named(weight="count(*)"))
     in_range = weights_in_range(points, points, radius_km)
-    links = in_range.groupBy("probe").agg(*named(direct_links="sum(weight) - 1"))
+    links = materialize(in_range.groupBy("probe").agg(*named(direct_links="sum(weight) - 1")))
     members = with_component(stations, "cell", in_range.selectExpr("probe.cell AS a", "cell AS b"))
     summaries = members.groupBy("component").agg(*named(zone_name="min(station_name)", zone_size="count(*)"))
-    return join_lookup(join_lookup(members, summaries, ["component"]), links, ["probe"]).select(
+    return join_lookup(join_lookup(members, materialize(summaries), ["component"]), links, ["probe"]).select(
         "station_name", "zone_name", "zone_size", "direct_links"
     )
 

@@ -85,9 +85,10 @@ def flag_anomalies(messages: DataFrame, history: DataFrame, table: Table, run: R
     pairs = stacked("pollutant", "value, baseline", {name: f"{name}, {name}_baseline" for name in POLLUTANTS})
 
     def append_findings(rows: DataFrame, trigger: Trigger) -> None:
-        compared = join_lookup(_sound_measures(rows, ["msg_offset"]), baselines, ["station_name"])
-        above = compared.selectExpr("msg_offset", "station_name", "reading_time", pairs).where("value > baseline")
-        table.append(above.selectExpr("*", "CAST(value AS DECIMAL(8, 2)) AS observed"), trigger.label)
+        with cached(_sound_measures(rows, ["msg_offset"])) as measures:
+            compared = join_lookup(measures, baselines, ["station_name"])
+            above = compared.selectExpr("msg_offset", "station_name", "reading_time", pairs).where("value > baseline")
+            table.append(above.selectExpr("*", "CAST(value AS DECIMAL(8, 2)) AS observed"), trigger.label)
 
     return run.for_each_trigger(messages, append_findings)
 
