@@ -1,6 +1,7 @@
 """Clock and calendar rules. Sensor times have no zone, so nothing here depends on the session's time zone."""
 
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+UTC_NOW = "convert_timezone('UTC', localtimestamp())"
 
 # The shape of a sensor's time, dd-MM-yyyy HH:mm. The calendar has no year 0.
 _TIME_SHAPE = r"^\d\d-\d\d-(?!0000)\d{4} \d\d:\d\d\z"

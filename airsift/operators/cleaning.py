@@ -70,9 +70,9 @@ def nonzero_means(rows: DataFrame, scope: Sequence[str], measures: Sequence[str]
 
 
 def fill_gaps(rows: DataFrame, fills: DataFrame, scope: Sequence[str], measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Replace null measures by their scope's ``<measure>_fill``, and add ``filled_count``. Zeros stay."""
+    """Replace null measures by their scope's stored ``<measure>_fill``, and add ``filled_count``. Zeros stay."""
     others = [column for column in rows.columns if column not in measures]
-    return join_lookup(rows, materialize(fills), scope, "left").selectExpr(
+    return join_lookup(rows, fills, scope, "left").selectExpr(
         *others,
         *(f"coalesce({name}, {name}_fill) AS {name}" for name in measures),
         " + ".join(f"int({name} IS NULL)" for name in measures) + " AS filled_count",
@@ -83,7 +83,7 @@ def impute_means(rows: DataFrame, scope: Sequence[str], measures: Sequence[str]
     """Fill gaps with the :func:`nonzero_means` of the rows themselves, per ``scope`` or, without one, overall."""
     if not scope:
         return impute_means(rows.selectExpr("*", "0 AS _all"), ["_all"], measures).drop("_all")
-    return fill_gaps(rows, nonzero_means(rows, scope, measures), scope, measures)
+    return fill_gaps(rows, materialize(nonzero_means(rows, scope, measures)), scope, measures)
 
 
 def with_air_index(rows: DataFrame, weights: Mapping[str, float] = INDEX_WEIGHTS) -> DataFrame:

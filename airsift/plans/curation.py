@@ -14,20 +14,23 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airsift.functions import named
 from airsift.operators.cleaning import (
     curated_projection,
     dedup_readings,
-    impute_means,
+    fill_gaps,
     nan_to_null,
+    nonzero_means,
     parse_times,
     with_air_index,
 )
 from airsift.operators.codec import decode_readings, is_readable
 from airsift.operators.constraints import OVERFLOW, TOO_LONG, conform_types, fitting, violates
 from airsift.operators.ordered import surrogate_ids
+from airsift.operators.skew import maybe_among
 from airsift.schema import CURATED, RAW, RAW_READING, Envelope
 from airsift.sources.tables import read_table
-from airsift.storage.scratch import cached
+from airsift.storage.scratch import cached, materialize
 
 RAW_REJECTION = f"""
     CASE
@@ -66,7 +69,7 @@ def sound_readings(readings: DataFrame) -> DataFrame:
 
 def accepted_readings(readings: DataFrame, envelope: Envelope) -> DataFrame:
     """Steps 1 and 2 alone. A refused reading is not replaced by its later repeats."""
-    return fitting(dedup_readings(readings, envelope.arrival, envelope.batch), RAW_READING)
+    return fitting(dedup_readings(readings, envelope.order, envelope.batch), RAW_READING)
 
 
 class Curation:
@@ -77,10 +80,18 @@ class Curation:
         self.accepted = kept.where("reason IS NULL").drop("reason")
         self.envelope = envelope
 
+    @cached_property
+    def fills(self) -> DataFrame:
+        """The unrounded values that each batch's gaps are filled with."""
+        return materialize(nonzero_means(self._measures, self.envelope.batch))
+
+    @cached_property
+    def _measures(self) -> DataFrame:
+        return curated_projection(self.accepted, self.envelope.columns)
+
     @cached_property
     def _scored(self) -> DataFrame:
-        measures = curated_projection(self.accepted, self.envelope.columns)
-        return with_air_index(impute_means(measures, self.envelope.batch))
+        return with_air_index(fill_gaps(self._measures, self.fills, self.envelope.batch))
 
     def counts(self) -> tuple[int, int]:
         """How many readings deduplication kept, and how many of those the raw table accepts."""
@@ -101,24 +112,26 @@ class Curation:
     def rejects(self, arrivals: DataFrame) -> DataFrame:
         """The ``arrivals`` that give no curated row, whole, with the first ``reason`` that applies and ``in_raw``.
 
-        ``arrivals`` are the messages or readings that were curated, in any form that has the envelope.
+        ``arrivals`` are the messages or readings that were curated, in any form that has the envelope. The rejects are
+        found by their envelopes alone, and a Bloom filter keeps the payloads of the others out of the join.
         """
         identity = self.envelope.columns
         refused = self.kept.where("reason IS NOT NULL").selectExpr(*identity, "reason", "false AS in_raw")
-        verdicts = refused.union(self._scored.selectExpr(*identity, f"{CURATED_REJECTION} AS reason", "true AS in_raw"))
+        scored = self._scored.selectExpr(*identity, f"{CURATED_REJECTION} AS reason", "true AS in_raw")
+        verdicts = refused.union(scored).unionByName(arrivals.select(*identity), allowMissingColumns=True)
+        verdicts = verdicts.groupBy(*identity).agg(*named(reason="max(reason)", in_raw="max(in_raw)"))
+        rejected = materialize(verdicts.where("in_raw IS NULL OR reason IS NOT NULL"))
         reason = "IF(in_raw IS NULL, 'duplicate', reason)"
         if "payload" in arrivals.columns:
             reason = f"IF(in_raw OR {is_readable('payload')}, {reason}, 'unreadable')"
-        return (
-            arrivals.join(verdicts, identity, "left")
-            .where("in_raw IS NULL OR reason IS NOT NULL")
-            .selectExpr(*arrivals.columns, f"{reason} AS reason", "in_raw IS TRUE AS in_raw")
-        )
+        if set(arrivals.columns) != set(identity):
+            rejected = maybe_among(arrivals, rejected, identity).join(rejected, identity)
+        return rejected.selectExpr(*arrivals.columns, f"{reason} AS reason", "in_raw IS TRUE AS in_raw")
 
 
 @contextmanager
 def curate(readings: DataFrame, envelope: Envelope) -> Iterator[Curation]:
     """Curate whole batches. Decoding and deduplication run once for all outputs that are written inside the block."""
-    first = dedup_readings(readings, envelope.arrival, envelope.batch)
+    first = dedup_readings(readings, envelope.order, envelope.batch)
     with cached(first.selectExpr(*envelope.columns, *RAW_READING.names, f"{RAW_REJECTION} AS reason")) as kept:
         yield Curation(kept, envelope)

@@ -2,11 +2,13 @@
 
 import logging
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airsift.functions import named
+from airsift.functions.times import UTC_NOW
 from airsift.operators.codec import decode_readings, encode_json, header_fields
 from airsift.operators.skew import join_lookup
 from airsift.schema import FEED_MESSAGE, POSITIONS, READING_COLUMNS
@@ -21,56 +23,51 @@ log = logging.getLogger(__name__)
 
 CHUNK_SIZE = 100
 
-_FILES_IN_SCAN_FILTER = 64
+# The chunks of each file in one delivery. A stop repeats a whole delivery, except into a folder topic, where the limit
+# only keeps segments from growing too large for a trigger.
+CHUNKS_PER_DELIVERY = 20
+CHUNKS_PER_SEGMENT = 100_000
+
+# Files are grouped into ranges of ids that widen by a fourth root of two, so that all longs make at most 505 ranges.
+_ID_RANGE = "sign(source_id) * floor(4 * log2(abs(double(source_id)) + 1))"
 
 
 def start_rows(files: DataFrame, positions: DataFrame) -> DataFrame:
-    """The files with ``start_row``, the next row to send: the highest position saved, or 0."""
+    """The files with ``start_row``, the next row to send: the highest position saved, else ``first_row``, else 0."""
     saved = positions.groupBy("source_id").agg(*named(saved="max(last_row)"))
-    return files.join(saved, "source_id", "left").selectExpr(*files.columns, "coalesce(saved, 0) AS start_row")
+    start = "coalesce(saved, first_row, 0)" if "first_row" in files.columns else "coalesce(saved, 0)"
+    return files.join(saved, "source_id", "left").selectExpr(*files.columns, f"{start} AS start_row")
 
 
 def resume_scan(feeds: Feeds, positions: DataFrame) -> DataFrame:
     """The lines from each file's saved position on, with the file's ``start_row`` and parsed ``header``.
 
-    With few files, their positions also become a filter on the scan, which then skips what has been sent.
+    The lowest position in each range of files also becomes a filter on the scan, which then skips what has been sent.
     """
     starts = start_rows(feeds.files, positions)
     starts = materialize(starts.selectExpr("source_id", "start_row", f"{header_fields('header_line')} AS header"))
-    lines = feeds.lines
-    few = starts.select("source_id", "start_row").take(_FILES_IN_SCAN_FILTER + 1)
-    if 0 < len(few) <= _FILES_IN_SCAN_FILTER:
-        lines = lines.where(" OR ".join(f"(source_id = {source}L AND row_no >= {start}L)" for source, start in few))
+    limits = named(first="min(source_id)", last="max(source_id)", start="min(start_row)")
+    ranges = starts.groupBy(*named(id_range=_ID_RANGE)).agg(*limits).collect()
+    unsent = [f"(source_id >= {ids.first}L AND source_id <= {ids.last}L AND row_no >= {ids.start}L)" for ids in ranges]
+    lines = feeds.lines.where(" OR ".join(unsent) or "false")
     return join_lookup(lines, starts, ["source_id"]).where("row_no >= start_row")
 
 
 def assign_batches(lines: DataFrame, size: int = CHUNK_SIZE) -> DataFrame:
-    """Add ``chunk_no``: chunks of ``size`` consecutive rows, counted from each file's ``start_row``."""
+    """Add ``chunk_no`` and the row ``chunk_start``, for chunks of ``size`` rows from each file's ``start_row`` on."""
     if size < 1:
         raise ValueError(f"a chunk must have at least one row, not {size}")
-    return lines.selectExpr("*", f"(row_no - start_row) DIV {size} AS chunk_no")
-
-
-def _deliveries(lines: DataFrame, chunks_each: int | None) -> Iterator[DataFrame]:
-    """The lines at once, or in order as deliveries of so many chunks per file. Gaps cause no empty deliveries."""
-    if chunks_each is None:
-        yield lines
-        return
-    # Stored in order, so that each delivery reads only its own row groups.
-    in_order = lines.orderBy("chunk_no", "source_id")
-    waiting = materialize(in_order.selectExpr("*", f"chunk_no DIV {chunks_each} AS delivery"))
-    number = -1
-    while (number := waiting.where(f"delivery > {number}").selectExpr("min(delivery)").first()[0]) is not None:
-        yield waiting.where(f"delivery = {number}")
+    numbered = lines.selectExpr("*", f"(row_no - start_row) DIV {size} AS chunk_no")
+    return numbered.selectExpr("*", f"start_row + chunk_no * {size} AS chunk_start")
 
 
 @dataclass(frozen=True)
 class Feeder:
     """Sends CSV lines to a topic, saving each file's position only after its lines have been delivered.
 
-    A stop therefore loses nothing, and at worst the delivery in flight is repeated. A delivery sends many chunks in
-    parallel: all that are waiting, or at most ``chunks_per_delivery`` of each file. A folder topic drops an exact
-    repeat of its last delivery, whatever its size; with Kafka, ``chunks_per_delivery`` bounds what is resent.
+    A stop therefore loses nothing. A delivery sends at most ``chunks_per_delivery`` chunks of each file, in parallel.
+    A folder topic shows what its last delivery held, so a restart goes on behind that and repeats nothing. Any other
+    topic gets the delivery that was in flight once more.
     """
 
     feeds: Feeds
@@ -81,34 +78,44 @@ class Feeder:
 
     def run(self) -> int:
         """Publish all unsent lines and return their number."""
+        if segment := self._last_segment():
+            self.commit_offset(self.topic.read(segment))
+        sent = 0
         with scratch_scope():
-            return sum(map(self.send, _deliveries(self.unsent(), self.chunks_per_delivery)))
+            for lines, count in self.deliveries():
+                self.publish_messages(lines)
+                self.commit_offset(lines)
+                log.info("published %d lines", count)
+                sent += count
+        return sent
 
     def unsent(self) -> DataFrame:
-        """The lines that the saved positions do not cover, in chunks."""
-        return assign_batches(resume_scan(self.feeds, self.positions.read()), self.chunk_size)
-
-    def send(self, lines: DataFrame) -> int:
-        """Deliver lines, then save the positions behind them."""
-        count = self.publish_messages(lines)
-        if count:
-            self.commit_offset(lines)
-            log.info("published %d lines", count)
-        return count
-
-    def publish_messages(self, lines: DataFrame) -> int:
-        """Deliver one message per line, labelled by a digest of the lines, and return their number."""
-        count, digest = lines.selectExpr(
-            "count(*)", "hex(bit_xor(xxhash64(source_id, row_no, chunk_no, line_text)))"
-        ).first()
-        if count:
-            self.topic.publish(encode_json(lines), label=f"{count}x{digest}")
-        return count
+        """The lines that the saved positions do not cover, in chunks, with the ``turn`` in which each is sent."""
+        usual = CHUNKS_PER_SEGMENT if isinstance(self.topic, FolderTopic) else CHUNKS_PER_DELIVERY
+        chunks = assign_batches(resume_scan(self.feeds, self.positions.read()), self.chunk_size)
+        return chunks.selectExpr("*", f"chunk_no DIV {self.chunks_per_delivery or usual} AS turn")
+
+    def deliveries(self) -> Iterator[tuple[DataFrame, int]]:
+        """The lines of each turn in order, and their number. Gaps cause no empty deliveries."""
+        waiting = self.unsent()
+        turns = sorted(waiting.groupBy("turn").count().collect())
+        if len(turns) > 1:
+            # Stored in order, so that each delivery reads only its own row groups.
+            waiting = materialize(waiting.orderBy("turn", "source_id", "row_no"))
+        for turn, count in turns:
+            yield waiting.where(f"turn = {turn}L"), count
+
+    def publish_messages(self, lines: DataFrame) -> None:
+        """Deliver one message per line."""
+        self.topic.publish(encode_json(lines))
 
     def commit_offset(self, lines: DataFrame) -> None:
-        """Save, with the time in UTC, the row after the last of each file's lines."""
+        """Save, with the time in UTC, the row after the last of each file's lines in the latest delivery."""
         reached = lines.groupBy("source_id").agg(*named(last_row="max(row_no) + 1"))
-        self.positions.append(reached.selectExpr("*", "convert_timezone('UTC', localtimestamp()) AS updated_at"))
+        self.positions.append(reached.selectExpr("*", f"{UTC_NOW} AS updated_at"), self._last_segment())
+
+    def _last_segment(self) -> str | None:
+        return self.topic.last_segment() if isinstance(self.topic, FolderTopic) else None
 
 
 def folder_feeder(spark: SparkSession, feeds: Feeds, home: str, chunk_size: int = CHUNK_SIZE) -> Feeder:
@@ -132,6 +139,27 @@ def publish_csv_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_readings(published).selectExpr("source_id", "row_no", "chunk_no", "json AS payload", *READING_COLUMNS)
 
 
+class _Stop(Exception):
+    """The rehearsed end of a feeder's process."""
+
+
+class _StoppingFeeder(Feeder):
+    """Sends each file's last chunk in a final delivery, and stops before saving its position."""
+
+    FINAL_TURN = 2**62
+
+    def unsent(self) -> DataFrame:
+        lines = super().unsent()
+        last_chunks = materialize(lines.groupBy("source_id").agg(*named(last_chunk="max(chunk_no)")))
+        turn = f"IF(chunk_no = last_chunk, {self.FINAL_TURN}L, turn) AS turn"
+        return join_lookup(lines, last_chunks, ["source_id"]).selectExpr("* EXCEPT (turn, last_chunk)", turn)
+
+    def commit_offset(self, lines: DataFrame) -> None:
+        if not lines.where(f"turn = {self.FINAL_TURN}L").isEmpty():
+            raise _Stop
+        super().commit_offset(lines)
+
+
 def publish_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a stop after each file's last chunk is delivered but before its position is saved, then a restart.
 
@@ -142,11 +170,8 @@ def publish_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     files = stopped.feeds.files.select("source_id")
     before = start_rows(files, stopped.positions.read())
 
-    unsent = stopped.unsent()
-    last_chunks = materialize(unsent.groupBy("source_id").agg(*named(last_chunk="max(chunk_no)")))
-    unsent = join_lookup(unsent, last_chunks, ["source_id"])
-    stopped.send(unsent.where("chunk_no < last_chunk"))
-    stopped.publish_messages(unsent.where("chunk_no = last_chunk"))
+    with suppress(_Stop):
+        _StoppingFeeder(stopped.feeds, stopped.topic, stopped.positions).run()
 
     restarted = folder_feeder(spark, stored_feeds(spark, data_dir), home)
     between = start_rows(files, restarted.positions.read()).toDF("source_id", "resume_row")

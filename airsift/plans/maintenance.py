@@ -117,7 +117,7 @@ def lost_curated_rows(raw: DataFrame, curated: DataFrame) -> DataFrame:
     first_ids = curatable(raw).groupBy(*RAW_KEY).agg(*named(id="min(id)"))
     lost_ids = first_ids.join(curated.select(*CURATED_KEY).distinct().toDF(*RAW_KEY), list(RAW_KEY), "left_anti")
     lost = raw.join(materialize(lost_ids.select("id")), "id", "left_semi")
-    filled = fill_gaps(measures(lost), nonzero_means(measures(raw), ["reading_day"]), ["reading_day"])
+    filled = fill_gaps(measures(lost), materialize(nonzero_means(measures(raw), ["reading_day"])), ["reading_day"])
     return conform_types(fitting(with_air_index(filled), CURATED), REPAIRED_CURATED)
 
 

@@ -119,21 +119,38 @@ POSITIONS = StructType(
     ]
 )
 
+# A station's surveyed position. Later fixes have higher ids.
+POSITION_FIX = StructType(
+    [StructField("fix_id", LongType(), False), *(CURATED[name] for name in ("station_name", "latitude", "longitude"))]
+)
+
 
 @dataclass(frozen=True)
 class Envelope:
     """The whole-number columns that travel with a reading and say how it was delivered.
 
     ``batch`` identifies the batch, which is the scope of deduplication and of the means that fill gaps. ``arrival``
-    orders the readings of a batch and is unique within it.
+    orders the readings of a batch. It is unique within the batch, unless ``delivery`` names the rising number that
+    tells a resent line from its original.
     """
 
     batch: tuple[str, ...]
     arrival: str
+    delivery: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
-        return [self.arrival, *self.batch]
+        return [self.arrival, *self.batch, *self.delivery]
+
+    @property
+    def order(self) -> str:
+        """The SQL order of a batch's readings."""
+        return ", ".join([self.arrival, *self.delivery])
+
+    @property
+    def key(self) -> list[str]:
+        """The columns, led by the one that rises from trigger to trigger."""
+        return [*self.delivery, *self.batch, self.arrival]
 
     def around(self, *layouts: StructType) -> StructType:
         """The layout of a table that stores the envelope ahead of the given fields."""
@@ -143,10 +160,12 @@ class Envelope:
 
 TOPIC_ENVELOPE = Envelope(batch=("batch_id",), arrival="msg_offset")
 ARCHIVE_ENVELOPE = Envelope(batch=("batch_id",), arrival="row_id")
-FEED_ENVELOPE = Envelope(batch=("source_id", "chunk_no"), arrival="row_no")
+
+# A chunk is known by the row at which it starts, because its number counts from 0 again in every run of the feeder.
+FEED_ENVELOPE = Envelope(batch=("source_id", "chunk_start"), arrival="row_no", delivery=("delivery",))
 
 TOPIC_MESSAGE = TOPIC_ENVELOPE.around(StructType([StructField("broker_time", TimestampNTZType())]), PAYLOAD)
-FEED_MESSAGE = FEED_ENVELOPE.around(PAYLOAD)
+FEED_MESSAGE = FEED_ENVELOPE.around(StructType().add("chunk_no", "long").add("broker_time", "timestamp_ntz"), PAYLOAD)
 
 
 def frame_schema(layout: StructType) -> StructType:

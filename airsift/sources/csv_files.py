@@ -1,26 +1,37 @@
 """CSV exports as numbered lines, which is what lets a feed be resumed."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from airsift.functions import named
 from airsift.operators.skew import join_lookup
 from airsift.sources.tables import read_for_parsing, read_table
+from airsift.storage.folders import Folder
 from airsift.storage.scratch import materialize
 
 
 class Feeds(NamedTuple):
     """CSV files, kept as text because every file has its own columns.
 
-    ``files`` has ``source_id``, ``file_name`` and ``header_line``. ``lines`` has ``source_id``, ``line_text`` and
-    ``row_no``, the position among the file's data lines, from 0.
+    ``files`` has ``source_id``, ``file_name``, ``header_line`` and perhaps a ``first_row`` to send. ``lines`` has
+    ``source_id``, ``line_text`` and ``row_no``, the position among the file's data lines, from 0.
     """
 
     files: DataFrame
     lines: DataFrame
 
 
+class FeedFile(NamedTuple):
+    """Where a feed's file lies now, the id that its position is saved under, and where to start without a position."""
+
+    path: str
+    feed_id: int
+    start_row: int | None = None
+
+
 def stored_feeds(spark: SparkSession, data_dir: str) -> Feeds:
     """The feeds that a data folder holds as tables."""
     return Feeds(read_table(spark, data_dir, "feed_files"), read_for_parsing(spark, data_dir, "feed_lines"))
@@ -54,3 +65,44 @@ def csv_scan(spark: SparkSession, *paths: str) -> Feeds:
     )
     files = numbered.where("row_no < 0").selectExpr("source_id", "file_name", "line_text AS header_line")
     return Feeds(materialize(files), numbered.where("row_no >= 0").select("source_id", "row_no", "line_text"))
+
+
+def scan_feeds(spark: SparkSession, feeds: Sequence[FeedFile]) -> Feeds:
+    """Read single CSV files under ids of the caller's choice, so that a file may move between two loads."""
+    if others := [feed.path for feed in feeds if not Folder(spark, feed.path).is_file()]:
+        raise ValueError(f"a feed id belongs to one file, which {others[0]} is not")
+    ids = materialize(_feed_table(spark, feeds).selectExpr("xxhash64(file_name) AS path_id", "source_id", "first_row"))
+    files, lines = (
+        join_lookup(rows.withColumnRenamed("source_id", "path_id"), ids, ["path_id"]).drop("path_id")
+        for rows in csv_scan(spark, *(feed.path for feed in feeds))
+    )
+    return Feeds(files, lines.drop("first_row"))
+
+
+def scan_numbered_feeds(spark: SparkSession, feeds: Sequence[FeedFile]) -> Feeds:
+    """Read exports whose first column is the row's number. These may have gaps, and be folders of parts in any order.
+
+    The line whose first cell is no number is the header.
+    """
+    named_files = materialize(_feed_table(spark, feeds))
+    text = spark.read.text([feed.path for feed in feeds]).where("value != ''")
+    file_or_folder = "array(_metadata.file_path, regexp_replace(_metadata.file_path, '/[^/]*$', ''))"
+    numbered = text.selectExpr(
+        f"explode({file_or_folder}) AS file_name",
+        "try_cast(substring_index(value, ',', 1) AS BIGINT) AS row_no",
+        "substr(value, instr(value, ',') + 1) AS line_text",
+    )
+    lines = materialize(join_lookup(numbered, named_files.drop("first_row"), ["file_name"]).drop("file_name"))
+    headers = lines.where("row_no IS NULL").groupBy("source_id").agg(*named(header_line="min(line_text)"))
+    return Feeds(named_files.join(headers, "source_id"), lines.where("row_no IS NOT NULL"))
+
+
+def _feed_table(spark: SparkSession, feeds: Sequence[FeedFile]) -> DataFrame:
+    if len({feed.feed_id for feed in feeds}) < len(feeds):
+        raise ValueError("two files have the same feed id")
+    columns = {
+        "file_name": pa.array([Folder(spark, feed.path).uri for feed in feeds], pa.string()),
+        "source_id": pa.array([feed.feed_id for feed in feeds], pa.int64()),
+        "first_row": pa.array([feed.start_row for feed in feeds], pa.int64()),
+    }
+    return spark.createDataFrame(pa.table(columns))

@@ -3,8 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from airsift.schema import ARCHIVE_ENVELOPE, CURATED, POSITIONS, RAW, TOPIC_MESSAGE, WIRE_READING, frame_schema
+from airsift.schema import (
+    ARCHIVE_ENVELOPE,
+    CURATED,
+    POSITION_FIX,
+    POSITIONS,
+    RAW,
+    TOPIC_MESSAGE,
+    WIRE_READING,
+    frame_schema,
+)
 from airsift.storage.folders import Folder
+from airsift.storage.parquet import SnapshotTable
 
 SCHEMAS = {
     "feed_files": StructType().add("source_id", "long").add("file_name", "string").add("header_line", "string"),
@@ -14,6 +24,8 @@ SCHEMAS = {
     "wire_readings": frame_schema(ARCHIVE_ENVELOPE.around(WIRE_READING)),
     "raw_store": frame_schema(RAW),
     "curated_store": frame_schema(CURATED),
+    "key_fixes": StructType().add("fix_id", "long").add("sent_key", "string").add("wire_key", "string"),
+    "position_fixes": frame_schema(POSITION_FIX),
 }
 
 # The tables whose rows are JSON or CSV text, with the column that numbers the rows.
@@ -27,7 +39,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder, without any further columns that its files have."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)).selectExpr(*SCHEMAS[name].names)
+    path, schema = table_path(data_dir, name), SCHEMAS[name]
+    if SnapshotTable.lies_in(Folder(spark, path)):
+        return SnapshotTable(spark, path, schema).read()
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

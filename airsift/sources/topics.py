@@ -7,62 +7,98 @@ from typing import Literal, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from airsift.functions.times import UTC_NOW
+from airsift.operators.ordered import surrogate_ids
 from airsift.schema import frame_schema
 from airsift.storage.folders import Folder
-from airsift.storage.parquet import read_parts
+from airsift.storage.parquet import no_rows, read_parts
+from airsift.streaming.triggers import Subscription, Trigger
 
 Start = Literal["earliest", "latest"]
 
+SEGMENTS_PER_TRIGGER = 16
+OFFSETS_PER_TRIGGER = 10_000_000
+
 _OFFSET_BITS = 48
+_DELIVERY_BITS = 38
+
+# Spark writes this file into every folder, even if there are no rows.
+_FIRST_FILE = "part-00000-*c000.*"
+_FILE_COLUMNS = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY, segment STRING"
 
 
 class Topic(Protocol):
     """Something that the feeder publishes to and that streams subscribe to."""
 
-    def publish(self, messages: DataFrame, label: str | None = None) -> None:
-        """Deliver messages, and return only when all are acknowledged. ``label`` identifies the delivery."""
+    def publish(self, messages: DataFrame) -> None:
+        """Deliver messages, and return only when all are acknowledged."""
 
     def subscribe(self, progress: str, start: Start = "latest") -> DataFrame:
         """The messages as a stream. ``start`` counts only the first time; later the saved ``progress`` decides."""
 
+    def subscribe_in_batches(self, progress: str, start: Start = "latest") -> Subscription:
+        """The same in whole batches, with a backlog spread over as many triggers as it takes."""
+
 
 class FolderTopic:
     """A folder with one numbered segment of Parquet files per delivery.
 
-    Segments appear whole and a trigger takes all that are new, so a batch that is published in one delivery arrives in
-    one trigger. Messages keep all the layout's columns.
+    Segments appear whole and a trigger takes only whole ones, so a batch that is published in one delivery arrives in
+    one trigger. Messages keep all the layout's columns. The topic fills in ``delivery``, the segment's number, and
+    ``broker_time``, if the layout has them and the messages do not.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: StructType):
+    def __init__(
+        self, spark: SparkSession, path: str, layout: StructType, segments_per_trigger: int = SEGMENTS_PER_TRIGGER
+    ):
         self.spark = spark
         self.folder = Folder(spark, path).create()
         self.schema = frame_schema(layout)
+        self.segments_per_trigger = segments_per_trigger
 
-    def publish(self, messages: DataFrame, label: str | None = None) -> None:
-        """Add a segment, unless this is the previous delivery once more."""
-        segments = self.folder.names()
-        if label and segments and segments[-1].endswith(f"_{label}"):
-            return
-        with self.folder.publishing(f"segment={self._end()}_{label or uuid.uuid4()}") as draft:
-            messages.selectExpr(*self.schema.names).write.mode("append").parquet(draft.path)
+    def publish(self, messages: DataFrame) -> None:
+        """Add a segment."""
+        number, given = self._end(), messages.columns
+        stamps = {"delivery": f"{number}L AS delivery", "broker_time": f"{UTC_NOW} AS broker_time"}
+        columns = [name if name in given else stamps.get(name, name) for name in self.schema.names]
+        with self.folder.publishing(f"segment={number}_{uuid.uuid4()}") as draft:
+            messages.selectExpr(*columns).write.mode("append").parquet(draft.path)
 
-    def read(self) -> DataFrame:
-        """Everything published so far."""
-        return read_parts(self.folder, self.schema)
+    def read(self, segment: str | None = None) -> DataFrame:
+        """Everything published so far, or one segment."""
+        return read_parts(self.folder, self.schema, segment and [f"segment={segment}"])
+
+    def last_segment(self) -> str | None:
+        """The name of the newest segment, which no other topic uses."""
+        return max((name.removeprefix("segment=") for name in self.folder.names()), default=None)
 
     def subscribe(self, progress: str, start: Start = "latest") -> DataFrame:
-        """The messages as a stream. The first subscription notes its first segment in ``progress``."""
+        """The messages as a stream, of which a trigger takes all that are new."""
+        with_segment = StructType([*self.schema]).add("segment", "string")
+        stream = self.spark.readStream.schema(with_segment).parquet(self.folder.path)
+        return stream.where(f"segment >= '{self._first_segment(progress, start)}'").drop("segment")
+
+    def subscribe_in_batches(self, progress: str, start: Start = "latest") -> Subscription:
+        """At most ``segments_per_trigger`` at a time. The stream sees one file of each, and triggers read them all."""
+        files = self.spark.readStream.format("binaryFile").schema(_FILE_COLUMNS).option("pathGlobFilter", _FIRST_FILE)
+        segments = files.load(self.folder.path, maxFilesPerTrigger=self.segments_per_trigger).select("segment")
+
+        def fetch(new: DataFrame, _: Trigger) -> DataFrame:
+            paths, spark = [f"{self.folder.path}/segment={row.segment}" for row in new.collect()], new.sparkSession
+            return spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(spark, self.schema)
+
+        return Subscription(segments.where(f"segment >= '{self._first_segment(progress, start)}'"), fetch)
+
+    def _first_segment(self, progress: str, start: Start) -> str:
+        """Where a subscriber begins. Its first subscription notes that in ``progress``."""
         note = Folder(self.spark, f"{progress}/first-segment")
         if not note.names():
             (note / {"earliest": "0", "latest": self._end()}[start]).create()
-        with_segment = StructType([*self.schema]).add("segment", "string")
-        stream = self.spark.readStream.schema(with_segment).parquet(self.folder.path)
-        return stream.where(f"segment >= '{note.names()[0]}'").drop("segment")
+        return note.names()[0]
 
     def _end(self) -> str:
         """The number of the next segment, padded so that names sort by it."""
-        numbers = (int(name.removeprefix("segment=").partition("_")[0]) for name in self.folder.names())
-        return f"{max(numbers, default=0) + 1:012}"
+        return f"{int((self.last_segment() or '0').partition('_')[0]) + 1:012}"
 
 
 class KafkaTopic:
@@ -76,15 +112,35 @@ class KafkaTopic:
         self.name = name
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
-    def publish(self, messages: DataFrame, label: str | None = None) -> None:
-        """Send each ``payload`` at least once; Kafka has no use for the label."""
+    def publish(self, messages: DataFrame) -> None:
+        """Send each ``payload`` at least once."""
         messages.selectExpr("payload AS value").write.format("kafka").options(topic=self.name, **self._options).save()
 
     def subscribe(self, progress: str, start: Start = "latest") -> DataFrame:
-        """The messages as a stream. They have no ``batch_id``, so each trigger is one batch."""
-        reader = self.spark.readStream.format("kafka")
+        """The messages as a stream, by default at most ``OFFSETS_PER_TRIGGER`` at a time. They have no ``batch_id``."""
+        reader = self.spark.readStream.format("kafka").option("maxOffsetsPerTrigger", OFFSETS_PER_TRIGGER)
         return kafka_messages(reader.options(subscribe=self.name, startingOffsets=start, **self._options).load())
 
+    def subscribe_in_batches(self, progress: str, start: Start = "latest") -> Subscription:
+        """Each trigger is one batch."""
+        return Subscription(self.subscribe(progress, start), batched_by_trigger)
+
+
+def batched_by_trigger(messages: DataFrame, trigger: Trigger) -> DataFrame:
+    """Make the trigger's number the ``batch_id`` of messages that have none."""
+    return messages if "batch_id" in messages.columns else messages.selectExpr("*", f"{trigger.number}L AS batch_id")
+
+
+def numbered_feed_messages(messages: DataFrame) -> DataFrame:
+    """Whole deliveries of the feeder with a ``msg_offset`` and a ``batch_id``, which both rise with the delivery."""
+    numbered = surrogate_ids(messages, ["delivery", "source_id", "row_no"])
+    return numbered.selectExpr("*", f"shiftleft(delivery, {_DELIVERY_BITS}) + id AS msg_offset").selectExpr(
+        "msg_offset",
+        "min(msg_offset) OVER (PARTITION BY delivery, source_id, chunk_start) AS batch_id",
+        "broker_time",
+        "payload",
+    )
+
 
 def kafka_messages(records: DataFrame) -> DataFrame:
     """Kafka records as messages. ``msg_offset`` packs partition and offset into one number that sorts by both."""

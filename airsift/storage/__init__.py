@@ -13,3 +13,6 @@ class Table(Protocol):
 
     def read(self) -> DataFrame:
         """All stored rows."""
+
+    def highest(self, column: str) -> int:
+        """The highest value that a whole-number column has held, or 0."""

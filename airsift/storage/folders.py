@@ -21,8 +21,8 @@ class Folder:
 
     @property
     def uri(self) -> str:
-        """The folder's full address, which means the same on every machine."""
-        return self._files.makeQualified(self._location).toUri().toASCIIString()
+        """The folder's full address, which means the same on every machine, spelt as in Spark's file metadata."""
+        return Folder(self.spark, self._files.makeQualified(self._location).toString())._location.toUri().toString()
 
     def exists(self) -> bool:
         return self._files.exists(self._location)
@@ -38,7 +38,11 @@ class Folder:
         """The sorted names of the entries that Spark's readers see."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        # Joined on the JVM's side, since every call to it is a round trip.
+        java = self.spark._jvm
+        paths = getattr(java, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._location))
+        listing = getattr(java, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def new_child(self, prefix: str) -> "OwnFolder":

@@ -5,9 +5,12 @@ carries a label such as the number of a stream's trigger. A write whose label is
 makes a replayed trigger harmless.
 """
 
+import re
 import uuid
 from collections.abc import Container, Sequence
+from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
@@ -17,6 +20,8 @@ from airsift.storage.folders import Folder, OwnFolder
 
 UNPARTITIONED = "0"
 
+_MERGED_LOADS = "_merged/loads"
+
 
 def no_rows(spark: SparkSession, layout: StructType | str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
@@ -25,14 +30,18 @@ def no_rows(spark: SparkSession, layout: StructType | str) -> DataFrame:
 
 
 def read_parts(folder: Folder, schema: StructType, only: Container[str] | None = None) -> DataFrame:
-    """The rows of the subfolders that a folder has now, all or ``only`` some.
-
-    They are named one by one, because Spark takes two reads of the same path for equal and may reuse one for the other.
-    """
+    """The rows of the ``key=value`` subfolders that a folder has now, all or ``only`` some."""
     parts = [f"{folder.path}/{name}" for name in folder.names() if only is None or name in only]
     if not parts:
         return no_rows(folder.spark, schema)
-    return folder.spark.read.schema(schema).parquet(*parts)
+    # Spark takes two reads of one path with equal options for the same rows, and may reuse one for the other.
+    reader = folder.spark.read.schema(schema).options(recursiveFileLookup=True, readId=uuid.uuid4().hex)
+    return reader.parquet(folder.path) if only is None else reader.parquet(*parts)
+
+
+def highest(rows: DataFrame, column: str) -> int:
+    """The highest value of a whole-number column, or 0 without any."""
+    return rows.selectExpr(f"zeroifnull(max({column}))").collect()[0][0]
 
 
 def _as_schema(layout: StructType | str) -> StructType:
@@ -48,8 +57,10 @@ class AppendTable:
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add the layout's columns of ``rows``, unless a load with this label is there already."""
+        if self._is_versioned:
+            raise ValueError(f"{self.folder.path} is kept in versions, and its readers would not see an appended load")
         name = f"load={label or uuid.uuid4()}"
-        if not (self.folder / name).exists():
+        if not (self.folder / name).exists() and name not in self._merged_loads:
             with self.folder.publishing(name) as draft:
                 rows.selectExpr(*self.schema.names).write.mode("append").parquet(draft.path)
 
@@ -57,6 +68,32 @@ class AppendTable:
         """The rows that are stored now."""
         return read_parts(self.folder, self.schema)
 
+    def highest(self, column: str) -> int:
+        """The highest value of a whole-number column, or 0 without any."""
+        return highest(self.read(), column) if self.folder.names() else 0
+
+    def merge_into(self, path: str) -> "AppendTable":
+        """Copy the table to a new ``path`` as one load of well-sized files, while nothing writes to it.
+
+        The copy remembers the labels of the merged loads, so a stream that is pointed at it still skips a replay.
+        """
+        spark, (parent, _, name) = self.folder.spark, str(path).rstrip("/").rpartition("/")
+        loads = pa.table({"load": pa.array([*self._merged_loads, *self.folder.names()], pa.string())})
+        with Folder(spark, parent or ".").publishing(name) as draft:
+            self.read().hint("rebalance").write.parquet(f"{draft.path}/load=merged")
+            spark.createDataFrame(loads).coalesce(1).write.parquet(f"{draft.path}/{_MERGED_LOADS}")
+        return AppendTable(spark, path, self.schema)
+
+    @cached_property
+    def _is_versioned(self) -> bool:
+        return SnapshotTable.lies_in(self.folder)
+
+    @cached_property
+    def _merged_loads(self) -> frozenset[str]:
+        note = self.folder / _MERGED_LOADS
+        rows = note.spark.read.parquet(note.path).collect() if note.exists() else []
+        return frozenset(row.load for row in rows)
+
 
 class DayTable:
     """An ordinary partitioned table, with a ``reading_day=<date>`` folder for each calendar day of a time column."""
@@ -100,6 +137,11 @@ class SnapshotTable:
         self.partition_by = partition_by
         self._own_versions: list[OwnFolder] = []
 
+    @staticmethod
+    def lies_in(folder: Folder) -> bool:
+        """Whether the folder holds such a table."""
+        return any(re.match(r"v\d{10}-", name) for name in folder.names())
+
     def holds(self, label: str) -> bool:
         """Whether the change with this label has been made."""
         return any(version.partition("-")[2] == label for version in self.folder.names())

@@ -11,13 +11,14 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from airsift.functions import named
 from airsift.plans.curation import Curation, curate, from_messages
-from airsift.schema import CURATED, NAME_KEY, PAYLOAD, RAW, REJECT, TOPIC_ENVELOPE, Envelope
+from airsift.schema import CURATED, MEASURES, NAME_KEY, PAYLOAD, RAW, REJECT, TOPIC_ENVELOPE, Envelope
 from airsift.sources.tables import read_table, stream_table, table_path
+from airsift.sources.topics import batched_by_trigger
 from airsift.storage import Table
 from airsift.storage.database import Database, DatabaseTable
 from airsift.storage.parquet import AppendTable
 from airsift.storage.scratch import work_folder
-from airsift.streaming.triggers import Run, Trigger
+from airsift.streaming.triggers import Run, Source, Trigger
 
 log = logging.getLogger(__name__)
 
@@ -28,12 +29,17 @@ class InvalidReading(ValueError):
 
 @dataclass(frozen=True)
 class Targets:
-    """The tables that the consumer writes. Without a ``metrics`` table, throughput is only logged."""
+    """The tables that the consumer writes.
+
+    Without a ``metrics`` table, throughput is only logged. ``fills`` keeps each batch's fill values, which a later
+    replay of the quarantine needs.
+    """
 
     raw: Table
     curated: Table
     rejects: Table
     metrics: Table | None = None
+    fills: Table | None = None
 
 
 def metrics_layout(envelope: Envelope) -> StructType:
@@ -42,8 +48,14 @@ def metrics_layout(envelope: Envelope) -> StructType:
     return StructType([*counts, *(StructField(name, DoubleType()) for name in ("seconds_taken", "records_per_second"))])
 
 
+def fills_layout(envelope: Envelope) -> StructType:
+    """The layout of the table with each batch's fill values."""
+    batch = [StructField(name, LongType(), False) for name in envelope.batch]
+    return StructType([*batch, *(StructField(f"{name}_fill", DoubleType()) for name in MEASURES)])
+
+
 def folder_targets(
-    spark: SparkSession, home: str, envelope: Envelope = TOPIC_ENVELOPE, metrics: bool = False
+    spark: SparkSession, home: str, envelope: Envelope = TOPIC_ENVELOPE, metrics: bool = False, fills: bool = False
 ) -> Targets:
     """Parquet tables that make ``home`` a data folder. Rows keep their envelope, which traces them to their message."""
 
@@ -55,6 +67,7 @@ def folder_targets(
         curated=table("curated_store", envelope.around(CURATED)),
         rejects=table("rejects", envelope.around(REJECT, PAYLOAD)),
         metrics=table("batch_metrics", metrics_layout(envelope)) if metrics else None,
+        fills=table("batch_fills", fills_layout(envelope)) if fills else None,
     )
 
 
@@ -71,7 +84,7 @@ def database_targets(
     """
 
     def table(name: str, *layouts: StructType) -> Table:
-        return DatabaseTable(spark, database, name, envelope.around(*layouts), key=envelope.columns)
+        return DatabaseTable(spark, database, name, envelope.around(*layouts), key=envelope.key)
 
     if existing_tables:
         raw = DatabaseTable(spark, database, existing_tables[0], RAW, stored_as={"station_name": NAME_KEY})
@@ -79,7 +92,8 @@ def database_targets(
     else:
         raw, curated = table("raw_store", RAW), table("curated_store", CURATED)
     metrics = DatabaseTable(spark, database, "batch_metrics", metrics_layout(envelope))
-    return Targets(raw, curated, table("rejects", REJECT, PAYLOAD), metrics)
+    fills = DatabaseTable(spark, database, "batch_fills", fills_layout(envelope))
+    return Targets(raw, curated, table("rejects", REJECT, PAYLOAD), metrics, fills)
 
 
 def batch_counts(arrivals: DataFrame, kept: DataFrame, envelope: Envelope) -> DataFrame:
@@ -121,16 +135,14 @@ class Consumer:
         self.preview_rows = preview_rows
         self._last_id = 0
 
-    def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
+    def start(self, messages: Source, run: Run) -> StreamingQuery:
         """Consume a stream of messages, from where the run's saved progress says."""
-        self._last_id = self.targets.raw.read().selectExpr("coalesce(max(id), 0)").first()[0]
+        self._last_id = self.targets.raw.highest("id")
         return run.for_each_trigger(messages, self._handle)
 
     def _handle(self, messages: DataFrame, trigger: Trigger) -> None:
         started = time.monotonic()
-        if "batch_id" in self.envelope.batch and "batch_id" not in messages.columns:
-            messages = messages.selectExpr("*", f"{trigger.number}L AS batch_id")
-        messages = messages.select(*self.envelope.columns, "payload")
+        messages = batched_by_trigger(messages, trigger).select(*self.envelope.columns, "payload")
         with curate(from_messages(messages), self.envelope) as curation:
             kept, accepted = curation.counts()
             if not kept:
@@ -153,6 +165,8 @@ class Consumer:
                 raise InvalidReading(f"invalid message: {first.asDict()}")
         self.targets.raw.append(curation.raw_rows(self._last_id), label)
         self.targets.curated.append(curation.curated_rows(), label)
+        if self.targets.fills:
+            self.targets.fills.append(curation.fills, label)
         self.targets.rejects.append(rejects, label)
 
 

@@ -22,7 +22,7 @@ from airsift.sources.tables import read_table
 from airsift.storage.parquet import UNPARTITIONED, SnapshotTable
 from airsift.storage.scratch import cached, materialize, work_folder
 from airsift.streaming.replay import replay, table_in_halves
-from airsift.streaming.triggers import Run, Trigger
+from airsift.streaming.triggers import Run, Source, Trigger
 
 WINDOW_HOURS = 8
 SLIDE_HOURS = 2
@@ -60,7 +60,7 @@ class LiveTable:
         """The table that holds this summary at ``path``."""
         return SnapshotTable(spark, path, self.layout, self.partition_by)
 
-    def follow(self, stream: DataFrame, table: SnapshotTable, run: Run) -> StreamingQuery:
+    def follow(self, stream: Source, table: SnapshotTable, run: Run) -> StreamingQuery:
         """Start merging a stream into the table. A trigger that the table already holds is skipped."""
 
         def fold(rows: DataFrame, trigger: Trigger) -> None:

@@ -21,7 +21,7 @@ from airsift.storage.parquet import UNPARTITIONED, AppendTable, SnapshotTable
 from airsift.storage.scratch import cached, materialize, work_folder
 from airsift.streaming.live_tables import STATION_BUCKET
 from airsift.streaming.replay import replay, table_in_halves
-from airsift.streaming.triggers import Run, Trigger
+from airsift.streaming.triggers import Run, Source, Subscription, Trigger
 
 LATE_AFTER_MINUTES = 60
 RAISE_AT_INDEX = 120
@@ -54,9 +54,10 @@ class Monitor:
         """The table that holds the findings at ``path``."""
         return AppendTable(spark, path, self.findings)
 
-    def follow(self, stream: DataFrame, table: Table, run: Run) -> StreamingQuery:
+    def follow(self, stream: Source, table: Table, run: Run) -> StreamingQuery:
         """Start appending findings to a table. The state is kept beside the run's progress."""
-        state = SnapshotTable(stream.sparkSession, f"{run.progress}/state", self.state, self.partition_by)
+        spark = Subscription.of(stream).stream.sparkSession
+        state = SnapshotTable(spark, f"{run.progress}/state", self.state, self.partition_by)
 
         def step(rows: DataFrame, trigger: Trigger) -> None:
             if state.holds(trigger.label):
@@ -139,7 +140,7 @@ def _filled_with_running_means(pollutants: DataFrame, carried: DataFrame) -> Dat
         for name in POLLUTANTS
     }
     means = with_running(batches, earlier, [], ["batch_id"], _BATCH_BLOCKS).select("batch_id", *named(**fills))
-    return with_air_index(fill_gaps(pollutants, means, ["batch_id"], POLLUTANTS))
+    return with_air_index(fill_gaps(pollutants, materialize(means), ["batch_id"], POLLUTANTS))
 
 
 def _totals_so_far(pollutants: DataFrame, carried: DataFrame) -> DataFrame:

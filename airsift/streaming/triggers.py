@@ -22,6 +22,25 @@ class Trigger:
         return f"{self.stream_id}_{self.number:09}"
 
 
+@dataclass(frozen=True)
+class Subscription:
+    """A ``stream``, and how to get the rows to work on from what it delivers in a trigger."""
+
+    stream: DataFrame
+    fetch: Callable[[DataFrame, Trigger], DataFrame] = lambda rows, trigger: rows
+
+    @staticmethod
+    def of(source: "Source") -> "Subscription":
+        return source if isinstance(source, Subscription) else Subscription(source)
+
+    def then(self, step: Callable[[DataFrame], DataFrame]) -> "Subscription":
+        """With one more step on each trigger's rows."""
+        return Subscription(self.stream, lambda rows, trigger: step(self.fetch(rows, trigger)))
+
+
+Source = DataFrame | Subscription
+
+
 @dataclass(frozen=True)
 class Run:
     """Where a stream saves its progress and state, and how it is paced.
@@ -37,14 +56,13 @@ class Run:
         writer = stream.writeStream.option("checkpointLocation", f"{self.progress}/checkpoint")
         return writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
 
-    def for_each_trigger(
-        self, stream: DataFrame, handle: Callable[[DataFrame, Trigger], None], output_mode: str = "append"
-    ) -> StreamingQuery:
+    def for_each_trigger(self, source: Source, handle: Callable[[DataFrame, Trigger], None]) -> StreamingQuery:
         """Start calling ``handle`` with each trigger's rows, and clear its scratch space after every call."""
+        subscription = Subscription.of(source)
 
         def call(rows: DataFrame, number: int) -> None:
-            stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            trigger = Trigger(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
             with scratch_scope():
-                handle(rows, Trigger(stream_id, number))
+                handle(subscription.fetch(rows, trigger), trigger)
 
-        return self.writer(stream).outputMode(output_mode).foreachBatch(call).start()
+        return self.writer(subscription.stream).foreachBatch(call).start()

@@ -68,7 +68,7 @@ class FailingTable:
     """A table that becomes unreachable for writing after so many appends."""
 
     def __init__(self, table: Table, after: int = 0):
-        self.read, self._table, self._appends_left = table.read, table, after
+        self.read, self.highest, self._table, self._appends_left = table.read, table.highest, table, after
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         if not self._appends_left:
@@ -104,8 +104,8 @@ def rows_of(result: DataFrame) -> list[dict]:
 def sql_rows(sql: str, data_dir: str) -> list[dict]:
     """What DuckDB makes of a query over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = connection.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 

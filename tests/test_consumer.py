@@ -112,3 +112,14 @@ def test_metrics_count_every_batch_and_time_its_trigger(spark, awkward_dir):
     for row in rows_of(metrics):
         assert row["seconds_taken"] > 0
         assert row["records_per_second"] == pytest.approx(row["kept"] / row["seconds_taken"])
+
+
+def test_a_backlog_is_worked_off_in_triggers_of_whole_segments(spark, awkward_dir, tmp_path):
+    topic = FolderTopic(spark, tmp_path / "topic", SCHEMAS["topic_messages"], segments_per_trigger=2)
+    messages, targets = read_table(spark, awkward_dir, "topic_messages"), folder_targets(spark, tmp_path)
+    for batches in ("batch_id < 3", "false", "batch_id BETWEEN 3 AND 40", "batch_id > 40"):
+        topic.publish(messages.where(batches).repartition(3))
+    run = Run(str(tmp_path / "progress"))
+    Consumer(targets).start(topic.subscribe_in_batches(run.progress, "earliest"), run).awaitTermination()
+    assert len(targets.curated.folder.names()) == 2
+    assert_same_rows(targets.curated.read(), sql_rows(statement("consume_topic_curated"), awkward_dir))

@@ -6,9 +6,9 @@ from dataclasses import replace
 import pytest
 
 from airsift.plans import stages
-from airsift.plans.feeder import folder_feeder, publish_csv_feeds, publish_restart_after_stop
+from airsift.plans.feeder import CHUNKS_PER_DELIVERY, folder_feeder, publish_csv_feeds, publish_restart_after_stop
 from airsift.plans.loads import load_feeds
-from airsift.sources.csv_files import Feeds, csv_scan
+from airsift.sources.csv_files import FeedFile, Feeds, csv_scan, scan_feeds, scan_numbered_feeds
 from airsift.statements import statement
 from tests.support import FailingTable, assert_same_rows, frame, rows_of, session_setting, sql_rows
 
@@ -29,7 +29,7 @@ class ForgetfulTopic:
     def __init__(self, topic):
         self.read, self._topic = topic.read, topic
 
-    def publish(self, messages, label=None):
+    def publish(self, messages):
         self._topic.publish(messages)
 
 
@@ -63,7 +63,7 @@ def test_positions_follow_the_deliveries_and_a_second_run_sends_nothing(spark, t
 
 def test_no_position_is_saved_if_delivery_fails(spark, tmp_path):
     class DeadTopic:
-        def publish(self, messages, label=None):
+        def publish(self, messages):
             raise ConnectionError
 
     feeder = replace(folder_feeder(spark, one_feed(spark, 5), str(tmp_path)), topic=DeadTopic())
@@ -119,3 +119,62 @@ def test_a_load_takes_up_a_grown_file_where_it_left_off(spark, tmp_path):
     assert sorted(map(tuple, stored)) == [(1, 0, "A"), (2, 1, "B")]
     [reject] = rows_of(targets.rejects.read())
     assert (reject["reason"], json.loads(reject["payload"])["NAME"]) == ("no_name", None)
+
+
+def test_a_stop_and_a_grown_file_put_no_line_into_a_folder_topic_twice(spark, tmp_path):
+    feeder = folder_feeder(spark, one_feed(spark, 1000), str(tmp_path))
+    with pytest.raises(ConnectionError):
+        replace(feeder, positions=FailingTable(feeder.positions)).run()
+    assert replace(feeder, feeds=one_feed(spark, 1001)).run() == 1
+    assert published_rows(feeder) == list(range(1001))
+
+
+def test_other_topics_get_a_bounded_resend_by_default(spark, tmp_path):
+    feeder = folder_feeder(spark, one_feed(spark, 2 * CHUNKS_PER_DELIVERY), str(tmp_path), chunk_size=1)
+    feeder = replace(feeder, topic=ForgetfulTopic(feeder.topic))
+    with pytest.raises(ConnectionError):
+        replace(feeder, positions=FailingTable(feeder.positions)).run()
+    feeder.run()
+    assert published_rows(feeder) == sorted([*range(2 * CHUNKS_PER_DELIVERY), *range(CHUNKS_PER_DELIVERY)])
+
+
+def test_chunks_of_different_runs_stay_separate_batches(spark, tmp_path):
+    export, home = tmp_path / "export.csv", str(tmp_path / "data")
+    lines = ["NAME,LASTUPDATEDATETIME,Lattitude,Longitude,HUMIDITY"]
+    lines += [f"{name},01-03-2024 10:00,10,20,{humidity}" for name, humidity in zip("ABCD", (10, "", 90, ""))]
+    export.write_text("\n".join(lines[:3]))
+    folder_feeder(spark, csv_scan(spark, str(export)), home).run()
+    export.write_text("\n".join(lines))
+    curated = load_feeds(spark, csv_scan(spark, str(export)), home).curated.read()
+    assert dict(curated.select("station_name", "humidity").collect()) == {"A": 10, "B": 10, "C": 90, "D": 90}
+
+
+def test_resent_lines_are_accounted_for_as_duplicates(spark, tmp_path):
+    export, home = tmp_path / "export.csv", str(tmp_path / "data")
+    export.write_text("NAME,LASTUPDATEDATETIME,Lattitude,Longitude\nA,01-03-2024 10:00,10,20\nB,,10,20\n")
+    feeder = folder_feeder(spark, csv_scan(spark, str(export)), home)
+    for _ in range(2):
+        feeder.publish_messages(feeder.unsent())
+    targets = load_feeds(spark, feeder.feeds, home)
+    assert targets.curated.read().select("row_no", "delivery").collect() == [(0, 1)]
+    rejects = sorted(targets.rejects.read().select("row_no", "delivery", "reason").collect())
+    assert rejects == [(0, 2, "duplicate"), (1, 1, "no_time"), (1, 2, "duplicate")]
+
+
+def test_a_feed_keeps_its_position_when_its_file_moves(spark, tmp_path):
+    for name, lines in (("old place é.csv", 4), ("new.csv", 6)):
+        (tmp_path / name).write_text("NAME\n" + "A\n" * lines)
+        feeds = scan_feeds(spark, [FeedFile(str(tmp_path / name), feed_id=7, start_row=2)])
+        feeder = folder_feeder(spark, feeds, str(tmp_path))
+        assert feeder.run() == 2
+    assert sorted(feeder.topic.read().select("source_id", "row_no").collect()) == [(7, row) for row in range(2, 6)]
+
+
+def test_numbered_exports_may_have_gaps_and_several_parts(spark, tmp_path):
+    (tmp_path / "parts").mkdir()
+    for name, text in {"parts/a": "row,NAME\n9,B,x\n", "parts/b": "row,NAME\n2,\n", "one": "n,LIGHT\n5,1\n"}.items():
+        (tmp_path / name).write_text(text)
+    files, lines = scan_numbered_feeds(spark, [FeedFile(f"{tmp_path}/parts", 1), FeedFile(f"{tmp_path}/one", 2)])
+    assert dict(files.select("source_id", "header_line").collect()) == {1: "NAME", 2: "LIGHT"}
+    found = sorted(lines.select("source_id", "row_no", "line_text").collect())
+    assert found == [(1, 2, ""), (1, 9, "B,x"), (2, 5, "1")]

@@ -6,10 +6,11 @@ import pytest
 
 from airsift.operators.cleaning import curated_projection
 from airsift.plans import stages
-from airsift.plans.curation import from_messages, sound_readings
+from airsift.plans.curation import curate, from_messages, sound_readings
 from airsift.reports import history, stores
+from airsift.schema import TOPIC_ENVELOPE
 from airsift.sources.tables import read_table
-from tests.support import physical_plan
+from tests.support import physical_plan, session_setting, write_tables
 
 pytestmark = pytest.mark.alone
 
@@ -27,9 +28,26 @@ def test_repeats_are_dropped_before_the_only_shuffle(spark, sample_dir):
     assert "row_number(), 1, Partial" in before_shuffle
 
 
-def test_saved_positions_reach_the_scan(spark, sample_dir):
-    plan = physical_plan(stages.unsent_lines(spark, sample_dir))
-    assert re.search(r"PushedFilters:.*Or\(And\(EqualTo\(source_id", plan)
+@pytest.mark.parametrize("files", [2, 200])
+def test_saved_positions_reach_the_scan(spark, tmp_path, files):
+    ids = [(-3) ** (n % 39) + n for n in range(files)]
+    data_dir = write_tables(
+        tmp_path,
+        feed_files=[{"source_id": source, "header_line": "NAME"} for source in set(ids)],
+        feed_lines=[{"source_id": source, "row_no": n, "line_text": "A"} for source in set(ids) for n in (76, 77, 78)],
+        feed_offsets=[{"source_id": source, "last_row": 77 + source % 2} for source in set(ids)],
+    )
+    unsent = stages.unsent_lines(spark, data_dir)
+    assert re.search(r"PushedFilters:.*Or\(.*source_id.*GreaterThanOrEqual\(row_no,7[78]\)", physical_plan(unsent))
+    assert unsent.count() == sum(2 - source % 2 for source in set(ids))
+
+
+def test_only_the_payloads_of_rejects_are_shuffled(spark, sample_dir):
+    messages = read_table(spark, sample_dir, "topic_messages").drop("broker_time")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        with curate(from_messages(messages), TOPIC_ENVELOPE) as curation:
+            plan = physical_plan(curation.rejects(messages))
+    assert re.search(r"Exchange \(\d+\)\W+BroadcastHashJoin LeftSemi", plan)
 
 
 def test_reports_read_only_their_columns(spark, sample_dir):

@@ -127,3 +127,35 @@ def test_the_consumer_continues_existing_database_tables(spark):
 def test_credentials_stay_out_of_logs():
     # The password is made up for the test.
     assert "swordfish" not in repr(Database("jdbc:derby:nowhere", {"password": "swordfish"}))
+
+
+def test_merged_loads_still_recognise_a_replay(spark, tmp_path):
+    table = AppendTable(spark, tmp_path / "many", "id BIGINT")
+    for number in range(3):
+        table.append(spark.range(number, number + 1), f"trigger-{number}")
+    merged = table.merge_into(tmp_path / "once").merge_into(tmp_path / "twice")
+    assert merged.folder.names() == ["load=merged"]
+    for number in (2, 3):
+        merged.append(spark.range(number, number + 1), f"trigger-{number}")
+    assert ids(merged) == [0, 1, 2, 3]
+
+
+def test_two_reads_of_a_growing_table_stay_apart(spark, tmp_path):
+    table = AppendTable(spark, tmp_path, "id BIGINT")
+    table.append(spark.range(1))
+    before = table.read()
+    table.append(spark.range(1, 3))
+    assert before.distinct().union(table.read().distinct()).count() == 4
+
+
+@pytest.mark.alone
+def test_a_new_trigger_of_three_partitions_reads_nothing_from_the_database(spark, monkeypatch):
+    def trigger(offset):
+        rows = [message((partition << 48) + offset, name=str(partition)) for partition in range(3)]
+        return frame(spark, "topic_messages", [*rows, message(offset + 1, name=None)]).drop("batch_id")
+
+    targets = database_targets(spark, embedded_database(spark))
+    with monkeypatch.context() as patch:
+        patch.delattr(DatabaseTable, "_renamed")
+        replay(spark, published_in_turn([trigger(0), trigger(10)]), Consumer(targets).start)
+    assert ids(targets.raw) == list(range(1, 7)) and targets.rejects.count() == 2
