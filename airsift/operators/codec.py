@@ -58,6 +58,28 @@ def is_readable(payload: str) -> str:
     return f"({json_keys(f'try_validate_utf8(CAST({payload} AS STRING))')} IS NOT NULL)"
 
 
+def json_members(payload: str) -> str:
+    """SQL for the top-level members of a binary payload in their order, each a ``key`` and its value as ``json``.
+
+    It is null for an unreadable payload. Values are read as tokens, as in :func:`parse_json`, and written back.
+    """
+    marked = _marked(f"try_validate_utf8(CAST({payload} AS STRING))")
+    token = "member.value"
+    value = f"""
+        CASE
+            WHEN startswith({token}, '~') THEN {_json_string(f'substr({token}, 2)')}
+            WHEN startswith({token}, '"') THEN trim(BOTH '"' FROM {token})
+            ELSE coalesce(regexp_replace({token}, r'"~{_JSON_STRING[1:]}', '"$1'), 'null')
+        END"""
+    members = f"map_entries(from_json({marked}, 'map<string, string>', {_JSON_OPTIONS}))"
+    return f"transform({members}, member -> named_struct('key', substr(member.key, 2), 'json', {value}))"
+
+
+def _marked(text: str) -> str:
+    """JSON in which every string begins with ``~``, so that it stays apart from other values when read as text."""
+    return f"""regexp_replace({text}, r'{_JSON_STRING}', '"~$1')"""
+
+
 def parse_json(messages: DataFrame) -> DataFrame:
     """Replace ``text`` by ``record``: a ``parse_status`` (ok, mistyped or unreadable) and the 28 reading columns.
 
@@ -74,8 +96,7 @@ def parse_json(messages: DataFrame) -> DataFrame:
             f"double('Infinity') IN ({', '.join(f'abs(typed.{key})' for key in NUMBER_KEYS)})",
         ]
     )
-    marked = f"""regexp_replace(text, r'{_JSON_STRING}', '"~$1')"""
-    tokens = f"from_json({marked}, '{token_schema}, _corrupt STRING', {_JSON_OPTIONS})"
+    tokens = f"from_json({_marked('text')}, '{token_schema}, _corrupt STRING', {_JSON_OPTIONS})"
     number_tokens = f"array({', '.join(f'tokens.`~{key}`' for key in NUMBER_KEYS)})"
     spelling = f"""IF(token IN ({literals(_NON_FINITE_TOKENS)}), trim(BOTH '"~' FROM token), token)"""
     numbers = f"transform({number_tokens}, token -> try_cast({spelling} AS DOUBLE))"
