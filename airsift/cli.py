@@ -5,28 +5,36 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from airsift.catalog import jobs
+from airsift.operators.codec import decode_readings
 from airsift.plans.feeder import CHUNK_SIZE, Feeder
 from airsift.plans.lake import export_day, export_table
 from airsift.plans.loads import backfill, load_feeds
 from airsift.plans.maintenance import repair
+from airsift.plans.quarantine import folder_quarantine, replay
+from airsift.plans.retention import ExpiringTable, archive_table, move_expired
 from airsift.reports.dashboard import refresh
-from airsift.reports.stores import preview, table_count
-from airsift.schema import CURATED, FEED_ENVELOPE, FEED_MESSAGE, POSITIONS, TOPIC_ENVELOPE, Envelope
+from airsift.reports.database import stored_tables
+from airsift.reports.stores import load_counts, preview, table_count
+from airsift.schema import CURATED, FEED_ENVELOPE, FEED_MESSAGE, POSITIONS, RAW, TOPIC_ENVELOPE, Envelope
 from airsift.session import build_session
-from airsift.sources.csv_files import csv_scan
+from airsift.sources.csv_files import FeedFile, Feeds, csv_scan, scan_feeds, scan_numbered_feeds
 from airsift.sources.tables import SCHEMAS, read_table, stream_table, table_path
-from airsift.sources.topics import FolderTopic, KafkaTopic, Topic
+from airsift.sources.topics import FolderTopic, KafkaTopic, Topic, numbered_feed_messages
+from airsift.storage import Table
 from airsift.storage.database import Database, DatabaseTable
+from airsift.storage.folders import Folder
 from airsift.storage.parquet import AppendTable
-from airsift.streaming import live_tables, monitors
+from airsift.storage.scratch import scratch_scope, work_folder
+from airsift.streaming import live_tables, monitors, traffic
 from airsift.streaming.consumer import Consumer, Targets, database_targets, folder_targets
-from airsift.streaming.triggers import Run
+from airsift.streaming.triggers import Run, Source
 
 KAFKA_SCHEME = "kafka://"
 
@@ -39,6 +47,7 @@ VIEWS = {
     "late-readings": monitors.LATE_READINGS,
     "running-mean-fill": monitors.RUNNING_MEAN_FILL,
     "index-alerts": monitors.INDEX_ALERTS,
+    "topic-traffic": traffic.TRAFFIC,
 }
 
 
@@ -47,20 +56,62 @@ def _json_file(path: str) -> dict[str, str]:
 
 
 def _topic(spark: SparkSession, options: argparse.Namespace) -> tuple[Topic, Envelope]:
-    if options.topic.startswith(KAFKA_SCHEME):
-        servers, _, name = options.topic.removeprefix(KAFKA_SCHEME).partition("/")
+    address = options.topic or f"{options.data}/topic"
+    if address.startswith(KAFKA_SCHEME):
+        servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
         return KafkaTopic(spark, servers, name, options.kafka_options), TOPIC_ENVELOPE
-    return FolderTopic(spark, options.topic, FEED_MESSAGE), FEED_ENVELOPE
+    return FolderTopic(spark, address, FEED_MESSAGE), FEED_ENVELOPE
+
+
+def _feeds(spark: SparkSession, options: argparse.Namespace) -> Feeds:
+    if not options.feed_id:
+        return csv_scan(spark, *options.csv)
+    files = list(map(FeedFile, options.csv, options.feed_id, options.start_row or [None] * len(options.csv)))
+    return scan_numbered_feeds(spark, files) if options.numbered else scan_feeds(spark, files)
 
 
 def _database(options: argparse.Namespace) -> Database | None:
-    return Database(options.tables, options.jdbc_options) if options.tables.startswith("jdbc:") else None
+    return Database(options.data, options.jdbc_options) if options.data.startswith("jdbc:") else None
+
+
+def _positions(spark: SparkSession, options: argparse.Namespace) -> Table:
+    if database := _database(options):
+        return DatabaseTable(spark, database, "feed_offsets", POSITIONS, key=["last_row", "source_id"])
+    return AppendTable(spark, table_path(options.data, "feed_offsets"), POSITIONS)
 
 
-def _targets(spark: SparkSession, options: argparse.Namespace, envelope: Envelope) -> Targets:
+def _targets(spark: SparkSession, options: argparse.Namespace, envelope: Envelope, expiring: bool = False) -> Targets:
     if database := _database(options):
         return database_targets(spark, database, envelope, options.existing_tables)
-    return folder_targets(spark, options.tables, envelope, metrics=True)
+    targets = folder_targets(spark, options.data, envelope, metrics=True, fills=True)
+    raw = Folder(spark, table_path(options.data, "raw_store"))
+    if expiring or ExpiringTable.lies_in(raw):
+        return replace(targets, raw=ExpiringTable(spark, raw.path, envelope.around(RAW)))
+    return targets
+
+
+def _data_folder(spark: SparkSession, options: argparse.Namespace) -> str:
+    """The data folder itself, or a scratch one with the database's two tables, so that each is fetched only once."""
+    if not (database := _database(options)):
+        return options.data
+    folder = work_folder(spark, "fetched")
+    for name, table in zip(("raw_store", "curated_store"), stored_tables(spark, database, options.existing_tables)):
+        table.read().write.parquet(table_path(folder, name))
+    return folder
+
+
+def _view_source(spark: SparkSession, options: argparse.Namespace, table: str) -> Source:
+    """Rows like those of ``table``: from that table, or else from the topic."""
+    if table == "curated_store" or (not options.topic and Folder(spark, table_path(options.data, table)).exists()):
+        return stream_table(spark, options.data, table)
+    topic, envelope = _topic(spark, options)
+    messages = topic.subscribe_in_batches(options.progress, options.start or "earliest")
+    messages = messages.then(numbered_feed_messages) if envelope == FEED_ENVELOPE else messages
+    return messages if table == "topic_messages" else messages.then(_as_archive)
+
+
+def _as_archive(messages: DataFrame) -> DataFrame:
+    return decode_readings(messages.selectExpr("msg_offset AS row_id", "batch_id", "payload")).drop("parse_status")
 
 
 def _show_state(targets: Targets) -> None:
@@ -71,41 +122,75 @@ def _show_state(targets: Targets) -> None:
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the unsent lines of CSV files as JSON messages, and save the positions reached."""
-    if database := _database(options):
-        positions = DatabaseTable(spark, database, "feed_offsets", POSITIONS)
-    else:
-        positions = AppendTable(spark, table_path(options.tables, "feed_offsets"), POSITIONS)
-    topic, _ = _topic(spark, options)
-    feeder = Feeder(csv_scan(spark, *options.csv), topic, positions, options.chunk_size, options.chunks_per_delivery)
+    (topic, _), positions = _topic(spark, options), _positions(spark, options)
+    feeder = Feeder(_feeds(spark, options), topic, positions, options.chunk_size, options.chunks_per_delivery)
     print(f"Published {feeder.run()} lines.")
 
 
 def _consume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Consume a topic into the raw and the curated table."""
     topic, envelope = _topic(spark, options)
-    targets, run = _targets(spark, options, envelope), Run(options.progress, options.every)
-    messages = topic.subscribe(run.progress, options.start)
+    targets, run = _targets(spark, options, envelope, options.expiring), Run(options.progress, options.every)
+    messages = topic.subscribe_in_batches(run.progress, options.start or "latest")
     Consumer(targets, envelope, options.on_invalid, options.preview).start(messages, run).awaitTermination()
     _show_state(targets)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish CSV files and consume them in one go, into a data folder."""
-    _show_state(load_feeds(spark, csv_scan(spark, *options.csv), options.data, options.chunk_size))
+    _show_state(load_feeds(spark, _feeds(spark, options), options.data, options.chunk_size, fills=True))
+
+
+def _status(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Count the stored rows and the unsent lines of any CSV files given, and show the newest curated rows."""
+    if database := _database(options):
+        raw, curated = stored_tables(spark, database, options.existing_tables)
+        newest = preview(curated.read())
+    else:
+        raw, curated = (read_table(spark, options.data, name) for name in ("raw_store", "curated_store"))
+        newest = preview(curated)
+    print(f"raw_store: {raw.count()} rows\ncurated_store: {curated.count()} rows")
+    if options.csv:
+        for feed in load_counts(_feeds(spark, options), _positions(spark, options).read(), {}).collect():
+            print(f"{feed.item}: {feed.row_count} rows, {feed.unsent_rows} unsent")
+    newest.show(truncate=False)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Curate a Parquet archive of decoded readings as one batch job."""
+    """Curate a Parquet archive of decoded readings as one batch job, into a data folder."""
     tables = backfill(spark.read.schema(SCHEMAS["wire_readings"]).parquet(options.archive), options.output)
     for name, table in tables.items():
-        print(f"{name}: {table.read().count()} rows")
+        print(f"{name.removesuffix('_store')}: {table.read().count()} rows")
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Keep a live view current as files are added to one of a data folder's tables."""
+    """Keep a live view current as messages reach the topic or rows reach the data folder."""
     view = VIEWS[options.view]
     table, run = view.at(spark, options.output), Run(options.progress, options.every)
-    view.follow(stream_table(spark, options.data, view.source), table, run).awaitTermination()
+    view.follow(_view_source(spark, options, view.source), table, run).awaitTermination()
+
+
+def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the quarantined messages that fit once their keys and positions are corrected."""
+    _, envelope = _topic(spark, options)
+    targets = _targets(spark, options, envelope)
+    quarantine = folder_quarantine(spark, options.data, targets, envelope)
+    replay(quarantine, *(read_table(spark, options.fixes, name) for name in ("key_fixes", "position_fixes")), targets)
+    print(f"{quarantine.read().count()} messages stay in quarantine.")
+
+
+def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Move old rows from a raw table that was begun with "consume --expiring" to a folder per day."""
+    if not ExpiringTable.lies_in(Folder(spark, table_path(options.data, "raw_store"))):
+        raise SystemExit("this raw table only grows; it was not begun with consume --expiring")
+    _, envelope = _topic(spark, options)
+    move_expired(_targets(spark, options, envelope).raw, archive_table(spark, options.output), options.before)
+
+
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy a table of many small loads as one load, to put in its place while its consumer is stopped."""
+    layout = spark.read.option("mergeSchema", True).parquet(options.table).drop("load").schema
+    AppendTable(spark, options.table, layout).merge_into(options.output)
 
 
 def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -116,7 +201,8 @@ def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export the curated table, or one day of it, to a folder per day."""
-    curated, export = read_table(spark, options.data, "curated_store"), export_table(spark, options.output)
+    curated = read_table(spark, _data_folder(spark, options), "curated_store")
+    export = export_table(spark, options.output)
     if options.day:
         export_day(curated, export, options.day)
     else:
@@ -125,13 +211,13 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a new edition of the dashboard's tables."""
-    curated, raw = (read_table(spark, options.data, name) for name in ("curated_store", "raw_store"))
-    refresh(curated, raw, options.output)
+    folder = _data_folder(spark, options)
+    refresh(read_table(spark, folder, "curated_store"), read_table(spark, folder, "raw_store"), options.output)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run one job on a data folder; "jobs" lists them."""
-    result = jobs()[options.job](spark, options.data)
+    """Run one job on the tables; "jobs" lists them."""
+    result = jobs()[options.job](spark, _data_folder(spark, options))
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -143,14 +229,19 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     feeds = argparse.ArgumentParser(add_help=False)
-    feeds.add_argument("csv", nargs="+", help="CSV files, folders or patterns")
     feeds.add_argument("--chunk-size", type=int, default=CHUNK_SIZE, help="rows per chunk (default: %(default)s)")
+    feeds.add_argument("--feed-id", type=int, nargs="+", help="a fixed id for each file, so that it may move")
+    feeds.add_argument("--start-row", type=int, nargs="+", help="for each feed id, where to start without a position")
+    feeds.add_argument("--numbered", action="store_true", help="the first column of each feed is the row's number")
+
+    topic = argparse.ArgumentParser(add_help=False)
+    topic.add_argument("--topic", help=f"a shared folder or {KAFKA_SCHEME}HOST:PORT/NAME (default: DATA/topic)")
+    topic.add_argument("--kafka-options", type=_json_file, default={}, help="a JSON file of connector options")
 
-    endpoints = argparse.ArgumentParser(add_help=False)
-    endpoints.add_argument("--topic", required=True, help=f"a shared folder, or {KAFKA_SCHEME}HOST:PORT/NAME")
-    endpoints.add_argument("--tables", required=True, help="a data folder, or a JDBC URL")
-    endpoints.add_argument("--kafka-options", type=_json_file, default={}, help="a JSON file of connector options")
-    endpoints.add_argument("--jdbc-options", type=_json_file, default={}, help="a JSON file with user and password")
+    tables = argparse.ArgumentParser(add_help=False)
+    tables.add_argument("--data", "--tables", required=True, help="a data folder, or a JDBC URL")
+    tables.add_argument("--jdbc-options", type=_json_file, default={}, help="a JSON file with user and password")
+    tables.add_argument("--existing-tables", nargs=2, metavar=("RAW", "CURATED"), help="your own database tables")
 
     folder = argparse.ArgumentParser(add_help=False)
     folder.add_argument("--data", required=True, help="the data folder")
@@ -161,29 +252,35 @@ def _parser() -> argparse.ArgumentParser:
     stream = argparse.ArgumentParser(add_help=False)
     stream.add_argument("--progress", required=True, help="a shared folder from which a restart continues")
     stream.add_argument("--every", help="keep running, with this time between triggers, such as '10 seconds'")
+    stream.add_argument("--start", choices=["latest", "earliest"], help="where in the topic a first start begins")
 
     def command(name: str, action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__, parents=parents)
         subparser.set_defaults(action=action)
+        if feeds in parents:
+            subparser.add_argument("csv", nargs="*" if action is _status else "+", help="files, folders or patterns")
         return subparser
 
-    publish = command("publish", _publish, feeds, endpoints)
+    publish = command("publish", _publish, feeds, topic, tables)
     publish.add_argument("--chunks-per-delivery", type=int, help="save positions after so many chunks of each file")
 
-    consume = command("consume", _consume, endpoints, stream)
-    consume.add_argument("--start", choices=["latest", "earliest"], default="latest", help="where a first start begins")
+    consume = command("consume", _consume, topic, tables, stream)
     consume.add_argument("--on-invalid", choices=["quarantine", "fail"], default="quarantine")
     consume.add_argument("--preview", type=int, default=0, metavar="ROWS", help="print curated rows of every trigger")
-    consume.add_argument("--existing-tables", nargs=2, metavar=("RAW", "CURATED"), help="database tables to append to")
+    consume.add_argument("--expiring", action="store_true", help="begin a raw table whose old rows can be archived")
 
     command("load", _load, feeds, folder)
+    command("status", _status, feeds, tables)
     command("backfill", _backfill, output).add_argument("archive", help="row_id, batch_id and the 28 reading columns")
-    command("follow", _follow, folder, output, stream).add_argument("view", choices=list(VIEWS))
+    command("follow", _follow, topic, folder, output, stream).add_argument("view", choices=list(VIEWS))
+    command("replay", _replay, topic, folder).add_argument("--fixes", required=True, help="the data folder with fixes")
+    command("archive", _archive, topic, folder, output).add_argument("before", type=datetime.fromisoformat)
+    command("merge", _merge, output).add_argument("table", help="a table that a consumer has written")
     command("repair", _repair, folder)
-    command("export", _export, folder, output).add_argument("--day", type=date.fromisoformat, help="as YYYY-MM-DD")
-    command("dashboard", _dashboard, folder, output)
+    command("export", _export, tables, output).add_argument("--day", type=date.fromisoformat, help="as YYYY-MM-DD")
+    command("dashboard", _dashboard, tables, output)
 
-    run = command("run", _run, folder)
+    run = command("run", _run, tables)
     run.add_argument("job", choices=list(jobs()), metavar="job")
     run.add_argument("--output", help="a new Parquet folder for the result, which is otherwise only previewed")
 
@@ -191,13 +288,27 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if "csv" in options:
+        if (options.start_row or options.numbered) and not options.feed_id:
+            parser.error("--start-row and --numbered need --feed-id")
+        if any(values and len(values) != len(options.csv) for values in (options.feed_id, options.start_row)):
+            parser.error("--feed-id and --start-row need one value for each file")
+    if "topic" in options and not options.topic and options.data.startswith("jdbc:"):
+        parser.error("a database needs --topic")
+    return options
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run a command, in the given session or a new one."""
-    options = _parser().parse_args(arguments)
+    options = _parse(arguments)
     if options.command == "jobs":
         for name, job in jobs().items():
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("airsift").setLevel(logging.INFO)
-    options.action(spark or build_session(), options)
+    with scratch_scope():
+        options.action(spark or build_session(), options)

@@ -1,15 +1,17 @@
 """The commands, from CSV files to a report."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from airsift.cli import main
-from airsift.schema import CURATED
+from airsift.cli import VIEWS, main
+from airsift.schema import CURATED, POLLUTANTS
 from airsift.sources.tables import stream_table, table_path
 from airsift.storage.database import embedded_database
 from airsift.storage.parquet import AppendTable
 from airsift.streaming.live_tables import UPTIME_SESSIONS
 from airsift.streaming.triggers import Run
-from tests.support import curated_row, frame
+from tests.support import curated_row, frame, write_tables
 
 pytestmark = pytest.mark.alone
 
@@ -65,13 +67,53 @@ def test_publishing_and_consuming_with_a_database(spark, run, export, tmp_path,
     assert "Published 3 lines.\nPublished 0 lines." in printed
     assert "|curated|        2|" in printed and "Mill, East" in printed
 
+    run("status", export, *endpoints[2:])
+    run("dashboard", *endpoints[2:], "--output", tmp_path / "dashboard")
+    printed = capsys.readouterr().out
+    assert "curated_store: 2 rows" in printed and "3 rows, 0 unsent" in printed and "Harbour" in printed
+    assert spark.read.parquet(str(tmp_path / "dashboard/*/stations")).count() == 2
+
 
 def test_backfill_reports_its_tables(run, awkward_dir, tmp_path, capsys):
     run("backfill", table_path(awkward_dir, "wire_readings"), "--output", tmp_path)
     counts = {name: int(count) for name, count, _ in map(str.split, capsys.readouterr().out.splitlines())}
     assert counts["curated:"] + counts["rejects:"] == 900
+    run("status", "--data", tmp_path)
+    assert f"curated_store: {counts['curated:']} rows" in capsys.readouterr().out
 
 
 def test_jobs_are_listed_with_their_purpose(run, capsys):
     run("jobs")
     assert "preview_curated                 Show the ten newest curated rows" in capsys.readouterr().out
+
+
+def test_every_view_and_the_count_check_work_after_a_load(spark, run, tmp_path, capsys):
+    export, data = tmp_path / "export.csv", ("--data", tmp_path / "data")
+    ranges = ",".join(f"{name.upper()}_MAX,{name.upper()}_MIN" for name in POLLUTANTS)
+    lines = [f"A,01-03-2024 {hour}:00,10,20{',200' * 10}" for hour in (11, 15, 10)]
+    export.write_text("\n".join([f"NAME,LASTUPDATEDATETIME,Lattitude,Longitude,{ranges}", *lines]))
+    run("load", export, *data, "--feed-id", 4, "--start-row", 1, "--chunk-size", 1)
+    run("status", export, *data, "--feed-id", 4)
+    assert "raw_store: 2 rows\ncurated_store: 2 rows\nfeed_4: 3 rows, 0 unsent" in capsys.readouterr().out
+
+    def followed(name):
+        run("follow", name, *data, "--output", tmp_path / name, "--progress", tmp_path / f"{name}-progress")
+        return VIEWS[name].at(spark, tmp_path / name).read().count()
+
+    with ThreadPoolExecutor(4) as pool:
+        counts = dict(zip(VIEWS, pool.map(followed, VIEWS)))
+    assert all(counts.values()) and counts["late-readings"] == counts["index-alerts"] == 1
+
+
+def test_replaying_archiving_and_merging(spark, run, tmp_path, capsys):
+    export, data = tmp_path / "export.csv", ("--data", tmp_path / "data")
+    export.write_text("NAME,LASTUPDATEDATETIME,Lattitude,Longitude\nA,01-02-2024 10:00,,\nB,01-03-2024 10:00,10,20\n")
+    fix = {"fix_id": 1, "station_name": "A", "latitude": 1, "longitude": 2}
+    run("publish", export, *data)
+    run("consume", *data, "--progress", tmp_path / "progress", "--start", "earliest", "--expiring")
+    run("replay", *data, "--fixes", write_tables(tmp_path, position_fixes=[fix]))
+    run("archive", "2024-03-01", *data, "--output", tmp_path / "archive")
+    run("merge", tmp_path / "data/curated_store.parquet", "--output", tmp_path / "merged")
+    run("status", *data)
+    assert "0 messages stay in quarantine.\nraw_store: 1 rows\ncurated_store: 2 rows" in capsys.readouterr().out
+    assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("archive", "merged")] == [1, 2]
