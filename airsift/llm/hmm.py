@@ -35,7 +35,7 @@ class HiddenMarkovModel:
         return sums(np.log10(scales)[layout.places], bounds_of(lengths))
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """A column for each state, and rows for starting in it, for reaching it from each state, and for each symbol."""
+        """A column per state, with rows for starting in it, for reaching it from each state, and for each symbol."""
         layout = Lockstep(lengths)
         symbols = layout.arrange(symbols).astype(np.intp)
         forward, scales = self._forward(self.emissions.take(symbols, axis=0), layout)

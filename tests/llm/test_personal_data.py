@@ -66,7 +66,8 @@ def test_viterbi_and_marginals_equal_trying_all_labellings():
     best, posterior, moves = [], np.zeros((3, 12)), np.zeros((3, 3))
     for positions in np.split(np.arange(12), np.cumsum(lengths)[:-1]):
         paths = list(product(range(3), repeat=len(positions)))
-        weights = np.exp([evidence[path, positions].sum() + transitions[(0, *path), (*path, 0)].sum() for path in paths])
+        scores = [evidence[path, positions].sum() + transitions[(0, *path), (*path, 0)].sum() for path in paths]
+        weights = np.exp(scores)
         best += paths[weights.argmax()]
         for path, probability in zip(paths, weights / weights.sum()):
             posterior[path, positions] += probability
