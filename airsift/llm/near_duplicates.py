@@ -1,18 +1,19 @@
 """Groups of near copies: SuperMinHash signatures, banding, verification on the full sets, and union-find.
 
-Documents with equal sets are folded into one first. Those that then share a band are linked in three steps, each of
-which sees only the buckets that still hold more than one group:
+Documents with equal sets are folded into one first. Those that then share a band are linked in three steps:
 
-1. Every member is checked against its bucket's first, which settles a bucket of near copies in linear time.
-2. Every member outside its bucket's largest group is checked against its most promising partner.
-3. All remaining pairs from different groups are checked, unless their sizes or signatures rule them out.
+1. Every member of a bucket is checked against its first, which settles a bucket of near copies in linear time.
+2. In buckets that still hold several groups, signatures pick the members that may have a partner in another group.
+3. These are compared on their full sets, and only as many links are passed on as it takes to join their groups.
 
-Steps 2 and 3 cut buckets into tiles of bounded size, so no bucket is capped and none has to fit into a task.
+Steps 2 and 3 cut buckets into tiles of bounded size, and compare inside the tile. So no bucket is capped, none has to
+fit into a task, and pairs never become rows.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from math import sqrt
 
 import numpy as np
@@ -21,15 +22,20 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airsift.llm.arrays import changes, pack, portions, ranges, unpack
+from airsift.llm.arrays import changes, owners, pack, portions, ranges, unpack
 from airsift.llm.frames import id_and_text, per_text, stored, unused_name, workspace
 from airsift.llm.superminhash import shingle_sets, signatures
 from airsift.llm.union_find import find_roots
 
 _COMPARED_BYTES = 8 << 20
+_SHINGLES_AT_ONCE = 4096
 _SAFE_DEVIATIONS = 5.5
+_MEMBER = "bucket long, doc_id long, component_id long, size long"
 _TILE = ("bucket", "row", "column")
 
+# A member takes one more seat in a tile for every so many shingles, so that tiles of long documents have fewer members.
+_SHINGLES_PER_SEAT = 2000
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -49,6 +55,9 @@ class Similarity:
     def slots(self) -> int:
         return self.bands * self.band_slots
 
+    def links(self, shared: np.ndarray | int, both_sizes: np.ndarray | int) -> np.ndarray | bool:
+        return 100 * shared >= self.percent * (both_sizes - shared)
+
     @property
     def least_agreement(self) -> float:
         """The equal slots that a pair needs. A link falls short of them more rarely than the bands miss it."""
@@ -78,13 +87,13 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
         to_first = members.where("doc_id != first").select("doc_id", "first")
         roots = find_roots(_verified(to_first, sets, similarity).union(copies.select("doc_id", "first")))
-        for best_only in (True, False):
-            members = stored(_unsettled(members, roots))
-            pairs = stored(_promising_pairs(members, linkable, similarity, best_only))
-            if pairs.isEmpty():
-                break
-            links = stored(_verified(pairs, sets, similarity))
-            roots = roots if links.isEmpty() else find_roots(roots.union(links))
+        contested = _contested(_with_component(members.drop("first"), roots).join(linkable, "doc_id"))
+        screen = partial(_promising_members, similarity=similarity)
+        promising = stored(_tiles(contested, "signature", similarity).mapInArrow(screen, _MEMBER).distinct())
+        if not promising.isEmpty():
+            tiles = _tiles(_contested(promising).join(sets, "doc_id"), "shingles", similarity)
+            links = tiles.mapInArrow(partial(_link_tiles, similarity=similarity), "node long, root long")
+            roots = find_roots(roots.union(links))
 
         grouped = _with_component(sketches.selectExpr("doc_id", "size AS n_shingles"), roots)
         return keep(grouped.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept"))
@@ -134,20 +143,19 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("component_id", F.coalesce("root", "doc_id")).drop("root")
 
 
-def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of buckets with several groups, with the bucket's largest group and the sizes of both."""
-    labelled = _with_component(members.select("doc_id", "bucket"), roots)
-    groups = labelled.groupBy("bucket", "component_id").count()
+def _contested(members: DataFrame) -> DataFrame:
+    """The members of buckets with several groups, with the bucket's ``largest`` group and the seats that both take."""
+    groups = members.groupBy("bucket", "component_id").agg(F.expr(f"sum(1 + size DIV {_SHINGLES_PER_SEAT}) AS seats"))
     buckets = groups.groupBy("bucket").agg(
-        F.sum("count").alias("members"),
-        F.max("count").alias("insiders"),
-        F.max(F.struct("count", "component_id")).component_id.alias("largest"),
+        F.sum("seats").alias("seats"),
+        F.max("seats").alias("inside"),
+        F.max(F.struct("seats", "component_id")).component_id.alias("largest"),
     )
-    return labelled.join(buckets.where("insiders < members"), "bucket")
+    return members.join(stored(buckets.where("inside < seats")), "bucket")
 
 
-def _promising_pairs(members: DataFrame, sketches: DataFrame, similarity: Similarity, best_only: bool) -> DataFrame:
-    """A tile pairs one share of a bucket's outsiders with one share of all its members."""
+def _tiles(members: DataFrame, content: str, similarity: Similarity) -> DataFrame:
+    """In a tile, one share of those outside a bucket's largest group asks one share of all its members."""
 
     def shares(count: Column) -> tuple[Column, Column]:
         number = F.ceil(count / similarity.tile_members)
@@ -156,35 +164,59 @@ def _promising_pairs(members: DataFrame, sketches: DataFrame, similarity: Simila
     def seat(row: Column, column: Column, asks: bool) -> Column:
         return F.struct(row.alias("row"), column.alias("column"), F.lit(asks).alias("asks"))
 
-    own_row, rows = shares(F.col("members") - F.col("insiders"))
-    own_column, columns = shares(F.col("members"))
+    own_row, rows = shares(F.col("seats") - F.col("inside"))
+    own_column, columns = shares(F.col("seats"))
     answering = F.transform(rows, lambda row: seat(row, own_column, False))
     asking = F.transform(columns, lambda column: seat(own_row, column, True))
     seats = F.when(F.col("component_id") == F.col("largest"), answering).otherwise(F.concat(answering, asking))
-    signed = members.join(sketches, "doc_id")
-    seated = signed.select("bucket", F.inline(seats), "doc_id", "component_id", "size", "signature")
-    tiles = seated.repartition(*_TILE).sortWithinPartitions(*_TILE)
-    compare = partial(_compare_tiles, similarity=similarity, best_only=best_only)
-    return tiles.mapInArrow(compare, "a long, b long").distinct()
+    seated = members.select("bucket", F.inline(seats), "doc_id", "component_id", "size", content)
+    return seated.repartition(*_TILE).sortWithinPartitions(*_TILE)
 
 
-def _compare_tiles(
-    batches: Iterator[pa.RecordBatch], similarity: Similarity, best_only: bool
-) -> Iterator[pa.RecordBatch]:
+def _promising_members(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     for seats, bounds in _whole_tiles(batches):
-        ids, groups, sizes, asks = (seats[name].to_numpy() for name in ("doc_id", "component_id", "size", "asks"))
-        marks = unpack(seats["signature"], np.uint8)[0].reshape(-1, similarity.slots)
+        groups, sizes, asks = (seats[name].to_numpy() for name in ("component_id", "size", "asks"))
+        marks, promising = unpack(seats["signature"], np.uint8)[0].reshape(-1, similarity.slots), np.zeros_like(asks)
         for askers, others in _comparisons(asks, bounds, _COMPARED_BYTES // similarity.slots):
-            small, large = np.minimum(sizes[askers], sizes[others]), np.maximum(sizes[askers], sizes[others])
-            possible = (groups[askers] != groups[others]) & (100 * small >= similarity.percent * large)
-            askers, others = askers[possible], others[possible]
-            agreement = (marks[askers] == marks[others]).sum(axis=1, dtype=np.int32)
-            found = np.flatnonzero(agreement >= similarity.least_agreement)
-            if best_only:
-                found = found[np.lexsort([ids[others[found]], -agreement[found], askers[found]])]
-                found = found[changes(askers[found])]
-            a, b = ids[askers[found]], ids[others[found]]
-            yield pa.record_batch({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+            at_best = similarity.links(np.minimum(sizes[askers], sizes[others]), sizes[askers] + sizes[others])
+            pairs = np.stack([askers, others])[:, at_best & (groups[askers] != groups[others])]
+            agreement = (marks[pairs[0]] == marks[pairs[1]]).sum(axis=1, dtype=np.int32)
+            promising[pairs[:, agreement >= similarity.least_agreement]] = True
+        yield from seats.select(["bucket", "doc_id", "component_id", "size"]).filter(promising).to_batches()
+
+
+def _link_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    for seats, bounds in _whole_tiles(batches):
+        groups, asks = seats["component_id"].to_numpy(), seats["asks"].to_numpy()
+        (shingles, starts), roots = unpack(seats["shingles"], np.uint64), groups.copy()
+        for first, stop in pairwise(bounds):
+            tile, sizes = slice(first, stop), np.diff(starts[first : stop + 1])
+            shared = _overlaps(shingles[starts[first] : starts[stop]], owners(sizes), groups[tile], asks[tile])
+            linked = similarity.links(shared, sizes[asks[tile], None] + sizes[~asks[tile]])
+            _spread_lowest(roots[tile], asks[tile], linked)
+        yield pa.record_batch({"node": groups[roots < groups], "root": roots[roots < groups]})
+
+
+def _overlaps(shingles: np.ndarray, seat: np.ndarray, groups: np.ndarray, asks: np.ndarray) -> np.ndarray:
+    """How many shingles each asking seat shares with each answering seat of another group, as a matrix product."""
+    order = np.argsort(shingles)
+    seat, number = seat[order], np.cumsum(changes(shingles[order]))
+    in_several_groups = np.isin(number, number[changes(groups[seat]) & ~changes(number)])
+    seat, column = seat[in_several_groups], np.cumsum(changes(number[in_several_groups])) - 1
+    shared = np.zeros((asks.sum(), (~asks).sum()), np.int64)
+    for first, stop in pairwise([*np.flatnonzero(changes(column // _SHINGLES_AT_ONCE)), len(column)]):
+        holds = np.zeros((len(asks), column[stop - 1] - column[first] + 1), np.float32)
+        holds[seat[first:stop], column[first:stop] - column[first]] = 1
+        shared += (holds[asks] @ holds[~asks].T).astype(np.int64)
+    return shared
+
+
+def _spread_lowest(labels: np.ndarray, asks: np.ndarray, linked: np.ndarray) -> None:
+    """Give every seat the lowest label that a chain of links leads to."""
+    while (linked & (labels[asks, None] != labels[~asks])).any():
+        lower = np.where(linked, np.minimum(labels[asks, None], labels[~asks]), labels.max())
+        labels[asks] = np.minimum(labels[asks], lower.min(axis=1))
+        labels[~asks] = np.minimum(labels[~asks], lower.min(axis=0))
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -215,8 +247,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
         for pair in zip(left, right):
             both = np.concatenate([np.frombuffer(shingles.as_buffer(), np.uint64) for shingles in pair])
             both.sort()
-            shared = np.count_nonzero(both[1:] == both[:-1])
-            verdicts.append(100 * shared >= similarity.percent * (len(both) - shared))
+            verdicts.append(similarity.links(np.count_nonzero(both[1:] == both[:-1]), len(both)))
         return pa.array(verdicts, pa.bool_())
 
     with_sets = pairs.toDF("a", "b").distinct().join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
