@@ -125,7 +125,7 @@ def _shingles(texts: pa.Array, similarity: Similarity) -> dict[str, object]:
 
 def _equal_sets(sketches: DataFrame) -> DataFrame:
     groups = sketches.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
-    copies = sketches.join(groups.where("rows > 1"), "digest").where("doc_id != first")
+    copies = sketches.join(stored(groups.where("rows > 1")), "digest").where("doc_id != first")
     return copies.select("doc_id", "digest", "first")
 
 

@@ -19,8 +19,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     others, 2014), and no task ever needs a whole component.
     """
     forest = _united(links.toDF("node", "root"))
-    while not _is_flat(forest):
-        parents = forest.groupBy("node").agg(F.min("root")).toDF("root", "parent")
+    while not (parents := _parents(forest)).where("links > 1").isEmpty():
         jumped = forest.join(parents, "root", "left").selectExpr("node", "coalesce(parent, root) AS root")
         forest = _united(jumped)
     return forest
@@ -32,10 +31,14 @@ def _united(links: DataFrame) -> DataFrame:
     return stored(together.mapInArrow(_union_find, "node long, root long"))
 
 
-def _is_flat(forest: DataFrame) -> bool:
-    ends = forest.selectExpr("stack(2, node, true, root, false) AS (id, hangs)")
-    uses = ends.groupBy("id").agg(F.count("*").alias("links"), F.max("hangs").alias("hangs"))
-    return not uses.where("hangs AND links > 1").count()
+def _parents(forest: DataFrame) -> DataFrame:
+    """Each node's lowest ``parent`` and its number of ``links``, which is one in a flat forest.
+
+    The table is stored because Spark can split the crowded keys of a join only if neither side aggregates.
+    """
+    ends = forest.selectExpr("stack(2, node, root, root, NULL) AS (id, parent)")
+    uses = ends.groupBy(F.col("id").alias("root")).agg(F.min("parent").alias("parent"), F.count("*").alias("links"))
+    return stored(uses.where("parent IS NOT NULL"))
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
