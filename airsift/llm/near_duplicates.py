@@ -26,6 +26,7 @@ from airsift.llm.arrays import changes, owners, pack, portions, ranges, unpack
 from airsift.llm.frames import id_and_text, per_text, stored, unused_name, workspace
 from airsift.llm.superminhash import shingle_sets, signatures
 from airsift.llm.union_find import find_roots
+from airsift.operators.skew import maybe_among
 
 _COMPARED_BYTES = 8 << 20
 _SHINGLES_AT_ONCE = 4096
@@ -82,7 +83,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
         members = stored(_shared_buckets(distinct, similarity))
         shingled = per_text(partial(_shingles, similarity=similarity), "shingles binary")
-        involved = texts.join(members.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "semi")
+        ids = members.select("doc_id").distinct()
+        involved = maybe_among(texts, ids, ["doc_id"]).join(ids.hint("shuffle_hash"), "doc_id", "semi")
         sets = stored(involved.select("doc_id", shingled.shingles.alias("shingles")))
 
         to_first = members.where("doc_id != first").select("doc_id", "first")
