@@ -31,6 +31,8 @@ SCHEMAS = {
 # The tables whose rows are JSON or CSV text, with the column that numbers the rows.
 UNPARSED_TABLES = {"topic_messages": "msg_offset", "feed_lines": "row_no"}
 
+FILES_PER_TRIGGER = 1000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""
@@ -48,28 +50,35 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the ``UNPARSED_TABLES``, dealt out to all cores if its scan alone would not keep them busy."""
     table = read_table(spark, data_dir, name)
-    return _dealt_out(table, table, name)
+    return dealt_out(table, table, UNPARSED_TABLES[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, held_back: bool = False) -> DataFrame:
-    """A table as a stream, read where it lies. A trigger takes all new files, or none while they are ``held_back``."""
+    """A table as a stream, read where it lies. No file is taken while they are ``held_back``.
+
+    A trigger takes ``FILES_PER_TRIGGER`` at most. Of a table with batches, which may span files, it takes all new ones.
+    """
     # A table that is empty now may get ``load=`` folders later, and a stream's columns cannot change.
     with_load = StructType([*SCHEMAS[name]]).add("load", "string")
     reader = spark.readStream.schema(with_load).option("pathGlobFilter", "_nothing" if held_back else "*")
+    if "batch_id" not in with_load.names:
+        reader = reader.option("maxFilesPerTrigger", FILES_PER_TRIGGER)
     path = table_path(data_dir, name)
     if Folder(spark, path).is_file():
         # A file stream accepts a single file only if its path is a pattern, which the braces make it.
         path = table_path(data_dir, f"{{{name}}}")
     stream = reader.parquet(path).selectExpr(*SCHEMAS[name].names)
-    return _dealt_out(stream, read_table(spark, data_dir, name), name) if name in UNPARSED_TABLES else stream
+    key = UNPARSED_TABLES.get(name)
+    return dealt_out(stream, read_table(spark, data_dir, name), key) if key else stream
 
 
-def _dealt_out(rows: DataFrame, scan: DataFrame, name: str) -> DataFrame:
-    """Parsing costs several times as much as a shuffle, and a table of a few small files may be a single row group.
+def dealt_out(rows: DataFrame, scan: DataFrame, key: str) -> DataFrame:
+    """The rows spread over all cores by a key, if the ``scan`` that they come from has few small files.
 
-    A table that is larger than one split per core is never shuffled for this.
+    Parsing costs several times as much as a shuffle, and such a table may be a single row group. A table that is larger
+    than one split per core is never shuffled for this.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores:
-        return rows.repartition(cores, UNPARSED_TABLES[name])
+        return rows.repartition(cores, key)
     return rows
