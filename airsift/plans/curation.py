@@ -8,7 +8,7 @@ Within each batch, in this order:
 4. reject rows that the curated table would refuse, although they have counted in the means.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
@@ -120,18 +120,21 @@ class Curation:
         scored = self._scored.selectExpr(*identity, f"{CURATED_REJECTION} AS reason", "true AS in_raw")
         verdicts = refused.union(scored).unionByName(arrivals.select(*identity), allowMissingColumns=True)
         verdicts = verdicts.groupBy(*identity).agg(*named(reason="max(reason)", in_raw="max(in_raw)"))
-        rejected = materialize(verdicts.where("in_raw IS NULL OR reason IS NOT NULL"))
+        rejected = verdicts.where("in_raw IS NULL OR reason IS NOT NULL")
         reason = "IF(in_raw IS NULL, 'duplicate', reason)"
         if "payload" in arrivals.columns:
             reason = f"IF(in_raw OR {is_readable('payload')}, {reason}, 'unreadable')"
         if set(arrivals.columns) != set(identity):
+            rejected = materialize(rejected)
             rejected = maybe_among(arrivals, rejected, identity).join(rejected, identity)
         return rejected.selectExpr(*arrivals.columns, f"{reason} AS reason", "in_raw IS TRUE AS in_raw")
 
 
 @contextmanager
-def curate(readings: DataFrame, envelope: Envelope) -> Iterator[Curation]:
-    """Curate whole batches. Decoding and deduplication run once for all outputs that are written inside the block."""
+def curate(
+    readings: DataFrame, envelope: Envelope, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> Iterator[Curation]:
+    """Curate whole batches. Decoding, deduplication and ``arrange`` run once for all outputs written in the block."""
     first = dedup_readings(readings, envelope.order, envelope.batch)
-    with cached(first.selectExpr(*envelope.columns, *RAW_READING.names, f"{RAW_REJECTION} AS reason")) as kept:
+    with cached(arrange(first.selectExpr(*envelope.columns, *RAW_READING.names, f"{RAW_REJECTION} AS reason"))) as kept:
         yield Curation(kept, envelope)
