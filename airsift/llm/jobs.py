@@ -20,7 +20,7 @@ from airsift.llm.url_examples import starter_urls
 from airsift.llm.url_filter import Rule, judge_urls, train_url_model
 from airsift.llm.vocabularies import vocabulary_path
 from airsift.llm.warc import list_records, read_chunks, write_archives
-from airsift.sources.tables import table_path
+from airsift.sources.tables import dealt_out, table_path
 from airsift.storage.scratch import work_folder
 
 FERTILITY_VOCABULARY = "piece_bpe_32k.model"
@@ -43,6 +43,12 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_for_tokenizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, dealt out to all cores if their scan alone would not keep them busy."""
+    docs = read_corpus(spark, data_dir)
+    return dealt_out(docs, docs, "doc_id")
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, each distinct payload once, and list the records as they are read back."""
     folder = f"{work_folder(spark, 'archives')}/warc"
@@ -58,7 +64,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word statistics and tokenizer fertility, and whether it is good enough to keep."""
-    judged = judge_quality(read_corpus(spark, data_dir), vocabulary_path(FERTILITY_VOCABULARY))
+    judged = judge_quality(read_for_tokenizing(spark, data_dir), vocabulary_path(FERTILITY_VOCABULARY))
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*first, *(column for column in judged.columns if column not in first))
 
@@ -69,7 +75,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
-    found = find_personal_data(read_corpus(spark, data_dir), train_personal_tagger(starter_sentences(spark)))
+    found = find_personal_data(read_for_tokenizing(spark, data_dir), train_personal_tagger(starter_sentences(spark)))
     return found.selectExpr(
         "doc_id",
         *(f"bigint(size(filter(pattern_spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in PATTERN_KINDS),
@@ -90,7 +96,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for a context of ``CONTEXT_TOKENS``."""
-    counts = count_tokens(read_corpus(spark, data_dir), vocabulary_path(COUNTING_VOCABULARY))
+    counts = count_tokens(read_for_tokenizing(spark, data_dir), vocabulary_path(COUNTING_VOCABULARY))
     return counts.selectExpr("*", f"n_tokens > {CONTEXT_TOKENS} AS over_limit")
 
 
@@ -109,7 +115,7 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document. The digest of the decoded bytes is that of the text if nothing was lost."""
-    return round_trip(read_corpus(spark, data_dir), vocabulary_path(ENCODING_VOCABULARY)).selectExpr(
+    return round_trip(read_for_tokenizing(spark, data_dir), vocabulary_path(ENCODING_VOCABULARY)).selectExpr(
         "doc_id", "n_tokens", "sha2(packed_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 
