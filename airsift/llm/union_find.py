@@ -15,7 +15,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     """For links between ids in two columns: each ``node`` with the smallest id it reaches as ``root``.
 
     The roots themselves have no rows. Each task reduces its links to stars, every link then jumps to its root's own
-    root, and links that share a node meet in the next union-find. That takes O(log² n) rounds at worst (Kiveris and
+    root, and links that share a node meet in the next union-find. That takes O(log² n) passes at worst (Kiveris and
     others, 2014), and no task ever needs a whole component.
     """
     forest = _united(links.toDF("node", "root"))

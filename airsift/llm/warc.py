@@ -44,6 +44,7 @@ def write_archives(
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is the response and
     the others are revisits of it. The folder appears whole or not at all, and a task that runs twice leaves one file.
+    It must lie on a store that all executors share and that Arrow can open, such as HDFS, S3 or a mounted folder.
 
     A null html is an empty payload, a null or empty URL is ``about:blank``, and a null id counts as the largest. Rows
     with the same id and payload give the same record twice. A payload of any length is compressed piece by piece. An
@@ -118,7 +119,7 @@ def _revisits(payloads: DataFrame) -> DataFrame:
 def _write_file(batches: Iterator[pa.RecordBatch], folder: str, date: str, level: int) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
-    files, path = FileSystem.from_uri(folder)
+    files, path = _file_system(folder)
     attempt, final = f"{path}/_{uuid.uuid4().hex}", f"{path}/part-{TaskContext.get().partitionId():05}.warc.gz"
     with files.open_output_stream(attempt, compression=None, buffer_size=CHUNK_BYTES) as sink:
         for batch in chain([first], batches):
@@ -148,9 +149,14 @@ def _headers(page: dict, payload: memoryview, date: str) -> dict[str, object]:
     }
 
 
+def _file_system(uri: str) -> tuple[FileSystem, str]:
+    """Hadoop leaves letters beyond ASCII as they are in an address, whereas Arrow wants them escaped."""
+    return FileSystem.from_uri(quote(uri, safe=string.punctuation))
+
+
 def _arrow_can_open(uri: str) -> bool:
     try:
-        FileSystem.from_uri(uri)
+        _file_system(uri)
     except (OSError, pa.ArrowException):
         return False
     return True
@@ -171,7 +177,7 @@ def _open(uri: str, content: pa.Scalar) -> io.BufferedReader:
     compression = "gzip" if uri.endswith(".gz") else None
     if content.is_valid:
         return io.BufferedReader(pa.input_stream(content.as_buffer(), compression), CHUNK_BYTES)
-    files, path = FileSystem.from_uri(uri)
+    files, path = _file_system(uri)
     return io.BufferedReader(files.open_input_stream(path, compression), CHUNK_BYTES)
 
 

@@ -49,7 +49,7 @@ def test_equal_payloads_are_stored_once(spark, tmp_path, min_revisit_bytes):
         for first in [payloads.index(payload)]
         for revisit in [first < at and len(payload) >= min_revisit_bytes]
     ]
-    records = archived(pages(spark, htmls), tmp_path / "web archive", min_revisit_bytes=min_revisit_bytes)
+    records = archived(pages(spark, htmls), tmp_path / "web archivé", min_revisit_bytes=min_revisit_bytes)
     assert_same_rows(records.select(*expected[0]), expected)
 
 
