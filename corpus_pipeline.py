@@ -12,7 +12,7 @@ from airsift.llm import byte_bpe
 from airsift.llm.decontamination import drop_contaminated
 from airsift.llm.fertility import keep_good_quality
 from airsift.llm.frames import stored, workspace
-from airsift.llm.jobs import ENCODING_VOCABULARY, FERTILITY_VOCABULARY, read_corpus
+from airsift.llm.jobs import ENCODING_VOCABULARY, FERTILITY_VOCABULARY, read_corpus, read_for_tokenizing
 from airsift.llm.near_duplicates import drop_near_duplicates
 from airsift.llm.personal_data import redact, train_personal_tagger
 from airsift.llm.personal_examples import starter_sentences
@@ -56,7 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each stage's result is written as Parquet and read by the next."""
-    docs = read_corpus(spark, sf_dir)
+    docs = read_for_tokenizing(spark, sf_dir)
     *filters, (_, last) = STAGES
     with workspace(spark) as keep:
         for _, stage in filters:
