@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airsift.llm.text import text_blocks
+from airsift.storage.folders import Folder
 from airsift.storage.scratch import scratch_scope, work_folder
 
 _DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -64,6 +65,22 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Relay:
+    """Stores a chain of steps of which each needs only the one before, so that two are on disk at most."""
+
+    def __init__(self, spark: SparkSession):
+        self._home, self._previous = Folder(spark, work_folder(spark, "steps")), None
+
+    def store(self, *parts: DataFrame) -> DataFrame:
+        """Compute the parts one after another into one table, then remove the table of the previous call."""
+        folder = self._home.new_child("step")
+        *_, table = (stored(part, folder.path) for part in parts)
+        if self._previous:
+            self._previous.remove()
+        self._previous = folder
+        return table
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the tables stored inside the block when it ends, except the one given to the function it yields."""

@@ -18,14 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airsift.llm.arrays import changes, merge_spans, owners, pack, ranges, recurrences, scramble, unpack
-from airsift.llm.frames import arrow_schema, batch_of, id_and_text, stored, workspace
+from airsift.llm.frames import Relay, arrow_schema, batch_of, id_and_text, stored, workspace
 from airsift.llm.text import split_words, text_blocks
 
 SEED_WORDS = 12
 BUCKET_TEXT_BYTES = 4 << 20
 
-# A window's place, its name, its second half's name, and whether it is known to be repeated. The two names tell
-# windows apart by 128 bits. ``version`` tells different texts apart that share an id.
+# A window's place, its name, its second half's name, and whether it is known to be repeated. ``version`` tells texts
+# apart that share an id. ``half`` extends the name to 128 bits at the levels that decide a result; at the others, two
+# windows with one name merely stay candidates for longer.
 _FIELDS = {"doc": "<i8", "version": "<i4", "start": "<i4", "name": "<u8", "half": "<u8", "known": "?"}
 _BUNDLES = ", ".join(["bucket long", *(f"{field} binary" for field in _FIELDS)])
 _SPANS = "spans array<struct<start: int, end: int>>"
@@ -52,9 +53,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, keep_spacing: bool = True,
 
     texts = _keyed(docs)
     with workspace(docs.sparkSession) as keep:
-        *_, (_, survivors) = _levels(texts, lengths, passes)
-        fields = f"doc long, version int, {_SPANS}"
-        spans = keep(_by_bucket(survivors, partial(_covered, length=window, schema=arrow_schema(fields)), fields))
+        *_, (_, survivors) = _levels(texts, lengths, passes, decisive=window)
+        spans = keep(_covered_spans(survivors, window))
 
     marked = texts.join(spans.hint("shuffle_hash"), ["doc", "version"], "left").select("doc_id", "text", "spans")
     fields = f"doc_id long, text string, n_words long, n_removed long, {_SPANS}"
@@ -67,12 +67,10 @@ def repeat_lengths(docs: DataFrame, shortest: int = 8, passes: int = 2) -> DataF
     Returns each row's ``doc_id`` and ``repeat_length``: the last length at which it had a repeated window, or 0. Its
     longest repeat is less than twice that. Odd rows are treated as in :func:`remove_repeats`.
     """
-    texts, fields = _keyed(docs), f"doc long, version int, {_SPANS}"
+    texts = _keyed(docs)
     with workspace(docs.sparkSession) as keep:
         reached = [
-            _by_bucket(survivors, partial(_covered, length=length, schema=arrow_schema(fields)), fields).select(
-                "doc", "version", F.lit(length).alias("length")
-            )
+            stored(_covered_spans(survivors, length).select("doc", "version", F.lit(length).alias("length")))
             for length, survivors in _levels(texts, (shortest << level for level in count()), passes)
         ]
         longest = keep(reduce(DataFrame.union, reached).groupBy("doc", "version").agg(F.max("length").alias("length")))
@@ -83,8 +81,13 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return id_and_text(docs).selectExpr("*", "coalesce(doc_id, 0) AS doc", "hash(text) AS version")
 
 
-def _levels(texts: DataFrame, lengths: Iterable[int], passes: int) -> Iterator[tuple[int, DataFrame]]:
-    """Each length with its repeated windows, bundled by document. The first level without any is the last."""
+def _levels(
+    texts: DataFrame, lengths: Iterable[int], passes: int, decisive: int = 0
+) -> Iterator[tuple[int, DataFrame]]:
+    """Each length with its repeated windows, bundled by document, which last until the next level is asked for.
+
+    The first level without any is the last. Lengths from ``decisive`` on decide a result.
+    """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(text_bytes // BUCKET_TEXT_BYTES, texts.sparkSession.sparkContext.defaultParallelism)
     judge = partial(_keep_repeated, buckets=buckets)
@@ -93,16 +96,23 @@ def _levels(texts: DataFrame, lengths: Iterable[int], passes: int) -> Iterator[t
     length = next(lengths)
     seeds = partial(_seed_windows, length=length, passes=passes, buckets=buckets)
     shares = [texts.drop("doc_id").mapInArrow(partial(seeds, share=share), _BUNDLES) for share in range(passes)]
-    survivors = reduce(DataFrame.union, [stored(_by_bucket(share, judge)) for share in shares])
+    steps = Relay(texts.sparkSession)
+    survivors = steps.store(*(_by_bucket(share, judge) for share in shares))
     yield length, survivors
     for longer in lengths:
         if survivors.isEmpty():
             return
-        candidates = _by_bucket(survivors, partial(_extend, step=longer - length, buckets=buckets))
-        length, survivors = longer, stored(_by_bucket(candidates, judge))
+        extend = partial(_extend, step=longer - length, with_half=longer >= decisive, buckets=buckets)
+        candidates = steps.store(_by_bucket(survivors, extend))
+        length, survivors = longer, steps.store(_by_bucket(candidates, judge))
         yield length, survivors
 
 
+def _covered_spans(survivors: DataFrame, length: int) -> DataFrame:
+    fields = f"doc long, version int, {_SPANS}"
+    return _by_bucket(survivors, partial(_covered, length=length, schema=arrow_schema(fields)), fields)
+
+
 def _by_bucket(bundles: DataFrame, work: partial, fields: str = _BUNDLES) -> DataFrame:
     def on_windows(bucket: pa.Table) -> pa.Table:
         columns = {field: unpack(bucket[field], dtype)[0] for field, dtype in _FIELDS.items()}
@@ -123,13 +133,14 @@ def _seed_windows(
             yield _bundle_by_name(place | {"start": ranges(0, counts)[chosen], "name": names[chosen]}, buckets)
 
 
-def _extend(windows: Windows, step: int, buckets: int) -> pa.RecordBatch:
+def _extend(windows: Windows, step: int, with_half: bool, buckets: int) -> pa.RecordBatch:
     """Join each window with the one that starts ``step`` words later, where that has survived too."""
     windows, places = _in_text_order(windows)
     second = np.minimum(np.searchsorted(places, places + step), len(places) - 1)
     first = np.flatnonzero(places[second] == places + step)
     longer, half = _take(windows, first), windows["name"][second[first]]
-    return _bundle_by_name(longer | {"name": scramble(scramble(longer["name"]) + half), "half": half}, buckets)
+    longer["name"] = scramble(scramble(longer["name"]) + half)
+    return _bundle_by_name(longer | {"half": half} if with_half else longer, buckets)
 
 
 def _keep_repeated(windows: Windows, buckets: int) -> pa.RecordBatch:
