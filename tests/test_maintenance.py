@@ -21,7 +21,7 @@ def test_a_backfill_replaces_its_own_batches_in_all_three_tables(spark, tmp_path
     corrected = [reading(4, batch_id=2), reading(3, batch_id=10**7)]
     tables = backfill(frame(spark, "wire_readings", corrected), tmp_path)
     stored = {name: sorted(row.row_id for row in table.read().collect()) for name, table in tables.items()}
-    assert stored == {"raw": [1, 3, 4], "curated": [1, 3, 4], "rejects": []}
+    assert stored == {"raw_store": [1, 3, 4], "curated_store": [1, 3, 4], "rejects": []}
 
 
 def test_an_upsert_can_be_repeated_and_a_failed_one_changes_nothing(spark, tmp_path):
