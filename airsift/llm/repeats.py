@@ -95,7 +95,9 @@ def _levels(
     lengths = iter(lengths)
     length = next(lengths)
     seeds = partial(_seed_windows, length=length, passes=passes, buckets=buckets)
-    shares = [texts.drop("doc_id").mapInArrow(partial(seeds, share=share), _BUNDLES) for share in range(passes)]
+    # Where a window goes depends on its block, so a task that runs again must cut the same blocks.
+    in_order = texts.drop("doc_id").sortWithinPartitions("doc", "version")
+    shares = [in_order.mapInArrow(partial(seeds, share=share), _BUNDLES) for share in range(passes)]
     steps = Relay(texts.sparkSession)
     survivors = steps.store(*(_by_bucket(share, judge) for share in shares))
     yield length, survivors
