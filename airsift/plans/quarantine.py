@@ -100,7 +100,8 @@ def replay(quarantine: Quarantine, key_fixes: DataFrame, position_fixes: DataFra
         corrected = with_fixed_positions(decoded, position_fixes)
         readings = materialize(corrected.selectExpr("*", f"IF(readable, {RAW_REJECTION}, 'unreadable') AS refusal"))
 
-        fills = materialize(first_per_key(targets.fills.read(), envelope.batch, "hash(*)"))
+        noted = targets.fills.read()
+        fills = materialize(first_per_key(noted, envelope.batch, ", ".join(noted.columns)))
         measures = curated_projection(readings, [*identity, "in_raw", "refusal"])
         filled = fill_gaps(measures, fills, envelope.batch).fillna(0.0, list(MEASURES))
         judged = materialize(filled.selectExpr("*", f"coalesce(refusal, {CURATED_REJECTION}) AS reason"))

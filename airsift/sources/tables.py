@@ -64,6 +64,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, held_back: bool
     if "batch_id" not in with_load.names:
         reader = reader.option("maxFilesPerTrigger", FILES_PER_TRIGGER)
     path = table_path(data_dir, name)
+    if SnapshotTable.lies_in(Folder(spark, path)):
+        raise ValueError(f"{path} is kept in versions, and a stream would take every rewritten row for a new one")
     if Folder(spark, path).is_file():
         # A file stream accepts a single file only if its path is a pattern, which the braces make it.
         path = table_path(data_dir, f"{{{name}}}")
