@@ -62,6 +62,13 @@ def salted_join(
     return dealt.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def join_few(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join with a stored table that matches few of the ``rows``, without shuffling the many others."""
+    if _is_within(few, _broadcast_threshold(rows.sparkSession)):
+        return rows.join(F.broadcast(few), list(keys))
+    return maybe_among(rows, few, keys).join(few, list(keys))
+
+
 def maybe_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys are in ``wanted``, and a few others, picked by a Bloom filter without shuffling any of them.
 

@@ -27,7 +27,7 @@ from airsift.operators.cleaning import (
 from airsift.operators.codec import decode_readings, is_readable
 from airsift.operators.constraints import OVERFLOW, TOO_LONG, conform_types, fitting, violates
 from airsift.operators.ordered import surrogate_ids
-from airsift.operators.skew import maybe_among
+from airsift.operators.skew import join_few
 from airsift.schema import CURATED, RAW, RAW_READING, Envelope
 from airsift.sources.tables import read_table
 from airsift.storage.scratch import cached, materialize
@@ -113,7 +113,7 @@ class Curation:
         """The ``arrivals`` that give no curated row, whole, with the first ``reason`` that applies and ``in_raw``.
 
         ``arrivals`` are the messages or readings that were curated, in any form that has the envelope. The rejects are
-        found by their envelopes alone, and a Bloom filter keeps the payloads of the others out of the join.
+        found by their envelopes alone, so the payloads of the others are never shuffled for this.
         """
         identity = self.envelope.columns
         refused = self.kept.where("reason IS NOT NULL").selectExpr(*identity, "reason", "false AS in_raw")
@@ -125,8 +125,7 @@ class Curation:
         if "payload" in arrivals.columns:
             reason = f"IF(in_raw OR {is_readable('payload')}, {reason}, 'unreadable')"
         if set(arrivals.columns) != set(identity):
-            rejected = materialize(rejected)
-            rejected = maybe_among(arrivals, rejected, identity).join(rejected, identity)
+            rejected = join_few(arrivals, materialize(rejected), identity)
         return rejected.selectExpr(*arrivals.columns, f"{reason} AS reason", "in_raw IS TRUE AS in_raw")
 
 

@@ -1,7 +1,6 @@
 """The feeder: publishes the unsent lines of CSV files as JSON messages, and remembers how far it got."""
 
 import logging
-from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 
@@ -61,6 +60,11 @@ def assign_batches(lines: DataFrame, size: int = CHUNK_SIZE) -> DataFrame:
     return numbered.selectExpr("*", f"start_row + chunk_no * {size} AS chunk_start")
 
 
+def _reached(lines: DataFrame, *keys: str) -> DataFrame:
+    """Per file, the number of its ``lines`` and the row after the last of them."""
+    return lines.groupBy(*keys, "source_id").agg(*named(lines="count(*)", last_row="max(row_no) + 1"))
+
+
 @dataclass(frozen=True)
 class Feeder:
     """Sends CSV lines to a topic, saving each file's position only after its lines have been delivered.
@@ -79,15 +83,19 @@ class Feeder:
     def run(self) -> int:
         """Publish all unsent lines and return their number."""
         if segment := self._last_segment():
-            self.commit_offset(self.topic.read(segment))
-        sent = 0
+            self.commit_offset(_reached(self.topic.read(segment)))
         with scratch_scope():
-            for lines, count in self.deliveries():
-                self.publish_messages(lines)
-                self.commit_offset(lines)
-                log.info("published %d lines", count)
-                sent += count
-        return sent
+            waiting = self.unsent()
+            reached = materialize(_reached(waiting, "turn"))
+            turns = sorted(reached.groupBy("turn").sum("lines").collect())
+            if len(turns) > 1:
+                # Stored in order, so that each delivery reads only its own row groups.
+                waiting = materialize(waiting.orderBy("turn", "source_id", "row_no"))
+            for turn, lines in turns:
+                self.publish_messages(waiting.where(f"turn = {turn}L"))
+                self.commit_offset(reached.where(f"turn = {turn}L"))
+                log.info("published %d lines", lines)
+        return sum(lines for _, lines in turns)
 
     def unsent(self) -> DataFrame:
         """The lines that the saved positions do not cover, in chunks, with the ``turn`` in which each is sent."""
@@ -95,23 +103,12 @@ class Feeder:
         chunks = assign_batches(resume_scan(self.feeds, self.positions.read()), self.chunk_size)
         return chunks.selectExpr("*", f"chunk_no DIV {self.chunks_per_delivery or usual} AS turn")
 
-    def deliveries(self) -> Iterator[tuple[DataFrame, int]]:
-        """The lines of each turn in order, and their number. Gaps cause no empty deliveries."""
-        waiting = self.unsent()
-        turns = sorted(waiting.groupBy("turn").count().collect())
-        if len(turns) > 1:
-            # Stored in order, so that each delivery reads only its own row groups.
-            waiting = materialize(waiting.orderBy("turn", "source_id", "row_no"))
-        for turn, count in turns:
-            yield waiting.where(f"turn = {turn}L"), count
-
     def publish_messages(self, lines: DataFrame) -> None:
         """Deliver one message per line."""
         self.topic.publish(encode_json(lines))
 
-    def commit_offset(self, lines: DataFrame) -> None:
-        """Save, with the time in UTC, the row after the last of each file's lines in the latest delivery."""
-        reached = lines.groupBy("source_id").agg(*named(last_row="max(row_no) + 1"))
+    def commit_offset(self, reached: DataFrame) -> None:
+        """Save, with the time in UTC, the ``last_row`` that each file has reached with the latest delivery."""
         self.positions.append(reached.selectExpr("*", f"{UTC_NOW} AS updated_at"), self._last_segment())
 
     def _last_segment(self) -> str | None:
@@ -154,10 +151,10 @@ class _StoppingFeeder(Feeder):
         turn = f"IF(chunk_no = last_chunk, {self.FINAL_TURN}L, turn) AS turn"
         return join_lookup(lines, last_chunks, ["source_id"]).selectExpr("* EXCEPT (turn, last_chunk)", turn)
 
-    def commit_offset(self, lines: DataFrame) -> None:
-        if not lines.where(f"turn = {self.FINAL_TURN}L").isEmpty():
+    def commit_offset(self, reached: DataFrame) -> None:
+        if not reached.where(f"turn = {self.FINAL_TURN}L").isEmpty():
             raise _Stop
-        super().commit_offset(lines)
+        super().commit_offset(reached)
 
 
 def publish_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
