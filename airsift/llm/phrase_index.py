@@ -18,7 +18,7 @@ from airsift.llm.arrays import bounds_of, changes, merge_spans, owners, pack, po
 from airsift.llm.frames import arrow_schema, batch_of, id_and_text, stored
 from airsift.llm.text import Words, split_words, text_blocks
 
-QUERY_BLOCK_BYTES = 1 << 20
+QUERY_BLOCK_BYTES = 4 << 20
 
 # Words are runs of ASCII letters, digits and all characters beyond ASCII.
 SEPARATORS = bytes(byte for byte in range(128) if not bytes([byte]).isalnum())
