@@ -7,7 +7,8 @@ Documents with equal sets are folded into one first. Those that then share a ban
 3. These are compared on their full sets, and only as many links are passed on as it takes to join their groups.
 
 Steps 2 and 3 cut buckets into tiles of bounded size, and compare inside the tile. So no bucket is capped, none has to
-fit into a task, and pairs never become rows.
+fit into a task, and pairs never become rows. Two documents that each have too many shingles of their own are not
+compared at all, which keeps a bucket of pages from one template from costing quadratic time.
 """
 
 from collections.abc import Iterator
@@ -22,8 +23,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airsift.llm.arrays import changes, owners, pack, portions, ranges, unpack
-from airsift.llm.frames import id_and_text, per_text, stored, unused_name, workspace
+from airsift.functions import named
+from airsift.llm.arrays import bounds_of, changes, owners, pack, portions, ranges, unpack
+from airsift.llm.frames import arrow_schema, id_and_text, per_text, stored, unused_name, workspace
 from airsift.llm.superminhash import shingle_sets, signatures
 from airsift.llm.union_find import find_roots
 from airsift.operators.skew import maybe_among
@@ -31,7 +33,7 @@ from airsift.operators.skew import maybe_among
 _COMPARED_BYTES = 8 << 20
 _SHINGLES_AT_ONCE = 4096
 _SAFE_DEVIATIONS = 5.5
-_MEMBER = "bucket long, doc_id long, component_id long, size long"
+_MEMBER = "bucket long, doc_id long, component_id long, size long, derivative boolean"
 _TILE = ("bucket", "row", "column")
 
 # A member takes one more seat in a tile for every so many shingles, so that tiles of long documents have fewer members.
@@ -57,6 +59,7 @@ class Similarity:
         return self.bands * self.band_slots
 
     def links(self, shared: np.ndarray | int, both_sizes: np.ndarray | int) -> np.ndarray | bool:
+        """Whether two sets with so many shared elements and this sum of sizes are similar enough."""
         return 100 * shared >= self.percent * (both_sizes - shared)
 
     @property
@@ -82,20 +85,13 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
         distinct = linkable.join(copies, ["doc_id", "digest"], "anti")
 
         members = stored(_shared_buckets(distinct, similarity))
-        shingled = per_text(partial(_shingles, similarity=similarity), "shingles binary")
-        ids = members.select("doc_id").distinct()
-        involved = maybe_among(texts, ids, ["doc_id"]).join(ids.hint("shuffle_hash"), "doc_id", "semi")
-        sets = stored(involved.select("doc_id", shingled.shingles.alias("shingles")))
+        shingled = per_text(partial(_shingles, similarity=similarity), "shingles array<long>").shingles
+        sets = stored(_of_members(texts, members).select("doc_id", shingled.alias("shingles")))
 
         to_first = members.where("doc_id != first").select("doc_id", "first")
         roots = find_roots(_verified(to_first, sets, similarity).union(copies.select("doc_id", "first")))
-        contested = _contested(_with_component(members.drop("first"), roots).join(linkable, "doc_id"))
-        screen = partial(_promising_members, similarity=similarity)
-        promising = stored(_tiles(contested, "signature", similarity).mapInArrow(screen, _MEMBER).distinct())
-        if not promising.isEmpty():
-            tiles = _tiles(_contested(promising).join(sets, "doc_id"), "shingles", similarity)
-            links = tiles.mapInArrow(partial(_link_tiles, similarity=similarity), "node long, root long")
-            roots = find_roots(roots.union(links))
+        links = stored(_links_across_groups(_with_component(members.drop("first"), roots), linkable, sets, similarity))
+        roots = roots if links.isEmpty() else find_roots(roots.union(links))
 
         grouped = _with_component(sketches.selectExpr("doc_id", "size AS n_shingles"), roots)
         return keep(grouped.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept"))
@@ -122,7 +118,8 @@ def _sketch(texts: pa.Array, similarity: Similarity) -> dict[str, object]:
 
 
 def _shingles(texts: pa.Array, similarity: Similarity) -> dict[str, object]:
-    return {"shingles": pack(*shingle_sets(texts, similarity.shingle_words))}
+    elements, bounds = shingle_sets(texts, similarity.shingle_words)
+    return {"shingles": pa.ListArray.from_arrays(bounds, elements.view(np.int64))}
 
 
 def _equal_sets(sketches: DataFrame) -> DataFrame:
@@ -145,19 +142,53 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("component_id", F.coalesce("root", "doc_id")).drop("root")
 
 
-def _contested(members: DataFrame) -> DataFrame:
-    """The members of buckets with several groups, with the bucket's ``largest`` group and the seats that both take."""
-    groups = members.groupBy("bucket", "component_id").agg(F.expr(f"sum(1 + size DIV {_SHINGLES_PER_SEAT}) AS seats"))
-    buckets = groups.groupBy("bucket").agg(
-        F.sum("seats").alias("seats"),
-        F.max("seats").alias("inside"),
-        F.max(F.struct("seats", "component_id")).component_id.alias("largest"),
-    )
-    return members.join(stored(buckets.where("inside < seats")), "bucket")
+def _of_members(rows: DataFrame, members: DataFrame) -> DataFrame:
+    ids = members.select("doc_id").distinct()
+    return maybe_among(rows, ids, ["doc_id"]).join(ids.hint("shuffle_hash"), "doc_id", "semi")
+
+
+def _links_across_groups(members: DataFrame, sketches: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Steps 2 and 3."""
+    buckets = members.groupBy("bucket").agg(F.expr("min(component_id) < max(component_id) AS mixed"))
+    members = stored(members.join(stored(buckets.where("mixed")), "bucket", "semi"))
+    marked = members.join(stored(_derivative(_of_members(sets, members), similarity)), "doc_id")
+    screen = partial(_promising_members, similarity=similarity)
+    promising = _tiles(marked.join(sketches, "doc_id"), "signature", similarity).mapInArrow(screen, _MEMBER)
+    tiles = _tiles(stored(promising.distinct()).join(sets, "doc_id"), "shingles", similarity)
+    return tiles.mapInArrow(partial(_link_tiles, similarity=similarity), "node long, root long")
+
+
+def _derivative(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Which documents have few shingles that no other has. Every link has such a document at one end.
+
+    Sets of similarity t differ in at most (1 - t) / (1 + t) of their summed sizes, and their own shingles all count.
+    """
+    owner = ["doc_id", "size", "version"]
+    owned = sets.selectExpr("doc_id", "size(shingles) AS size", "hash(shingles) AS version", "shingles")
+    by_shingle = owned.select(*owner, F.explode("shingles").alias("shingle")).groupBy("shingle")
+    own = by_shingle.agg(*named(uses="count(*)", **{name: f"min({name})" for name in owner})).where("uses = 1")
+    counted = owned.select(*owner).join(own.groupBy(*owner).count(), owner, "left")
+    has_few = f"zeroifnull(count) * {100 + similarity.percent} <= size * {100 - similarity.percent}L"
+    return counted.groupBy("doc_id").agg(F.expr(f"any({has_few}) AS derivative"))
 
 
 def _tiles(members: DataFrame, content: str, similarity: Similarity) -> DataFrame:
-    """In a tile, one share of those outside a bucket's largest group asks one share of all its members."""
+    """In a tile, one share of a bucket's askers meets one share of all its members.
+
+    The askers are those outside the bucket's largest group or the derivative ones, whichever are fewer. Either way,
+    every link between two groups has an asker at one end.
+    """
+    seats = f"1 + size DIV {_SHINGLES_PER_SEAT}"
+    groups = members.groupBy("bucket", "component_id").agg(
+        *named(seats=f"sum({seats})", derivatives=f"sum(IF(derivative, {seats}, 0))")
+    )
+    buckets = groups.groupBy("bucket").agg(
+        *named(
+            answering="sum(seats)",
+            asking="least(sum(seats) - max(seats), sum(derivatives))",
+            largest="IF(sum(seats) - max(seats) <= sum(derivatives), max(struct(seats, component_id)), NULL)",
+        )
+    )
 
     def shares(count: Column) -> tuple[Column, Column]:
         number = F.ceil(count / similarity.tile_members)
@@ -166,12 +197,14 @@ def _tiles(members: DataFrame, content: str, similarity: Similarity) -> DataFram
     def seat(row: Column, column: Column, asks: bool) -> Column:
         return F.struct(row.alias("row"), column.alias("column"), F.lit(asks).alias("asks"))
 
-    own_row, rows = shares(F.col("seats") - F.col("inside"))
-    own_column, columns = shares(F.col("seats"))
-    answering = F.transform(rows, lambda row: seat(row, own_column, False))
-    asking = F.transform(columns, lambda column: seat(own_row, column, True))
-    seats = F.when(F.col("component_id") == F.col("largest"), answering).otherwise(F.concat(answering, asking))
-    seated = members.select("bucket", F.inline(seats), "doc_id", "component_id", "size", content)
+    own_row, rows = shares(F.col("asking"))
+    own_column, columns = shares(F.col("answering"))
+    answers = F.transform(rows, lambda row: seat(row, own_column, False))
+    questions = F.transform(columns, lambda column: seat(own_row, column, True))
+    asks = F.expr("coalesce(component_id != largest.component_id, derivative)")
+    places = F.inline(F.when(asks, F.concat(answers, questions)).otherwise(answers))
+    contested = members.join(stored(buckets.where("asking > 0")), "bucket")
+    seated = contested.select(*arrow_schema(_MEMBER).names, places, content)
     return seated.repartition(*_TILE).sortWithinPartitions(*_TILE)
 
 
@@ -184,13 +217,14 @@ def _promising_members(batches: Iterator[pa.RecordBatch], similarity: Similarity
             pairs = np.stack([askers, others])[:, at_best & (groups[askers] != groups[others])]
             agreement = (marks[pairs[0]] == marks[pairs[1]]).sum(axis=1, dtype=np.int32)
             promising[pairs[:, agreement >= similarity.least_agreement]] = True
-        yield from seats.select(["bucket", "doc_id", "component_id", "size"]).filter(promising).to_batches()
+        yield from seats.drop_columns(["row", "column", "asks", "signature"]).filter(promising).to_batches()
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     for seats, bounds in _whole_tiles(batches):
         groups, asks = seats["component_id"].to_numpy(), seats["asks"].to_numpy()
-        (shingles, starts), roots = unpack(seats["shingles"], np.uint64), groups.copy()
+        sets, roots = seats["shingles"].combine_chunks(), groups.copy()
+        shingles, starts = sets.flatten().to_numpy(), bounds_of(sets.value_lengths().to_numpy())
         for first, stop in pairwise(bounds):
             tile, sizes = slice(first, stop), np.diff(starts[first : stop + 1])
             shared = _overlaps(shingles[starts[first] : starts[stop]], owners(sizes), groups[tile], asks[tile])
@@ -247,7 +281,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     def are_linked(left: pa.Array, right: pa.Array) -> pa.Array:
         verdicts = []
         for pair in zip(left, right):
-            both = np.concatenate([np.frombuffer(shingles.as_buffer(), np.uint64) for shingles in pair])
+            both = np.concatenate([shingles.values.to_numpy() for shingles in pair])
             both.sort()
             verdicts.append(similarity.links(np.count_nonzero(both[1:] == both[:-1]), len(both)))
         return pa.array(verdicts, pa.bool_())
