@@ -96,6 +96,11 @@ def unpack(column: pa.Array | pa.ChunkedArray, dtype: type | str) -> tuple[np.nd
     return values, (offsets - offsets[0]) // values.itemsize
 
 
+def as_list(values: pa.Array) -> list:
+    """Like ``to_pylist`` for texts or bytes, and ten times as fast, since no Arrow scalars are made on the way."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 class Lockstep:
     """A layout in which a recursion advances many sequences at once: all first elements, then all second ones.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from airsift.llm.arrays import bounds_of, merge_spans, owners, pack, ranges, recurrences, scramble
+from airsift.llm.arrays import as_list, bounds_of, merge_spans, owners, pack, ranges, recurrences, scramble
 from airsift.llm.frames import per_text, unused_name
 from airsift.llm.text import WHITE_SPACE, Memo, Words, spell_out, split_words
 from airsift.llm.vocabularies import read_vocabulary
@@ -105,7 +105,7 @@ class Gauge:
     def __call__(self, block: pa.Array) -> dict[str, object]:
         texts, words = block.to_pylist(), split_words(block)
         distinct, numbers = words.distinct()
-        ids, bounds = spell_out(self._words.lookup(distinct.to_pylist(), self._tokenize), numbers, words.bounds)
+        ids, bounds = spell_out(self._words.lookup(as_list(distinct), self._tokenize), numbers, words.bounds)
         tokens = np.diff(bounds)
         pairs, uses = np.unique(owners(tokens) << 32 | ids, return_counts=True)
         text, piece = pairs >> 32, pairs & 0xFFFFFFFF
@@ -126,7 +126,7 @@ class Gauge:
 
     def _tokenize(self, words: list[bytes]) -> list[bytes]:
         encoded = self._model.encode([word.decode(errors="replace") for word in words], num_threads=1)
-        return pack(np.fromiter(chain.from_iterable(encoded), "<u4"), bounds_of(list(map(len, encoded)))).to_pylist()
+        return as_list(pack(np.fromiter(chain.from_iterable(encoded), "<u4"), bounds_of(list(map(len, encoded)))))
 
 
 def _repeated_lines(text: bytes) -> int:
