@@ -5,6 +5,7 @@ Sentencepiece merges the adjacent pair that makes the best piece, leftmost first
 """
 
 import base64
+import codecs
 import struct
 from itertools import chain
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from airsift.llm.arrays import bounds_of, pack, unpack
+from airsift.llm.arrays import as_list, bounds_of, pack, unpack
 from airsift.llm.frames import id_and_text, per_text
 from airsift.llm.text import Memo, spell_out, split_before_spaces
 from airsift.llm.vocabularies import read_vocabulary
@@ -24,8 +25,8 @@ from airsift.llm.vocabularies import read_vocabulary
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Bytes are mapped to the letters from U+0100 on, none of which means anything special to sentencepiece.
-_TO_LETTERS = {byte: 0x100 + byte for byte in range(256)}
-_TO_BYTES = {letter: byte for byte, letter in _TO_LETTERS.items()}
+_LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
+_TO_BYTES = {ord(letter): byte for byte, letter in enumerate(_LETTERS)}
 
 # Field numbers and enumeration values of sentencepiece's model format.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
@@ -96,7 +97,7 @@ class ByteCodec:
         """The token ids of all texts, and their bounds by text."""
         words = split_before_spaces(texts)
         distinct, numbers = words.distinct()
-        return spell_out(self._words.lookup(distinct.to_pylist(), self._encode_words), numbers, words.bounds)
+        return spell_out(self._words.lookup(as_list(distinct), self._encode_words), numbers, words.bounds)
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         data, token_bounds = unpack(self._spellings.take(ids), np.uint8)
@@ -110,7 +111,7 @@ class ByteCodec:
         merged = iter(self._model.encode([text for text, ids in zip(pre_tokens, whole) if not ids], num_threads=1))
         encoded = [ids or next(merged) for ids in whole]
         bounds = bounds_of(list(map(len, encoded)))[bounds_of(list(map(len, matches)))]
-        return pack(np.fromiter(chain.from_iterable(encoded), "<u4"), bounds).to_pylist()
+        return as_list(pack(np.fromiter(chain.from_iterable(encoded), "<u4"), bounds))
 
 
 def parse_ranks(rank_file: bytes) -> list[bytes]:
@@ -133,7 +134,7 @@ def serialise_model(tokens: list[bytes]) -> bytes:
 
 
 def _as_letters(data: bytes) -> str:
-    return data.decode("latin-1").translate(_TO_LETTERS)
+    return codecs.charmap_decode(data, "strict", _LETTERS)[0]
 
 
 def _message(fields: dict[int, int | float | str | bytes]) -> bytes:
