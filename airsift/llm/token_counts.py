@@ -1,9 +1,10 @@
 """Token counts by byte-pair merging with a heap and a linked list. No token sequence is ever built."""
 
 import json
+import re
 from collections.abc import Iterable
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from airsift.llm.arrays import bounds_of, sums
+from airsift.llm.arrays import as_list, bounds_of, sums
 from airsift.llm.frames import id_and_text, per_text
 from airsift.llm.text import Memo, split_before_spaces
 from airsift.llm.vocabularies import read_vocabulary
@@ -20,7 +21,6 @@ from airsift.llm.vocabularies import read_vocabulary
 # Latin letters and signs are in normal form C, and have the same classes in every version of Unicode.
 _LAST_LATIN = "\u024f"
 _FOLDING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
-_MERGED_AWAY = -1
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -34,32 +34,34 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     return id_and_text(docs).select("doc_id", counts.alias("counts")).select("doc_id", "counts.*")
 
 
-def count_merges(symbols: list[int], merges: dict[tuple[int, int], int], products: list[int]) -> int:
+def count_merges(symbols: list[int], merges: list[dict[int, int]], products: list[int]) -> int:
     """How many merges apply to ``symbols``, which are used up. The lowest rank goes first, and then the leftmost.
 
-    ``merges`` has the rank of each pair and ``products`` the symbol that each rank makes. Heap entries that a merge
-    makes obsolete are not removed, but recognised when they come up.
+    ``merges[left][right]`` is the rank of a pair, and ``products[rank]`` the symbol that it makes. Heap entries that a
+    merge makes obsolete are not removed, but recognised when they come up.
     """
-    size, rank_of = len(symbols), merges.get
-    heap = [(rank, at) for at, rank in enumerate(map(rank_of, zip(symbols, symbols[1:]))) if rank is not None]
+    size = len(symbols)
+    ranks = [merges[left].get(right) for left, right in pairwise(symbols)] + [None]
+    heap = [(rank, at) for at, rank in enumerate(ranks) if rank is not None]
     heapify(heap)
-    # One more cell closes the list at both ends, as its index is both ``size`` and -1.
-    symbols.append(_MERGED_AWAY)
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
+    following, preceding = list(range(1, size + 1)), list(range(-1, size))
     done = 0
     while heap:
         rank, left = heappop(heap)
-        right = following[left]
-        if rank_of((symbols[left], symbols[right])) != rank:
+        if ranks[left] != rank:
             continue
         done += 1
-        before, after, product = preceding[left], following[right], products[rank]
-        symbols[left], symbols[right] = product, _MERGED_AWAY
-        following[left], preceding[after] = after, left
-        if (rank := rank_of((symbols[before], product))) is not None:
-            heappush(heap, (rank, before))
-        if (rank := rank_of((product, symbols[after]))) is not None:
+        before, right = preceding[left], following[left]
+        symbols[left] = product = products[rank]
+        following[left] = after = following[right]
+        preceding[after], ranks[right] = left, None
+        ranks[left] = rank = merges[product].get(symbols[after]) if after < size else None
+        if rank is not None:
             heappush(heap, (rank, left))
+        if before >= 0:
+            ranks[before] = rank = merges[symbols[before]].get(product)
+            if rank is not None:
+                heappush(heap, (rank, before))
     return done
 
 
@@ -72,7 +74,9 @@ class TokenCounter:
         model = settings["model"]
         vocabulary, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self._merges = {(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(pairs)}
+        self._merges = [{} for _ in range(max(vocabulary.values()) + 1)]
+        for rank, (left, right) in enumerate(pairs):
+            self._merges[vocabulary[left]][vocabulary[right]] = rank
         self._products = [vocabulary[left + right] for left, right in pairs]
 
         alphabet = _byte_alphabet()
@@ -83,27 +87,32 @@ class TokenCounter:
         # The library only normalises and splits, so it gets the file without its model.
         self._library = Tokenizer.from_str(json.dumps(settings | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
         self._latin_pattern = (pattern := _latin_pattern(settings)) and regex.compile(pattern)
-        specials = sorted((token["content"] for token in settings["added_tokens"]), key=len, reverse=True)
-        self._specials = regex.compile("|".join(map(regex.escape, specials)) or "(?!)")
-        self._special_leads = bytes(special.encode()[0] for special in specials)
-        self._words, self._pre_tokens = Memo(40 << 20), Memo()
+        specials = sorted((token["content"].encode() for token in settings["added_tokens"]), key=len, reverse=True)
+        self._specials = re.compile(b"|".join(map(re.escape, specials)) or b"(?!)")
+        self._special_leads = bytes(special[0] for special in specials)
+        self._words, self._pre_tokens = Memo(), Memo()
 
     def __call__(self, texts: pa.Array) -> dict[str, object]:
         # A special token ends the text before it, so the white space in front of one must stay in one piece.
         words = split_before_spaces(texts, unless_next=self._special_leads)
         distinct, numbers = words.distinct()
-        counts = np.array(self._words.lookup(distinct.to_pylist(), self._count_words), np.int64)
+        counts = np.array(self._words.lookup(as_list(distinct), self._count_words), np.int64)
         return {"n_bytes": pc.binary_length(texts), "n_tokens": sums(counts[numbers], words.bounds)}
 
     def _count_words(self, words: list[bytes]) -> list[int]:
-        between_specials = [self._specials.split(word.decode(errors="replace")) for word in words]
-        pre_tokens = [self._split(part) for parts in between_specials for part in parts]
+        pre_tokens, specials = [], np.zeros(len(words), np.int64)
+        for at, word in enumerate(words):
+            if self._specials.search(word):
+                parts = self._specials.split(word)
+                pre_tokens.append([pre_token for part in parts for pre_token in self._split(part)])
+                specials[at] = len(parts) - 1
+            else:
+                pre_tokens.append(self._split(word))
         counts = np.array(self._pre_tokens.lookup(list(chain.from_iterable(pre_tokens)), self._merge), np.int64)
-        by_part = sums(counts, bounds_of([len(found) for found in pre_tokens]))
-        parts = np.array([len(parts) for parts in between_specials])
-        return (sums(by_part, bounds_of(parts)) + parts - 1).tolist()
+        return (sums(counts, bounds_of(list(map(len, pre_tokens)))) + specials).tolist()
 
-    def _split(self, text: str) -> list[bytes]:
+    def _split(self, word: bytes) -> list[bytes]:
+        text = word.decode(errors="replace")
         if self._latin_pattern and (text.isascii() or max(text) <= _LAST_LATIN):
             return [match.encode() for match in self._latin_pattern.findall(text.lower())]
         normalizer = self._library.normalizer

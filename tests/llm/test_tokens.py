@@ -53,10 +53,11 @@ def test_counts_equal_the_library(spark, sample_dir, name):
 
 
 def test_the_lowest_rank_merges_first_and_ties_go_left():
-    a, b, c, aa, bc, aab = range(6)
-    assert count_merges([a, b, c], {(b, c): 0, (a, b): 1}, [bc, 9]) == 1
-    assert count_merges([a, a, a, b], {(a, a): 0, (aa, b): 1}, [aa, aab]) == 1
-    assert count_merges([a, a, a, a, b], {(a, a): 0, (aa, b): 1}, [aa, aab]) == 3
+    a, b, c, first, second = range(5)
+    assert count_merges([a, b, c], [{b: 1}, {c: 0}, {}, {}, {c: 2}], [first, second, first]) == 1
+    doubled_then_b = [{a: 0}, {}, {}, {b: 1}, {}]
+    assert count_merges([a, a, a, b], doubled_then_b, [first, second]) == 1
+    assert count_merges([a, a, a, a, b], doubled_then_b, [first, second]) == 3
 
 
 def test_a_tokenizer_with_other_rules_is_refused():
