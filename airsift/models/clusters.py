@@ -49,7 +49,7 @@ def cluster_profiles(profiles: DataFrame, count: int = 4) -> DataFrame:
             clusters = _summaries(_assigned(profiles, centres)).collect()
             centres = _next_centres(profiles, centres, {cluster.cluster_no: cluster.mean for cluster in clusters})
     if centres != visited[-1]:
-        raise ArithmeticError(f"k-means goes round in a cycle of {len(visited) - visited.index(centres)} steps")
+        raise ArithmeticError(f"k-means is caught in a cycle of {len(visited) - visited.index(centres)} steps")
     by_name = ", ".join(str(cluster.cluster_no) for cluster in sorted(clusters, key=attrgetter("first_name")))
     number = f"int(array_position(CAST(array({by_name}) AS ARRAY<INT>), cluster_no)) - 1"
     return _assigned(profiles, centres).selectExpr(*profiles.columns, f"{number} AS cluster_no", "centre_distance")

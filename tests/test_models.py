@@ -190,7 +190,7 @@ def test_a_long_flat_history_with_a_spike_has_no_trend():
 
 
 @pytest.mark.alone
-def test_clustering_stops_if_its_centres_go_round_in_a_cycle(spark, monkeypatch):
+def test_clustering_stops_if_its_centres_cycle(spark, monkeypatch):
     monkeypatch.setattr(clusters, "_next_centres", lambda profiles, centres, means: centres[::-1])
     profiles = spark.range(2).selectExpr("string(id) AS station_name", "array_repeat(double(id), 24) AS profile")
     with pytest.raises(ArithmeticError, match="cycle of 2"):
