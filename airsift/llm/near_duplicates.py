@@ -33,9 +33,12 @@ from airsift.operators.skew import maybe_among
 _COMPARED_BYTES = 8 << 20
 _SHINGLES_AT_ONCE = 4096
 _SAFE_DEVIATIONS = 5.5
-_MEMBER = "bucket long, doc_id long, component_id long, size long, derivative boolean"
+_MEMBER = "bucket long, doc_id long, component_id long, size long, own long"
 _TILE = ("bucket", "row", "column")
 
+# A bucket's id is a hash of the band's slots, with the band's number in its lowest bits.
+_BAND_BITS = 12
+
 # A member takes one more seat in a tile for every so many shingles, so that tiles of long documents have fewer members.
 _SHINGLES_PER_SEAT = 2000
 
@@ -130,8 +133,11 @@ def _equal_sets(sketches: DataFrame) -> DataFrame:
 
 def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of all buckets that have more than one, each with its bucket's ``first`` id."""
-    starts = range(1, similarity.slots + 1, similarity.band_slots)
-    bands = ", ".join(f"xxhash64({start}, substr(signature, {start}, {similarity.band_slots}))" for start in starts)
+    width = similarity.band_slots
+    bands = ", ".join(
+        f"shiftleft(xxhash64(substr(signature, {1 + band * width}, {width})), {_BAND_BITS}) | {band}"
+        for band in range(similarity.bands)
+    )
     members = sketches.selectExpr("doc_id", f"explode(array({bands})) AS bucket")
     buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     return members.join(stored(buckets.where("first < last").drop("last")).hint("shuffle_hash"), "bucket")
@@ -151,36 +157,35 @@ def _links_across_groups(members: DataFrame, sketches: DataFrame, sets: DataFram
     """Steps 2 and 3."""
     buckets = members.groupBy("bucket").agg(F.expr("min(component_id) < max(component_id) AS mixed"))
     members = stored(members.join(stored(buckets.where("mixed")), "bucket", "semi"))
-    marked = members.join(stored(_derivative(_of_members(sets, members), similarity)), "doc_id")
+    marked = members.join(stored(_own_shingles(_of_members(sets, members))), "doc_id")
     screen = partial(_promising_members, similarity=similarity)
-    promising = _tiles(marked.join(sketches, "doc_id"), "signature", similarity).mapInArrow(screen, _MEMBER)
-    tiles = _tiles(stored(promising.distinct()).join(sets, "doc_id"), "shingles", similarity)
+    tiles = _tiles(marked, sketches.select("doc_id", "signature"), similarity)
+    promising = stored(tiles.mapInArrow(screen, _MEMBER).distinct())
+    tiles = _tiles(promising, maybe_among(sets, promising, ["doc_id"]), similarity)
     return tiles.mapInArrow(partial(_link_tiles, similarity=similarity), "node long, root long")
 
 
-def _derivative(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Which documents have few shingles that no other has. Every link has such a document at one end.
-
-    Sets of similarity t differ in at most (1 - t) / (1 + t) of their summed sizes, and their own shingles all count.
-    """
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """Each set's ``size``, and how many of its shingles are its ``own``, since none of the other sets has them."""
     owner = ["doc_id", "size", "version"]
-    owned = sets.selectExpr("doc_id", "size(shingles) AS size", "hash(shingles) AS version", "shingles")
+    owned = sets.selectExpr("doc_id", "bigint(size(shingles)) AS size", "hash(shingles) AS version", "shingles")
     by_shingle = owned.select(*owner, F.explode("shingles").alias("shingle")).groupBy("shingle")
     own = by_shingle.agg(*named(uses="count(*)", **{name: f"min({name})" for name in owner})).where("uses = 1")
-    counted = owned.select(*owner).join(own.groupBy(*owner).count(), owner, "left")
-    has_few = f"zeroifnull(count) * {100 + similarity.percent} <= size * {100 - similarity.percent}L"
-    return counted.groupBy("doc_id").agg(F.expr(f"any({has_few}) AS derivative"))
+    counted = own.select(*owner, "uses").union(owned.select(*owner, F.lit(0))).groupBy(*owner)
+    return counted.agg(F.sum("uses").alias("own")).drop("version")
 
 
-def _tiles(members: DataFrame, content: str, similarity: Similarity) -> DataFrame:
-    """In a tile, one share of a bucket's askers meets one share of all its members.
+def _tiles(members: DataFrame, content: DataFrame, similarity: Similarity) -> DataFrame:
+    """In a tile, one share of a bucket's askers meets one share of all its members, each with its ``content``.
 
-    The askers are those outside the bucket's largest group or the derivative ones, whichever are fewer. Either way,
-    every link between two groups has an asker at one end.
+    Every link between two groups has at one end a member outside the bucket's largest group. It also has a derivative
+    one, with at most (1 - t) / (1 + t) of its shingles its own, as sets of similarity t differ in no more than that
+    share of their summed sizes. The askers are whichever of the two kinds are fewer.
     """
     seats = f"1 + size DIV {_SHINGLES_PER_SEAT}"
+    derivative = f"own * {100 + similarity.percent} <= size * {100 - similarity.percent}"
     groups = members.groupBy("bucket", "component_id").agg(
-        *named(seats=f"sum({seats})", derivatives=f"sum(IF(derivative, {seats}, 0))")
+        *named(seats=f"sum({seats})", derivatives=f"sum(IF({derivative}, {seats}, 0))")
     )
     buckets = groups.groupBy("bucket").agg(
         *named(
@@ -201,22 +206,25 @@ def _tiles(members: DataFrame, content: str, similarity: Similarity) -> DataFram
     own_column, columns = shares(F.col("answering"))
     answers = F.transform(rows, lambda row: seat(row, own_column, False))
     questions = F.transform(columns, lambda column: seat(own_row, column, True))
-    asks = F.expr("coalesce(component_id != largest.component_id, derivative)")
+    asks = F.expr(f"coalesce(component_id != largest.component_id, {derivative})")
     places = F.inline(F.when(asks, F.concat(answers, questions)).otherwise(answers))
-    contested = members.join(stored(buckets.where("asking > 0")), "bucket")
-    seated = contested.select(*arrow_schema(_MEMBER).names, places, content)
+    contested = members.join(stored(buckets.where("asking > 0")), "bucket").join(content, "doc_id")
+    seated = contested.select(*arrow_schema(_MEMBER).names, places, content.columns[-1])
     return seated.repartition(*_TILE).sortWithinPartitions(*_TILE)
 
 
 def _promising_members(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """Both ends of the pairs that neither sizes nor signatures rule out, in the first band that the two share."""
     for seats, bounds in _whole_tiles(batches):
         groups, sizes, asks = (seats[name].to_numpy() for name in ("component_id", "size", "asks"))
+        shareable, band = sizes - seats["own"].to_numpy(), seats["bucket"].to_numpy() % (1 << _BAND_BITS)
         marks, promising = unpack(seats["signature"], np.uint8)[0].reshape(-1, similarity.slots), np.zeros_like(asks)
         for askers, others in _comparisons(asks, bounds, _COMPARED_BYTES // similarity.slots):
-            at_best = similarity.links(np.minimum(sizes[askers], sizes[others]), sizes[askers] + sizes[others])
+            at_best = similarity.links(np.minimum(shareable[askers], shareable[others]), sizes[askers] + sizes[others])
             pairs = np.stack([askers, others])[:, at_best & (groups[askers] != groups[others])]
-            agreement = (marks[pairs[0]] == marks[pairs[1]]).sum(axis=1, dtype=np.int32)
-            promising[pairs[:, agreement >= similarity.least_agreement]] = True
+            agree = marks[pairs[0]] == marks[pairs[1]]
+            is_first = agree.reshape(-1, similarity.bands, similarity.band_slots).all(2).argmax(1) == band[pairs[0]]
+            promising[pairs[:, is_first & (agree.sum(1, np.int32) >= similarity.least_agreement)]] = True
         yield from seats.drop_columns(["row", "column", "asks", "signature"]).filter(promising).to_batches()
 
 
@@ -286,5 +294,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
             verdicts.append(similarity.links(np.count_nonzero(both[1:] == both[:-1]), len(both)))
         return pa.array(verdicts, pa.bool_())
 
-    with_sets = pairs.toDF("a", "b").distinct().join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+    pairs = pairs.toDF("a", "b")
+    partners = maybe_among(sets.toDF("b", "right"), pairs, ["b"])
+    with_sets = pairs.distinct().join(sets.toDF("a", "left"), "a").join(partners, "b")
     return with_sets.where(are_linked("left", "right")).select("a", "b")

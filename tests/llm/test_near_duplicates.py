@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from airsift.llm.arrays import bounds_of, scramble
-from airsift.llm.near_duplicates import Similarity, _derivative, _tiles, drop_near_duplicates, group_near_duplicates
+from airsift.llm.near_duplicates import Similarity, _own_shingles, _tiles, drop_near_duplicates, group_near_duplicates
 from airsift.llm.superminhash import signatures
 from airsift.llm.union_find import find_roots
 from tests.llm.support import ODD_TEXTS, fold, prose, table, with_columns_named, words_of
@@ -94,10 +94,9 @@ def test_groups_equal_plain_python_around_the_threshold(spark, length, edits, ti
 def test_pages_of_one_template_meet_only_the_bare_template(spark):
     own = "IF(id = 0, array(), sequence(id * 100, id * 100 + 11))"
     sets = spark.range(300).selectExpr("id AS doc_id", f"concat(sequence(0L, 79L), {own}) AS shingles")
-    similarity = Similarity(tile_members=10)
-    marked = sets.join(_derivative(sets, similarity), "doc_id")
-    members = marked.selectExpr("*", "0L AS bucket", "doc_id AS component_id", "size(shingles) AS size")
-    assert dict(_tiles(members, "shingles", similarity).groupBy("asks").count().collect()) == {False: 300, True: 30}
+    members = _own_shingles(sets).selectExpr("*", "0L AS bucket", "doc_id AS component_id")
+    seats = _tiles(members, sets, Similarity(tile_members=10))
+    assert dict(seats.groupBy("asks").count().collect()) == {False: 300, True: 30}
 
 
 def test_one_whole_row_of_each_group_stays_in_odd_tables(spark):
