@@ -1,7 +1,7 @@
 """The Spark side that the text operators share: input columns, per-text functions and stored steps."""
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,7 @@ from airsift.storage.folders import Folder
 from airsift.storage.scratch import scratch_scope, work_folder
 
 _DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
@@ -56,12 +57,8 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute rows into a table in the shared folder, which outlives any executor, and free their shuffle files."""
     spark = rows.sparkSession
     path = path or work_folder(spark, "table")
-    before = spark.conf.get(_DROP_FINISHED_SHUFFLES)
-    spark.conf.set(_DROP_FINISHED_SHUFFLES, "true")
-    try:
+    with _setting(spark, _DROP_FINISHED_SHUFFLES, "true"):
         rows.write.mode("append").parquet(path)
-    finally:
-        spark.conf.set(_DROP_FINISHED_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -87,3 +84,20 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
     path = work_folder(spark, "result")
     with scratch_scope():
         yield lambda rows: stored(rows, path)
+
+
+def small_batches(spark: SparkSession, size: int) -> AbstractContextManager:
+    """Hand rows to Python about ``size`` bytes at a time, in the jobs that run inside the block."""
+    return _setting(spark, _ARROW_BATCH_BYTES, str(size))
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        # If another thread had made the setting, it is also the one to undo it.
+        if before != value:
+            spark.conf.set(name, before)

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airsift.llm.arrays import bounds_of, changes, merge_spans, owners, pack, portions, ranges
-from airsift.llm.frames import arrow_schema, batch_of, id_and_text, stored
+from airsift.llm.frames import arrow_schema, batch_of, id_and_text, small_batches, stored
 from airsift.llm.text import Words, split_words, text_blocks
 
+SEGMENT_TEXT_BYTES = 2 << 20
 QUERY_BLOCK_BYTES = 4 << 20
 
 # Words are runs of ASCII letters, digits and all characters beyond ASCII.
@@ -37,7 +38,8 @@ def build_index(docs: DataFrame, path: str | None = None) -> DataFrame:
     the rising positions as 32-bit integers. Every row is a document of its own, and a null text has no words.
     """
     segments = id_and_text(docs).mapInArrow(partial(_segments, schema=arrow_schema(_SEGMENT)), _SEGMENT)
-    return stored(segments.withColumn("segment", F.monotonically_increasing_id()), path)
+    with small_batches(docs.sparkSession, SEGMENT_TEXT_BYTES):
+        return stored(segments.withColumn("segment", F.monotonically_increasing_id()), path)
 
 
 def find_phrases(
@@ -57,7 +59,8 @@ def find_phrases(
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
         search = partial(_search, items=block, window=window, slop=slop, schema=arrow_schema(_MATCHES))
-        found.append(stored(index.mapInArrow(search, _MATCHES)))
+        with small_batches(index.sparkSession, SEGMENT_TEXT_BYTES):
+            found.append(stored(index.mapInArrow(search, _MATCHES)))
     return reduce(DataFrame.union, found)
 
 
