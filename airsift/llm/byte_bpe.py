@@ -15,10 +15,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from airsift.llm.arrays import as_list, bounds_of, pack, unpack
 from airsift.llm.frames import id_and_text, per_text
-from airsift.llm.text import Memo, spell_out, split_before_spaces
+from airsift.llm.text import Memo, is_latin, spell_out, split_before_spaces
 from airsift.llm.vocabularies import read_vocabulary
 
 # What the public rank files split a text into before any merge.
@@ -91,7 +93,8 @@ class ByteCodec:
         pieces = self._model.id_to_piece(list(range(self._model.unk_id())))
         self._whole = {piece: (rank,) for rank, piece in enumerate(pieces)}
         self._spellings = pa.array([piece.translate(_TO_BYTES).encode("latin-1") for piece in pieces])
-        self._pattern, self._words = regex.compile(SPLIT_PATTERN), Memo()
+        self._latin_pattern, self._splitter = regex.compile(SPLIT_PATTERN), Split(Regex(SPLIT_PATTERN), "isolated")
+        self._words = Memo()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts, and their bounds by text."""
@@ -103,8 +106,14 @@ class ByteCodec:
         data, token_bounds = unpack(self._spellings.take(ids), np.uint8)
         return pack(data, token_bounds[bounds])
 
+    def _split(self, word: str) -> list[str]:
+        """The regex module is faster, but it knows newer letters than tokenizer libraries do, which moves the cuts."""
+        if is_latin(word):
+            return self._latin_pattern.findall(word)
+        return [match for match, _ in self._splitter.pre_tokenize_str(word)]
+
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        matches = [self._pattern.findall(word.decode(errors="replace")) for word in words]
+        matches = [self._split(word.decode(errors="replace")) for word in words]
         pre_tokens = [_as_letters(match.encode()) for match in chain.from_iterable(matches)]
         # A pre-token that is in the vocabulary is one token, even if no sequence of merges leads to it.
         whole = list(map(self._whole.get, pre_tokens))

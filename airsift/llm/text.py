@@ -16,6 +16,7 @@ BLOCK_BYTES = 4 << 20
 _OVERHEAD_BYTES = 150
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+_LAST_LATIN = "\u024f"
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
@@ -31,6 +32,11 @@ def is_among(data: bytes, members: bytes) -> np.ndarray:
     return np.frombuffer(data.translate(bytes(byte in members for byte in range(256))), bool)
 
 
+def is_latin(text: str) -> bool:
+    """Whether all characters are Latin, so in normal form C and of the same classes in every version of Unicode."""
+    return text.isascii() or max(text) <= _LAST_LATIN
+
+
 @dataclass(frozen=True)
 class Words:
     """Word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has the words ``bounds[t]:bounds[t + 1]``."""

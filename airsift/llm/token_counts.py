@@ -15,11 +15,9 @@ from tokenizers import Tokenizer
 
 from airsift.llm.arrays import as_list, bounds_of, sums
 from airsift.llm.frames import id_and_text, per_text
-from airsift.llm.text import Memo, split_before_spaces
+from airsift.llm.text import Memo, is_latin, split_before_spaces
 from airsift.llm.vocabularies import read_vocabulary
 
-# Latin letters and signs are in normal form C, and have the same classes in every version of Unicode.
-_LAST_LATIN = "\u024f"
 _FOLDING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
 
 
@@ -113,7 +111,7 @@ class TokenCounter:
 
     def _split(self, word: bytes) -> list[bytes]:
         text = word.decode(errors="replace")
-        if self._latin_pattern and (text.isascii() or max(text) <= _LAST_LATIN):
+        if self._latin_pattern and is_latin(text):
             return [match.encode() for match in self._latin_pattern.findall(text.lower())]
         normalizer = self._library.normalizer
         found = self._library.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)

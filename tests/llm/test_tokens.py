@@ -6,6 +6,7 @@ import random
 import struct
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -87,6 +88,15 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, sample_dir, name):
     assert column_of(byte_bpe.decode(encoded, path), "decoded") == [(text or "").encode() for text in texts]
 
 
+def test_ids_equal_the_library_for_characters_of_recent_unicode_versions():
+    codes = [*range(0x500, 0xD800), *range(0x10000, 0x40000, 7)]
+    texts = [f"a{chr(code)}'s {chr(code)}1" for code in codes]
+    codec, library = byte_bpe.ByteCodec(Path(vocabulary_path(RANKS)).read_bytes()), library_encoding(RANKS)
+    ids, bounds = codec.encode(pa.array(texts).cast(pa.large_binary()))
+    encoded = dict(zip(texts, np.split(ids, bounds[1:-1])))
+    assert not [text for text in texts if encoded[text].tolist() != library.encode_ordinary(text)]
+
+
 def test_the_round_trip_packs_ids_as_32_bit_integers(spark):
     library = library_encoding(RANKS)
     expected = [
