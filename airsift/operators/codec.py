@@ -8,6 +8,7 @@ from airsift.schema import COLUMN_OF, NUMBER_KEYS, TEXT_KEYS, WIRE_KEYS
 
 _JSON_OPTIONS = "map('columnNameOfCorruptRecord', '_corrupt', 'allowSingleQuotes', 'false')"
 _JSON_NUMBER = r"^-?(?:0|[1-9]\d{0,17})(?:\.\d{1,18})?\z"
+_ANY_JSON_NUMBER = r"-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 
 # The spellings of NaN and the infinities among a payload's tokens: bare ones come back in quotes, strings marked by ~.
@@ -63,16 +64,18 @@ def json_members(payload: str) -> str:
 
     It is null for an unreadable payload. Values are read as tokens, as in :func:`parse_json`, and written back.
     """
-    marked = _marked(f"try_validate_utf8(CAST({payload} AS STRING))")
+    text = f"try_validate_utf8(CAST({payload} AS STRING))"
     token = "member.value"
     value = f"""
         CASE
             WHEN startswith({token}, '~') THEN {_json_string(f'substr({token}, 2)')}
-            WHEN startswith({token}, '"') THEN trim(BOTH '"' FROM {token})
+            WHEN startswith({token}, '"') OR {_is_number(token)} THEN trim(BOTH '"' FROM as_sent)
             ELSE coalesce(regexp_replace({token}, r'"~{_JSON_STRING[1:]}', '"$1'), 'null')
         END"""
-    members = f"map_entries(from_json({marked}, 'map<string, string>', {_JSON_OPTIONS}))"
-    return f"transform({members}, member -> named_struct('key', substr(member.key, 2), 'json', {value}))"
+    members = f"map_entries(from_json({_marked(text)}, 'map<string, string>', {_JSON_OPTIONS}))"
+    spellings = f"map_values(from_json({_numbers_quoted(text)}, 'map<string, string>', {_JSON_OPTIONS}))"
+    entry = f"named_struct('key', substr(member.key, 2), 'json', {value})"
+    return f"zip_with({members}, {spellings}, (member, as_sent) -> {entry})"
 
 
 def _marked(text: str) -> str:
@@ -80,12 +83,21 @@ def _marked(text: str) -> str:
     return f"""regexp_replace({text}, r'{_JSON_STRING}', '"~$1')"""
 
 
+def _numbers_quoted(text: str) -> str:
+    """JSON in which every number is a string. Read as text, a bare 1.50 or 1e2 would come back as 1.5 or 100.0."""
+    return rf"""regexp_replace({text}, r'"((?:[^"\\]++|\\.)*+)"?|({_ANY_JSON_NUMBER})', '"$1$2"')"""
+
+
+def _is_number(text: str) -> str:
+    return rf"{text} RLIKE r'^{_ANY_JSON_NUMBER}\z'"
+
+
 def parse_json(messages: DataFrame) -> DataFrame:
     """Replace ``text`` by ``record``: a ``parse_status`` (ok, mistyped or unreadable) and the 28 reading columns.
 
     One typed parse settles almost every message. It cannot tell a mistyped field from broken JSON, a bare NaN from a
     name in quotes, or Infinity from "INF", so the few messages where that may matter are parsed again as tokens: every
-    string gets a leading ``~``, and every value is read as text.
+    string gets a leading ``~``, and every value is read as text. A number in a text key keeps its spelling.
     """
     typed_schema = ", ".join(f"{key} {'STRING' if key in TEXT_KEYS else 'DOUBLE'}" for key in WIRE_KEYS)
     token_schema = ", ".join(f"`~{key}` STRING" for key in WIRE_KEYS)
@@ -123,10 +135,11 @@ def _number(key: str) -> str:
 
 def _text(key: str) -> str:
     token = f"tokens.`~{key}`"
+    as_sent = f"from_json({_numbers_quoted('text')}, '{key} STRING', {_JSON_OPTIONS}).{key}"
     return f"""
         CASE
             WHEN tokens._corrupt IS NOT NULL OR {token} = '"NaN"' THEN NULL
-            WHEN startswith({token}, '"') THEN trim(BOTH '"' FROM {token})
+            WHEN startswith({token}, '"') OR {_is_number(f'typed.{key}')} THEN trim(BOTH '"' FROM {as_sent})
             ELSE typed.{key}
         END"""
 

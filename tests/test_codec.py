@@ -6,7 +6,7 @@ import random
 from datetime import datetime
 
 from airsift.operators.cleaning import with_reading_time
-from airsift.operators.codec import decode_readings, encode_json, header_fields, is_readable
+from airsift.operators.codec import decode_readings, encode_json, header_fields, is_readable, json_members
 from airsift.plans.stages import flat_records, parsed_records
 from airsift.schema import COLUMN_OF, NUMBER_KEYS, TEXT_KEYS
 from airsift.sources.tables import read_table
@@ -66,6 +66,15 @@ def test_decoding_of_borderline_payloads(spark):
     assert_same_rows(decode_readings(as_messages(spark, cases)), expected)
 
 
+def test_a_number_in_a_text_key_keeps_its_spelling(spark):
+    numbers = ["1.50", "1e2", "-0", "-2.5E-3", "1e999", "12", "0.1234567890123456789012", "1" * 30]
+    template = r'{"REMARK": "7 \"8\" \\", "NAME": 3.0, "NAME": #, "LASTUPDATEDATETIME": "#", "DIAG": {"NAME": 4.0}}'
+    messages = as_messages(spark, [template.replace("#", number).encode() for number in numbers])
+    decoded = decode_readings(messages.selectExpr("*", f"{json_members('payload')}[2].json AS member"))
+    texts = ["station_name", "lastupdatedatetime", "member"]
+    assert_same_rows(decoded.select(*texts), [dict.fromkeys(texts, number) for number in numbers])
+
+
 def test_decoding_agrees_with_python(spark, sample_dir, awkward_dir):
     stored = (rows_of(read_table(spark, folder, "topic_messages")) for folder in (sample_dir, awkward_dir))
     payloads = [row["payload"] for rows in stored for row in rows]
