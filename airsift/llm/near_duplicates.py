@@ -20,15 +20,15 @@ from math import sqrt
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airsift.functions import named
 from airsift.llm.arrays import bounds_of, changes, owners, pack, portions, ranges, unpack
-from airsift.llm.frames import arrow_schema, id_and_text, per_text, stored, unused_name, workspace
+from airsift.llm.frames import arrow_schema, id_and_text, per_text, stored, workspace
 from airsift.llm.superminhash import shingle_sets, signatures
 from airsift.llm.union_find import find_roots
-from airsift.operators.skew import maybe_among
+from airsift.operators.skew import first_per_key, maybe_among
 
 _COMPARED_BYTES = 8 << 20
 _SHINGLES_AT_ONCE = 4096
@@ -101,12 +101,17 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each group, with all its columns: that with the smallest id, and of several the first by text."""
-    dropped = group_near_duplicates(docs, similarity).where("NOT kept").select("doc_id")
-    place = unused_name(docs, "place")
-    first_of_id = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    ranked = docs.join(dropped.hint("shuffle_hash"), "doc_id", "anti").withColumn(place, first_of_id)
-    return ranked.where(f"{place} = 1 OR doc_id IS NULL").select(*(f"`{column}`" for column in docs.columns))
+    """One row of each group, with all its columns: that with the smallest id, and of several the first by text.
+
+    Rows with a null id all stay. Only rows that may share their id are ranked, and each input partition sends on one
+    of them, so no id is frequent enough to crowd a task.
+    """
+    grouped = group_near_duplicates(docs, similarity).where("doc_id IS NOT NULL")
+    contested = stored(grouped.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1").drop("count"))
+    repeated = contested.where("kept")
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    firsts = first_per_key(maybe_among(rows, repeated, ["doc_id"]), ["doc_id"], "row.text, xxhash64(string(row))")
+    return rows.join(contested, "doc_id", "anti").union(firsts.join(repeated, "doc_id", "semi")).select("row.*")
 
 
 def _sketch(texts: pa.Array, similarity: Similarity) -> dict[str, object]:

@@ -12,7 +12,7 @@ from airsift.llm.near_duplicates import Similarity, _own_shingles, _tiles, drop_
 from airsift.llm.superminhash import signatures
 from airsift.llm.union_find import find_roots
 from tests.llm.support import ODD_TEXTS, fold, prose, table, with_columns_named, words_of
-from tests.support import assert_same_rows, session_setting
+from tests.support import assert_same_rows, physical_plan, session_setting
 
 
 def plain_signature(elements: np.ndarray, slots: int) -> list[int]:
@@ -108,5 +108,22 @@ def test_one_whole_row_of_each_group_stays_in_odd_tables(spark):
     assert_same_rows(kept, docs.where("NOT doc_id <=> 2").distinct())
 
 
+def test_columns_of_any_name_and_type_stay(spark):
+    docs = with_columns_named(table(spark, ["a b", "a b", "a b"], [1, 1, 2]), "row count _word _place a.b a`b")
+    docs = docs.selectExpr("*", "map('key', doc_id) AS tags")
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert kept.collect() == [docs.where("doc_id = 1").first()]
+
+
+@pytest.mark.alone
+def test_rows_of_a_crowded_id_are_thinned_before_the_shuffle(spark):
+    docs = table(spark, ["b", "a", "c"] * 100, [7, 7, None] * 100)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        kept = drop_near_duplicates(docs)
+        assert sorted(kept.collect(), key=str) == [(7, "a"), *[(None, "c")] * 100]
+    assert "row_number(), 1, Partial" in physical_plan(kept)
+
+
 def test_an_empty_table(spark):
     assert group_near_duplicates(table(spark, [])).collect() == []
