@@ -8,7 +8,7 @@ from airsift.schema import COLUMN_OF, NUMBER_KEYS, TEXT_KEYS, WIRE_KEYS
 
 _JSON_OPTIONS = "map('columnNameOfCorruptRecord', '_corrupt', 'allowSingleQuotes', 'false')"
 _JSON_NUMBER = r"^-?(?:0|[1-9]\d{0,17})(?:\.\d{1,18})?\z"
-_ANY_JSON_NUMBER = r"-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_ANY_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 
 # The spellings of NaN and the infinities among a payload's tokens: bare ones come back in quotes, strings marked by ~.
@@ -88,6 +88,12 @@ def _numbers_quoted(text: str) -> str:
     return rf"""regexp_replace({text}, r'"((?:[^"\\]++|\\.)*+)"?|({_ANY_JSON_NUMBER})', '"$1$2"')"""
 
 
+def _text_keys_spelt(marked: str) -> str:
+    """Marked JSON in which a text key's number is a token with a leading quote, as a bare Infinity is."""
+    member = rf'("~(?:{"|".join(TEXT_KEYS)})"\s*:\s*)({_ANY_JSON_NUMBER})'
+    return rf"""regexp_replace({marked}, r'{member}', r'$1"\\"$2"')"""
+
+
 def _is_number(text: str) -> str:
     return rf"{text} RLIKE r'^{_ANY_JSON_NUMBER}\z'"
 
@@ -105,10 +111,12 @@ def parse_json(messages: DataFrame) -> DataFrame:
         [
             "typed._corrupt IS NOT NULL",
             *(f"""startswith(typed.{key}, '"')""" for key in TEXT_KEYS),
+            *(_is_number(f"typed.{key}") for key in TEXT_KEYS),
             f"double('Infinity') IN ({', '.join(f'abs(typed.{key})' for key in NUMBER_KEYS)})",
         ]
     )
-    tokens = f"from_json({_marked('text')}, '{token_schema}, _corrupt STRING', {_JSON_OPTIONS})"
+    marked = _text_keys_spelt(_marked("text"))
+    tokens = f"from_json({marked}, '{token_schema}, _corrupt STRING', {_JSON_OPTIONS})"
     number_tokens = f"array({', '.join(f'tokens.`~{key}`' for key in NUMBER_KEYS)})"
     spelling = f"""IF(token IN ({literals(_NON_FINITE_TOKENS)}), trim(BOTH '"~' FROM token), token)"""
     numbers = f"transform({number_tokens}, token -> try_cast({spelling} AS DOUBLE))"
@@ -135,11 +143,10 @@ def _number(key: str) -> str:
 
 def _text(key: str) -> str:
     token = f"tokens.`~{key}`"
-    as_sent = f"from_json({_numbers_quoted('text')}, '{key} STRING', {_JSON_OPTIONS}).{key}"
     return f"""
         CASE
             WHEN tokens._corrupt IS NOT NULL OR {token} = '"NaN"' THEN NULL
-            WHEN startswith({token}, '"') OR {_is_number(f'typed.{key}')} THEN trim(BOTH '"' FROM {as_sent})
+            WHEN startswith({token}, '"') THEN trim(BOTH '"' FROM {token})
             ELSE typed.{key}
         END"""
 

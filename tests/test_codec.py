@@ -60,6 +60,7 @@ def test_decoding_of_borderline_payloads(spark):
         b'{"NAME": "A", "HUMIDITY": 5': {"parse_status": "unreadable"},
         b'{"NAME": "A\\u12", "HUMIDITY": 5}': {"parse_status": "unreadable"},
         b'{"NAME": "\xff", "HUMIDITY": 5}': {"parse_status": "unreadable"},
+        b'{"NAME": 007}': {"parse_status": "unreadable"},
         b'[{"NAME": "A"}]': {"parse_status": "unreadable"},
     }
     expected = [NO_READING | {"number": n, "parse_status": "ok"} | fields for n, fields in enumerate(cases.values())]
