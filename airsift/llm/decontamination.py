@@ -50,7 +50,13 @@ def summarise_matches(index: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """The rows without an exact match, with all their columns. Rows that share an id, or have none, go together."""
+    """The rows without an exact match, with all their columns.
+
+    A row is known by a hash of its id and its text, so a clean one stays even if its id is null or that of a quoting
+    row, and no frequent id or text crowds a task. Null and empty texts stay, and repeated rows stay or go together.
+    """
+    row_key = F.xxhash64(docs["doc_id"], docs["text"])
     with workspace(docs.sparkSession) as keep:
-        quoting = keep(find_phrases(build_index(docs), benchmark, window).select("doc_id").distinct())
-    return docs.join(quoting, docs["doc_id"].eqNullSafe(quoting["doc_id"]), "anti")
+        index = build_index(docs.select(row_key.alias("doc_id"), "text"))
+        quoting = keep(find_phrases(index, benchmark, window).select("doc_id").distinct())
+    return docs.join(quoting, row_key == quoting["doc_id"], "anti")

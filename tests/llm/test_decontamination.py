@@ -60,6 +60,12 @@ def test_odd_tables(spark):
     assert_same_rows(drop_contaminated(docs, items), docs.where("doc_id > 1"))
 
 
+def test_a_clean_row_stays_beside_a_quoting_row_with_its_id(spark):
+    docs = table(spark, ["a b", "a b", "clean", None, "x a b", "clean", None], [1, 1, 1, 1, None, None, None])
+    kept = drop_contaminated(docs, table(spark, ["a b"], key="item_id"))
+    assert_same_rows(kept, docs.where("text = 'clean' OR text IS NULL"))
+
+
 def test_empty_tables(spark):
     assert contamination(table(spark, []), table(spark, ["a"], key="item_id")).collect() == []
     assert contamination(table(spark, ["a", None]), table(spark, [], key="item_id")).where("n_hit = 0").count() == 2
