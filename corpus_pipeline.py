@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from airsift.llm import byte_bpe
 from airsift.llm.decontamination import drop_contaminated
 from airsift.llm.fertility import keep_good_quality
-from airsift.llm.frames import stored, workspace
+from airsift.llm.frames import Relay, workspace
 from airsift.llm.jobs import ENCODING_VOCABULARY, FERTILITY_VOCABULARY, read_corpus, read_for_tokenizing
 from airsift.llm.near_duplicates import drop_near_duplicates
 from airsift.llm.personal_data import redact, train_personal_tagger
@@ -55,10 +55,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each stage's result is written as Parquet and read by the next."""
+    """Apply all stages to the folder's documents.
+
+    Each stage's result is written as Parquet, read by the next, and removed once that has written its own.
+    """
     docs = read_for_tokenizing(spark, sf_dir)
     *filters, (_, last) = STAGES
     with workspace(spark) as keep:
+        steps = Relay(spark)
         for _, stage in filters:
-            docs = stored(stage(spark, docs, sf_dir))
+            docs = steps.store(stage(spark, docs, sf_dir))
         return keep(last(spark, docs, sf_dir))
