@@ -59,8 +59,11 @@ def write_archives(
         revisits = _revisits(payloads.where(F.length("payload") >= min_revisit_bytes))
         is_revisit = F.expr("page_id <=> revisit_id AND content = revisited")
         records = payloads.join(revisits, is_revisit, "left").select(*payloads.columns, "first_id")
-        write = partial(_write_file, folder=draft.uri, date=date, level=level)
+        # A lost task cannot clear up after itself, so files stay in a folder of their own until they are complete.
+        attempts = draft.new_child("_attempts")
+        write = partial(_write_file, folder=draft.uri, attempts=attempts.uri, date=date, level=level)
         records.mapInArrow(write, "file string").write.format("noop").mode("append").save()
+        attempts.remove()
 
 
 def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -116,11 +119,13 @@ def _revisits(payloads: DataFrame) -> DataFrame:
     return stored(later.selectExpr("page_id AS revisit_id", "content AS revisited", "first_id").distinct())
 
 
-def _write_file(batches: Iterator[pa.RecordBatch], folder: str, date: str, level: int) -> Iterator[pa.RecordBatch]:
+def _write_file(
+    batches: Iterator[pa.RecordBatch], folder: str, attempts: str, date: str, level: int
+) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
-    files, path = _file_system(folder)
-    attempt, final = f"{path}/_{uuid.uuid4().hex}", f"{path}/part-{TaskContext.get().partitionId():05}.warc.gz"
+    files, attempt = _file_system(f"{attempts}/{uuid.uuid4().hex}")
+    _, final = _file_system(f"{folder}/part-{TaskContext.get().partitionId():05}.warc.gz")
     with files.open_output_stream(attempt, compression=None, buffer_size=CHUNK_BYTES) as sink:
         for batch in chain([first], batches):
             for page, cell in zip(batch.drop_columns(["payload"]).to_pylist(), batch["payload"]):
