@@ -53,12 +53,15 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute rows into a table in the shared folder, which outlives any executor, and free their shuffle files."""
+def stored(rows: DataFrame, path: str | None = None, options: Mapping[str, object] | None = None) -> DataFrame:
+    """Compute rows into a table in the shared folder, which outlives any executor, and free their shuffle files.
+
+    ``options`` go to the Parquet writer.
+    """
     spark = rows.sparkSession
     path = path or work_folder(spark, "table")
     with _setting(spark, _DROP_FINISHED_SHUFFLES, "true"):
-        rows.write.mode("append").parquet(path)
+        rows.write.options(**(options or {})).mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

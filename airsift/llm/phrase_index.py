@@ -19,6 +19,7 @@ from airsift.llm.frames import arrow_schema, batch_of, id_and_text, small_batche
 from airsift.llm.text import Words, split_words, text_blocks
 
 SEGMENT_TEXT_BYTES = 2 << 20
+ROW_GROUP_BYTES = 8 << 20
 QUERY_BLOCK_BYTES = 4 << 20
 
 # Words are runs of ASCII letters, digits and all characters beyond ASCII.
@@ -30,16 +31,31 @@ _NOWHERE = 2**32 - 1
 _SEGMENT = "doc_ids array<long>, doc_words array<long>, terms array<binary>, frequencies array<int>, positions binary"
 _MATCHES = "segment long, row_no int, doc_id long, item_id string, exact boolean, start long, end long"
 
+# Writers and readers hold a whole row group. By default Parquet first looks at its size after 100 rows, which here are
+# hundreds of megabytes.
+_INDEX_LAYOUT = {
+    "parquet.block.size": ROW_GROUP_BYTES,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    # The writer would keep two whole values of every row group, its least and its greatest, until the file is closed.
+    "parquet.column.statistics.enabled#positions": False,
+    # A segment's terms are distinct, so every row group would build a dictionary only to discard it.
+    "parquet.enable.dictionary": False,
+}
+
 
 def build_index(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Store the postings of all words, with A to Z lowered, as a Parquet table at a new ``path`` or in scratch space.
 
     A ``segment`` lists its documents with their numbers of words, its terms with their frequencies, and term by term
     the rising positions as 32-bit integers. Every row is a document of its own, and a null text has no words.
+
+    Row groups have about ``ROW_GROUP_BYTES``, so a task that writes or searches the index holds only a few segments at
+    a time, however large its share of the corpus is.
     """
     segments = id_and_text(docs).mapInArrow(partial(_segments, schema=arrow_schema(_SEGMENT)), _SEGMENT)
     with small_batches(docs.sparkSession, SEGMENT_TEXT_BYTES):
-        return stored(segments.withColumn("segment", F.monotonically_increasing_id()), path)
+        return stored(segments.withColumn("segment", F.monotonically_increasing_id()), path, _INDEX_LAYOUT)
 
 
 def find_phrases(

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from airsift.llm.decontamination import contamination, drop_contaminated, summarise_matches
@@ -51,6 +52,16 @@ def test_matches_have_their_places_and_never_span_two_documents(spark):
     assert sorted(matches.select("doc_id", "exact", "start", "end").collect()) == [(0, True, 1, 5), (1, False, 0, 4)]
 
 
+def test_a_large_task_stores_its_segments_in_small_row_groups(spark, tmp_path):
+    docs = spark.range(400, numPartitions=1).selectExpr("id AS doc_id", "repeat('a b ', 12500) || 'w' || id AS text")
+    index = build_index(docs, str(tmp_path / "index"))
+    (file,) = map(pq.read_metadata, (tmp_path / "index").glob("*.parquet"))
+    assert max(file.row_group(number).total_byte_size for number in range(file.num_row_groups)) < 16 << 20
+    matches = find_phrases(index, table(spark, [f"b w{at}" for at in range(400)], key="item_id"), window=2)
+    expected = [{"doc_id": at, "n_words": 25_001, "n_hit": 2, "item_ids": [str(at)], "n_near": 0} for at in range(400)]
+    assert_same_rows(summarise_matches(index, matches), expected)
+
+
 def test_odd_tables(spark):
     docs = table(spark, ["a b", "a b", "c", "d", None, "e"], [1, 1, 2, None, 3, 4])
     docs = with_columns_named(docs, "segment row_no item_id start end exact")
