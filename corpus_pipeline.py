@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. All but the last return the columns
 they were given, whatever their names. A null or empty text goes in the first stage; a later stage that is given one
 keeps it. Texts of any length are processed whole, and no rows give no rows.
+
+Texts go to Python in batches of about ``BATCH_BYTES``. Filtering, redacting and encoding are computed only when their
+result is used, so they leave ``spark.sql.execution.arrow.maxBytesPerBatch`` at that size; :func:`run` restores it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,22 +14,28 @@ from pyspark.sql import functions as F
 from airsift.llm import byte_bpe
 from airsift.llm.decontamination import drop_contaminated
 from airsift.llm.fertility import keep_good_quality
-from airsift.llm.frames import Relay, workspace
+from airsift.llm.frames import Relay, keep_batches_small, small_batches, workspace
 from airsift.llm.jobs import ENCODING_VOCABULARY, FERTILITY_VOCABULARY, read_corpus, read_for_tokenizing
 from airsift.llm.near_duplicates import drop_near_duplicates
 from airsift.llm.personal_data import redact, train_personal_tagger
 from airsift.llm.personal_examples import starter_sentences
 from airsift.llm.vocabularies import vocabulary_path
 
+# A batch is copied several times outside the executor's heap, and a Python worker needs some 30 times the size of the
+# texts that it works on at once. Workers are reused, and hold on to much of that memory through the later stages.
+BATCH_BYTES = 1 << 20
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short and repetitive documents, and those whose tokenizer fertility is odd for their language."""
+    keep_batches_small(spark, BATCH_BYTES)
     return keep_good_quality(docs, vocabulary_path(FERTILITY_VOCABULARY))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that shares four fifths of its five-word shingles, and repeated rows once."""
-    return drop_near_duplicates(docs)
+    with small_batches(spark, BATCH_BYTES):
+        return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,12 +45,14 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders, and keep ``n_chars`` true."""
+    keep_batches_small(spark, BATCH_BYTES)
     redacted = redact(docs, train_personal_tagger(starter_sentences(spark)))
     return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``doc_id``, ``n_tokens`` and ``token_ids``."""
+    keep_batches_small(spark, BATCH_BYTES)
     return byte_bpe.encode(docs, vocabulary_path(ENCODING_VOCABULARY))
 
 
@@ -61,7 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_for_tokenizing(spark, sf_dir)
     *filters, (_, last) = STAGES
-    with workspace(spark) as keep:
+    with small_batches(spark, BATCH_BYTES), workspace(spark) as keep:
         steps = Relay(spark)
         for _, stage in filters:
             docs = steps.store(stage(spark, docs, sf_dir))

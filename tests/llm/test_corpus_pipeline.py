@@ -5,8 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from airsift.llm import frames
 from airsift.llm.byte_bpe import decode
 from airsift.llm.jobs import ENCODING_VOCABULARY
+from airsift.llm.text import text_blocks
 from airsift.llm.vocabularies import vocabulary_path
 from tests.llm.support import ODD_TEXTS, by_id, prose, table, with_columns_named
 
@@ -43,3 +45,29 @@ def test_each_stage_copes_with_odd_and_empty_tables(spark, sample_dir, name):
 def test_redaction_keeps_the_length_column_true(spark, sample_dir):
     docs = table(spark, ["to a@b.example"]).selectExpr("*", "14L AS n_chars")
     assert corpus_pipeline.redact_personal_data(spark, docs, sample_dir).collect() == [(0, "to [EMAIL]", 10)]
+
+
+@pytest.mark.alone
+@pytest.mark.parametrize("name", ["quality_rules", "near_dedup", "pii_redaction", "byte_bpe"])
+def test_a_large_partition_reaches_python_whole_and_in_small_batches(spark, sample_dir, monkeypatch, name):
+    received, oversized = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def counted_blocks(batch: pa.Array):
+        received.add(len(batch))
+        oversized.add(int(batch.nbytes > 2 << 20))
+        return text_blocks(batch)
+
+    monkeypatch.setattr(frames, "text_blocks", counted_blocks)
+    session, texts = spark.newSession(), [prose(seed, 4000) for seed in range(200)]
+    result = dict(corpus_pipeline.STAGES)[name](session, table(session, texts).repartition(1), sample_dir)
+    result.write.format("noop").mode("append").save()
+    assert (received.value, oversized.value) == (len(texts), 0)
+
+
+def test_a_run_restores_the_batch_size_of_its_session(spark, tmp_path):
+    pq.write_table(pa.table({"doc_id": [0], "text": [REPORT]}), tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"item_id": [0], "text": [QUESTION]}), tmp_path / "benchmark.parquet")
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    session.conf.set(setting, "32m")
+    assert corpus_pipeline.run(session, str(tmp_path)).count() == 1
+    assert session.conf.get(setting) == "32m"
