@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField
 
 from airsift.functions import named
 from airsift.operators.cleaning import (
@@ -28,7 +29,7 @@ from airsift.operators.codec import decode_readings, is_readable
 from airsift.operators.constraints import OVERFLOW, TOO_LONG, conform_types, fitting, violates
 from airsift.operators.ordered import surrogate_ids
 from airsift.operators.skew import join_few
-from airsift.schema import CURATED, RAW, RAW_READING, Envelope
+from airsift.schema import CURATED, MEASURES, RAW, RAW_READING, Envelope
 from airsift.sources.tables import read_table
 from airsift.storage.scratch import cached, materialize
 
@@ -46,6 +47,8 @@ CURATED_REJECTION = f"""
         WHEN {violates(CURATED, OVERFLOW)} THEN 'curated_overflow'
     END"""
 
+FILL_OVERFLOWS = violates([StructField(f"{name}_fill", CURATED[name].dataType) for name in MEASURES], OVERFLOW)
+
 
 def from_messages(messages: DataFrame) -> DataFrame:
     """Readings, with a parsed time and null for every missing value, from messages with a JSON ``payload``."""
@@ -93,6 +96,18 @@ class Curation:
     def _scored(self) -> DataFrame:
         return with_air_index(fill_gaps(self._measures, self.fills, self.envelope.batch))
 
+    @cached_property
+    def _verdicts(self) -> DataFrame:
+        """Each kept reading's envelope, the ``reason`` to reject it if there is one, and ``in_raw``."""
+        identity = self.envelope.columns
+        measures = curated_projection(self.kept, [*identity, "reason"])
+        # A fill that fits its column gives the same verdict as the gap, so only the others need to be joined.
+        overflowing = self.fills.where(FILL_OVERFLOWS)
+        if not overflowing.isEmpty():
+            measures = fill_gaps(measures, overflowing, self.envelope.batch)
+        reason = f"coalesce(reason, {CURATED_REJECTION})"
+        return measures.selectExpr(*identity, f"{reason} AS reason", "reason IS NULL AS in_raw")
+
     def counts(self) -> tuple[int, int]:
         """How many readings deduplication kept, and how many of those the raw table accepts."""
         return tuple(self.kept.selectExpr("count(*)", "count_if(reason IS NULL)").collect()[0])
@@ -116,9 +131,7 @@ class Curation:
         found by their envelopes alone, so the payloads of the others are never shuffled for this.
         """
         identity = self.envelope.columns
-        refused = self.kept.where("reason IS NOT NULL").selectExpr(*identity, "reason", "false AS in_raw")
-        scored = self._scored.selectExpr(*identity, f"{CURATED_REJECTION} AS reason", "true AS in_raw")
-        verdicts = refused.union(scored).unionByName(arrivals.select(*identity), allowMissingColumns=True)
+        verdicts = self._verdicts.unionByName(arrivals.select(*identity), allowMissingColumns=True)
         verdicts = verdicts.groupBy(*identity).agg(*named(reason="max(reason)", in_raw="max(in_raw)"))
         rejected = verdicts.where("in_raw IS NULL OR reason IS NOT NULL")
         reason = "IF(in_raw IS NULL, 'duplicate', reason)"

@@ -12,7 +12,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from airsift.schema import WIRE_KEYS
@@ -97,6 +99,17 @@ def physical_plan(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def metered(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter that rises by one whenever one of them is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count_one() -> bool:
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(count_one, "boolean").asNondeterministic()()), reads
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 

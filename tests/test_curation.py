@@ -74,6 +74,48 @@ def test_each_reject_gets_the_first_reason_that_applies(spark):
     }
 
 
+def test_a_fill_that_is_too_large_rejects_only_the_readings_that_need_it(spark):
+    archive = [
+        reading(0, name="far too low", so2=(-30000, -30000)),
+        reading(1, name="has its own", so2=(1, 1)),
+        reading(2, name="has a gap"),
+        reading(3, name=None),
+        reading(4, batch_id=1, name="has a gap in another batch"),
+        reading(5, batch_id=2, name="too high", pm2=(12000, 12000)),
+        reading(6, batch_id=2, name="lowers the mean", pm2=(2, 2)),
+        reading(7, batch_id=2, name="gets a mean that fits"),
+    ]
+    curated, rejects = curated_and_rejected(frame(spark, "wire_readings", archive))
+    assert sorted(row["row_id"] for row in curated) == [1, 4, 6, 7]
+    assert {row["row_id"]: row["reason"] for row in rejects} == {
+        0: "curated_overflow",
+        2: "curated_overflow",
+        3: "no_name",
+        5: "curated_overflow",
+    }
+
+
+def test_repeated_and_missing_envelopes_get_one_verdict_each(spark):
+    archive = [
+        *[reading(1), reading(2), reading(3, name=None)] * 2,
+        reading(4, name="B"),
+        reading(4, name=None, minute=1),
+        reading(5, batch_id=None, pm2=(20000, 20000)),
+        reading(6, batch_id=None, name="without a batch to be filled from"),
+        reading(None, name="C", lattitude=None),
+    ]
+    curated, rejects = curated_and_rejected(frame(spark, "wire_readings", archive))
+    assert sorted((row["row_id"], row["pm2"]) for row in curated) == [(1, 0), (4, 0), (6, None)]
+    expected = [
+        (2, 0, "duplicate", False),
+        (3, 0, "no_name", False),
+        (4, 0, "no_name", True),
+        (5, None, "curated_overflow", True),
+        (None, 0, "no_position", True),
+    ]
+    assert_same_rows(rejects, [dict(zip(("row_id", "batch_id", "reason", "in_raw"), row)) for row in expected])
+
+
 @pytest.mark.parametrize(
     ("values", "fill"), [([0, 10, 20], 15), ([-10, 0, 30], 10), ([0, 0], 0), ([], 0), ([0.1, 0.2, 0.3], 0.6 / 3)]
 )

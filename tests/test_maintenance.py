@@ -12,7 +12,7 @@ from airsift.reports.dashboard import read_panel, refresh
 from airsift.schema import CURATED
 from airsift.sources.tables import read_table
 from airsift.storage.parquet import AppendTable, SnapshotTable
-from tests.support import NOON, assert_same_rows, curated_row, files_in, frame, reading, rows_of, sql_rows
+from tests.support import NOON, assert_same_rows, curated_row, files_in, frame, metered, reading, rows_of, sql_rows
 
 
 def test_a_backfill_replaces_its_own_batches_in_all_three_tables(spark, tmp_path):
@@ -24,6 +24,22 @@ def test_a_backfill_replaces_its_own_batches_in_all_three_tables(spark, tmp_path
     assert stored == {"raw_store": [1, 3, 4], "curated_store": [1, 3, 4], "rejects": []}
 
 
+def test_a_repeated_backfill_reads_the_archive_no_more_than_the_first(spark, tmp_path):
+    archive, reads = metered(frame(spark, "wire_readings", [reading(1), reading(2), reading(3, batch_id=1)]))
+    backfill(archive, tmp_path)
+    first = reads.value
+    backfill(archive, tmp_path)
+    assert reads.value == 2 * first > 0
+
+
+def test_a_backfill_replaces_a_batch_of_which_it_accepts_nothing(spark, tmp_path):
+    backfill(frame(spark, "wire_readings", [reading(1, batch_id=1), reading(2, batch_id=2)]), tmp_path)
+    for archive in ([reading(3, batch_id=2, name=None), reading(4, batch_id=2, name=None)], []):
+        tables = backfill(frame(spark, "wire_readings", archive), tmp_path)
+        stored = {name: sorted(row.row_id for row in table.read().collect()) for name, table in tables.items()}
+        assert stored == {"raw_store": [1], "curated_store": [1], "rejects": [3, 4]}
+
+
 def test_an_upsert_can_be_repeated_and_a_failed_one_changes_nothing(spark, tmp_path):
     table = SnapshotTable(spark, tmp_path, maintenance.MERGED, maintenance.CURATED_DAY)
     stored = [curated_row("A", air_index=1)] * 2 + [curated_row("B", air_index=2)] * 2

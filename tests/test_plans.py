@@ -6,11 +6,11 @@ import pytest
 
 from airsift.operators.cleaning import curated_projection
 from airsift.plans import stages
-from airsift.plans.curation import curate, from_messages, sound_readings
+from airsift.plans.curation import curate, from_archive, from_messages, sound_readings
 from airsift.reports import history, stores
-from airsift.schema import TOPIC_ENVELOPE
+from airsift.schema import ARCHIVE_ENVELOPE, TOPIC_ENVELOPE
 from airsift.sources.tables import read_table
-from tests.support import physical_plan, session_setting, write_tables
+from tests.support import frame, physical_plan, reading, session_setting, write_tables
 
 pytestmark = pytest.mark.alone
 
@@ -50,6 +50,15 @@ def test_only_the_payloads_of_rejects_are_shuffled(spark, sample_dir):
     assert re.search(r"Exchange \(\d+\)\W+BroadcastHashJoin LeftSemi", plan)
 
 
+def test_rejects_take_one_pass_over_the_kept_readings_and_no_join(spark):
+    archive = frame(spark, "wire_readings", [reading(1, pm2=(3, 1)), reading(2), reading(3, name="B")])
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        with curate(from_archive(archive), ARCHIVE_ENVELOPE) as curation:
+            plan = physical_plan(curation.rejects(archive.select(*ARCHIVE_ENVELOPE.columns)))
+    assert plan.count(") InMemoryTableScan") == 1
+    assert "Join" not in plan
+
+
 def test_reports_read_only_their_columns(spark, sample_dir):
     [columns] = re.findall(r"ReadSchema: struct<(.*)>", physical_plan(history.pollution_episodes(spark, sample_dir)))
     assert columns == "last_updated_datetime:timestamp_ntz,station_name:string,air_index:int"
