upsert_curated_store: work out measures and key counts only once

Symptom: The merge shuffled and cached all 28 fields of each reading only to derive the same measures from them twice, and both of its salted joins scanned their input again to count rows per key.
Evidence: On 900,000 readings a 190 MB cache was scanned 4 times, twice just for counts, and the touched days of the stored table were read 3 times.
Fix: curate(with_raw=False) validates readings and reduces them to their measures before deduplication. The joins take their counts from aggregates that run anyway: the batch means and the stored keys. Crowded keys are salted as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 629 -> 599 s, shuffle 3.26 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 4.84 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 268 -> 168 MB; at 6 GB of input CPU 2860 -> 2438 s, shuffle 29.69 -> 25.12 GB, spill 0.00 -> 0.00 GB, read 66.75 -> 32.86 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 570 -> 369 MB; with hot keys, at 1 GB of input CPU 602 -> 574 s, shuffle 2.99 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 6.38 -> 4.37 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -63,16 +63,28 @@ def curated_projection(readings: DataFrame, keep: Sequence[str] = ()) -> DataFra
     )
 
 
-def nonzero_means(rows: DataFrame, scope: Sequence[str], measures: Sequence[str] = MEASURES) -> DataFrame:
-    """One row per scope with ``<measure>_fill``: the mean of the measure's non-zero values, or 0 without any."""
+def nonzero_means(rows: DataFrame, scope: Sequence[str], measures: Sequence[str] = MEASURES, **also: str) -> DataFrame:
+    """One row per scope with ``<measure>_fill``: the mean of the measure's non-zero values, or 0 without any.
+
+    ``also`` names further SQL aggregates to take in the same pass.
+    """
     fills = {f"{name}_fill": fill_value(exact_total(name), observation_count(name)) for name in measures}
-    return rows.groupBy(*scope).agg(*named(**fills))
+    return rows.groupBy(*scope).agg(*named(**fills, **also))
+
 
+def fill_gaps(
+    rows: DataFrame,
+    fills: DataFrame,
+    scope: Sequence[str],
+    measures: Sequence[str] = MEASURES,
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Replace null measures by their scope's stored ``<measure>_fill``, and add ``filled_count``. Zeros stay.
 
-def fill_gaps(rows: DataFrame, fills: DataFrame, scope: Sequence[str], measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Replace null measures by their scope's stored ``<measure>_fill``, and add ``filled_count``. Zeros stay."""
+    ``counts`` is as in :func:`join_lookup`.
+    """
     others = [column for column in rows.columns if column not in measures]
-    return join_lookup(rows, fills, scope, "left").selectExpr(
+    return join_lookup(rows, fills, scope, "left", counts).selectExpr(
         *others,
         *(f"coalesce({name}, {name}_fill) AS {name}" for name in measures),
         " + ".join(f"int({name} IS NULL)" for name in measures) + " AS filled_count",

@@ -23,19 +23,27 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: int =
     return rows.selectExpr("*", f"{place} AS _place").where(f"_place <= {count}").drop("_place")
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows``, which may crowd on a few keys, with a ``lookup`` that has few rows per key.
 
     The lookup is measured first, so pass one that is stored. It is broadcast if it is within the session's
     broadcast threshold; otherwise the crowded keys are salted. ``how`` is inner or one of the left joins.
+    If each key's ``row_count`` is at hand, pass it as ``counts``; the crowded keys are then found without another scan.
     """
     if _is_within(lookup, _broadcast_threshold(rows.sparkSession)):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how, counts=counts)
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    rows_per_salt: int = ROWS_PER_SALT,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join that deals each crowded key's rows over many tasks, and copies only its lookup rows to them.
 
@@ -44,9 +52,13 @@ def salted_join(
     """
     key_hash = f"xxhash64({', '.join(keys)}) AS _key"
     hashed = rows.selectExpr("*", key_hash)
+    if counts is None:
+        candidates, size = hashed, "count(*)"
+    else:
+        candidates, size = counts.where(f"row_count > {rows_per_salt}").selectExpr("*", key_hash), "sum(row_count)"
     crowded = F.broadcast(
-        hashed.groupBy("_key")
-        .agg(*named(_salts=f"ceil(count(*) / {rows_per_salt})"))
+        candidates.groupBy("_key")
+        .agg(*named(_salts=f"ceil({size} / {rows_per_salt})"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), "_key")
         .limit(SALTED_KEYS)

@@ -42,9 +42,12 @@ def upsert(table: SnapshotTable, incoming: DataFrame) -> None:
     with cached(incoming.select(*CURATED.names)) as new:
         partitions = table.partitions_of(new)
         stored = table.read(partitions)
-        known = stored.select(*key).distinct().selectExpr("*", "'updated' AS outcome")
-        merged = new.join(known, key, "left").fillna({"outcome": "inserted"})
-        untouched = join_lookup(stored, new.select(*key), key, "left_anti")
+        # The first join would add this filter for itself alone, and the two could then not share the counts.
+        matchable = stored.where(" AND ".join(f"{name} IS NOT NULL" for name in key))
+        known = matchable.groupBy(*key).agg(*named(row_count="count(*)"))
+        outcome = "IF(row_count IS NULL, 'inserted', 'updated') AS outcome"
+        merged = new.join(known, key, "left").selectExpr(*CURATED.names, outcome)
+        untouched = join_lookup(stored, new.select(*key), key, "left_anti", counts=known)
         table.replace(table.clustered(merged.unionByName(untouched)), partitions)
 
 
@@ -52,7 +55,7 @@ def upsert_curated_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the archive, merge each key's last reading into a copy of the curated table, and return the table."""
     table = SnapshotTable(spark, work_folder(spark, "curated"), MERGED, CURATED_DAY)
     table.replace(table.clustered(read_table(spark, data_dir, "curated_store").selectExpr("*", "'kept' AS outcome")))
-    with scratch_scope(), curate(archived_readings(spark, data_dir), ARCHIVE_ENVELOPE) as curation:
+    with scratch_scope(), curate(archived_readings(spark, data_dir), ARCHIVE_ENVELOPE, with_raw=False) as curation:
         upsert(table, first_per_key(curation.curated_rows(), CURATED_KEY, "row_id DESC"))
     return table.read()
 

@@ -13,8 +13,8 @@ from airsift.sources.tables import read_table
 from tests.support import assert_same_rows, frame, reading, rows_of
 
 
-def curated_and_rejected(archive):
-    with curate(from_archive(archive), ARCHIVE_ENVELOPE) as curation:
+def curated_and_rejected(archive, **options):
+    with curate(from_archive(archive), ARCHIVE_ENVELOPE, **options) as curation:
         return rows_of(curation.curated_rows()), rows_of(curation.rejects(archive.select(*ARCHIVE_ENVELOPE.columns)))
 
 
@@ -144,6 +144,18 @@ def test_deduplicating_twice_removes_no_more(spark, awkward_dir):
     assert_same_rows(dedup_readings(once, "row_id"), once)
 
 
+def test_leaving_out_the_raw_rows_changes_no_other_output(spark, awkward_dir):
+    odd = [
+        reading(-1, batch_id=-1, name="refused for a field that is not curated", light=1e300, pm2=(9, 9)),
+        reading(0, batch_id=-1, name="refused for a field that is not curated"),
+        reading(-2, batch_id=-1, name="no midpoint", pm2=(math.inf, -math.inf), co=(1e308, 1e308)),
+        *[reading(-3, batch_id=-1), reading(None, batch_id=None), reading(-4, name=None, lastupdatedatetime=None)] * 2,
+    ]
+    archive = read_table(spark, awkward_dir, "wire_readings").union(frame(spark, "wire_readings", odd))
+    for found, wanted in zip(curated_and_rejected(archive, with_raw=False), curated_and_rejected(archive)):
+        assert_same_rows(found, wanted)
+
+
 def test_every_reading_is_accounted_for_however_rows_are_partitioned(spark, awkward_dir):
     archive = read_table(spark, awkward_dir, "wire_readings")
     curated, rejects = curated_and_rejected(archive)

@@ -59,6 +59,16 @@ def test_an_upsert_can_be_repeated_and_a_failed_one_changes_nothing(spark, tmp_p
     assert content() == [(2, "kept"), (2, "kept"), (3, "updated"), (4, "updated")]
 
 
+def test_an_upsert_matches_no_missing_name_and_an_empty_one_changes_nothing(spark, tmp_path):
+    table = SnapshotTable(spark, tmp_path, maintenance.MERGED, maintenance.CURATED_DAY)
+    stored = [curated_row(None, air_index=1), curated_row("", air_index=2)] * 2
+    table.replace(frame(spark, "curated_store", stored).selectExpr("*", "'kept' AS outcome"))
+    for incoming in ([curated_row(None, air_index=3), curated_row("", air_index=4)], []):
+        maintenance.upsert(table, frame(spark, "curated_store", incoming))
+        content = sorted(map(tuple, table.read().select("air_index", "outcome").collect()))
+        assert content == [(1, "kept"), (1, "kept"), (3, "inserted"), (4, "updated")]
+
+
 def test_topping_up_numbers_from_one_and_adds_nothing_the_second_time(spark, awkward_dir, tmp_path):
     table = AppendTable(spark, tmp_path, maintenance.TOPPED_UP_RAW)
     readings = from_archive(read_table(spark, awkward_dir, "wire_readings"))

@@ -5,12 +5,13 @@ import re
 import pytest
 
 from airsift.operators.cleaning import curated_projection
-from airsift.plans import stages
+from airsift.plans import maintenance, stages
 from airsift.plans.curation import curate, from_archive, from_messages, sound_readings
 from airsift.reports import history, stores
 from airsift.schema import ARCHIVE_ENVELOPE, TOPIC_ENVELOPE
 from airsift.sources.tables import read_table
-from tests.support import frame, physical_plan, reading, session_setting, write_tables
+from airsift.storage.parquet import SnapshotTable
+from tests.support import curated_row, frame, physical_plan, reading, session_setting, write_tables
 
 pytestmark = pytest.mark.alone
 
@@ -59,6 +60,28 @@ def test_rejects_take_one_pass_over_the_kept_readings_and_no_join(spark):
     assert "Join" not in plan
 
 
+@pytest.mark.parametrize("with_raw", [True, False])
+def test_a_shuffled_fill_takes_one_pass_over_the_kept_readings(spark, with_raw):
+    readings = from_archive(frame(spark, "wire_readings", [reading(1, pm2=(3, 1)), reading(2, name="B")]))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        with curate(readings, ARCHIVE_ENVELOPE, with_raw=with_raw) as curation:
+            plan = physical_plan(curation.curated_rows())
+    assert plan.count(") InMemoryTableScan") == 1
+    assert bool(re.search(r"\) Exchange\nInput .*(light|pm2_max)#", plan)) == with_raw
+
+
+def test_an_upsert_reads_the_stored_keys_once_and_the_stored_rows_once(spark, tmp_path):
+    table, plans = SnapshotTable(spark, tmp_path, maintenance.MERGED, maintenance.CURATED_DAY), []
+    rows = frame(spark, "curated_store", [curated_row("A"), curated_row("B")])
+    table.replace(rows.selectExpr("*", "'kept' AS outcome"))
+    table.replace = lambda merged, partitions: plans.append(physical_plan(merged))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        # An adaptive plan shows what it shares only after it has run.
+        with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+            maintenance.upsert(table, rows)
+    assert plans[0].count(") Scan parquet") == 2
+
+
 def test_reports_read_only_their_columns(spark, sample_dir):
     [columns] = re.findall(r"ReadSchema: struct<(.*)>", physical_plan(history.pollution_episodes(spark, sample_dir)))
     assert columns == "last_updated_datetime:timestamp_ntz,station_name:string,air_index:int"

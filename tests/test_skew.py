@@ -36,6 +36,18 @@ def test_a_salted_join_spreads_the_crowded_key(spark):
     assert max(share.rows for share in shares) < 3000 / 3
 
 
+@pytest.mark.alone
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_given_counts_spread_the_crowded_key_too(spark, how):
+    counts = crowded(spark).groupBy("key").agg(*named(row_count="count(*)"))
+    lookup = spark.range(0 if how == "left" else 1, 400).toDF("key")
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        joined = salted_join(crowded(spark), lookup, ["key"], how, rows_per_salt=50, counts=counts)
+        shares = joined.groupBy(*named(task="spark_partition_id()")).agg(*named(rows="count_if(key = 0)")).collect()
+    assert 0 < max(share.rows for share in shares) < 3000 / 3
+    assert_same_rows(joined, crowded(spark).join(lookup, "key", how))
+
+
 @pytest.mark.alone
 @pytest.mark.parametrize(("threshold", "is_shuffled"), [("1MB", False), ("1k", True), ("-1", True)])
 def test_a_lookup_is_broadcast_only_within_the_threshold(spark, threshold, is_shuffled):
