@@ -1,6 +1,9 @@
 """Keeping the stored tables right: merging corrections, topping up, compacting and repairing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from contextlib import suppress
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from airsift.functions import named
@@ -20,7 +23,7 @@ from airsift.plans.curation import archived_readings, curate, sound_readings
 from airsift.schema import ARCHIVE_ENVELOPE, CURATED, CURATED_KEY, RAW, RAW_KEY, Envelope
 from airsift.sources.tables import read_table
 from airsift.storage import Table
-from airsift.storage.parquet import AppendTable, SnapshotTable
+from airsift.storage.parquet import AppendTable, SnapshotTable, highest
 from airsift.storage.scratch import cached, materialize, scratch_scope, work_folder
 
 CURATED_DAY = day_of("last_updated_datetime")
@@ -62,13 +65,27 @@ def upsert_curated_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_unseen(table: Table, readings: DataFrame) -> None:
     """Append the first sound reading of each time and station that a raw table lacks, numbered on from its last id."""
-    stored = table.read()
-    last_id = stored.selectExpr("coalesce(max(id), 0)").first()[0]
+    stored, scan = table.read().select("id", *RAW_KEY), Observation()
+    known = stored.observe(scan, *named(last_id="coalesce(max(id), 0)")).select(*RAW_KEY).distinct()
     first = dedup_readings(sound_readings(readings), "row_id")
-    with cached(first.join(stored.select(*RAW_KEY).distinct(), list(RAW_KEY), "left_anti")) as unseen:
+    with cached(first.join(known, list(RAW_KEY), "left_anti")) as unseen:
+        # Runs the scan, and fills the cache before the three branches of the numbering all set out to do so.
+        unseen.count()
+        last_id = _last_id(stored, scan, unseen.sparkSession)
         table.append(conform_types(surrogate_ids(unseen, ["row_id"], last_id), TOPPED_UP_RAW))
 
 
+def _last_id(stored: DataFrame, scan: Observation, scanned_by: SparkSession) -> int:
+    """The highest stored id as the finished ``scan`` saw it. The ids are read again only if it reports nothing.
+
+    That is so if another session ran it, or if a side of the join was empty and Spark took the join out of the plan.
+    """
+    if scanned_by is stored.sparkSession:
+        with suppress(Py4JJavaError, KeyError):
+            return scan.get["last_id"]
+    return highest(stored, "id")
+
+
 def append_unseen_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top up a copy of the raw table with the archive's readings that it lacks, and return the appended rows."""
     table = AppendTable(spark, work_folder(spark, "raw"), TOPPED_UP_RAW)

@@ -1,6 +1,7 @@
 """Jobs that change stored tables can be repeated, and change only what they should."""
 
 from datetime import timedelta
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -79,6 +80,50 @@ def test_topping_up_numbers_from_one_and_adds_nothing_the_second_time(spark, awk
     assert [row["id"] for row in first] == list(range(1, len(first) + 1))
 
 
+def raw_table(spark, path, rows):
+    table = AppendTable(spark, path, maintenance.TOPPED_UP_RAW)
+    stored = frame(spark, "raw_store", [dict(zip(("id", "station_name", "lastupdatedatetime"), row)) for row in rows])
+    table.append(stored.selectExpr("*", "bigint(NULL) AS row_id"))
+    return table
+
+
+def appended_ids(table):
+    return sorted((row.row_id, row.id) for row in table.read().where("row_id IS NOT NULL").collect())
+
+
+def test_topping_up_reads_the_stored_rows_once(spark, tmp_path):
+    table = raw_table(spark, tmp_path, [(7, "A", NOON), (3, "B", NOON)])
+    stored, reads = metered(table.read())
+    readings = from_archive(frame(spark, "wire_readings", [reading(1, minute=720), reading(2)]))
+    maintenance.append_unseen(SimpleNamespace(read=lambda: stored, append=table.append), readings)
+    assert reads.value == 2
+    assert appended_ids(table) == [(2, 8)]
+
+
+@pytest.mark.parametrize(
+    ("stored", "appended"),
+    [
+        ([(7, "A", NOON), (7, "A", NOON), (50, "A", None), (40, None, NOON)], [(2, 51)]),
+        ([(50, "A", None)], [(1, 51), (2, 52)]),
+        ([(-9, "A", NOON)], [(2, -8)]),
+        ([(None, "A", NOON)], [(2, 1)]),
+        ([], [(1, 1), (2, 2)]),
+    ],
+)
+def test_topping_up_numbers_on_from_the_highest_id_whatever_its_row(spark, tmp_path, stored, appended):
+    table = raw_table(spark, tmp_path, stored)
+    for archive in ([], [reading(1, minute=720), reading(2), reading(3, name=None)] * 2):
+        maintenance.append_unseen(table, from_archive(frame(spark, "wire_readings", archive)))
+    assert appended_ids(table) == appended
+
+
+@pytest.mark.alone
+def test_topping_up_takes_readings_of_another_session(spark, tmp_path):
+    table = raw_table(spark, tmp_path, [(7, "A", NOON)])
+    maintenance.append_unseen(table, from_archive(frame(spark.newSession(), "wire_readings", [reading(1)])))
+    assert appended_ids(table) == [(1, 8)]
+
+
 def test_a_second_repair_adds_nothing(spark, awkward_dir, tmp_path):
     table, raw = AppendTable(spark, tmp_path, CURATED), read_table(spark, awkward_dir, "raw_store")
     maintenance.repair(table, raw)
